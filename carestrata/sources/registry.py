@@ -1,9 +1,7 @@
 """The source registry: who delivers, in which format, and into which dated folder."""
 
 import json
-import re
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +16,11 @@ DATE_PLACEHOLDER = "{{ ds }}"
 MAX_SOURCES = 1000
 
 
+def require_known_format(source_format: str) -> None:
+    if source_format not in KNOWN_FORMATS:
+        raise ValueError(f"Unknown format: {source_format}. Known are {', '.join(KNOWN_FORMATS)}")
+
+
 @dataclass(frozen=True)
 class Source:
     """A registered source. ``path_template`` names a folder or a file."""
@@ -28,9 +31,6 @@ class Source:
     schema_check: bool = False
     partition_by: str | None = None
 
-    def path_on(self, run_date: date) -> str:
-        return self.path_template.replace(DATE_PLACEHOLDER, run_date.isoformat())
-
     def owns(self, file_path: Column, run_date: Column) -> Column:
         """Whether a path starts with the template filled in for a date."""
         filled = F.replace(F.lit(self.path_template), F.lit(DATE_PLACEHOLDER), run_date.cast("string"))
@@ -64,7 +64,7 @@ def registry_from_table(spark: SparkSession, data_dir: str) -> list[Source]:
 def registry_from_file(spark: SparkSession, path: str) -> list[Source]:
     """The sources in a JSON or YAML file that holds a list under the key ``sources``."""
     text = FileSystem(spark).read_text(path)
-    if re.search(r"\.ya?ml$", path):
+    if path.endswith((".yaml", ".yml")):
         try:
             import yaml
         except ImportError as error:

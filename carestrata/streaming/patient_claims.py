@@ -18,7 +18,8 @@ from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import Layer
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.patients import patients_table
-from carestrata.streaming.runner import cached, start
+from carestrata.streaming.runner import start
+from carestrata.workspace import cached
 
 LIVE_VIEW_TABLE = "live_patient_claims"
 

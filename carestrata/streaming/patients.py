@@ -16,7 +16,8 @@ from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.fhir import DELIVERY_ORDER
 from carestrata.sources.literals import literal_rows
 from carestrata.streaming.inputs import replay
-from carestrata.streaming.runner import cached, start
+from carestrata.streaming.runner import start
+from carestrata.workspace import cached
 
 CURRENT_PATIENTS_TABLE = "current_patients"
 COHORT_COUNTS_TABLE = "cohort_counts"

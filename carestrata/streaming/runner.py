@@ -1,9 +1,5 @@
 """Start a streaming job with its checkpoint beside its tables."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from carestrata.session import preferred_settings
@@ -28,12 +24,3 @@ def start(writer: DataStreamWriter, layer: Layer, job: str, interval: str | None
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     with preferred_settings(layer.spark, _STATE_SETTINGS), partitioned_io(layer.spark):
         return writer.trigger(**trigger).start(checkpointLocation=layer.path(f"{job}_checkpoint"))
-
-
-@contextmanager
-def cached(batch: DataFrame) -> Iterator[DataFrame]:
-    """Keep a batch that several steps use. Its lineage stays, so a lost part is simply computed again."""
-    try:
-        yield batch.persist()
-    finally:
-        batch.unpersist()

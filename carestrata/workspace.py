@@ -2,7 +2,8 @@
 
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -41,3 +42,12 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("measure")), label)
     return stored, observation.get["measure"]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows at hand for the length of a block. Their lineage stays, so a lost part is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
