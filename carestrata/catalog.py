@@ -23,6 +23,7 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            functions = inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
-            found.update({name: function for name, function in functions if _is_query(name, function)})
+            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
+                if function.__module__ == module.name and _is_query(name, function):
+                    found[name] = function
     return dict(sorted(found.items()))
