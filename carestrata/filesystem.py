@@ -15,30 +15,37 @@ class FileSystem:
         self._path_type = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark.sparkContext._jsc.hadoopConfiguration()
 
-    def _resolve(self, path: str):
+    def resolve(self, path: str):
+        """The Hadoop ``FileSystem`` and ``Path`` objects for a path."""
         resolved = self._path_type(path)
         return resolved.getFileSystem(self._configuration), resolved
 
     def exists(self, path: str) -> bool:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.exists(resolved)
 
     def absolute(self, path: str) -> str:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.makeQualified(resolved).toString()
 
     def size(self, path: str) -> int:
         """Bytes in a file, or in all the files below a folder."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         return system.getContentSummary(resolved).getLength()
 
+    def count_files(self, pattern: str) -> int:
+        """How many files match a glob pattern or lie below a folder that does."""
+        system, resolved = self.resolve(pattern)
+        matches = system.globStatus(resolved) or ()
+        return sum(system.getContentSummary(match.getPath()).getFileCount() for match in matches)
+
     def glob(self, pattern: str) -> list[str]:
         """The full paths that match a glob pattern, sorted."""
-        system, resolved = self._resolve(pattern)
+        system, resolved = self.resolve(pattern)
         return sorted(match.getPath().toString() for match in system.globStatus(resolved) or ())
 
     def read_text(self, path: str) -> str:
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         stream = system.open(resolved)
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -50,7 +57,7 @@ class FileSystem:
 
     def publish_json(self, path: str, content: Any) -> None:
         """Create a JSON file that appears whole or not at all, by writing a draft and renaming it."""
-        system, resolved = self._resolve(path)
+        system, resolved = self.resolve(path)
         draft = self._path_type(posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}"))
         stream = system.create(draft, False)
         try:

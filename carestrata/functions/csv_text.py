@@ -19,6 +19,12 @@ def csv_lines(body: Column) -> Column:
     return F.filter(lines, lambda line: F.trim(line) != "")
 
 
+def csv_header_line(body: Column) -> Column:
+    """The first of :func:`csv_lines`. The rest of the file is split only if it opens with a blank line."""
+    opening = F.left(body, F.instr(body, "\n"))
+    return F.coalesce(F.get(csv_lines(opening), 0), F.get(csv_lines(body), 0))
+
+
 def _unquoted(cell: Column) -> Column:
     is_quoted = cell.startswith('"') & cell.endswith('"') & (F.octet_length(cell) > 1)
     inner = F.substr(cell, F.lit(2), F.length(cell) - 2)

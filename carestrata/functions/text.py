@@ -37,6 +37,7 @@ UNKNOWN = "Unknown"
 _NAME_SEPARATORS = " -"
 _NAME_BRACKETS = "()"
 
+_PLAIN_AMOUNT = r"\A\d{1,18}+(?:\.\d++)?+\z"
 _DECIMAL = r"\A *+[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _INTEGER = r"\A *+[+-]?\d++ *+\z"
 
@@ -68,11 +69,13 @@ def or_sentinel(number: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Finite decimal text as a double; sign, exponent and outer spaces are allowed. Otherwise null.
 
-    A bare cast would also let ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats through.
+    A bare cast would also let ``NaN``, ``Infinity``, ``1d`` and hexadecimal floats through. Plain amounts,
+    which nearly all are, can't overflow and skip that test.
     """
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL) & (F.abs(number) <= sys.float_info.max), number)
+    is_finite_decimal = text.rlike(_DECIMAL) & (F.abs(number) <= sys.float_info.max)
+    return F.when(text.rlike(_PLAIN_AMOUNT), number).when(is_finite_decimal, number)
 
 
 def parse_integer(text: Column | str) -> Column:

@@ -36,9 +36,9 @@ def _by_week(feed: DataFrame) -> DataFrame:
 
 def weekly_batches(feed: DataFrame, weeks: Collection[date]) -> DataFrame:
     """Per ``week`` (named by its Monday) and claim, the ``latest`` statement and the number of ``statements``."""
-    rows = standardize_claims(_by_week(feed).where(F.col("week").isin(list(weeks))))
+    rows = _by_week(feed).where(F.col("week").isin(list(weeks)))
     return (
-        distinct_records(rows.select("week", "claim_id", *_STATEMENT))
+        standardize_claims(distinct_records(rows))
         .groupBy("week", "claim_id")
         .agg(F.max(F.struct(*_STATEMENT)).alias("latest"), F.count("*").alias("statements"))
     )

@@ -1,8 +1,11 @@
 """Spark sessions, settings that hold for one operation, and jobs run side by side."""
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -32,6 +35,10 @@ DELTA_SETTINGS = {
 
 MAX_JOBS_SIDE_BY_SIDE = 4
 
+# Per session and preferred setting, how many blocks rely on it. Jobs that run side by side overlap.
+_setting_users: Counter[tuple[SparkSession, str]] = Counter()
+_settings_lock = threading.Lock()
+
 
 def create_session(
     app_name: str = "carestrata", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -50,14 +57,20 @@ def create_session(
 @contextmanager
 def preferred_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those of the settings that the session leaves open."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    with _settings_lock:
+        applied = [name for name in settings if _setting_users[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
+            _setting_users[spark, name] += 1
+            spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        with _settings_lock:
+            for name in applied:
+                _setting_users[spark, name] -= 1
+                if not _setting_users[spark, name]:
+                    del _setting_users[spark, name]
+                    spark.conf.unset(name)
 
 
 def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
@@ -66,5 +79,5 @@ def side_by_side(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> l
     Every job runs to its end, even if another fails; the first failure is raised afterwards.
     """
     with ThreadPoolExecutor(MAX_JOBS_SIDE_BY_SIDE) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]

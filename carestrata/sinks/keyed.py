@@ -44,13 +44,10 @@ class KeyedTable:
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose keys are in ``wanted``."""
-        rows = self._versions(wanted)
+        rows = self.versions(wanted)
         return self.latest_of(rows) if len(self._stored.version.folders) > 1 else rows
 
-    def keys_matching(self, values: DataFrame) -> DataFrame:
-        """At least the keys of all rows that hold one of the given values; some may have held it earlier."""
-        return self._versions(values).select(*self.keys)
-
-    def _versions(self, matching: DataFrame | None) -> DataFrame:
+    def versions(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows and some that they replaced: all, or those that agree with a row of ``matching``."""
         rows = self._stored.read() if self._stored.exists else literal_rows(self._stored.spark, [], self._schema)
         return rows if matching is None else skew_safe_join(rows, matching.distinct(), matching.columns, "left_semi")

@@ -14,6 +14,10 @@ from carestrata.workspace import new_folder
 
 YEAR_MONTH = ("year", "month")
 
+# On a mounted folder Hadoop puts a checksum file beside each data file, which doubles the number of
+# files. Parquet pages carry their own checksums. HDFS and object stores ignore these options.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
 _SCHEMA_FILE = "_schema.json"
 _SIGNS_OF_COMPLETION = (_SCHEMA_FILE, "_SUCCESS", "_delta_log")
 
@@ -98,6 +102,8 @@ class Layer:
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], extent: str) -> None:
         writer = clustered_for_writing(rows, partition_by).write.option("partitionOverwriteMode", extent)
+        if self.table_format == "parquet":
+            writer = writer.options(**NO_CHECKSUM_FILES)
         with partitioned_io(self.spark):
             writer.save(self.path(name), self.table_format, "overwrite", list(partition_by) or None)
         self._keep_schema(name, rows)

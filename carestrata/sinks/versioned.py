@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
-from carestrata.sinks.tables import clustered_for_writing, partitioned_io
+from carestrata.sinks.tables import NO_CHECKSUM_FILES, clustered_for_writing, partitioned_io
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
@@ -132,7 +132,7 @@ class VersionedTable:
         if cluster and self.partition_by:
             loaded = clustered_for_writing(loaded, layout)
         with partitioned_io(rows.sparkSession):
-            loaded.write.parquet(self.path, mode="append", partitionBy=layout)
+            loaded.write.options(**NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=layout)
         version = Version(
             number,
             rows.schema.jsonValue(),

@@ -62,16 +62,17 @@ class Bronze:
 
     def files(self, kind: str, run_dates: Collection[date] | None = None) -> DataFrame:
         """The files of one kind, of all dates or of the given ones."""
-        if self._has_table(kind):
+        if self.has_table(kind):
             return self._from_table(kind, run_dates)
         return self._from_folders(self.folders[kind], run_dates)
 
     def all_files(self, run_dates: Collection[date] | None = None) -> DataFrame:
         """Every file in the location, whatever its kind or folder."""
-        tables = [self._from_table(kind, run_dates) for kind in FILE_TABLES if self._has_table(kind)]
+        tables = [self._from_table(kind, run_dates) for kind in FILE_TABLES if self.has_table(kind)]
         return reduce(DataFrame.unionByName, tables) if tables else self._from_folders(["*"], run_dates)
 
-    def _has_table(self, kind: str) -> bool:
+    def has_table(self, kind: str) -> bool:
+        """Whether the location has a landing table of that name."""
         return FileSystem(self.spark).exists(table_path(self.location, kind))
 
     def _from_table(self, kind: str, run_dates: Collection[date] | None) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.functions.csv_text import csv_cells, csv_lines
+from carestrata.functions.csv_text import csv_cells, csv_header_line, csv_lines
 from carestrata.functions.text import sanitized
 
 
@@ -20,18 +20,18 @@ def split_csv_files(files: DataFrame) -> DataFrame:
     each record. All three are empty for a file without content. ``header_collision`` says whether two
     names are equal, in which case no cell of the file can be assigned to a column with confidence.
     """
-    all_lines = F.col("all_lines")
+    body, all_lines = F.col("body"), F.col("all_lines")
     return (
-        files.withColumn("all_lines", _or_empty(csv_lines(F.col("body"))))
+        files.withColumns({"header_line": csv_header_line(body), "all_lines": _or_empty(csv_lines(body))})
         .withColumns(
             {
-                "header": _or_empty(csv_cells(F.get(all_lines, 0))),
+                "header": _or_empty(csv_cells(F.col("header_line"))),
                 "lines": F.slice(all_lines, 2, F.size(all_lines)),
             }
         )
         .withColumn("names", F.transform("header", sanitized))
         .withColumn("header_collision", F.size(F.array_distinct("names")) < F.size("names"))
-        .drop("all_lines")
+        .drop("header_line", "all_lines")
     )
 
 
@@ -53,18 +53,22 @@ def csv_records(files: DataFrame, columns: Sequence[str], rest: str | None = Non
     """
     file_columns = [name for name in files.columns if name != "body"]
     wanted = F.lit(list(columns)).cast("array<string>")
+    other_names = F.array_except("names", wanted)
+    layout = {
+        "positions": F.transform(wanted, position_of),
+        "other_positions": F.map_from_arrays(other_names, F.transform(other_names, position_of)),
+    }
     # The collision test sits inside the generator: as a filter, it would be pushed below the split
     # and every body would be split a second time.
     records = (
         split_csv_files(files)
-        .withColumn("positions", F.transform(wanted, position_of))
+        .withColumns(layout)
         .select("*", F.posexplode(F.when(~F.col("header_collision"), F.col("lines"))).alias("index", "line"))
         .withColumn("cells", csv_cells(F.col("line")))
     )
     cells, positions = F.col("cells"), F.col("positions")
     values = [cell_at(cells, F.get(positions, index)).alias(name) for index, name in enumerate(columns)]
     if rest:
-        entries = F.transform("names", lambda name, at: F.struct(name.alias("name"), cell_at(cells, at).alias("cell")))
-        others = F.filter(entries, lambda entry: entry["cell"].isNotNull() & ~entry["name"].isin(list(columns)))
-        values.append(F.map_from_entries(others).alias(rest))
+        others = F.transform_values("other_positions", lambda _, position: cell_at(cells, position))
+        values.append(F.map_filter(others, lambda _, cell: cell.isNotNull()).alias(rest))
     return records.select(*file_columns, (F.col("index") + 1).cast("bigint").alias("record_no"), *values)

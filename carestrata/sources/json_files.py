@@ -30,5 +30,6 @@ def parse_documents(files: DataFrame, fields: str) -> DataFrame:
 def explode_list(documents: DataFrame, list_field: str) -> DataFrame:
     """One row per element of a list in ``document``: the file's columns, ``position`` and ``item``."""
     file_columns = [name for name in documents.columns if name not in ("body", "document")]
-    items = F.posexplode(F.col("document")[list_field]).alias("position", "item")
-    return documents.select(*file_columns, items)
+    # From an inner explode the optimizer infers a filter on the list, which parses every body four more times.
+    items = F.posexplode_outer(F.col("document")[list_field]).alias("position", "item")
+    return documents.select(*file_columns, items).where(F.col("position").isNotNull())

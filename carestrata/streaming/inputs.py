@@ -4,38 +4,49 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
+from carestrata.filesystem import FileSystem
+from carestrata.sinks.tables import partitioned_io
 from carestrata.sources.bronze import ANY_DATE_GLOB, Bronze, as_landed_files
-from carestrata.sources.tables import FILE_TABLES, SCHEMAS, load_table
+from carestrata.sources.tables import FILE_TABLES, SCHEMAS, load_table, table_path
 from carestrata.workspace import new_folder
 
 REPLAY_BATCHES = 3
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, under the declared schema of the named table."""
-    return spark.readStream.schema(SCHEMAS[name]).options(**_batch_size(files_per_batch)).parquet(folder)
+def _in_dated_folders(bronze: Bronze, name: str) -> bool:
+    return name in FILE_TABLES and not bronze.has_table(name)
 
 
-def stream_dated_folders(bronze: Bronze, kind: str, files_per_batch: int | None = None) -> DataFrame:
-    """The raw files of one kind, one per row, as they are discovered in a location's dated folders."""
-    pattern = f"{bronze.location}/{{{','.join(bronze.folders[kind])}}}/{ANY_DATE_GLOB}"
-    whole_files = bronze.spark.readStream.options(**_batch_size(files_per_batch)).text(pattern, wholetext=True)
-    return as_landed_files(whole_files, bronze.path_prefix)
+def _watched(bronze: Bronze, name: str) -> str:
+    if _in_dated_folders(bronze, name):
+        return f"{bronze.location}/{{{','.join(bronze.folders[name])}}}/{ANY_DATE_GLOB}"
+    return table_path(bronze.location, name)
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Past deliveries as a stream of several batches, to start a streaming job from history.
+def stream_deliveries(bronze: Bronze, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """The feed's rows or one kind of landed file, under its declared schema, as new files are discovered.
 
-    The rows are landed again, unchanged, in one folder per delivery date under the shared folder.
+    The stream watches the folder of the landing table if there is one, and else the dated folders.
     """
-    rows = Bronze(spark, data_dir).files(name) if name in FILE_TABLES else load_table(spark, data_dir, name)
-    folder = new_folder(spark, f"replay-{name}")
-    rows.hint("rebalance", "drop_date").write.parquet(folder, partitionBy="drop_date")
-    files = len(spark.read.schema(SCHEMAS[name]).parquet(folder).inputFiles())
-    return stream_table(spark, folder, name, max(1, math.ceil(files / batches)))
+    # By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
+    reader = bronze.spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if _in_dated_folders(bronze, name):
+        return as_landed_files(reader.text(_watched(bronze, name), wholetext=True), bronze.path_prefix)
+    return reader.schema(SCHEMAS[name]).parquet(_watched(bronze, name))
 
 
-def _batch_size(files_per_batch: int | None) -> dict[str, str]:
-    # By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
-    options = {"maxFileAge": "36500d"}
-    return options | {"maxFilesPerTrigger": str(files_per_batch)} if files_per_batch else options
+def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
+    """Past deliveries as a stream of several batches, to start a streaming job from history.
+
+    The files are streamed where they lie. A stream can't cut a file, so only a table of fewer files than
+    batches is first copied, unchanged, into one folder per delivery date.
+    """
+    system, bronze = FileSystem(spark), Bronze(spark, data_dir)
+    if bronze.has_table(name) and system.count_files(_watched(bronze, name)) < batches:
+        bronze = Bronze(spark, new_folder(spark, "replay"))
+        by_date = load_table(spark, data_dir, name).hint("rebalance", "drop_date")
+        with partitioned_io(spark):
+            by_date.write.parquet(table_path(bronze.location, name), partitionBy="drop_date")
+    return stream_deliveries(bronze, name, math.ceil(system.count_files(_watched(bronze, name)) / batches))

@@ -1,8 +1,8 @@
 """The patient-claims table, kept current while both claims and patients stream in.
 
 A stream-stream join can only append, but here a restatement must replace or withdraw a row, and a
-corrected patient must change all of theirs. So both inputs are upserted into tables of their own, and
-each batch joins again just the claims that it affects.
+corrected patient must change all of theirs. So each batch joins its own claims, and the stored claims of
+its own patients, with the current patients, and upserts the outcome.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,6 @@ from carestrata.operators.columns import union_by_name
 from carestrata.operators.joins import skew_safe_join
 from carestrata.plans.silver.claims import is_reportable, standardize_claims
 from carestrata.plans.silver.patients import delivered_patients
-from carestrata.session import side_by_side
 from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import Layer
 from carestrata.streaming.inputs import replay
@@ -23,57 +22,50 @@ from carestrata.workspace import cached
 
 LIVE_VIEW_TABLE = "live_patient_claims"
 
-_CLAIM_SCHEMA = (
-    "claim_id bigint, record_id bigint, patient_id string, facility_id string, standardized_date date, "
-    "avg_spending_hospital double, ingestion_timestamp timestamp_ltz"
-)
+_IDS = ("claim_id", "record_id", "patient_id")
+_PATIENT_VALUES = ("last_name", "gender", "birth_date")
+_CLAIM_VALUES = ("facility_id", "service_date", "avg_spending_hospital")
+_STATEMENT = (*_IDS, *_CLAIM_VALUES, "ingestion_timestamp")
 _VIEW_SCHEMA = (
     "claim_id bigint, record_id bigint, patient_id string, last_name string, gender string, birth_date date, "
-    "facility_id string, service_date date, avg_spending_hospital double, listed boolean, batch_id bigint"
+    "facility_id string, service_date date, avg_spending_hospital double, ingestion_timestamp timestamp_ltz, "
+    "has_patient boolean, batch_id bigint"
 )
 
 
 def _view_table(gold: Layer) -> KeyedTable:
-    """One row per claim. A claim that is withdrawn or still lacks its patient is there, but not ``listed``."""
-    return KeyedTable(gold.spark, gold.path(LIVE_VIEW_TABLE), _VIEW_SCHEMA, ["claim_id"], ["batch_id"])
+    """Each claim's latest statement as last joined, even if it is withdrawn or still lacks its patient."""
+    order = ["ingestion_timestamp", "record_id", "batch_id"]
+    return KeyedTable(gold.spark, gold.path(LIVE_VIEW_TABLE), _VIEW_SCHEMA, ["claim_id"], order)
 
 
 def read_live_view(gold: Layer) -> DataFrame:
     """The current claims that have a known patient, as of the last finished batch."""
-    return _view_table(gold).read().where("listed").drop("listed", "batch_id")
+    listed = _view_table(gold).read().where(is_reportable() & F.col("has_patient"))
+    return listed.select(*_IDS, *_PATIENT_VALUES, *_CLAIM_VALUES)
 
 
 def maintain_live_view(feed: DataFrame, bundles: DataFrame, gold: Layer, interval: str | None = None) -> StreamingQuery:
     """Apply both streams, in whatever order they deliver, to the stored patient-claims table."""
-    view = _view_table(gold)
-    patients = patients_table(gold, f"{LIVE_VIEW_TABLE}_patients")
-    claims = KeyedTable(
-        gold.spark,
-        gold.path(f"{LIVE_VIEW_TABLE}_claims"),
-        _CLAIM_SCHEMA,
-        keys=["claim_id"],
-        order=["ingestion_timestamp", "record_id"],
-    )
+    view, patients = _view_table(gold), patients_table(gold, f"{LIVE_VIEW_TABLE}_patients")
+    is_claim = F.col("claim_id").isNotNull()
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            is_claim = F.col("claim_id").isNotNull()
             new_claims, new_patients = batch.where(is_claim), batch.where(~is_claim)
-            side_by_side(
-                gold.spark, [lambda: claims.upsert(new_claims, batch_id), lambda: patients.upsert(new_patients, batch_id)]
-            )
-            affected = new_claims.select("claim_id").union(claims.keys_matching(new_patients.select("patient_id")))
-            joined = skew_safe_join(claims.read(affected), patients.read(), ["patient_id"], "left")
-            changes = {
-                "service_date": F.col("standardized_date"),
-                "listed": is_reportable() & F.col("received_at").isNotNull(),
-                "batch_id": F.lit(batch_id),
-            }
-            view.upsert(joined.withColumns(changes), batch_id)
+            patients.upsert(new_patients, batch_id)
+            # Replaced statements that are joined again here lose in the upsert, as they did before.
+            affected = view.versions(new_patients.select("patient_id"))
+            statements = new_claims.select(*_STATEMENT).union(affected.select(*_STATEMENT))
+            people = patients.read(batch.select("patient_id")).withColumn("has_patient", F.lit(True))
+            joined = skew_safe_join(statements, people, ["patient_id"], "left")
+            view.upsert(joined.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     arrivals = union_by_name(
         [
-            standardize_claims(feed).where(F.col("claim_id").isNotNull()).select(*claims.columns),
+            standardize_claims(feed.where(is_claim))
+            .withColumnRenamed("standardized_date", "service_date")
+            .select(*_STATEMENT),
             delivered_patients(bundles).where(F.col("patient_id").isNotNull()).select(*patients.columns),
         ]
     )

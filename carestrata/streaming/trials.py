@@ -14,6 +14,7 @@ from carestrata.sources.fhir import DELIVERY_ORDER
 from carestrata.sources.trials import read_studies
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
+from carestrata.workspace import scratch_scope
 
 STATUS_CHANGES_TABLE = "trial_status_changes"
 
@@ -40,7 +41,8 @@ def status_changes(reports: DataFrame) -> DataFrame:
 
 
 def _changes_table(gold: Layer) -> KeyedTable:
-    return KeyedTable(gold.spark, gold.path(STATUS_CHANGES_TABLE), _CHANGES_SCHEMA, ["nct_id", "change_no"], ["batch_id"])
+    keys = ["nct_id", "change_no"]
+    return KeyedTable(gold.spark, gold.path(STATUS_CHANGES_TABLE), _CHANGES_SCHEMA, keys, order=["batch_id"])
 
 
 def read_status_changes(gold: Layer) -> DataFrame:
@@ -63,8 +65,9 @@ def track_trial_statuses(documents: DataFrame, gold: Layer, interval: str | None
             reports.append(batch.withColumn("batch_id", this_batch), {"batch_id": batch_id})
         logged = reports.read()
         mentioned = logged.where(F.col("batch_id") == this_batch).select("nct_id").distinct()
-        history = status_changes(skew_safe_join(logged, mentioned, ["nct_id"], "left_semi"))
-        changes.upsert(history.withColumn("batch_id", this_batch), batch_id)
+        with scratch_scope(gold.spark):
+            history = status_changes(skew_safe_join(logged, mentioned, ["nct_id"], "left_semi"))
+            changes.upsert(history.withColumn("batch_id", this_batch), batch_id)
 
     return start(status_reports(documents).writeStream.foreachBatch(apply), gold, STATUS_CHANGES_TABLE, interval)
 

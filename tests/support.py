@@ -105,7 +105,7 @@ def expected(data_dir: str, spec: str) -> pa.Table:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.execute(spec_sql(spec)).to_arrow_table()
+        return database.sql(spec_sql(spec)).to_arrow_table()
 
 
 def tuples(result, *columns: str) -> list[tuple]:
