@@ -13,27 +13,35 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.catalog import all_queries
+from carestrata.operators.compaction import TARGET_FILE_BYTES, compact
 from carestrata.plans.bronze.audit import append_statistics
 from carestrata.plans.bronze.registry_load import load_sources
 from carestrata.plans.bronze.validation import validate_sources
 from carestrata.plans.bulk_exports import load_export, profile_export
 from carestrata.plans.gold.patient_claims import preview_unified_view, write_unified_view
+from carestrata.plans.maintenance.claim_merge import merge_feed
+from carestrata.plans.maintenance.enforced_append import append_extracts
+from carestrata.plans.maintenance.patients import upsert_patients
 from carestrata.plans.models.data_tests import DECLARED_TESTS, run_model_tests
 from carestrata.plans.models.project import model_row_counts, run_models
 from carestrata.plans.profiling.claim_files import profile_csv_files, short_report
 from carestrata.plans.profiling.documents import count_resource_types, profile_studies
 from carestrata.plans.quality.gate import check_tables
+from carestrata.plans.quality.quarantine import quarantine_claims, quarantine_files
 from carestrata.plans.refresh import Lakehouse, full_refresh
 from carestrata.plans.silver.backfill import backfill
 from carestrata.plans.silver.build import SILVER_TABLES, build_silver
+from carestrata.plans.silver.patients import delivered_patients, identified_patients
 from carestrata.session import DELTA_SETTINGS, create_session
-from carestrata.sinks.tables import Layer
+from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.fhir import read_resources
 from carestrata.sources.registry import Source, registry_from_file, registry_from_table
+from carestrata.sources.tables import load_table
 from carestrata.sources.trials import read_studies
-from carestrata.workspace import cached
+from carestrata.streaming.jobs import STREAMING_JOBS, start_job
+from carestrata.workspace import cached, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +54,12 @@ OPTIONS = {
     "records": dict(required=True, help="folder for one table per source"),
     "lakehouse": dict(required=True, help="folder for the audit log, silver and gold"),
     "audit-log": dict(required=True, help="folder of the audit log"),
+    "table": dict(required=True, help="folder of a table that is changed in place"),
+    "target": dict(required=True, help="folder for the job's tables"),
+    "file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="size that files should have"),
+    "job": dict(required=True, choices=STREAMING_JOBS, help="what to keep current"),
+    "interval": dict(help="how often to look for new files, such as '5 minutes' (default: catch up and end)"),
+    "files-per-batch": dict(type=int, help="how many new files a batch takes (default: all)"),
     "run-id": dict(required=True, help="name of the run; give it again to resume"),
     "registry": dict(help="YAML or JSON file of sources (default: the table source_registry in bronze)"),
     "path-prefix": dict(default="bronze", help="what the registry's paths call the bronze location"),
@@ -152,6 +166,36 @@ class Commands:
         sources = self._sources(bronze, registry)
         self._show(full_refresh(location, sources, target, run_id, self._now, as_of or self._now.date()))
 
+    def merge_claims(self, bronze, table):
+        """Merge the weeks of the feed that a table of one row per claim hasn't got yet."""
+        feed = load_table(self._spark, bronze, "claim_feed")
+        log.info("Merged %d weeks", len(merge_feed(feed, VersionedTable(self._spark, table, YEAR_MONTH))))
+
+    def merge_patients(self, bronze, table, dates):
+        """Merge delivered patients into a table of one row per patient."""
+        bundles = Bronze(self._spark, bronze).files("patient_bundles", dates)
+        upsert_patients(VersionedTable(self._spark, table), identified_patients(delivered_patients(bundles)))
+
+    def append_extracts(self, bronze, table, dates):
+        """Append the claims files that fit a table's schema and aren't in it yet."""
+        files = Bronze(self._spark, bronze).files("claim_files", dates)
+        self._show(append_extracts(files, VersionedTable(self._spark, table)).groupBy("outcome").count())
+
+    def compact(self, table, file_bytes):
+        """Rewrite the small files of a table that is changed in place."""
+        self._show(compact(VersionedTable(self._spark, table), file_bytes))
+
+    def quarantine(self, bronze, target):
+        """Set aside the unusable files, and split the feed, if there is one, into accepted and quarantined rows."""
+        location = Bronze(self._spark, bronze)
+        quarantine_files(location, self._layer(target))
+        if location.has_table("claim_feed"):
+            quarantine_claims(load_table(self._spark, bronze, "claim_feed"), self._layer(target))
+
+    def stream(self, job, bronze, target, interval, files_per_batch):
+        """Keep a table current as deliveries land, going on from where the job last stopped."""
+        start_job(job, Bronze(self._spark, bronze), self._layer(target), interval, files_per_batch).awaitTermination()
+
     def query(self, name, bronze, output):
         """Run one query over a landing area."""
         result = all_queries()[name](self._spark, bronze)
@@ -189,7 +233,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         spark = create_session(f"carestrata-{command}", master, DELTA_SETTINGS if table_format == "delta" else None)
-        return getattr(Commands(spark, table_format, shown_rows), command.replace("-", "_"))(**options) or 0
+        with scratch_scope(spark):
+            return getattr(Commands(spark, table_format, shown_rows), command.replace("-", "_"))(**options) or 0
     except Exception:
         log.exception("The command %s failed", command)
         return ERROR

@@ -30,7 +30,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     middle_bins = (
         binned.groupBy(*keys, "bin")
         .count()
-        .withColumns({"value_count": F.sum(count).over(group), "below": F.sum(count).over(group.orderBy("bin")) - count})
+        .withColumn("value_count", F.sum(count).over(group))
+        .withColumn("below", F.sum(count).over(group.orderBy("bin")) - count)
         .where((F.col("below") < upper_middle) & (F.col("below") + count >= lower_middle))
         .drop("count")
     )

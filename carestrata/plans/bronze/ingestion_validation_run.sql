@@ -12,7 +12,8 @@ WITH gaps AS (
            sum(CASE source_format WHEN 'csv' THEN records WHEN 'json' THEN studies
                                   WHEN 'fhir_json' THEN entries END)::BIGINT AS row_count,
            sum(CASE WHEN source_format = 'csv' THEN missing_cells
-                    WHEN source_format IN ('json', 'fhir_json') AND file_path IS NOT NULL THEN 0 END)::BIGINT AS null_count
+                    WHEN source_format IN ('json', 'fhir_json') AND file_path IS NOT NULL THEN 0
+               END)::BIGINT AS null_count
     FROM runs LEFT JOIN files ON starts_with(file_path, replace(path_template, '{{ ds }}', run_date::VARCHAR))
     GROUP BY ALL
 )

@@ -37,7 +37,36 @@ def mark_readmissions(stays: DataFrame, window: timedelta = READMISSION_WINDOW)
     return followed.withColumn("readmitted", F.coalesce(in_window, F.lit(False)))
 
 
+def readmission_rates(marked: DataFrame, window: timedelta = READMISSION_WINDOW, z: float = 2) -> DataFrame:
+    """Each discharging facility's readmission rate, and whether it ``stands_out`` above the overall rate.
+
+    Stays that end within the window before the last recorded admission are left out, as their outcome is
+    still open. ``lowest_plausible_rate`` is the lower end of the Wilson interval at ``z`` standard errors,
+    so a facility with a handful of stays isn't singled out by chance. ``marked`` is read twice.
+    """
+    stays, readmissions, rate = F.col("stay_count"), F.col("readmission_count"), F.col("readmission_rate")
+    records_end = marked.agg(F.max(F.unix_micros("started_at"))).scalar()
+    is_decided = F.unix_micros("ended_at") + window // timedelta(microseconds=1) <= records_end
+    facilities = (
+        marked.where(F.col("facility_id").isNotNull() & is_decided)
+        .groupBy("facility_id")
+        .agg(F.count("*").alias("stay_count"), F.count_if("readmitted").alias("readmission_count"))
+    )
+    lowest = (readmissions + z**2 / 2 - z * F.sqrt(readmissions * (1 - rate) + z**2 / 4)) / (stays + z**2)
+    overall = facilities.agg(F.sum(readmissions) / F.sum(stays)).scalar()
+    return (
+        facilities.withColumn("readmission_rate", readmissions / stays)
+        .withColumns({"lowest_plausible_rate": lowest, "overall_rate": overall})
+        .withColumn("stands_out", F.col("lowest_plausible_rate") > F.col("overall_rate"))
+    )
+
+
 def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every inpatient stay, marked if the patient was admitted again, anywhere, within 30 days."""
     resources = read_resources(landed_files(spark, data_dir, "patient_bundles"), *ENCOUNTER_FIELDS)
     return mark_readmissions(inpatient_stays(current_encounters(resources)))
+
+
+def facility_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each facility's patients are readmitted within 30 days, and where that is clearly too often."""
+    return readmission_rates(materialize(inpatient_readmissions(spark, data_dir), "marked-stays"))

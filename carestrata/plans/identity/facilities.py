@@ -1,8 +1,10 @@
-"""Health systems: facilities grouped under the owner at the top of their chain of owners."""
+"""Facilities: what each is usually called, and the health system at the top of its chain of owners."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.functions.measures import sum_where
+from carestrata.functions.text import null_if_missing
 from carestrata.operators.graphs import chain_roots
 from carestrata.operators.joins import skew_safe_join
 from carestrata.plans.silver.claims import claims_current
@@ -12,6 +14,26 @@ from carestrata.sources.fhir import organization_versions, read_resources
 from carestrata.workspace import materialize
 
 
+def usual_descriptions(claims: DataFrame) -> DataFrame:
+    """Per facility, the name and the state that most of its claims give, and how many different ones they give.
+
+    Outer spaces and missing markers don't count, and a tie goes to the first in text order.
+    """
+    fields = ["facility_name", "state"]
+    described = []
+    for field in fields:
+        is_stated = (F.col("field") == field) & F.col("value").isNotNull()
+        most_used = F.min(F.when(is_stated, F.struct(-F.col("count"), "value")))
+        described += [most_used["value"].alias(field), F.count_if(is_stated).alias(f"{field}_variants")]
+    return (
+        claims.unpivot("facility_id", fields, "field", "value")
+        .groupBy("facility_id", "field", null_if_missing(F.trim("value")).alias("value"))
+        .count()
+        .groupBy("facility_id")
+        .agg(*described, sum_where(F.col("field") == fields[0], "count").alias("claim_count"))
+    )
+
+
 def current_owners(bundles: DataFrame) -> DataFrame:
     """``facility_id`` and ``owner_id`` from the latest version of each Organization."""
     organizations = latest_by_id(organization_versions(read_resources(bundles, "partOf")), "facility_id")
@@ -42,3 +64,8 @@ def facility_ownership_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims spending per facility and per health system."""
     owners = current_owners(landed_files(spark, data_dir, "patient_bundles"))
     return system_spending(claims_current(spark, data_dir), owners)
+
+
+def facility_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One name and one state per facility to label reports with, however differently its claims spell them."""
+    return usual_descriptions(claims_current(spark, data_dir))

@@ -35,7 +35,8 @@ def read_quality(spark: SparkSession, model_dir: str) -> dict[str, float | None]
 
 def _vectorized(examples: DataFrame, features: Sequence[str]) -> DataFrame:
     """Hashing needs no vocabulary, so null and unseen values are no special cases."""
-    return FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES).transform(examples)
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(examples)
 
 
 def train(examples: DataFrame, example_count: int, features: Sequence[str], model_dir: str) -> None:

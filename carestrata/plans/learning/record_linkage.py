@@ -123,7 +123,7 @@ def pair_examples(pairs: DataFrame, record_count: int) -> DataFrame:
         namesakes *= F.when(a[field] == b[field], a[f"{field}_share"]).otherwise(1.0)
     is_holdout = F.pmod(F.xxhash64(F.least(a["master_id"], b["master_id"])), F.lit(_HOLDOUT_FOLDS)) == 0
     return pairs.select(
-        *(side[name].alias(f"{name}_{letter}") for name in ("patient_id", "master_id") for side, letter in ((a, "a"), (b, "b"))),
+        *(F.col(side)[name].alias(f"{name}_{side}") for name in ("patient_id", "master_id") for side in "ab"),
         F.when(is_holdout, "holdout").otherwise("train").alias("role"),
         (a["master_id"] == b["master_id"]).cast("int").alias("label"),
         compare("given", shortened=is_shortened, typo=is_typo("given", 1)).alias("given_names"),
@@ -151,7 +151,9 @@ def _merge(records: DataFrame, scored: DataFrame, threshold: float) -> DataFrame
     return skew_safe_join(members.drop("master_id"), sizes, ["person_id"]).join(best, "patient_id", "left")
 
 
-def link_records(resources: DataFrame, stored: DataFrame, model_dir: str, threshold: float = MATCH_THRESHOLD) -> DataFrame:
+def link_records(
+    resources: DataFrame, stored: DataFrame, model_dir: str, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
     """One row per patient id in the bundles or the stored loads.
 
     ``person_id`` is the person's smallest id and ``person_ids`` counts their ids. ``merged_by_model`` says

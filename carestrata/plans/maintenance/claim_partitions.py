@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.dates import month_index
 from carestrata.functions.measures import sum_positive
+from carestrata.operators.columns import filter_afterwards
 from carestrata.operators.compaction import TARGET_FILE_BYTES, compact, partition_files
 from carestrata.operators.joins import skew_safe_join
 from carestrata.plans.silver.claims import distinct_records, standardize_claims
@@ -34,7 +35,7 @@ def write_claim_records(feed: DataFrame, silver: Layer) -> None:
 
 def refresh_months(feed: DataFrame, silver: Layer, first: date, last: date) -> None:
     """Replace those months of ``claim_records`` in a range that the feed has rows for, and no others."""
-    months = distinct_records(standardize_claims(feed).where(in_months(first, last)))
+    months = distinct_records(filter_afterwards(standardize_claims(feed), in_months(first, last)))
     silver.overwrite_partitions(RECORDS_TABLE, months, YEAR_MONTH)
 
 

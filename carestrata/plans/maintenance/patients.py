@@ -22,8 +22,9 @@ def _identified(patients: DataFrame) -> DataFrame:
 
 
 def merge_patients(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Two tables of one row per id as one, with the ``action`` taken. The newer row wins whole; a tie goes
-    to the incoming one.
+    """Two tables of one row per id as one, with the ``action`` taken.
+
+    The newer row wins whole; a tie goes to the incoming one.
     """
     version = F.struct(*PATIENT_VALUES, "ingestion_timestamp")
     old, new = F.col("old"), F.col("new")
@@ -44,7 +45,8 @@ def merge_patients(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 def upsert_patients(table: VersionedTable, incoming: DataFrame) -> None:
     """Merge patients into a stored table. Until the merge is complete, readers see the table as it was."""
-    table.overwrite(merge_patients(table.read(), incoming))
+    stored = table.read() if table.exists else incoming.where(F.lit(False))
+    table.overwrite(merge_patients(stored, incoming))
 
 
 def load_differences(stored: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from carestrata.sources.tables import FEED_TEXT_COLUMNS, FILE_TABLES, load_table
 
 
 def null_drift(feed: DataFrame, columns: Sequence[str] = FEED_TEXT_COLUMNS, max_rise: float = 10) -> DataFrame:
-    """Each day's share of missing cells per column, flagged if it tops that of all other days by ``max_rise`` points."""
+    """Each day's share of missing cells per column, flagged if it tops all other days' by ``max_rise`` points."""
     all_days = Window.partitionBy("column_name")
     rows, missing = F.col("row_count"), F.col("missing_count")
     # Rounding keeps a rise of exactly the limit from being flagged over floating-point noise.
@@ -96,4 +96,5 @@ def facility_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_and_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each kind of file and day, how many files came late and how many had been sent before."""
     bronze = Bronze(spark, data_dir)
-    return file_arrivals(union_by_name(bronze.files(kind).withColumn("table_name", F.lit(kind)) for kind in FILE_TABLES))
+    files = union_by_name(bronze.files(kind).withColumn("table_name", F.lit(kind)) for kind in FILE_TABLES)
+    return file_arrivals(files)

@@ -52,7 +52,8 @@ def quarantine_claims(feed: DataFrame, layer: Layer) -> None:
 
 def _unusable(files: DataFrame, kind: str, fault: str, has_fault: Column, records: Column) -> DataFrame:
     is_blank = F.coalesce(F.btrim("body", F.lit(f" \r\n{BYTE_ORDER_MARK}")), F.lit("")) == ""
-    reason = F.when(is_blank, "empty_file").when(has_fault, fault).when(or_zero(F.array_size(records)) == 0, "no_records")
+    has_no_records = or_zero(F.array_size(records)) == 0
+    reason = F.when(is_blank, "empty_file").when(has_fault, fault).when(has_no_records, "no_records")
     judged = files.select(
         F.lit(kind).alias("table_name"), "file_id", "file_path", reason.alias("reason"), "received_at", "body"
     )
@@ -74,6 +75,11 @@ def unusable_files(bronze: Bronze) -> DataFrame:
     )
 
 
+def quarantine_files(bronze: Bronze, layer: Layer) -> None:
+    """Overwrite the table of unusable files. The landed files themselves stay where they are."""
+    layer.overwrite(QUARANTINED_FILES_TABLE, unusable_files(bronze))
+
+
 def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into accepted and quarantined records, and list the quarantined ones."""
     layer = Layer.scratch(spark, "quarantine")
@@ -85,5 +91,6 @@ def claims_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def documents_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the unusable files to a quarantine table, and list them with their reasons."""
-    stored = Layer.scratch(spark, "quarantine").publish(QUARANTINED_FILES_TABLE, unusable_files(Bronze(spark, data_dir)))
-    return stored.select("table_name", "file_id", "file_path", "reason")
+    layer = Layer.scratch(spark, "quarantine")
+    quarantine_files(Bronze(spark, data_dir), layer)
+    return layer.read(QUARANTINED_FILES_TABLE).select("table_name", "file_id", "file_path", "reason")

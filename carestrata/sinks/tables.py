@@ -92,7 +92,8 @@ class Layer:
 
     def save_in_catalog(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table and enter it in the session's catalog, so that SQL can read it by name."""
-        rows.write.saveAsTable(name, self.table_format, "overwrite", path=FileSystem(self.spark).absolute(self.path(name)))
+        path = FileSystem(self.spark).absolute(self.path(name))
+        rows.write.saveAsTable(name, self.table_format, "overwrite", path=path)
 
     def stream_writer(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
         """A writer that appends a stream to the table. Readers see only the batches that were committed."""

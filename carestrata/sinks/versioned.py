@@ -28,20 +28,21 @@ class Version:
 
     number: int = 0
     schema: dict | None = None
+    partition_by: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
     progress: dict[str, Any] = field(default_factory=dict)
 
 
 class VersionedTable:
-    """A table at ``path``, optionally partitioned by integer or date columns."""
+    """A table at ``path``, optionally partitioned by integer or date columns, as its first write decides."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
         self.spark = spark
-        self.partition_by = tuple(partition_by)
         self._system = FileSystem(spark)
         self.path = self._system.absolute(path)
         published = self._system.glob(f"{self.path}/_versions/*.json")
         self.version = Version(**self._system.read_json(published[-1])) if published else Version()
+        self.partition_by = tuple(self.version.partition_by if published else partition_by)
 
     @property
     def exists(self) -> bool:
@@ -99,7 +100,8 @@ class VersionedTable:
     def _scan(self, file_format: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/{name}" for name in folders]
         with partitioned_io(self.spark):
-            return self.spark.read.load(paths, file_format, schema.add("load", "string"), basePath=self.path).drop("load")
+            rows = self.spark.read.load(paths, file_format, schema.add("load", "string"), basePath=self.path)
+        return rows.drop("load")
 
     def _written_folders(self, load_pattern: str) -> list[str]:
         pattern = "/".join([f"{self.path}/load={load_pattern}", *(f"{name}=*" for name in self.partition_by)])
@@ -136,6 +138,7 @@ class VersionedTable:
         version = Version(
             number,
             rows.schema.jsonValue(),
+            list(self.partition_by),
             kept + self._written_folders(f"{load_id}*"),
             {**self.version.progress, **(progress or {})},
         )

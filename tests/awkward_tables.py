@@ -16,7 +16,8 @@ CLAIM_TYPES = ["Inpatient", "Inpatient", "Hospice", "HOSPICE", "Equipment", "Unk
 NOTES = ['He said "no", twice', "a\\b", " ", "null", "Ünï", '"', None, None]
 AMOUNTS = [
     *("100", "100", "250.75", "310.10", " 99.5 ", "+7", ".5", "5.", "1e3", "1.2E-1", "25075", "9223372036854775808"),
-    *("0", "-1", "-3.5", "1e999", "NaN", "Infinity", "1d", "0x10", "1_0", "\t5", "$1,200.00", "Not Available", "", None),
+    *("0", "-1", "-3.5", "1e999", "NaN", "Infinity", "1d", "0x10", "1_0", "\t5"),
+    *("$1,200.00", "Not Available", "", None),
 ]
 PERIODS = [
     *("11/01/2024 - 11/15/2024", "11/01/2024 - 11/14/2024", "x - 2025-2-14", "x -  2/15/2025 ", "a - 2/29/2024 - c"),
@@ -31,7 +32,7 @@ BIRTH_DATES = [
 ]
 GENDERS = ["male", "male", "female", "female", "Male", "male ", "other", "", None]
 NAMES = [
-    *([{"family": family, "given": ["Ana"]}, {"family": "Other"}] for family in ("Kuß", "Kus", "KUSS", " Kuss ", "Ko")),
+    *([{"family": last, "given": ["Ana"]}, {"family": "Other"}] for last in ("Kuß", "Kus", "KUSS", " Kuss ", "Ko")),
     *([{"family": "Kuss", "given": given}] for given in (["Ana", None, "B"], ["𝒜na"], [], [None], [" "], None)),
     *([], [None], "Ana Kuss", '[{"family": "Text"}]', {"family": "Object"}, None),
 ]
@@ -49,7 +50,11 @@ HEADERS = [
     *("Avg Spndg Per-EP State", "avg_spndg_per_ep_national", "Episode (Count)", "Footnote", "Share of Spndg (%)"),
 ]
 EXTRA_HEADERS = ["Facility (ID)", "Facility ID", "Period ", "Checked, Final", "RÉVISION", "a.b`c", "Year", "", "body"]
-BROKEN_DOCUMENTS = [None, "", " \r\n", "﻿", "<html>502</html>", "[]", "null", "{}", '{"entry": 1, "studies": {}}']
+BROKEN_DOCUMENTS = [None, "", " \r\n", "\ufeff", "<html>502</html>", "[]", "null", "{}", '{"entry": 1, "studies": {}}']
+
+
+def _ids(prefix: str, count: int) -> list[str | None]:
+    return [*(f"{prefix}{number}" for number in range(count)), None]
 
 
 def _pointer(chance: random.Random, ids: list) -> dict | None:
@@ -71,7 +76,7 @@ def _claim_cells(chance: random.Random) -> dict:
 
 def _csv_body(chance: random.Random) -> str | None:
     if chance.random() < 0.1:
-        return chance.choice([None, "", "﻿", "  \n\r\n"])
+        return chance.choice([None, "", "\ufeff", "  \n\r\n"])
 
     def line(cells: list) -> str:
         texts = (cell or "" for cell in cells)
@@ -80,19 +85,21 @@ def _csv_body(chance: random.Random) -> str | None:
             safe if "," in text or '"' in text or chance.random() < 0.1 else text for text, safe in zip(texts, quoted)
         )
 
-    header = chance.sample(HEADERS, chance.choice([11, 11, 10, 3])) + chance.sample(EXTRA_HEADERS, chance.choice([0, 0, 1]))
+    header = chance.sample(HEADERS, chance.choice([11, 11, 10, 3]))
+    header += chance.sample(EXTRA_HEADERS, chance.choice([0, 0, 1]))
     lines = [line(header)]
     for _ in range(chance.choice([0, 1, 2, 6])):
         cells = dict(zip(HEADERS, _claim_cells(chance).values()))
         record = [cells.get(name, "x") for name in header] + ["surplus"]
         lines += [line(record[: len(header) + chance.choice([0, 0, 0, 1, -2])])] + chance.choice([[], [], [""], ["  "]])
     ending = chance.choice(["\n", "\r\n"])
-    return chance.choice(["", "﻿", " \n"]) + ending.join(lines) + chance.choice(["", ending])
+    return chance.choice(["", "\ufeff", " \n"]) + ending.join(lines) + chance.choice(["", ending])
 
 
 def _resource(chance: random.Random) -> dict:
     pick = chance.choice
-    kind = pick(["Patient"] * 3 + ["Encounter"] * 4 + ["Observation", "Condition"] * 2 + ["Organization", "patient", None])
+    common_kinds = ["Patient"] * 3 + ["Encounter"] * 4 + ["Observation", "Condition"] * 2
+    kind = pick([*common_kinds, "Organization", "patient", None])
     subject = _pointer(chance, PATIENTS[:5] + PATIENTS[-4:] + ["nobody"])
     if kind in ("Patient", "patient", None):
         links = [{"other": _pointer(chance, PATIENTS + ["nobody"] * 9)}] if chance.random() < 0.2 else None
@@ -101,15 +108,16 @@ def _resource(chance: random.Random) -> dict:
     elif kind == "Organization":
         fields = {"id": pick(FACILITIES), "name": "A Clinic", "partOf": _pointer(chance, FACILITIES + ["x", None])}
     elif kind == "Encounter":
-        fields = {"id": pick([*(f"e{n}" for n in range(150)), None]), "class": {"code": pick(["IMP"] * 4 + ["AMB", None])}}
+        fields = {"id": pick(_ids("e", 150)), "class": {"code": pick(["IMP"] * 4 + ["AMB", None])}}
         fields |= {"subject": subject, "serviceProvider": _pointer(chance, FACILITIES), "status": "finished"}
         fields |= {"period": {"start": pick(INSTANTS), "end": pick(INSTANTS)}}
     elif kind == "Observation":
-        fields = {"id": pick([*(f"o{n}" for n in range(60)), None]), "code": {"text": pick(["bmi", "hba1c", "BMI", None])}}
+        fields = {"id": pick(_ids("o", 60)), "code": {"text": pick(["bmi", "hba1c", "BMI", None])}}
         fields |= {"subject": subject, "encounter": _pointer(chance, ["e1", "p1", None])}
-        fields |= {"effectiveDateTime": pick(INSTANTS), "valueQuantity": pick([{"value": 6}, {"value": 0.1, "unit": "%"}, {}])}
+        fields |= {"effectiveDateTime": pick(INSTANTS)}
+        fields |= {"valueQuantity": pick([{"value": 6}, {"value": 0.1, "unit": "%"}, {}])}
     else:
-        fields = {"id": pick([*(f"c{n}" for n in range(60)), None]), "code": {"text": pick(CONDITIONS)}}
+        fields = {"id": pick(_ids("c", 60)), "code": {"text": pick(CONDITIONS)}}
         fields |= {"subject": _pointer(chance, PATIENTS), "onsetDateTime": pick(INSTANTS)}
     return {"resource": _without_some_nulls(chance, {"resourceType": kind, **fields})}
 
@@ -120,7 +128,10 @@ def _study(chance: random.Random) -> dict:
         "identificationModule": {"nctId": pick([*(f"NCT{n}" for n in range(20)), "", None]), "briefTitle": pick(NOTES)},
         "statusModule": {"overallStatus": pick(STATUSES), "startDateStruct": {"date": pick(TRIAL_DATES)}},
         "conditionsModule": {"conditions": chance.choices([*CONDITIONS, "Rare"], k=pick([0, 2, 4]))},
-        "designModule": {"phases": pick([["PHASE1"], [None], []]), "enrollmentInfo": {"count": pick([0, -5, 40, None])}},
+        "designModule": {
+            "phases": pick([["PHASE1"], [None], []]),
+            "enrollmentInfo": {"count": pick([0, -5, 40, None])},
+        },
         "eligibilityModule": {
             "sex": pick(["ALL", "MALE", "FEMALE", "male", None]),
             "minimumAge": pick(AGE_LIMITS),
@@ -133,8 +144,10 @@ def _study(chance: random.Random) -> dict:
 def _document(chance: random.Random, list_name: str, element) -> str | None:
     if chance.random() < 0.15:
         return chance.choice(BROKEN_DOCUMENTS)
-    items = [element(chance) if chance.random() < 0.95 else chance.choice([None, {}, 7]) for _ in range(chance.randrange(16))]
-    text = json.dumps({list_name: items, "a.b é": [[True]]}, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
+    count = chance.randrange(16)
+    items = [element(chance) if chance.random() < 0.95 else chance.choice([None, {}, 7]) for _ in range(count)]
+    content = {list_name: items, "a.b é": [[True]]}
+    text = json.dumps(content, indent=chance.choice([None, 1]), ensure_ascii=chance.random() < 0.5)
     return chance.choice([text] * 12 + [f" {text}\n", text[:-1], text[: len(text) // 2], text + text, text + "]"])
 
 

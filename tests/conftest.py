@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }

@@ -10,8 +10,10 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
+from carestrata.sources.literals import literal_rows
 from carestrata.sources.tables import SCHEMAS
 from carestrata.sql_specs import spec_sql
 
@@ -99,6 +101,24 @@ def write_dated_folders(root: Path, files: list[dict]) -> str:
     return str(root / "bronze")
 
 
+def frame(spark, rows: list, schema: str, partitions: int = 3):
+    """Tuples or dicts as a DataFrame of several partitions; ``schema`` may be the name of a landing table."""
+    schema = SCHEMAS.get(schema, schema)
+    names = StructType.fromDDL(schema).names
+    values = [[row.get(name) for name in names] if isinstance(row, dict) else row for row in rows]
+    return literal_rows(spark, values, schema).repartition(partitions)
+
+
+def evaluate(spark, expression, texts: list[str | None]) -> list:
+    """A column function applied to each text."""
+    rows = literal_rows(spark, [(text,) for text in texts], "text string")
+    return rows.select(expression(rows["text"])).toArrow().column(0).to_pylist()
+
+
+def data_files(folder) -> set[Path]:
+    return set(Path(folder).rglob("part-*.parquet"))
+
+
 def expected(data_dir: str, spec: str) -> pa.Table:
     """The result of one of the library's SQL statements over a landing area."""
     with duckdb.connect() as database:
