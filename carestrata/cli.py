@@ -13,13 +13,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.catalog import all_queries
+from carestrata.filesystem import FileSystem
 from carestrata.operators.compaction import TARGET_FILE_BYTES, compact
 from carestrata.plans.bronze.audit import append_statistics
 from carestrata.plans.bronze.registry_load import load_sources
 from carestrata.plans.bronze.validation import validate_sources
 from carestrata.plans.bulk_exports import load_export, profile_export
-from carestrata.plans.gold.patient_claims import preview_unified_view, write_unified_view
+from carestrata.plans.gold.patient_claims import preview_unified_view, write_masked_claims, write_unified_view
+from carestrata.plans.learning.readmission_risk import readmission_risk_model
+from carestrata.plans.learning.record_linkage import patient_record_linkage_model
+from carestrata.plans.learning.spending_imputation import spending_imputation_model
+from carestrata.plans.learning.trial_completion import trial_completion_model
 from carestrata.plans.maintenance.claim_merge import merge_feed
+from carestrata.plans.maintenance.claim_partitions import refresh_months, write_claim_records
 from carestrata.plans.maintenance.enforced_append import append_extracts
 from carestrata.plans.maintenance.patients import upsert_patients
 from carestrata.plans.models.data_tests import DECLARED_TESTS, run_model_tests
@@ -31,7 +37,8 @@ from carestrata.plans.quality.quarantine import quarantine_claims, quarantine_fi
 from carestrata.plans.refresh import Lakehouse, full_refresh
 from carestrata.plans.silver.backfill import backfill
 from carestrata.plans.silver.build import SILVER_TABLES, build_silver
-from carestrata.plans.silver.patients import delivered_patients, identified_patients
+from carestrata.plans.silver.claims import claims_current
+from carestrata.plans.silver.patients import delivered_patients, identified_patients, load_patients
 from carestrata.session import DELTA_SETTINGS, create_session
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sinks.versioned import VersionedTable
@@ -47,6 +54,13 @@ log = logging.getLogger(__name__)
 
 ERROR, CHECK_FAILED = 1, 3
 
+LEARNERS = {
+    "readmission-risk": readmission_risk_model,
+    "record-linkage": patient_record_linkage_model,
+    "spending": spending_imputation_model,
+    "trial-completion": trial_completion_model,
+}
+
 OPTIONS = {
     "bronze": dict(required=True, help="location of the dated folders or the landing tables"),
     "silver": dict(required=True, help="folder of the silver tables"),
@@ -60,6 +74,9 @@ OPTIONS = {
     "job": dict(required=True, choices=STREAMING_JOBS, help="what to keep current"),
     "interval": dict(help="how often to look for new files, such as '5 minutes' (default: catch up and end)"),
     "files-per-batch": dict(type=int, help="how many new files a batch takes (default: all)"),
+    "months": dict(nargs=2, type=date.fromisoformat, help="a day each of the first and last month (default: all)"),
+    "salt-file": dict(required=True, help="file that holds the secret salt"),
+    "learner": dict(required=True, choices=LEARNERS, help="what to learn"),
     "run-id": dict(required=True, help="name of the run; give it again to resume"),
     "registry": dict(help="YAML or JSON file of sources (default: the table source_registry in bronze)"),
     "path-prefix": dict(default="bronze", help="what the registry's paths call the bronze location"),
@@ -166,6 +183,20 @@ class Commands:
         sources = self._sources(bronze, registry)
         self._show(full_refresh(location, sources, target, run_id, self._now, as_of or self._now.date()))
 
+    def mask(self, bronze, gold, salt_file):
+        """Publish the patient claims without names, ids and birth dates."""
+        salt = FileSystem(self._spark).read_text(salt_file).strip()
+        claims, patients = claims_current(self._spark, bronze), load_patients(self._spark, bronze)
+        write_masked_claims(claims, patients, self._layer(gold), salt)
+
+    def load_feed(self, bronze, silver, months):
+        """Store every record of the feed by month, or reload a range of months and leave the others alone."""
+        feed = load_table(self._spark, bronze, "claim_feed")
+        if months:
+            refresh_months(feed, self._layer(silver), *months)
+        else:
+            write_claim_records(feed, self._layer(silver))
+
     def merge_claims(self, bronze, table):
         """Merge the weeks of the feed that a table of one row per claim hasn't got yet."""
         feed = load_table(self._spark, bronze, "claim_feed")
@@ -196,6 +227,11 @@ class Commands:
         """Keep a table current as deliveries land, going on from where the job last stopped."""
         start_job(job, Bronze(self._spark, bronze), self._layer(target), interval, files_per_batch).awaitTermination()
 
+    def train(self, learner, bronze, target):
+        """Fit a model, and keep it, its holdout quality and its scores in a new folder."""
+        layer = self._layer(target)
+        layer.overwrite("scores", LEARNERS[learner](self._spark, bronze, layer.path("model")))
+
     def query(self, name, bronze, output):
         """Run one query over a landing area."""
         result = all_queries()[name](self._spark, bronze)

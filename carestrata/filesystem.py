@@ -3,6 +3,7 @@
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -28,10 +29,21 @@ class FileSystem:
         system, resolved = self.resolve(path)
         return system.makeQualified(resolved).toString()
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all the files below a folder."""
+    def file_sizes(self, path: str) -> Iterator[int]:
+        """The bytes in a file, or in each file below a folder. Only as many as are asked for are listed."""
         system, resolved = self.resolve(path)
-        return system.getContentSummary(resolved).getLength()
+        listing = system.listFiles(resolved, True)
+        while listing.hasNext():
+            yield listing.next().getLen()
+
+    def empty_files(self, folder: str) -> list[tuple[str, int]]:
+        """The URI and the modification time, in milliseconds, of each visible file of zero bytes in a folder."""
+        system, resolved = self.resolve(folder)
+        return [
+            (entry.getPath().toUri().toString(), entry.getModificationTime())
+            for entry in system.listStatus(resolved)
+            if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith((".", "_"))
+        ]
 
     def count_files(self, pattern: str) -> int:
         """How many files match a glob pattern or lie below a folder that does."""

@@ -19,10 +19,11 @@ def skew_safe_join(
     Nothing is hinted, so a side is broadcast only when Spark finds it small enough.
     """
     renames = {key: f"_right_{key}" for key in keys}
-    conditions = [F.xxhash64(*renames) == F.xxhash64(*renames.values())]
-    for key, right_key in renames.items():
-        ours, theirs = F.col(key), F.col(right_key)
-        conditions.append(ours.eqNullSafe(theirs) if nulls_match else ours == theirs)
+    # Equal numbers of different types hash differently, so each key is widened to the type of its partner.
+    ours = [F.coalesce(key, F.lit(None).cast(right.schema[key].dataType)) for key in keys]
+    theirs = [F.coalesce(renames[key], F.lit(None).cast(left.schema[key].dataType)) for key in keys]
+    conditions = [F.xxhash64(*ours) == F.xxhash64(*theirs)]
+    conditions += [own.eqNullSafe(other) if nulls_match else own == other for own, other in zip(ours, theirs)]
     return left.join(right.withColumnsRenamed(renames), conditions, how).drop(*renames.values())
 
 

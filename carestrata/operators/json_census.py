@@ -5,13 +5,16 @@ single pass, so it runs in Python on Arrow batches. Each batch yields only its c
 """
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import repeat
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+
 
 def field_census(documents: DataFrame, group: str, body: str) -> DataFrame:
     """Per group, field ``path`` and ``json_type``: how many values and how many documents have them.
@@ -24,33 +27,31 @@ def field_census(documents: DataFrame, group: str, body: str) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} isn't JSON")
 
-    def fields_in(root: dict) -> Counter:
-        types = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
-        found, containers = [], [("$", root)]
-        while containers:
-            parent, container = containers.pop()
-            for name, value in container.items() if type(container) is dict else ((None, item) for item in container):
-                path = f"{parent}[]" if name is None else f"{parent}.{name}"
-                found.append((path, types[type(value)]))
-                if type(value) in (dict, list):
-                    containers.append((path, value))
-        return Counter(found)
+    def fields_in(root: dict) -> list[tuple[str, type]]:
+        visited = [("$", root)]
+        for path, value in visited:
+            if type(value) is dict:
+                visited += [(f"{path}.{name}", inner) for name, inner in value.items()]
+            elif type(value) is list:
+                visited += zip(repeat(f"{path}[]"), value)
+        return [(path, type(value)) for path, value in visited[1:]]
 
     def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
-            values, files = Counter(), Counter()
+            values, files = defaultdict(Counter), defaultdict(Counter)
             for label, text in zip(*(column.to_pylist() for column in batch.columns)):
                 try:
                     root = decoder.decode(text or "")
                 except (ValueError, RecursionError):
                     continue
-                for (path, json_type), count in (fields_in(root) if type(root) is dict else {}).items():
-                    values[label, path, json_type] += count
-                    files[label, path, json_type] += 1
+                fields = fields_in(root) if type(root) is dict else []
+                values[label].update(fields)
+                files[label].update(set(fields))
             rows = [
-                (label, path.encode(errors="replace").decode(), json_type, count, files[label, path, json_type])
-                for (label, path, json_type), count in values.items()
+                (label, path.encode(errors="replace").decode(), _JSON_TYPES[kind], count, files[label][path, kind])
+                for label, counts in values.items()
+                for (path, kind), count in counts.items()
             ]
             if rows:
                 yield pa.record_batch(list(map(list, zip(*rows))), names=["label", "path", "json_type", "n", "files"])

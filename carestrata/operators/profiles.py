@@ -1,9 +1,9 @@
 """Column profiles of a table, exact and approximate. Each reads the table once for all its columns."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import or_zero, percent, sum_where
@@ -17,19 +17,14 @@ SKETCH_SIZE_LOG2 = 14
 _MERGE_LANES = 64
 
 
-def column_cells(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per cell: ``column_name``, ``value`` as text, and a ``weight`` of 1.
+def _as_text(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.select(*(as_column(name).cast("string") for name in columns))
 
-    Each column also has one null cell of weight 0, so that it is reported for an empty table too.
-    """
-    cells = [
-        F.struct(F.lit(name).alias("column_name"), as_column(name).cast("string").alias("value"))
-        for name in columns
-    ]
-    placeholders = literal_rows(
-        rows.sparkSession, [(name, None, 0) for name in columns], "column_name string, value string, weight int"
-    )
-    return rows.select(F.inline(F.array(*cells)), F.lit(1).alias("weight")).unionByName(placeholders)
+
+def _with_every_column(counts: DataFrame, columns: Sequence[str], count: str) -> DataFrame:
+    """Add a ``count`` of 0 for each column, so that an empty table has a profile too."""
+    zeros = literal_rows(counts.sparkSession, [(name, 0) for name in columns], f"column_name string, {count} bigint")
+    return counts.unionByName(zeros, allowMissingColumns=True)
 
 
 def profile_columns(rows: DataFrame, columns: Sequence[str], markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
@@ -38,26 +33,34 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], markers: Sequence[s
     Equal values are counted together before the shuffle, so a dominant value costs no more than a
     rare one.
     """
+    cells = _as_text(rows, columns).unpivot([], None, "column_name", "value")
     missing = is_missing("value", markers)
     emptiest_first = Window.orderBy(F.desc("missing_count"), "column_name")
     return (
-        column_cells(rows, columns)
-        .groupBy("column_name", "value")
-        .agg(F.sum("weight").alias("cells"))
+        _with_every_column(cells.groupBy("column_name", "value").count(), columns, "count")
         .groupBy("column_name")
         .agg(
-            F.sum("cells").alias("row_count"),
-            sum_where(F.col("value").isNull(), "cells").alias("null_count"),
-            sum_where(missing, "cells").alias("missing_count"),
-            percent(sum_where(missing, "cells"), F.sum("cells")).alias("missing_pct"),
+            F.sum("count").alias("row_count"),
+            sum_where(F.col("value").isNull(), "count").alias("null_count"),
+            sum_where(missing, "count").alias("missing_count"),
+            percent(sum_where(missing, "count"), F.sum("count")).alias("missing_pct"),
             F.count_if(~missing).alias("distinct_count"),
         )
         .withColumn("missing_rank", F.row_number().over(emptiest_first))
     )
 
 
-def _in_lanes(cells: DataFrame) -> DataFrame:
-    return cells.withColumn("lane", F.spark_partition_id() % _MERGE_LANES)
+def _lane_sketches(values: DataFrame, sketch: Callable[[Column], Column]) -> DataFrame:
+    """``column_name``, ``row_count``, ``value_count`` and a ``sketch`` for each column and lane.
+
+    The columns are sketched side by side and turned into rows only afterwards, when there are few.
+    """
+    summaries = [
+        F.struct(F.lit(name), F.count("*"), F.count(as_column(name)), sketch(as_column(name)))
+        for name in values.columns
+    ]
+    per_lane = values.groupBy(F.spark_partition_id() % _MERGE_LANES).agg(F.array(*summaries).alias("summaries"))
+    return per_lane.select(F.inline("summaries").alias("column_name", "row_count", "value_count", "sketch"))
 
 
 def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -66,13 +69,19 @@ def estimate_distinct(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     A theta sketch keeps the smallest hashes it has seen. It is exact for small columns, and neither
     repeated rows nor their order change its estimate.
     """
-    values = _in_lanes(column_cells(rows, columns)).withColumn("value", null_if_missing("value"))
+    types = dict(rows.dtypes)
+
+    def hashed(name: str) -> Column:
+        is_absent = is_missing(name) if types[name] == "string" else as_column(name).isNull()
+        return F.when(~is_absent, F.xxhash64(as_column(name))).alias(name)
+
+    hashes = rows.select(*map(hashed, columns))
+    sketches = _lane_sketches(hashes, lambda value: F.theta_sketch_agg(value, SKETCH_SIZE_LOG2))
     estimate = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_SIZE_LOG2))
     return (
-        values.groupBy("column_name", "lane")
-        .agg(F.count("value").alias("cells"), F.theta_sketch_agg("value", SKETCH_SIZE_LOG2).alias("sketch"))
+        _with_every_column(sketches, columns, "value_count")
         .groupBy("column_name")
-        .agg(F.sum("cells").alias("value_count"), or_zero(estimate).alias("approx_distinct"))
+        .agg(F.sum("value_count").alias("value_count"), or_zero(estimate).alias("approx_distinct"))
     )
 
 
@@ -83,15 +92,14 @@ def estimate_frequent_values(rows: DataFrame, columns: Sequence[str], min_share:
     per row and counter; it is sized so that this stays under an eighth of the share, and values are
     reported from three quarters of the share.
     """
-    counters = math.ceil(8 * 3.5 / min_share)
-    candidates = math.ceil(2 / min_share)
-    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {candidates})")
+    counters, candidates = F.lit(math.ceil(8 * 3.5 / min_share)), F.lit(math.ceil(2 / min_share))
+    texts = _as_text(rows, columns)
+    sketches = _lane_sketches(texts, lambda value: F.call_function("approx_top_k_accumulate", value, counters))
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    frequent = F.call_function("approx_top_k_estimate", merged, candidates)
     return (
-        _in_lanes(column_cells(rows, columns))
-        .groupBy("column_name", "lane")
-        .agg(F.sum("weight").alias("cells"), F.expr(f"approx_top_k_accumulate(value, {counters})").alias("sketch"))
-        .groupBy("column_name")
-        .agg(F.sum("cells").alias("row_count"), merged.alias("frequent"))
+        sketches.groupBy("column_name")
+        .agg(F.sum("row_count").alias("row_count"), frequent.alias("frequent"))
         .select("column_name", F.inline("frequent").alias("value", "approx_count"), "row_count")
         .where(F.col("value").isNotNull() & (F.col("approx_count") >= 0.75 * min_share * F.col("row_count")))
     )

@@ -116,4 +116,5 @@ def aggregate_as_of(
         combined.append(combine(aggregate(name).over(own_slot), F.col(f"carried_{name}")).alias(name))
     carried = timeline.groupBy(key, "slot").agg(*totals).select(key, "slot", *from_other_slots)
     running = timeline.join(carried, [key, "slot"]).select(key, "at", *combined)
-    return skew_safe_join(rows, running, [key, "at"], "left").drop("at")
+    sums = {name: or_zero(name) for name, kind in measures.items() if kind == "sum"}
+    return skew_safe_join(rows, running, [key, "at"], "left").withColumns(sums).drop("at")

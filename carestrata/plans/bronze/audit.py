@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from carestrata.plans.bronze.validation import ingestion_validation_run
 from carestrata.sinks.versioned import VersionedTable
-from carestrata.sources.literals import literal_rows
 from carestrata.sources.tables import load_table
 from carestrata.workspace import materialize_measured, new_folder
 
@@ -21,7 +20,7 @@ _STATISTICS = ["source_name", "run_date", "row_count", "null_count"]
 
 def read_audit_log(audit_log: VersionedTable) -> DataFrame:
     """The log's entries; none if it hasn't been created yet."""
-    return audit_log.read() if audit_log.exists else literal_rows(audit_log.spark, [], AUDIT_LOG_SCHEMA)
+    return audit_log.read_or_empty(AUDIT_LOG_SCHEMA)
 
 
 def adopt_history(audit_log: VersionedTable, history: DataFrame) -> None:

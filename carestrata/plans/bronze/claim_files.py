@@ -1,7 +1,7 @@
 """Claims extracts: CSV files whose headers differ from sender to sender and over time."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -43,20 +43,17 @@ def record_headers(files: DataFrame, layer: Layer, table: str) -> DataFrame:
     return stored
 
 
-def records_with_all_columns(
-    files: DataFrame, headers: DataFrame, required: Sequence[str] = (), reserved: Collection[str] = ()
-) -> DataFrame:
-    """The files' records with the required columns and every other one that their headers have.
+def discover_columns(headers: DataFrame, taken: Collection[str]) -> list[str]:
+    """The names in the accepted files' headers that can become columns beside those already ``taken``.
 
     A file without a header would turn its first record into column names, so only the most widely used
-    names become columns. Cells under any further name, or under one that is ``reserved``, are kept in
-    the map ``other_columns``.
+    names become columns. Readers keep the cells under every further name in the map ``other_columns``.
     """
-    taken = [*required, *reserved, *files.columns, "record_no", OTHER_COLUMNS, ""]
+    name = F.col("name")
     names = headers.where(~F.col("rejected")).select(F.explode("names").alias("name"))
-    usable = names.where(~F.col("name").isin(taken) & ~F.col("name").startswith("_"))
-    common = usable.groupBy("name").count().orderBy(F.desc("count"), "name").take(MAX_DISCOVERED_COLUMNS)
-    return csv_records(files, [*required, *(row.name for row in common)], rest=OTHER_COLUMNS)
+    usable = names.where(~name.isin(*taken, "record_no", OTHER_COLUMNS, "") & ~name.startswith("_"))
+    common = usable.groupBy(name).count().orderBy(F.desc("count"), name).take(MAX_DISCOVERED_COLUMNS)
+    return [row.name for row in common]
 
 
 def _uses_of(name: Column) -> Column:

@@ -15,14 +15,15 @@ from carestrata.plans.bronze.claim_files import (
     OTHER_COLUMNS,
     REQUIRED_TEXT_COLUMNS,
     SPENDING_RENAMES,
+    discover_columns,
     record_headers,
-    records_with_all_columns,
 )
 from carestrata.session import side_by_side
 from carestrata.sinks.tables import Layer
 from carestrata.sources.bronze import Bronze
+from carestrata.sources.csv_files import csv_records
 from carestrata.sources.fhir import FIELD_TYPES, read_resources
-from carestrata.sources.literals import literal_rows
+from carestrata.sources.literals import no_rows
 from carestrata.sources.registry import KNOWN_FORMATS, Source, registry_from_table
 from carestrata.sources.trials import CORE_COLUMNS, STUDY_FIELDS, read_studies
 
@@ -43,7 +44,8 @@ def records_table(source: Source) -> str:
 
 def _records(files: DataFrame, source: Source, layer: Layer) -> DataFrame:
     if source.format == "csv":
-        return records_with_all_columns(files, record_headers(files, layer, f"{records_table(source)}_headers"))
+        headers = record_headers(files, layer, f"{records_table(source)}_headers")
+        return csv_records(files, discover_columns(headers, files.columns), rest=OTHER_COLUMNS)
     if source.format == "json":
         return read_studies(files, list(STUDY_FIELDS))
     return read_resources(files, *FIELD_TYPES)
@@ -91,7 +93,7 @@ def registry_partitioned_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all registered sources, and count the stored records by source and partition value."""
     layer = Layer.scratch(spark, "records")
     loaded = load_sources(Bronze(spark, data_dir), registry_from_table(spark, data_dir), layer)
-    nothing = literal_rows(spark, [], "source_name string, partition_value string")
+    nothing = no_rows(spark, "source_name string, partition_value string")
     stored = [
         layer.read(records_table(source)).select(F.lit(source.name).alias("source_name"), "partition_value")
         for source in loaded

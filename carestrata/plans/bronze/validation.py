@@ -11,11 +11,9 @@ from carestrata.functions.measures import or_zero
 from carestrata.functions.text import is_missing
 from carestrata.sources.bronze import Bronze, drop_dates
 from carestrata.sources.csv_files import split_csv_files
-from carestrata.sources.fhir import bundle_schema
-from carestrata.sources.json_files import parse_documents
+from carestrata.sources.json_files import COUNTED_LIST, parse_documents
 from carestrata.sources.literals import literal_rows
 from carestrata.sources.registry import KNOWN_FORMATS, Source, registry_from_table
-from carestrata.sources.trials import document_schema
 
 
 def _claimed_by(source: Source) -> Column:
@@ -40,7 +38,7 @@ def _file_statistics(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
     as_csv = split_csv_files(claimed.withColumn("body", F.when(source_format == "csv", F.col("text"))))
     as_both = parse_documents(
         as_csv.withColumn("body", F.when(source_format.isin("json", "fhir_json"), F.col("text"))),
-        f"{bundle_schema()}, {document_schema(['nct_id'])}",
+        f"entry: {COUNTED_LIST}, studies: {COUNTED_LIST}",
     )
     records = (
         F.when(source_format == "json", F.array_size("document.studies"))

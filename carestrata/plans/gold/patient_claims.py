@@ -100,6 +100,13 @@ def mask(details: DataFrame, salt: str) -> DataFrame:
     )
 
 
+def write_masked_claims(claims: DataFrame, patients: DataFrame, gold: Layer, salt: str) -> None:
+    """Overwrite ``patient_claims_masked``. The salt is stored nowhere in it."""
+    if not salt:
+        raise ValueError("Without a salt, anyone who knows a patient id could work out its token")
+    gold.overwrite(MASKED_TABLE, mask(claim_details(claims, patients), salt))
+
+
 def unified_patient_claims_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each facility's latest claim in the feed beside its patient, joined on the real patient id."""
     silver, gold = Layer.scratch(spark, "silver"), Layer.scratch(spark, "gold")
@@ -129,5 +136,6 @@ def patient_claims_detail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def patient_claims_masked(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
     """The stored table of patient claims for readers who may not see names, ids or birth dates."""
-    details = claim_details(claims_current(spark, data_dir), load_patients(spark, data_dir))
-    return Layer.scratch(spark, "gold").publish(MASKED_TABLE, mask(details, salt))
+    gold = Layer.scratch(spark, "gold")
+    write_masked_claims(claims_current(spark, data_dir), load_patients(spark, data_dir), gold, salt)
+    return gold.read(MASKED_TABLE)

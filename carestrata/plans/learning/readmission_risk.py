@@ -75,9 +75,9 @@ def predict_readmissions(resources: DataFrame, model_dir: str) -> DataFrame:
     return scored.select("encounter_id", "role", "label", "probability")
 
 
-def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def readmission_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn from the stays that ended before 2025 which ones lead to a readmission, and score every stay."""
     resources = shared_resources(
         spark, data_dir, Patient=PATIENT_FIELDS, Encounter=ENCOUNTER_FIELDS, Condition=CONDITION_FIELDS
     )
-    return predict_readmissions(resources, new_folder(spark, "readmission-risk"))
+    return predict_readmissions(resources, model_dir or new_folder(spark, "readmission-risk"))

@@ -173,7 +173,8 @@ def link_records(
     return _merge(records, scored, threshold)
 
 
-def patient_record_linkage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_record_linkage_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Every patient id with the person it belongs to, by declared links and learned matches."""
     resources = shared_resources(spark, data_dir, Patient=(*PATIENT_FIELDS, "link"))
-    return link_records(resources, load_table(spark, data_dir, "stored_patients"), new_folder(spark, "record-linkage"))
+    stored = load_table(spark, data_dir, "stored_patients")
+    return link_records(resources, stored, model_dir or new_folder(spark, "record-linkage"))

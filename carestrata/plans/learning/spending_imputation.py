@@ -18,7 +18,7 @@ from carestrata.plans.learning.classifier import report_quality
 from carestrata.plans.silver.claims import latest_statements, standardize_claims
 from carestrata.sinks.tables import Layer
 from carestrata.sources.tables import load_table
-from carestrata.workspace import materialize
+from carestrata.workspace import materialize, new_folder
 
 HOLDOUT_FROM = datetime(2026, 3, 23, tzinfo=timezone.utc)
 
@@ -88,6 +88,7 @@ def impute_spending(feed: DataFrame, model: Layer, holdout_from: datetime = HOLD
     return scored.drop("baseline_spending")
 
 
-def spending_imputation_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def spending_imputation_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Learn spending from the claims received first, and estimate it for all, those without an amount included."""
-    return impute_spending(load_table(spark, data_dir, "claim_feed"), Layer.scratch(spark, "spending-model"))
+    model = Layer(spark, model_dir or new_folder(spark, "spending-model"))
+    return impute_spending(load_table(spark, data_dir, "claim_feed"), model)

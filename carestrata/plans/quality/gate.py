@@ -12,7 +12,7 @@ from carestrata.plans.silver.claims import CLAIMS_TABLE
 from carestrata.plans.silver.patients import PATIENTS_TABLE
 from carestrata.plans.silver.trials import TRIALS_TABLE
 from carestrata.sinks.tables import Layer
-from carestrata.sources.literals import literal_rows
+from carestrata.sources.literals import no_rows
 
 log = logging.getLogger(__name__)
 
@@ -21,7 +21,7 @@ TABLE_KEYS = {CLAIMS_TABLE: "facility_id", PATIENTS_TABLE: "patient_id", TRIALS_
 
 def check_tables(layer: Layer, table_keys: Mapping[str, str] = TABLE_KEYS) -> DataFrame:
     """Per stored table, whether it has rows and no null key. Tables that were never written are skipped."""
-    counts = [literal_rows(layer.spark, [], "table_name string, key_column string, row_count bigint, null_keys bigint")]
+    counts = [no_rows(layer.spark, "table_name string, key_column string, row_count bigint, null_keys bigint")]
     for table, key in table_keys.items():
         if not layer.exists(table):
             log.warning("Table %s isn't checked: nothing is stored at %s", table, layer.path(table))

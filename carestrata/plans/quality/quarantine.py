@@ -13,10 +13,8 @@ from carestrata.session import side_by_side
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.csv_files import split_csv_files
-from carestrata.sources.fhir import bundle_schema
-from carestrata.sources.json_files import parse_documents
+from carestrata.sources.json_files import COUNTED_LIST, parse_documents
 from carestrata.sources.tables import load_table
-from carestrata.sources.trials import document_schema
 
 ACCEPTED_CLAIMS_TABLE = "accepted_claims"
 QUARANTINED_CLAIMS_TABLE = "quarantined_claims"
@@ -63,8 +61,8 @@ def _unusable(files: DataFrame, kind: str, fault: str, has_fault: Column, record
 def unusable_files(bronze: Bronze) -> DataFrame:
     """The landed files that yield no records, with their bodies and the first reason that applies."""
     extracts = split_csv_files(bronze.files("claim_files"))
-    bundles = parse_documents(bronze.files("patient_bundles"), bundle_schema())
-    trials = parse_documents(bronze.files("trial_documents"), document_schema(["nct_id"]))
+    bundles = parse_documents(bronze.files("patient_bundles"), f"entry: {COUNTED_LIST}")
+    trials = parse_documents(bronze.files("trial_documents"), f"studies: {COUNTED_LIST}")
     unreadable = F.col("document").isNull()
     return union_by_name(
         [

@@ -4,41 +4,49 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import CLAIM_DATE_LAYOUTS, parse_date, period_end_text
-from carestrata.functions.measures import sum_where
+from carestrata.functions.measures import or_zero
 from carestrata.functions.text import parse_number
 from carestrata.plans.silver.claims import FEED_ORDER
 from carestrata.sources.tables import load_table
 
+# Rises and falls cancel, so as doubles their sum would depend on the order in which tasks add them.
+_MONEY = "decimal(28, 4)"
+
 
 def restatement_impact(feed: DataFrame) -> DataFrame:
     """What changed between the first and the latest statement of claims, by the latest one's facility.
 
     ``moved_claims`` end in another month than at first. ``withdrawn_claims`` no longer have a positive
     amount. ``net_change`` sums the changes of the amounts and ``gross_change`` their sizes, an amount that
-    reports wouldn't count being 0.
+    isn't a positive sum of money being 0.
     """
 
     def amount(statement: str) -> Column:
-        return F.greatest(parse_number(F.col(statement)["avg_spndg_per_ep_hospital"]), F.lit(0.0))
+        return F.greatest(parse_number(F.col(statement)["avg_spndg_per_ep_hospital"]).try_cast(_MONEY), F.lit(0))
 
     def month(statement: str) -> Column:
         return F.trunc(parse_date(period_end_text(F.col(statement)["period"]), CLAIM_DATE_LAYOUTS), "month")
 
     statement = F.struct(*FEED_ORDER, "facility_id", "period", "avg_spndg_per_ep_hospital")
-    is_restated = F.col("first.record_id") != F.col("latest.record_id")
-    change = amount("latest") - amount("first")
+    difference = F.struct(
+        amount("first").alias("before"),
+        amount("latest").alias("after"),
+        (~month("first").eqNullSafe(month("latest"))).alias("moved"),
+    )
+    before, after = F.col("restated.before"), F.col("restated.after")
     return (
         feed.where(F.col("claim_id").isNotNull())
         .groupBy("claim_id")
         .agg(F.min(statement).alias("first"), F.max(statement).alias("latest"))
+        .withColumn("restated", F.when(F.col("first.record_id") != F.col("latest.record_id"), difference))
         .groupBy("latest.facility_id")
         .agg(
             F.count("*").alias("claim_count"),
-            F.count_if(is_restated).alias("restated_claims"),
-            F.count_if(F.when(is_restated, ~month("first").eqNullSafe(month("latest")))).alias("moved_claims"),
-            F.count_if(F.when(is_restated, (amount("latest") == 0) & (change < 0))).alias("withdrawn_claims"),
-            sum_where(is_restated, change).alias("net_change"),
-            sum_where(is_restated, F.abs(change)).alias("gross_change"),
+            F.count("restated").alias("restated_claims"),
+            F.count_if("restated.moved").alias("moved_claims"),
+            F.count_if((before > 0) & (after == 0)).alias("withdrawn_claims"),
+            or_zero(F.sum(after - before)).cast("double").alias("net_change"),
+            or_zero(F.sum(F.abs(after - before))).cast("double").alias("gross_change"),
         )
     )
 

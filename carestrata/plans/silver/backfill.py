@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 from carestrata.functions.measures import or_zero
 from carestrata.operators.columns import union_by_name
 from carestrata.plans.bronze.claim_files import OTHER_COLUMNS
-from carestrata.plans.silver.claims import CLAIMS_TABLE, EXTRACT_ORDER, latest_claims
+from carestrata.plans.silver.claims import CLAIMS_TABLE, latest_claims
 from carestrata.plans.silver.patients import PATIENTS_TABLE, delivered_patients, latest_patients
 from carestrata.session import side_by_side
 from carestrata.sinks.tables import Layer
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.bronze import Bronze, drop_dates
-from carestrata.sources.csv_files import csv_records
+from carestrata.sources.csv_files import RECORD_ORDER, csv_records
 from carestrata.sources.literals import literal_rows
 from carestrata.sources.tables import CLAIM_TEXT_COLUMNS
 from carestrata.workspace import materialize
@@ -51,7 +51,7 @@ DATED_TABLES = (
         "claim_files",
         "standardized_date",
         partial(csv_records, columns=CLAIM_TEXT_COLUMNS, rest=OTHER_COLUMNS),
-        partial(latest_claims, keys=["run_date", "facility_id"], order=EXTRACT_ORDER),
+        partial(latest_claims, keys=["run_date", "facility_id"], order=RECORD_ORDER),
     ),
     DatedTable(
         PATIENTS_TABLE,
@@ -86,20 +86,17 @@ def _backfill_table(
     bronze: Bronze, silver: Layer, table: DatedTable, run_dates: Sequence[date], dates_per_job: int
 ) -> DataFrame:
     ledger = VersionedTable(bronze.spark, silver.path(f"{table.name}_backfill_ledger"))
-
-    def entries() -> DataFrame:
-        return ledger.read() if ledger.exists else literal_rows(bronze.spark, [], _LEDGER_SCHEMA)
-
     landed = dict(bronze.files(table.file_kind, run_dates).groupBy("drop_date").count().collect())
-    finished = dict(entries().select("run_date", "file_count").collect()) if ledger.exists else {}
+    finished = dict(ledger.read().select("run_date", "file_count").collect()) if ledger.exists else {}
     pending = [day for day in run_dates if finished.get(day) != landed.get(day, 0)]
     for start in range(0, len(pending), dates_per_job):
         dates = pending[start : start + dates_per_job]
         built = _build_dates(bronze, silver, table, {day: landed.get(day, 0) for day in dates})
-        ledger.overwrite(built.unionByName(entries().where(~F.col("run_date").isin(dates))))
+        other_dates = ledger.read_or_empty(_LEDGER_SCHEMA).where(~F.col("run_date").isin(dates))
+        ledger.overwrite(built.unionByName(other_dates))
 
     status = F.when(F.col("file_count") == 0, "missing").otherwise("done")
-    requested = entries().where(F.col("run_date").isin(list(run_dates)))
+    requested = ledger.read_or_empty(_LEDGER_SCHEMA).where(F.col("run_date").isin(list(run_dates)))
     return requested.select("run_date", F.lit(table.name).alias("table_name"), *_COUNTS, status.alias("status"))
 
 

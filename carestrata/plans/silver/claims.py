@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.dates import CLAIM_DATE_LAYOUTS, parse_date, period_end_text, year_and_month
 from carestrata.functions.text import is_missing, null_if_missing, or_sentinel, or_unknown, parse_number
-from carestrata.operators.dedup import latest_per_key
+from carestrata.operators.dedup import drop_copies, latest_per_key
 from carestrata.operators.schema_check import check_schema
-from carestrata.plans.bronze.claim_files import SPENDING_RENAMES, record_headers, records_with_all_columns
+from carestrata.plans.bronze.claim_files import OTHER_COLUMNS, SPENDING_RENAMES, discover_columns, record_headers
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sources.bronze import landed_files
+from carestrata.sources.csv_files import latest_csv_records
 from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, load_table
 
 CLAIMS_TABLE = "hospital_claims"
@@ -29,7 +30,6 @@ EXPECTED_CLAIM_COLUMNS = {
 
 # Of several rows, the one that is greatest in these columns is the latest.
 FEED_ORDER = ("received_at", "record_id")
-EXTRACT_ORDER = ("received_at", "file_id", "record_no")
 
 _DERIVED_COLUMNS = ("end_date_raw", "standardized_date", *SPENDING_COLUMNS, "ingestion_timestamp", *YEAR_MONTH)
 _FEED_IDS = ("record_id", "claim_id", "patient_id")
@@ -53,7 +53,7 @@ def standardize_claims(raw: DataFrame) -> DataFrame:
 
 def distinct_records(feed: DataFrame) -> DataFrame:
     """The feed without redeliveries. Rows that share a ``record_id`` are copies of each other."""
-    return feed.dropDuplicates(["record_id"])
+    return drop_copies(feed, ["record_id"])
 
 
 def latest_statements(feed: DataFrame) -> DataFrame:
@@ -93,18 +93,24 @@ def fill_unknown(feed: DataFrame) -> DataFrame:
     )
 
 
-def latest_claims(raw: DataFrame, keys: Sequence[str], order: Sequence[str], break_ties: bool = False) -> DataFrame:
-    """The latest row per key, standardized and checked. Rows that lose are never parsed."""
-    claims = standardize_claims(latest_per_key(raw, keys, order, break_ties))
+def silver_claims(raw: DataFrame) -> DataFrame:
+    """Standardized claims whose columns were checked against the expected ones."""
+    claims = standardize_claims(raw)
     check_schema(claims, EXPECTED_CLAIM_COLUMNS, CLAIMS_TABLE)
     return claims
 
 
+def latest_claims(raw: DataFrame, keys: Sequence[str], order: Sequence[str], break_ties: bool = False) -> DataFrame:
+    """The latest row per key as a silver claim. Rows that lose are never parsed."""
+    return silver_claims(latest_per_key(raw, keys, order, break_ties))
+
+
 def write_silver_claims(files: DataFrame, silver: Layer, keys: Sequence[str] = ("facility_id",)) -> None:
     """Overwrite ``hospital_claims`` with the latest record per facility in the CSV files, all columns kept."""
     headers = record_headers(files, silver, HEADERS_TABLE)
-    records = records_with_all_columns(files.drop("file_path"), headers, CLAIM_TEXT_COLUMNS, _DERIVED_COLUMNS)
-    silver.overwrite(CLAIMS_TABLE, latest_claims(records, keys, EXTRACT_ORDER), YEAR_MONTH)
+    further = discover_columns(headers, [*files.columns, *CLAIM_TEXT_COLUMNS, *_DERIVED_COLUMNS])
+    records = latest_csv_records(files.drop("file_path"), [*CLAIM_TEXT_COLUMNS, *further], keys, rest=OTHER_COLUMNS)
+    silver.overwrite(CLAIMS_TABLE, silver_claims(records), YEAR_MONTH)
 
 
 def write_silver_claims_from_feed(feed: DataFrame, silver: Layer, keys: Sequence[str] = ("facility_id",)) -> None:

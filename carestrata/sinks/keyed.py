@@ -8,7 +8,6 @@ from pyspark.sql.types import StructType
 from carestrata.operators.dedup import latest_per_key
 from carestrata.operators.joins import skew_safe_join
 from carestrata.sinks.versioned import VersionedTable
-from carestrata.sources.literals import literal_rows
 
 
 class KeyedTable:
@@ -31,9 +30,12 @@ class KeyedTable:
         """The winning row of each key among some rows, in the table's columns and types."""
         return latest_per_key(rows.to(self._row_type), self.keys, self.order)
 
+    def has_batch(self, batch_id: int) -> bool:
+        return self._stored.has_batch(batch_id)
+
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a numbered batch, unless it was merged before the job last stopped."""
-        if self._stored.has_batch(batch_id):
+        if self.has_batch(batch_id):
             return
         upserts = self._stored.version.number + 1
         carries = (upserts & -upserts).bit_length() - 1
@@ -49,5 +51,5 @@ class KeyedTable:
 
     def versions(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows and some that they replaced: all, or those that agree with a row of ``matching``."""
-        rows = self._stored.read() if self._stored.exists else literal_rows(self._stored.spark, [], self._schema)
+        rows = self._stored.read_or_empty(self._schema)
         return rows if matching is None else skew_safe_join(rows, matching.distinct(), matching.columns, "left_semi")

@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
 from carestrata.sinks.tables import NO_CHECKSUM_FILES, clustered_for_writing, partitioned_io
+from carestrata.sources.literals import no_rows
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
@@ -62,6 +63,10 @@ class VersionedTable:
         """The current rows: all of them, or those in some of the current folders."""
         return self._scan("parquet", self.schema, self.version.folders if folders is None else folders)
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The current rows, or no rows of the given schema if nothing has been written yet."""
+        return self.read() if self.exists else no_rows(self.spark, schema)
+
     def files(self) -> DataFrame:
         """``path``, ``length`` and the partition columns of each current data file."""
         listing = StructType([*StructType.fromDDL(_LISTING_SCHEMA), *(self.schema[name] for name in self.partition_by)])
@@ -98,6 +103,8 @@ class VersionedTable:
         self._commit(rows, folders, progress, cluster=cluster)
 
     def _scan(self, file_format: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, schema)
         paths = [f"{self.path}/{name}" for name in folders]
         with partitioned_io(self.spark):
             rows = self.spark.read.load(paths, file_format, schema.add("load", "string"), basePath=self.path)

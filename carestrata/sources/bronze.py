@@ -7,17 +7,19 @@ A bronze location holds its files in one of two forms, and every job accepts bot
   volumes, where listing and opening small files would cost more than parsing them.
 """
 
+import math
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.filesystem import FileSystem
 from carestrata.sources.literals import literal_rows
-from carestrata.sources.tables import FILE_TABLES, LANDED_FILE_SCHEMA, load_table, table_path
+from carestrata.sources.tables import FILE_TABLES, load_table, table_path
 
 DEFAULT_FOLDERS = {
     "claim_files": ("claims",),
@@ -26,9 +28,19 @@ DEFAULT_FOLDERS = {
 }
 ANY_DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-# Bodies compress about tenfold, so a table below this size per core has too few splits to keep the
-# cores parsing. Only such a table is shuffled before it is parsed.
-_SPREAD_BELOW_BYTES_PER_CORE = 4 << 20
+# Spark makes no smaller splits of a file than this, although bodies unpack to about ten times as much.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def _describe(uri: Column, modified_at: Column, body: Column, path_prefix: str) -> list[Column]:
+    relative = F.substring_index(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/", -3)
+    return [
+        F.xxhash64(relative).alias("file_id"),
+        F.concat_ws("/", F.lit(path_prefix), relative).alias("file_path"),
+        F.get(F.split(relative, "/"), 1).try_cast("date").alias("drop_date"),
+        modified_at.alias("received_at"),
+        body.alias("body"),
+    ]
 
 
 def as_landed_files(whole_files: DataFrame, path_prefix: str) -> DataFrame:
@@ -36,15 +48,8 @@ def as_landed_files(whole_files: DataFrame, path_prefix: str) -> DataFrame:
 
     A file's arrival is its modification time, and its id is a hash of its path below the location.
     """
-    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    relative = F.substring_index(decoded, "/", -3)
-    return whole_files.select(
-        F.xxhash64(relative).alias("file_id"),
-        F.concat_ws("/", F.lit(path_prefix), relative).alias("file_path"),
-        F.get(F.split(relative, "/"), 1).try_cast("date").alias("drop_date"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("body"),
-    )
+    uri, modified_at = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return whole_files.select(_describe(uri, modified_at, F.col("value"), path_prefix))
 
 
 @dataclass(frozen=True)
@@ -79,24 +84,26 @@ class Bronze:
         files = load_table(self.spark, self.location, kind)
         if run_dates is not None:
             files = files.where(F.col("drop_date").isin(list(run_dates)))
+        # Bodies are shuffled only if the table is so small that most cores would have no split to parse.
         cores = self.spark.sparkContext.defaultParallelism
-        size = FileSystem(self.spark).size(table_path(self.location, kind))
-        return files.repartition(cores, "file_id") if size < cores * _SPREAD_BELOW_BYTES_PER_CORE else files
+        sizes = FileSystem(self.spark).file_sizes(table_path(self.location, kind))
+        splits_so_far = accumulate(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
+        return files if any(splits > cores / 2 for splits in splits_so_far) else files.repartition(cores, "file_id")
 
     def _from_folders(self, folders: Sequence[str], run_dates: Collection[date] | None) -> DataFrame:
         system = FileSystem(self.spark)
         if not system.exists(self.location):
             raise FileNotFoundError(f"There is no bronze location at {self.location}")
         days = [ANY_DATE_GLOB] if run_dates is None else sorted({str(day) for day in run_dates})
-        paths = [
-            path
-            for folder in folders
-            for day in days
-            for path in system.glob(f"{self.location}/{folder}/{day}")
-        ]
+        paths = [path for folder in folders for day in days for path in system.glob(f"{self.location}/{folder}/{day}")]
+        # Spark's scans pass over files of zero bytes, but an empty delivery is not the same as none.
+        empty = [file for path in paths for file in system.empty_files(path)]
+        unscanned = literal_rows(self.spark, empty, "uri string, modified bigint").select(
+            _describe(F.col("uri"), F.timestamp_millis("modified"), F.lit(""), self.path_prefix)
+        )
         if not paths:
-            return literal_rows(self.spark, [], LANDED_FILE_SCHEMA)
-        return as_landed_files(self.spark.read.text(paths, wholetext=True), self.path_prefix)
+            return unscanned
+        return as_landed_files(self.spark.read.text(paths, wholetext=True), self.path_prefix).union(unscanned)
 
 
 def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

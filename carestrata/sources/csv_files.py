@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.csv_text import csv_cells, csv_header_line, csv_lines
 from carestrata.functions.text import sanitized
+from carestrata.operators.dedup import latest_per_key
+
+# Of several records, the one that is greatest in these columns is the latest.
+RECORD_ORDER = ("received_at", "file_id", "record_no")
 
 
 def _or_empty(texts: Column) -> Column:
@@ -45,12 +49,8 @@ def cell_at(cells: Column, position: Column) -> Column:
     return F.nullif(F.get(cells, position), F.lit(""))
 
 
-def csv_records(files: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
-    """One row per record: the file's columns, ``record_no`` from 1, and the named cells as text.
-
-    Files with colliding names give no rows. If ``rest`` is given, a map column of that name keeps the
-    non-empty cells of all other columns. Headers are resolved once per file and nothing is shuffled.
-    """
+def _record_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per record, still as a ``line``, with the positions of the wanted and of all other cells."""
     file_columns = [name for name in files.columns if name != "body"]
     wanted = F.lit(list(columns)).cast("array<string>")
     other_names = F.array_except("names", wanted)
@@ -60,15 +60,41 @@ def csv_records(files: DataFrame, columns: Sequence[str], rest: str | None = Non
     }
     # The collision test sits inside the generator: as a filter, it would be pushed below the split
     # and every body would be split a second time.
-    records = (
+    return (
         split_csv_files(files)
         .withColumns(layout)
         .select("*", F.posexplode(F.when(~F.col("header_collision"), F.col("lines"))).alias("index", "line"))
-        .withColumn("cells", csv_cells(F.col("line")))
+        .select(*file_columns, (F.col("index") + 1).cast("bigint").alias("record_no"), "line", *layout)
     )
+
+
+def _with_cells(lines: DataFrame, columns: Sequence[str], rest: str | None) -> DataFrame:
     cells, positions = F.col("cells"), F.col("positions")
     values = [cell_at(cells, F.get(positions, index)).alias(name) for index, name in enumerate(columns)]
     if rest:
         others = F.transform_values("other_positions", lambda _, position: cell_at(cells, position))
         values.append(F.map_filter(others, lambda _, cell: cell.isNotNull()).alias(rest))
-    return records.select(*file_columns, (F.col("index") + 1).cast("bigint").alias("record_no"), *values)
+    origin = lines.columns[: lines.columns.index("line")]
+    return lines.withColumn("cells", csv_cells(F.col("line"))).select(*origin, *values)
+
+
+def csv_records(files: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
+    """One row per record: the file's columns, ``record_no`` from 1, and the named cells as text.
+
+    Files with colliding names give no rows. If ``rest`` is given, a map column of that name keeps the
+    non-empty cells of all other columns. Headers are resolved once per file and nothing is shuffled.
+    """
+    return _with_cells(_record_lines(files, columns), columns, rest)
+
+
+def latest_csv_records(
+    files: DataFrame, columns: Sequence[str], keys: Sequence[str], rest: str | None = None
+) -> DataFrame:
+    """Of :func:`csv_records`, the latest for each value of the ``keys``, which are some of the columns.
+
+    Records compete as unparsed lines, so only the key cells of those that lose are ever read.
+    """
+    cells = csv_cells(F.col("line"))
+    key_cells = {f"key_{index}": cell_at(cells, F.get("positions", index)) for index in map(columns.index, keys)}
+    latest = latest_per_key(_record_lines(files, columns).withColumns(key_cells), list(key_cells), RECORD_ORDER)
+    return _with_cells(latest, columns, rest)

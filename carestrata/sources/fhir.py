@@ -13,10 +13,12 @@ from carestrata.sources.json_files import explode_list, parse_documents
 DELIVERY_ORDER = ("received_at", "file_id", "position")
 
 _POINTER = "struct<reference: string>"
+_HUMAN_NAMES = "array<struct<family: string, given: array<string>>>"
 FIELD_TYPES = {
     "resourceType": "string",
     "id": "string",
-    "name": "array<struct<family: string, given: array<string>>>",
+    # A list for a person and text for an organization, often in one bundle.
+    "name": "variant",
     "gender": "string",
     "birthDate": "string",
     "link": f"array<struct<other: {_POINTER}>>",
@@ -47,8 +49,15 @@ def bundle_schema(fields: Iterable[str] = ()) -> str:
 
 
 def resources_of(documents: DataFrame) -> DataFrame:
-    """One row per entry of parsed bundles, with the fields of its resource as columns."""
-    return explode_list(documents, "entry").select("*", "item.resource.*").drop("item")
+    """One row per entry of parsed bundles, with the fields of its resource as columns.
+
+    A name that is a list becomes ``name``, and one that is text becomes ``name_text``.
+    """
+    resources = explode_list(documents, "entry").select("*", "item.resource.*").drop("item")
+    if "name" not in resources.columns:
+        return resources
+    as_list, as_text = (F.try_variant_get("name", "$", shape) for shape in (_HUMAN_NAMES, "string"))
+    return resources.withColumns({"name": as_list, "name_text": F.when(as_list.isNull(), as_text)})
 
 
 def read_resources(bundles: DataFrame, *fields: str) -> DataFrame:

@@ -3,28 +3,44 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The type to declare for a list whose elements are only counted.
+COUNTED_LIST = "array<struct<>>"
+
 _END_MARK = "end_of_landed_body"
-_STRICT_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_SYNTAX = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "misfit",
+}
 
 
 def parse_documents(files: DataFrame, fields: str) -> DataFrame:
     """Add ``document``: the declared fields of ``body``, null unless it is one complete JSON object.
 
-    The body is parsed as a variant and cast to the schema, so a value of an unexpected shape becomes
-    null by itself and takes no neighbour with it. Variants can't hold an object that repeats a field
-    name; such a body takes the slower way through ``from_json``, where the last value wins.
+    ``from_json`` skips all undeclared fields and reads nearly every body. After a value of the wrong
+    shape it can lose its place, so a body that doesn't fit is read again as a variant, which costs more
+    than twice as much but turns just that value into null. Variants refuse repeated field names; for a
+    body with both faults, what ``from_json`` made of it stands.
 
     Both parsers stop after the first value and ignore what follows. The body is therefore read as the
     first element of a list whose second element must be a mark placed right behind it.
     """
     listed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{_END_MARK}":true}}]'))
     list_type = f"array<struct<{fields}, {_END_MARK}: boolean>>"
-    elements = F.coalesce(
+    first_try = F.from_json(
+        F.concat(F.lit('{"elements":'), listed, F.lit("}")), f"elements {list_type}, misfit string", _STRICT_SYNTAX
+    )
+    second_try = F.coalesce(
         F.try_variant_get(F.try_parse_json(listed), "$", list_type),
-        F.when(F.json_array_length(listed) == 2, F.from_json(listed, list_type, _STRICT_SYNTAX)),
+        F.when(F.json_array_length(listed) == 2, F.col("first_try.elements")),
+    )
+    elements = F.when(F.col("first_try.misfit").isNull(), F.col("first_try.elements")).otherwise(second_try)
+    return (
+        files.withColumn("first_try", first_try)
+        .withColumn("elements", elements)
+        .withColumn("document", F.when(F.get("elements", 1)[_END_MARK], F.get("elements", 0)))
+        .drop("first_try", "elements")
     )
-    document = F.when(F.get("elements", 1)[_END_MARK], F.get("elements", 0))
-    return files.withColumn("elements", elements).withColumn("document", document).drop("elements")
 
 
 def explode_list(documents: DataFrame, list_field: str) -> DataFrame:

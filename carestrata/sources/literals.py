@@ -13,3 +13,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     row_type = StructType.fromDDL(schema)
     text = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(text), ArrayType(row_type))))
+
+
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
+    row_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in row_type]
+    return spark.range(1).where(F.lit(False)).select(nulls)

@@ -8,10 +8,14 @@ from carestrata.functions.dates import delay_days, utc_hour_start
 from carestrata.functions.text import is_missing
 from carestrata.plans.bronze.claim_files import OTHER_COLUMNS
 from carestrata.plans.silver.claims import SPENDING_COLUMNS, distinct_records, standardize_claims
+from carestrata.session import preferred_settings
 from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import YEAR_MONTH, Layer
+from carestrata.sinks.versioned import VersionedTable
+from carestrata.sources.bronze import drop_dates
 from carestrata.sources.csv_files import csv_records
-from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, FEED_TEXT_COLUMNS
+from carestrata.sources.literals import no_rows
+from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, FEED_TEXT_COLUMNS, SCHEMAS
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
 
@@ -19,6 +23,9 @@ EXTRACT_RECORDS_TABLE = "extract_records"
 FEED_RECORDS_TABLE = "feed_records"
 FEED_AUDIT_TABLE = "feed_audit"
 
+# The audit's state has one row per hour however large the feed is, and every partition of it costs files.
+_AUDIT_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def ingest_claim_files(files: DataFrame, silver: Layer, interval: str | None = None) -> StreamingQuery:
     """Append the cleaned records of each arriving CSV file, exactly once. A bad file simply has none."""
@@ -27,10 +34,31 @@ def ingest_claim_files(files: DataFrame, silver: Layer, interval: str | None = N
     return start(writer, silver, EXTRACT_RECORDS_TABLE, interval)
 
 
+def read_feed_records(silver: Layer) -> DataFrame:
+    """One cleaned row per record of the feed, as of the last finished batch."""
+    stored = VersionedTable(silver.spark, silver.path(FEED_RECORDS_TABLE))
+    return stored.read() if stored.exists else standardize_claims(no_rows(silver.spark, SCHEMAS["claim_feed"]))
+
+
 def deduplicate_feed(feed: DataFrame, silver: Layer, interval: str | None = None) -> StreamingQuery:
-    """Append each record of the feed, cleaned, the first time it arrives. The state holds only record ids."""
-    writer = silver.stream_writer(FEED_RECORDS_TABLE, standardize_claims(distinct_records(feed)))
-    return start(writer, silver, FEED_RECORDS_TABLE, interval)
+    """Append each record of the feed, cleaned, the first time it arrives.
+
+    Copies may come any time later, so ``dropDuplicates`` would have to keep every id in its state for
+    good, and would send all copies of a record to one task. Here the table itself remembers: a copy has
+    the delivery date of its original, so a batch searches only the ids stored under its own dates.
+    """
+    stored = VersionedTable(silver.spark, silver.path(FEED_RECORDS_TABLE), ["drop_date"])
+
+    def append_unseen(batch: DataFrame, batch_id: int) -> None:
+        if stored.has_batch(batch_id):
+            return
+        records = distinct_records(batch)
+        if stored.exists:
+            same_dates = stored.read(stored.folders_of([(day,) for day in drop_dates(batch)]))
+            records = records.join(same_dates, "record_id", "left_anti")
+        stored.append(standardize_claims(records), {"batch_id": batch_id})
+
+    return start(feed.writeStream.foreachBatch(append_unseen), silver, FEED_RECORDS_TABLE, interval)
 
 
 def feed_audit_table(layer: Layer) -> KeyedTable:
@@ -47,8 +75,17 @@ def audit_feed(feed: DataFrame, layer: Layer, interval: str | None = None) -> St
         F.count_if(F.col("facility_id").isNull()).alias("null_keys"),
         F.count_if(delay_days("received_at", "drop_date") > 0).alias("late_rows"),
     )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(feed_audit_table(layer).upsert)
-    return start(writer, layer, FEED_AUDIT_TABLE, interval)
+    statistics = feed_audit_table(layer)
+
+    def store(changed_hours: DataFrame, batch_id: int) -> None:
+        if statistics.has_batch(batch_id):
+            # The state advances only if the batch is computed, even when its rows are already stored.
+            changed_hours.write.save(format="noop", mode="append")
+        else:
+            statistics.upsert(changed_hours, batch_id)
+
+    with preferred_settings(layer.spark, _AUDIT_SETTINGS):
+        return start(hourly.writeStream.outputMode("update").foreachBatch(store), layer, FEED_AUDIT_TABLE, interval)
 
 
 def stream_claim_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +110,7 @@ def stream_claims_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One cleaned row per record, after the feed was deduplicated as a stream."""
     silver = Layer.scratch(spark, "silver")
     deduplicate_feed(replay(spark, data_dir, "claim_feed"), silver).awaitTermination()
-    return silver.read(FEED_RECORDS_TABLE).select(
+    return read_feed_records(silver).select(
         "record_id",
         "claim_id",
         "facility_id",

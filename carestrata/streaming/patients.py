@@ -14,7 +14,6 @@ from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import Layer
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.fhir import DELIVERY_ORDER
-from carestrata.sources.literals import literal_rows
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
 from carestrata.workspace import cached
@@ -33,6 +32,12 @@ def patients_table(layer: Layer, name: str = CURRENT_PATIENTS_TABLE) -> KeyedTab
     return KeyedTable(layer.spark, layer.path(name), _PATIENT_SCHEMA, ["patient_id"], DELIVERY_ORDER)
 
 
+def read_current_patients(silver: Layer) -> DataFrame:
+    """One row per patient id, as of the last finished batch."""
+    patients = patients_table(silver).read()
+    return patients.select("patient_id", *PATIENT_VALUES, F.col("received_at").alias("ingestion_timestamp"))
+
+
 def upsert_patient_stream(bundles: DataFrame, silver: Layer, interval: str | None = None) -> StreamingQuery:
     """Upsert the Patients of each batch of bundles into the stored table."""
     writer = delivered_patients(bundles).writeStream.foreachBatch(patients_table(silver).upsert)
@@ -41,9 +46,7 @@ def upsert_patient_stream(bundles: DataFrame, silver: Layer, interval: str | Non
 
 def read_cohort_counts(gold: Layer) -> DataFrame:
     counts = VersionedTable(gold.spark, gold.path(COHORT_COUNTS_TABLE))
-    if counts.exists:
-        return counts.read()
-    return literal_rows(gold.spark, [], "age_group string, gender string, patient_count bigint")
+    return counts.read_or_empty("age_group string, gender string, patient_count bigint")
 
 
 def count_cohort_stream(
@@ -79,8 +82,7 @@ def stream_patients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current patients, after all bundles were upserted as a stream."""
     silver = Layer.scratch(spark, "silver")
     upsert_patient_stream(replay(spark, data_dir, "patient_bundles"), silver).awaitTermination()
-    patients = patients_table(silver).read()
-    return patients.select("patient_id", *PATIENT_VALUES, F.col("received_at").alias("ingestion_timestamp"))
+    return read_current_patients(silver)
 
 
 def stream_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:

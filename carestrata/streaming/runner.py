@@ -2,18 +2,8 @@
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from carestrata.session import preferred_settings
 from carestrata.sinks.tables import Layer, partitioned_io
 
-# Without a watermark, state grows with the keys. RocksDB keeps it off the heap, and its change log goes
-# to the checkpoint with every batch, so another executor can take over.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def start(writer: DataStreamWriter, layer: Layer, job: str, interval: str | None = None) -> StreamingQuery:
     """Start or resume a job.
@@ -22,5 +12,5 @@ def start(writer: DataStreamWriter, layer: Layer, job: str, interval: str | None
     it works through what has landed so far and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with preferred_settings(layer.spark, _STATE_SETTINGS), partitioned_io(layer.spark):
+    with partitioned_io(layer.spark):
         return writer.trigger(**trigger).start(checkpointLocation=layer.path(f"{job}_checkpoint"))
