@@ -69,11 +69,7 @@ def patient(patient_id: str | None, family: str = "Voss", given: str = "Ilka", *
     return {"resourceType": "Patient", "id": patient_id, "name": name, "birthDate": "1980-05-06", **fields}
 
 
-def trial_document(*statuses: tuple[str, str]) -> str:
-    protocols = [
-        {"identificationModule": {"nctId": nct_id}, "statusModule": {"overallStatus": status}}
-        for nct_id, status in statuses
-    ]
+def study_document(*protocols: dict) -> str:
     return json.dumps({"studies": [{"protocolSection": protocol} for protocol in protocols]})
 
 
@@ -154,9 +150,8 @@ def assert_same_rows(actual, wanted) -> None:
             ), f"{ours} != {theirs}"
 
 
-def final_plan(rows) -> str:
-    """The physical plan as it was executed, after adaptive re-planning."""
-    rows.collect()
+def physical_plan(rows) -> str:
+    """The plan of some rows; once they were fetched, the one that adaptive execution arrived at."""
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 

@@ -37,7 +37,8 @@ def check(spark, expression, cases: dict) -> None:
 
 
 def test_names_are_sanitized_alike_as_schema_and_as_data(spark):
-    cases = {"Bed Days (ICU)": "bed_days_icu", "Payer-Code": "payer_code", "A - B ": "a___b_", "RÉV. %": "rév._%", "": ""}
+    cases = {"Bed Days (ICU)": "bed_days_icu", "Payer-Code": "payer_code"}
+    cases |= {"A - B ": "a___b_", "RÉV. %": "rév._%", "": ""}
     check(spark, sanitized, cases)
     assert {name: sanitize_name(name) for name in cases} == cases
     assert all(sanitize_name(clean) == clean for clean in cases.values())
@@ -75,7 +76,8 @@ def test_claim_dates_agree_with_the_calendar(spark):
             wanted = date(year, month, day)
         except ValueError:
             wanted = None
-        cases |= dict.fromkeys([f"{month}/{day}/{year}", f" {month:02}/{day:02}/{year} ", f"{year}-{month}-{day}"], wanted)
+        spellings = [f"{month}/{day}/{year}", f" {month:02}/{day:02}/{year} ", f"{year}-{month}-{day}"]
+        cases |= dict.fromkeys(spellings, wanted)
     check(spark, lambda text: parse_date(text, CLAIM_DATE_LAYOUTS), cases)
 
 

@@ -1,14 +1,18 @@
-"""Every query whose result can be stated exactly, against its SQL statement."""
+"""Every query on sample, awkward and empty tables, against its SQL statement wherever it has one."""
+
+import threading
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from carestrata.catalog import all_queries
 from carestrata.sql_specs import SPEC_FILES
-from tests.support import assert_same_rows, expected, settings
+from tests.support import assert_same_rows, expected, physical_plan
 
 QUERIES = all_queries()
-EXACT = [name for name in QUERIES if name in SPEC_FILES]
 
+# The awkward tables are also read in a session that is set up unlike the library's own.
 UNUSUAL_SESSION = {
     "spark.sql.session.timeZone": "Asia/Kathmandu",
     "spark.sql.legacy.timeParserPolicy": "LEGACY",
@@ -16,15 +20,37 @@ UNUSUAL_SESSION = {
     "spark.sql.shuffle.partitions": "3",
 }
 
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), expected(sample_dir, name))
-
-
-@pytest.mark.parametrize("name", EXACT)
-def test_on_awkward_rows_in_an_unusual_session(spark, awkward_dir, name):
-    wanted = expected(awkward_dir, name)
-    assert wanted.num_rows > 0
-    with settings(spark, UNUSUAL_SESSION):
-        assert_same_rows(QUERIES[name](spark, awkward_dir), wanted)
+# These two replace the same table in the catalog, which all sessions share.
+LOCKS = dict.fromkeys(["models_run", "model_tests_run"], threading.Lock())
+
+
+def run(spark, name: str, data_dir: str, settings: dict):
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    with LOCKS.get(name, nullcontext()):
+        rows = QUERIES[name](session, data_dir)
+        return rows.toArrow(), physical_plan(rows)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The coming rows and plans of the selected cases. Queries this small mostly wait, so several run at once."""
+    pool, futures = ThreadPoolExecutor(5), {}
+    for item in request.session.items:
+        if item.module is request.module:
+            name, tables = item.callspec.params["name"], item.callspec.params["tables"]
+            settings = UNUSUAL_SESSION if tables == "awkward" else {}
+            futures[name, tables] = pool.submit(run, spark, name, request.getfixturevalue(f"{tables}_dir"), settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query(request, outcomes, name, tables):
+    rows, plan = outcomes[name, tables].result()
+    assert rows.num_rows > 0 or tables != "awkward"
+    assert not any(step in plan for step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"))
+    if name in SPEC_FILES:
+        assert_same_rows(rows, expected(request.getfixturevalue(f"{tables}_dir"), name))

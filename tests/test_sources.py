@@ -12,6 +12,7 @@ from carestrata.plans.silver.claims import CLAIMS_TABLE, HEADERS_TABLE, write_si
 from carestrata.plans.silver.patients import PATIENTS_TABLE, delivered_patients
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.csv_files import csv_records
+from carestrata.sources.fhir import read_resources
 from carestrata.sources.registry import Source, registry_from_file
 from tests.support import at, bundle, day, frame, landed, patient, tuples, write_dated_folders
 
@@ -42,6 +43,20 @@ def test_escapes_and_repeated_field_names_are_read(spark):
     assert tuples(delivered_patients(files_with(spark, escaped, repeated)), "patient_id") == [("a",), ("b",)]
 
 
+def test_a_body_that_repeats_a_field_and_has_a_misfit_is_still_read(spark):
+    body = '{"type": 1, "type": 2, ' + bundle(patient("a"), {"resourceType": "Encounter", "subject": 5})[1:]
+    resources = read_resources(files_with(spark, body), "subject")
+    assert tuples(resources, "resourceType") == [("Encounter",), ("Patient",)]
+
+
+def test_a_name_is_kept_as_a_list_or_as_text(spark):
+    body = bundle(patient("a"), {"id": "b", "name": "A Clinic"})
+    assert tuples(read_resources(files_with(spark, body), "name"), "id", "name", "name_text") == [
+        ("a", [{"family": "Voss", "given": ["Ilka"]}], None),
+        ("b", None, "A Clinic"),
+    ]
+
+
 def test_each_csv_file_is_read_by_its_own_header(spark):
     files = files_with(spark, "A,B,Extra\n1,2,3\n\n4", "(b),a\r\n5,,7", "a,A\n8,9", "a,b", None)
     records = csv_records(files, ["a", "b"], rest="rest")
@@ -65,6 +80,7 @@ def test_silver_claims_keep_other_columns_and_list_rejected_files(spark, layer,
 def test_dated_folders_read_like_a_landing_table(spark, tmp_path):
     files = [landed(1, "a,b\r\n1,é\n", hours=2), landed(2, "", on=2), landed(3, "{}", "trials", on=2)]
     bronze = Bronze(spark, write_dated_folders(tmp_path, files))
+    (tmp_path / files[0]["file_path"]).with_name("_SUCCESS").touch()
     columns = ("file_path", "drop_date", "received_at", "body")
     described = [tuple(file[name] for name in columns) for file in files]
     assert tuples(bronze.all_files(), *columns) == described
@@ -100,7 +116,7 @@ def test_the_example_registry_is_read_from_yaml(spark):
 
 def test_a_csv_export_is_loaded_and_profiled(spark, tmp_path, layer, caplog):
     export = tmp_path / "export.csv"
-    export.write_text('Facility ID,Period,Avg Spndg Per EP Hospital\n01,x - 1/2/2024,5\n01,x - 1/2/2024,5\n"2,F",x,NA\n')
+    export.write_text("Facility ID,Period,Avg Spndg Per EP Hospital\n" + "01,x - 1/2/2024,5\n" * 2 + '"2,F",x,NA\n')
     load_export(str(export), "csv", layer, received_at=at(1))
     assert tuples(layer.read(CLAIMS_TABLE), "facility_id", "standardized_date", "avg_spending_hospital") == [
         ("01", date(2024, 1, 2), 5.0),

@@ -12,7 +12,7 @@ from carestrata.session import preferred_settings, side_by_side
 from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import Layer
 from carestrata.sinks.versioned import VersionedTable
-from carestrata.workspace import materialize, scratch_scope
+from carestrata.workspace import materialize, scratch_scope, shared_folder
 from tests.support import Stopped, data_files, frame, settings, stop_before_publishing, tuples
 
 SCHEMA = "value string, year int"
@@ -105,13 +105,14 @@ def test_compaction_sizes_files_by_partition_and_survives_a_stop(spark, tmp_path
     assert table.version.number == 2
 
 
-def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark, tmp_path):
-    with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):
-        kept = materialize(spark.range(2), "kept")
-        with scratch_scope(spark):
-            side_by_side(spark, [lambda: materialize(kept, "passing")])
-            assert len(list(Path(tmp_path).iterdir())) == 2
-    assert [path.name.split("-")[0] for path in tmp_path.iterdir()] == ["kept"]
+def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
+    shared = Path(shared_folder(spark))
+    kept = materialize(spark.range(2), "kept")
+    before = set(shared.iterdir())
+    with scratch_scope(spark):
+        side_by_side(spark, [lambda: materialize(kept, "passing")])
+        assert [path.name.split("-")[0] for path in set(shared.iterdir()) - before] == ["passing"]
+    assert set(shared.iterdir()) == before
     assert kept.count() == 2
 
 
