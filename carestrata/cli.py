@@ -6,7 +6,7 @@ The exit status is 0 on success, 1 after an error, 2 for wrong usage and 3 if a
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +16,12 @@ from carestrata.catalog import all_queries
 from carestrata.filesystem import FileSystem
 from carestrata.operators.compaction import TARGET_FILE_BYTES, compact
 from carestrata.plans.bronze.audit import append_statistics
+from carestrata.plans.bronze.packing import pack_files
 from carestrata.plans.bronze.registry_load import load_sources
 from carestrata.plans.bronze.validation import validate_sources
 from carestrata.plans.bulk_exports import load_export, profile_export
 from carestrata.plans.gold.patient_claims import preview_unified_view, write_masked_claims, write_unified_view
+from carestrata.plans.gold.reports import write_claim_reports
 from carestrata.plans.learning.readmission_risk import readmission_risk_model
 from carestrata.plans.learning.record_linkage import patient_record_linkage_model
 from carestrata.plans.learning.spending_imputation import spending_imputation_model
@@ -89,16 +91,38 @@ OPTIONS = {
     "format": dict(required=True, help="csv (claims), fhir_json (patients) or json (trials)"),
     "one-per-line": dict(action="store_true", help="each line of a JSON file is a document"),
     "name": dict(required=True, help="name of the query, as listed by the command 'queries'"),
+    "parameters": dict(nargs="+", default=(), metavar="NAME=VALUE", help="parameters of the job; times are UTC"),
     "output": dict(help="new folder to write the result to (default: show its first rows)"),
 }
 
 
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def _optional_parameters(job: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(job).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.default is not parameter.empty}
+
+
+def _arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """``NAME=VALUE`` texts as keyword arguments of the types that a job declares."""
+    parsers = {int: int, float: float, date: date.fromisoformat, datetime: _utc_time}
+    parameters, arguments = _optional_parameters(job), {}
+    for name, _, text in (assignment.partition("=") for assignment in assignments):
+        if name not in parameters:
+            raise ValueError(f"{job.__name__} has no parameter {name}. It has: {', '.join(parameters) or 'none'}")
+        arguments[name] = parsers.get(parameters[name].annotation, str)(text)
+    return arguments
+
+
 class Commands:
     """Each public method is a command. Its parameters name its options."""
 
     def __init__(self, spark: SparkSession, table_format: str, shown_rows: int):
         self._spark, self._table_format, self._shown_rows = spark, table_format, shown_rows
-        self._now = datetime.now(timezone.utc).replace(tzinfo=None)
+        self._now = datetime.now(timezone.utc)
 
     def _layer(self, location: str) -> Layer:
         return Layer(self._spark, location, self._table_format)
@@ -121,6 +145,10 @@ class Commands:
             append_statistics(VersionedTable(self._spark, audit_log), verdicts, self._now)
             return self._verdict(verdicts, F.col("status") == "passed")
 
+    def pack(self, bronze, target, dates):
+        """Append the files of dated folders to landing tables, skipping those that are already there."""
+        pack_files(Bronze(self._spark, bronze), Bronze(self._spark, target), dates)
+
     def profile(self, bronze, dates):
         """Profile the claims files, trial documents and FHIR bundles; a kind without files is skipped."""
         profiles = {
@@ -183,6 +211,11 @@ class Commands:
         sources = self._sources(bronze, registry)
         self._show(full_refresh(location, sources, target, run_id, self._now, as_of or self._now.date()))
 
+    def reports(self, bronze, silver, gold, as_of):
+        """Store the feed's current claims, and the spending reports on them and the silver patients."""
+        feed, day = load_table(self._spark, bronze, "claim_feed"), as_of or self._now.date()
+        log.info("Wrote %s", ", ".join(write_claim_reports(feed, self._layer(silver), self._layer(gold), day)))
+
     def mask(self, bronze, gold, salt_file):
         """Publish the patient claims without names, ids and birth dates."""
         salt = FileSystem(self._spark).read_text(salt_file).strip()
@@ -223,18 +256,20 @@ class Commands:
         if location.has_table("claim_feed"):
             quarantine_claims(load_table(self._spark, bronze, "claim_feed"), self._layer(target))
 
-    def stream(self, job, bronze, target, interval, files_per_batch):
+    def stream(self, job, bronze, target, interval, files_per_batch, parameters):
         """Keep a table current as deliveries land, going on from where the job last stopped."""
-        start_job(job, Bronze(self._spark, bronze), self._layer(target), interval, files_per_batch).awaitTermination()
+        location, arguments = Bronze(self._spark, bronze), _arguments(STREAMING_JOBS[job][0], parameters)
+        start_job(job, location, self._layer(target), interval, files_per_batch, **arguments).awaitTermination()
 
-    def train(self, learner, bronze, target):
+    def train(self, learner, bronze, target, parameters):
         """Fit a model, and keep it, its holdout quality and its scores in a new folder."""
-        layer = self._layer(target)
-        layer.overwrite("scores", LEARNERS[learner](self._spark, bronze, layer.path("model")))
+        layer, learn = self._layer(target), LEARNERS[learner]
+        layer.overwrite("scores", learn(self._spark, bronze, layer.path("model"), **_arguments(learn, parameters)))
 
-    def query(self, name, bronze, output):
+    def query(self, name, bronze, output, parameters):
         """Run one query over a landing area."""
-        result = all_queries()[name](self._spark, bronze)
+        query = all_queries()[name]
+        result = query(self._spark, bronze, **_arguments(query, parameters))
         if output:
             result.write.save(output, self._table_format)
         else:
@@ -263,7 +298,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     command, master, table_format, shown_rows = map(options.pop, ("command", "master", "table_format", "show"))
     if command == "queries":
         for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            defaults = [f"{key}={parameter.default}" for key, parameter in _optional_parameters(query).items()]
+            print(f"{name}: {inspect.getdoc(query)}", *defaults, sep="\n    ")
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

@@ -33,6 +33,16 @@ def latest_per_key(
     return top_per_key(rows, keys, [as_column(name).desc() for name in order], 1, "_recency").drop("_recency")
 
 
+def latest_and_count(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: str) -> DataFrame:
+    """As :func:`latest_per_key`, with each key's number of rows in the column ``count``."""
+    others = [as_column(name) for name in rows.columns if name not in keys]
+    return (
+        rows.groupBy(*keys)
+        .agg(F.max_by(F.struct(*others), F.struct(*order)).alias("_latest"), F.count("*").alias(count))
+        .select(*keys, "_latest.*", count)
+    )
+
+
 def drop_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of a table in which rows with equal keys are copies of each other.
 

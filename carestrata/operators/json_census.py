@@ -5,9 +5,9 @@ single pass, so it runs in Python on Arrow batches. Each batch yields only its c
 """
 
 import json
-from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import repeat
+from types import SimpleNamespace
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 _JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
-def field_census(documents: DataFrame, group: str, body: str) -> DataFrame:
-    """Per group, field ``path`` and ``json_type``: how many values and how many documents have them.
+def field_census(documents: DataFrame, body: str) -> DataFrame:
+    """Per field ``path`` and ``json_type``: how many values and how many documents have them.
 
     Paths look like ``$.entry[].resource.name``. ``mixed`` marks a path that has several types other than
     null. Bodies that aren't one valid JSON object are skipped.
@@ -27,40 +27,51 @@ def field_census(documents: DataFrame, group: str, body: str) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} isn't JSON")
 
-    def fields_in(root: dict) -> list[tuple[str, type]]:
-        visited = [("$", root)]
-        for path, value in visited:
-            if type(value) is dict:
-                visited += [(f"{path}.{name}", inner) for name, inner in value.items()]
-            elif type(value) is list:
-                visited += zip(repeat(f"{path}[]"), value)
-        return [(path, type(value)) for path, value in visited[1:]]
+    def objects_in(texts: pa.Array) -> Iterator[dict]:
+        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+        for text in texts.drop_null().to_pylist():
+            try:
+                root = decoder.decode(text)
+            except (ValueError, RecursionError):
+                continue
+            if type(root) is dict:
+                yield root
+
+    def tally_fields(roots: Iterator[dict]) -> dict[tuple[str, type], SimpleNamespace]:
+        """Each tally knows those of the fields inside it, so a path is spelt out once and not per value."""
+        tallies, top = {}, SimpleNamespace(path="$", inner={})
+        for number, root in enumerate(roots):
+            containers = [(top, root.items())]
+            for parent, members in containers:
+                for name, value in members:
+                    kind = type(value)
+                    if (tally := parent.inner.get((name, kind))) is None:
+                        path = parent.path + ("[]" if name is None else f".{name}").encode(errors="replace").decode()
+                        unseen = SimpleNamespace(path=path, inner={}, values=0, files=0, last_file=None)
+                        tally = parent.inner[name, kind] = tallies.setdefault((path, kind), unseen)
+                    tally.values += 1
+                    if tally.last_file != number:
+                        tally.files, tally.last_file = tally.files + 1, number
+                    if kind is dict:
+                        containers.append((tally, value.items()))
+                    elif kind is list:
+                        containers.append((tally, zip(repeat(None), value)))
+        return tallies
 
     def count_fields(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
         for batch in batches:
-            values, files = defaultdict(Counter), defaultdict(Counter)
-            for label, text in zip(*(column.to_pylist() for column in batch.columns)):
-                try:
-                    root = decoder.decode(text or "")
-                except (ValueError, RecursionError):
-                    continue
-                fields = fields_in(root) if type(root) is dict else []
-                values[label].update(fields)
-                files[label].update(set(fields))
-            rows = [
-                (label, path.encode(errors="replace").decode(), _JSON_TYPES[kind], count, files[label][path, kind])
-                for label, counts in values.items()
-                for (path, kind), count in counts.items()
+            counts = [
+                {"path": path, "json_type": _JSON_TYPES[kind], "values": tally.values, "files": tally.files}
+                for (path, kind), tally in tally_fields(objects_in(batch[0])).items()
             ]
-            if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), names=["label", "path", "json_type", "n", "files"])
+            if counts:
+                yield pa.RecordBatch.from_pylist(counts)
 
-    shapes = F.count_if(F.col("json_type") != "null").over(Window.partitionBy(group, "path"))
+    shapes = F.count_if(F.col("json_type") != "null").over(Window.partitionBy("path"))
     return (
-        documents.select(group, body)
-        .mapInArrow(count_fields, "label string, path string, json_type string, n bigint, files bigint")
-        .groupBy(F.col("label").alias(group), "path", "json_type")
-        .agg(F.sum("n").alias("value_count"), F.sum("files").alias("file_count"))
+        documents.select(body)
+        .mapInArrow(count_fields, "path string, json_type string, `values` bigint, files bigint")
+        .groupBy("path", "json_type")
+        .agg(F.sum("values").alias("value_count"), F.sum("files").alias("file_count"))
         .withColumn("mixed", shapes > 1)
     )

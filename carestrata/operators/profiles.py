@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.functions.measures import or_zero, percent, sum_where
-from carestrata.functions.text import MISSING_MARKERS, as_column, is_missing, null_if_missing
+from carestrata.functions.text import MISSING_MARKERS, as_column, is_missing
 from carestrata.sources.literals import literal_rows
 
 # A sketch of 2**14 entries has a standard error of about 0.8%.

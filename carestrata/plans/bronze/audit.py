@@ -35,7 +35,7 @@ def append_statistics(audit_log: VersionedTable, verdicts: DataFrame, run_time:
     Statistics that are already logged for a source and date are skipped. So a retry adds nothing, while
     a date whose counts grew through late files is logged again. The entries appear all at once.
     """
-    logged_at = F.when(F.col("status") == "passed", run_time.isoformat())
+    logged_at = F.when(F.col("status") == "passed", run_time.strftime("%Y-%m-%dT%H:%M:%S"))
     counted = verdicts.where(F.col("status").isin("passed", "empty"))
     entries = counted.select(*_STATISTICS, logged_at.alias("logged_at"))
     fresh = entries.join(read_audit_log(audit_log), _STATISTICS, "left_anti")

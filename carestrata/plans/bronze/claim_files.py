@@ -1,7 +1,7 @@
 """Claims extracts: CSV files whose headers differ from sender to sender and over time."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,24 +22,27 @@ SPENDING_RENAMES = {
     "avg_spndg_per_ep_national": "avg_spending_national",
 }
 REQUIRED_TEXT_COLUMNS = ("facility_id", "facility_name", "period")
+EXPECTED_NAMES = (*REQUIRED_TEXT_COLUMNS, *SPENDING_RENAMES)
 
 OTHER_COLUMNS = "other_columns"
 MAX_DISCOVERED_COLUMNS = 200
 
 
-def record_headers(files: DataFrame, layer: Layer, table: str) -> DataFrame:
-    """Store each file's header and whether the file is ``rejected`` for colliding names; log how many are."""
-    headers = split_csv_files(files).select(
-        "file_id", "file_path", "drop_date", "header", "names", F.col("header_collision").alias("rejected")
-    )
-    rejections = Observation()
-    example = F.min(F.when(F.col("rejected"), F.col("file_path"))).alias("example")
-    stored = layer.publish(table, headers.observe(rejections, F.count_if("rejected").alias("files"), example))
-    if rejections.get["files"]:
-        log.warning(
-            "Rejected %(files)d files whose column names collide, such as %(example)s; all are listed in %(table)s",
-            {**rejections.get, "table": layer.path(table)},
-        )
+def record_headers(files: DataFrame, layer: Layer, table: str, expected: Sequence[str] = EXPECTED_NAMES) -> DataFrame:
+    """Store each file's header with what is wrong with it, and log how many files have each fault.
+
+    A file is ``rejected`` if its names collide. One that has ``absent`` columns is read all the same.
+    """
+    absent = F.when(F.size("names") > 0, F.array_except(F.lit(list(expected)).cast("array<string>"), "names"))
+    headers = split_csv_files(files).withColumns({"rejected": F.col("header_collision"), "absent": absent})
+    headers = headers.select("file_id", "file_path", "drop_date", "header", "names", "rejected", "absent")
+    faults = Observation()
+    counts = [F.count_if("rejected").alias("rejected"), F.count_if(F.array_size("absent") > 0).alias("incomplete")]
+    stored = layer.publish(table, headers.observe(faults, *counts))
+    if rejected := faults.get["rejected"]:
+        log.warning("Rejected %d files whose column names collide; they are listed in %s", rejected, layer.path(table))
+    if incomplete := faults.get["incomplete"]:
+        log.warning("%d files lack an expected column; they are listed in %s", incomplete, layer.path(table))
     return stored
 
 

@@ -11,13 +11,7 @@ from pyspark.sql import functions as F
 from carestrata.functions.text import as_column, sanitize_name
 from carestrata.operators.columns import union_by_name
 from carestrata.operators.schema_check import check_schema
-from carestrata.plans.bronze.claim_files import (
-    OTHER_COLUMNS,
-    REQUIRED_TEXT_COLUMNS,
-    SPENDING_RENAMES,
-    discover_columns,
-    record_headers,
-)
+from carestrata.plans.bronze.claim_files import EXPECTED_NAMES, OTHER_COLUMNS, discover_columns, record_headers
 from carestrata.session import side_by_side
 from carestrata.sinks.tables import Layer
 from carestrata.sources.bronze import Bronze
@@ -31,7 +25,7 @@ log = logging.getLogger(__name__)
 
 # Per format: the text columns that its records should have, and for JSON the field that can partition them.
 EXPECTED_COLUMNS = {
-    "csv": (*REQUIRED_TEXT_COLUMNS, *SPENDING_RENAMES),
+    "csv": EXPECTED_NAMES,
     "json": CORE_COLUMNS,
     "fhir_json": ("resourceType", "id"),
 }
@@ -44,7 +38,8 @@ def records_table(source: Source) -> str:
 
 def _records(files: DataFrame, source: Source, layer: Layer) -> DataFrame:
     if source.format == "csv":
-        headers = record_headers(files, layer, f"{records_table(source)}_headers")
+        expected = EXPECTED_NAMES if source.schema_check else ()
+        headers = record_headers(files, layer, f"{records_table(source)}_headers", expected)
         return csv_records(files, discover_columns(headers, files.columns), rest=OTHER_COLUMNS)
     if source.format == "json":
         return read_studies(files, list(STUDY_FIELDS))

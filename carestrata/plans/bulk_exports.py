@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carestrata.operators.columns import sanitize_columns
 from carestrata.operators.profiles import profile_columns
 from carestrata.operators.schema_check import check_schema
-from carestrata.plans.bronze.claim_files import REQUIRED_TEXT_COLUMNS, SPENDING_RENAMES
+from carestrata.plans.bronze.claim_files import EXPECTED_NAMES
 from carestrata.plans.profiling.claim_files import short_report
 from carestrata.plans.profiling.documents import count_resource_types, profile_studies
 from carestrata.plans.silver.claims import CLAIMS_TABLE, latest_claims
@@ -28,7 +28,7 @@ def write_silver_claims_from_export(text: DataFrame, silver: Layer, received_at:
     All rows of an export arrive together, so the cells decide which row of a facility is kept.
     """
     raw = sanitize_columns(text)
-    absent = check_schema(raw, dict.fromkeys((*REQUIRED_TEXT_COLUMNS, *SPENDING_RENAMES), "string"), "The export")
+    absent = check_schema(raw, dict.fromkeys(EXPECTED_NAMES, "string"), "The export")
     filled = {finding.column: F.lit(None).cast("string") for finding in absent}
     raw = raw.withColumns({**filled, "received_at": arrival_time(received_at)})
     silver.overwrite(CLAIMS_TABLE, latest_claims(raw, ["facility_id"], ["received_at"], break_ties=True), YEAR_MONTH)

@@ -50,7 +50,7 @@ def monthly_trend(claims: DataFrame) -> DataFrame:
     )
 
 
-def top_facilities(claims: DataFrame, limit: int = 5) -> DataFrame:
+def top_facilities(claims: DataFrame, limit: int) -> DataFrame:
     """The facilities with the highest spending in each state, and their share of the state's spending."""
     facilities = (
         claims.groupBy(or_unknown("state").alias("state"), "facility_id")
@@ -96,9 +96,9 @@ def monthly_spending_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_trend(claims_current(spark, data_dir))
 
 
-def top_facilities_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_facilities_per_state(spark: SparkSession, data_dir: str, limit: int = 5) -> DataFrame:
     """The five facilities with the highest spending in each state."""
-    return top_facilities(claims_current(spark, data_dir))
+    return top_facilities(claims_current(spark, data_dir), limit)
 
 
 def spending_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def link_clusters(resources: DataFrame) -> DataFrame:
     return master_ids(ids, links)
 
 
-def duplicate_candidates(patients: DataFrame, max_distance: int = 2) -> DataFrame:
+def duplicate_candidates(patients: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of patients born on the same day whose full names are at most ``max_distance`` edits apart.
 
     Distinct names are matched first, through keys that stay selective on a crowded date such as a
@@ -58,6 +58,6 @@ def patient_link_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return link_clusters(shared_resources(spark, data_dir, Patient=("link",)))
 
 
-def patient_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def patient_duplicate_candidates(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
     """The pairs of patient ids that are probably one person: the same birth date and nearly the same name."""
-    return duplicate_candidates(load_patients(spark, data_dir))
+    return duplicate_candidates(load_patients(spark, data_dir), max_distance)

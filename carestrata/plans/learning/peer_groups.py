@@ -45,7 +45,7 @@ def _best_clustering(profiles: DataFrame, facilities: int, groups: int, seed: in
         return min(models, key=lambda run: (run.summary.clusterSizes.count(0), round(run.summary.trainingCost, 6)))
 
 
-def peer_groups(claims: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
+def peer_groups(claims: DataFrame, groups: int, seed: int) -> DataFrame:
     """Each facility's group, and the distance from its profile to the mean profile of that group."""
     profiles, facilities = materialize_measured(care_profiles(claims), "profiles", F.count("*"))
     if facilities > 1 and groups > 1:
@@ -61,6 +61,6 @@ def peer_groups(claims: DataFrame, groups: int = 5, seed: int = 1) -> DataFrame:
     return centred.select("facility_id", "claim_count", "peer_group", distance.alias("distance"))
 
 
-def facility_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_peer_groups(spark: SparkSession, data_dir: str, groups: int = 5, seed: int = 1) -> DataFrame:
     """The facilities in five groups by their mix of claim types."""
-    return peer_groups(claims_current(spark, data_dir))
+    return peer_groups(claims_current(spark, data_dir), groups, seed)

@@ -42,11 +42,7 @@ def medical_history(encounters: DataFrame, conditions: DataFrame) -> DataFrame:
 
 
 def readmission_examples(
-    patients: DataFrame,
-    encounters: DataFrame,
-    conditions: DataFrame,
-    holdout_from: datetime = HOLDOUT_FROM,
-    unobserved_from: datetime = UNOBSERVED_FROM,
+    patients: DataFrame, encounters: DataFrame, conditions: DataFrame, holdout_from: datetime, unobserved_from: datetime
 ) -> DataFrame:
     """Role, label and features of each inpatient stay. No feature looks past the end of the stay."""
     ended = F.col("ended_at")
@@ -65,19 +61,25 @@ def readmission_examples(
     )
 
 
-def predict_readmissions(resources: DataFrame, model_dir: str) -> DataFrame:
+def predict_readmissions(examples: DataFrame, model_dir: str) -> DataFrame:
     """Each stay's risk of a readmission. The model and its holdout quality are left in ``model_dir``."""
-    examples = readmission_examples(
-        identified_patients(patient_versions(resources)), current_encounters(resources), current_conditions(resources)
-    )
     scored = train_and_score(examples, FEATURES, model_dir)
-    report_quality(resources.sparkSession, model_dir, holdout_quality(scored))
+    report_quality(examples.sparkSession, model_dir, holdout_quality(scored))
     return scored.select("encounter_id", "role", "label", "probability")
 
 
-def readmission_risk_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def readmission_risk_model(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    holdout_from: datetime = HOLDOUT_FROM,
+    unobserved_from: datetime = UNOBSERVED_FROM,
+) -> DataFrame:
     """Learn from the stays that ended before 2025 which ones lead to a readmission, and score every stay."""
     resources = shared_resources(
         spark, data_dir, Patient=PATIENT_FIELDS, Encounter=ENCOUNTER_FIELDS, Condition=CONDITION_FIELDS
     )
-    return predict_readmissions(resources, model_dir or new_folder(spark, "readmission-risk"))
+    patients = identified_patients(patient_versions(resources))
+    encounters, conditions = current_encounters(resources), current_conditions(resources)
+    examples = readmission_examples(patients, encounters, conditions, holdout_from, unobserved_from)
+    return predict_readmissions(examples, model_dir or new_folder(spark, "readmission-risk"))

@@ -173,8 +173,10 @@ def link_records(
     return _merge(records, scored, threshold)
 
 
-def patient_record_linkage_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def patient_record_linkage_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, threshold: float = MATCH_THRESHOLD
+) -> DataFrame:
     """Every patient id with the person it belongs to, by declared links and learned matches."""
     resources = shared_resources(spark, data_dir, Patient=(*PATIENT_FIELDS, "link"))
     stored = load_table(spark, data_dir, "stored_patients")
-    return link_records(resources, stored, model_dir or new_folder(spark, "record-linkage"))
+    return link_records(resources, stored, model_dir or new_folder(spark, "record-linkage"), threshold)

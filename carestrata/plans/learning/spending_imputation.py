@@ -88,7 +88,9 @@ def impute_spending(feed: DataFrame, model: Layer, holdout_from: datetime = HOLD
     return scored.drop("baseline_spending")
 
 
-def spending_imputation_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def spending_imputation_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, holdout_from: datetime = HOLDOUT_FROM
+) -> DataFrame:
     """Learn spending from the claims received first, and estimate it for all, those without an amount included."""
     model = Layer(spark, model_dir or new_folder(spark, "spending-model"))
-    return impute_spending(load_table(spark, data_dir, "claim_feed"), model)
+    return impute_spending(load_table(spark, data_dir, "claim_feed"), model, holdout_from)

@@ -41,7 +41,9 @@ def predict_completion(trials: DataFrame, model_dir: str, holdout_from: date = H
     return scored.select("nct_id", "role", "label", "probability")
 
 
-def trial_completion_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def trial_completion_model(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, holdout_from: date = HOLDOUT_FROM
+) -> DataFrame:
     """Learn from the trials that began before 2018 which ones complete, and score every trial."""
     trials = load_trials(spark, data_dir, DESIGN_COLUMNS)
-    return predict_completion(trials, model_dir or new_folder(spark, "trial-completion"))
+    return predict_completion(trials, model_dir or new_folder(spark, "trial-completion"), holdout_from)

@@ -1,9 +1,9 @@
 """Keep a table of one row per claim current by merging the feed week by week.
 
-A merge rewrites only the partitions that its claims leave or enter. The week is noted as applied in the
-same step that publishes its rows, with its size, so a restart goes on with the first unfinished week and
-a week that has grown since is merged again. Each claim remembers how many statements each week brought,
-which makes merging a week twice harmless.
+A merge rewrites only the partitions that hold a claim it states again; others just get further files.
+The week is noted as applied in the same step that publishes its rows, with its size, so a restart goes on
+with the first unfinished week and a week that has grown since is merged again. Each claim remembers how
+many statements each week brought, which makes merging a week twice harmless.
 """
 
 from collections.abc import Collection
@@ -50,8 +50,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame, progress: dict | None =
     folders = []
     if table.exists:
         restated = table.read().join(batch, "claim_id", "left_semi")
-        touched = restated.select(*YEAR_MONTH).union(batch.select("latest.year", "latest.month"))
-        folders = table.folders_of(touched.distinct().collect())
+        folders = table.folders_of(restated.select(*YEAR_MONTH).distinct().collect())
         stored = table.read(folders).select(
             "claim_id", F.struct(*_STATEMENT).alias("kept"), F.col("statements_by_week").alias("earlier")
         )

@@ -9,11 +9,9 @@ from carestrata.functions.csv_text import csv_cells
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.bronze import landed_files
 from carestrata.sources.csv_files import cell_at, csv_records, position_of, split_csv_files
-from carestrata.sources.tables import CLAIM_TEXT_COLUMNS
+from carestrata.sources.tables import EXTRACT_COLUMNS
 from carestrata.workspace import materialize, new_folder
 
-EXTRACT_COLUMNS = (*CLAIM_TEXT_COLUMNS, "share_of_spndg_%")
-
 
 def judge_files(files: DataFrame, columns: Sequence[str] = EXTRACT_COLUMNS, required: str = "facility_id") -> DataFrame:
     """Each file's ``record_count`` and its ``outcome``: the first rule that it breaks, or ``appended``."""

@@ -39,8 +39,7 @@ def profile_fhir_resource_types(spark: SparkSession, data_dir: str) -> DataFrame
 
 def json_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field path that occurs in the raw JSON with its types, so that drift and mixed shapes show."""
-    documents = union_by_name(
-        landed_files(spark, data_dir, kind).withColumn("table_name", F.lit(kind))
+    return union_by_name(
+        field_census(landed_files(spark, data_dir, kind), "body").select(F.lit(kind).alias("table_name"), "*")
         for kind in ("patient_bundles", "trial_documents")
     )
-    return field_census(documents, "table_name", "body")

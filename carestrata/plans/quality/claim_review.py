@@ -10,7 +10,7 @@ from carestrata.plans.silver.claims import claims_current
 from carestrata.workspace import materialize
 
 
-def spending_outliers(claims: DataFrame, low: float = 0.1, high: float = 10) -> DataFrame:
+def spending_outliers(claims: DataFrame, low: float, high: float) -> DataFrame:
     """The claims whose spending is below ``low`` or above ``high`` times the exact median of their type and year."""
     peer_group = ["claim_type", "year"]
     amounts = materialize(claims.select("claim_id", "facility_id", *peer_group, "avg_spending_hospital"), "amounts")
@@ -22,18 +22,18 @@ def spending_outliers(claims: DataFrame, low: float = 0.1, high: float = 10) ->
     )
 
 
-def review_sample(claims: DataFrame, per_facility: int = 20, seed: int = 1) -> DataFrame:
+def review_sample(claims: DataFrame, per_facility: int, seed: int) -> DataFrame:
     """A random sample of each facility's claims, the same for the same seed, with weights to extrapolate by."""
     frame = materialize(claims.select("claim_id", "facility_id", "service_date", "avg_spending_hospital"), "frame")
     drawn = sample_per_stratum(frame, "facility_id", "claim_id", per_facility, seed)
     return drawn.select(*frame.columns, F.col("stratum_size").alias("facility_claims"), "weight")
 
 
-def claims_spending_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_spending_outliers(spark: SparkSession, data_dir: str, low: float = 0.1, high: float = 10) -> DataFrame:
     """The claims that cost ten times more or less than is usual, as when a decimal point is lost."""
-    return spending_outliers(claims_current(spark, data_dir))
+    return spending_outliers(claims_current(spark, data_dir), low, high)
 
 
-def claims_review_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_review_sample(spark: SparkSession, data_dir: str, per_facility: int = 20, seed: int = 1) -> DataFrame:
     """Twenty randomly drawn claims of each facility, to be checked by hand."""
-    return review_sample(claims_current(spark, data_dir))
+    return review_sample(claims_current(spark, data_dir), per_facility, seed)

@@ -13,7 +13,7 @@ from carestrata.sources.bronze import Bronze
 from carestrata.sources.tables import FEED_TEXT_COLUMNS, FILE_TABLES, load_table
 
 
-def null_drift(feed: DataFrame, columns: Sequence[str] = FEED_TEXT_COLUMNS, max_rise: float = 10) -> DataFrame:
+def null_drift(feed: DataFrame, columns: Sequence[str], max_rise: float) -> DataFrame:
     """Each day's share of missing cells per column, flagged if it tops all other days' by ``max_rise`` points."""
     all_days = Window.partitionBy("column_name")
     rows, missing = F.col("row_count"), F.col("missing_count")
@@ -35,7 +35,7 @@ def null_drift(feed: DataFrame, columns: Sequence[str] = FEED_TEXT_COLUMNS, max_
     )
 
 
-def delivery_gaps(feed: DataFrame, min_days: int = 3) -> DataFrame:
+def delivery_gaps(feed: DataFrame, min_days: int) -> DataFrame:
     """Each stretch of at least ``min_days`` without a delivery from a facility, up to the feed's last day."""
     days = feed.select("facility_id", "drop_date").dropna().distinct()
     next_delivery = F.lead("drop_date").over(Window.partitionBy("facility_id").orderBy("drop_date"))
@@ -83,14 +83,14 @@ def file_arrivals(files: DataFrame) -> DataFrame:
     )
 
 
-def claims_daily_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def claims_daily_null_drift(spark: SparkSession, data_dir: str, max_rise: float = 10) -> DataFrame:
     """The delivery days on which a column of the feed is missing far more often than usual."""
-    return null_drift(load_table(spark, data_dir, "claim_feed"))
+    return null_drift(load_table(spark, data_dir, "claim_feed"), FEED_TEXT_COLUMNS, max_rise)
 
 
-def facility_delivery_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def facility_delivery_gaps(spark: SparkSession, data_dir: str, min_days: int = 3) -> DataFrame:
     """The stretches of three or more days in which a facility sent no claims."""
-    return delivery_gaps(load_table(spark, data_dir, "claim_feed"))
+    return delivery_gaps(load_table(spark, data_dir, "claim_feed"), min_days)
 
 
 def late_and_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:

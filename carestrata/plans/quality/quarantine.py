@@ -49,7 +49,7 @@ def quarantine_claims(feed: DataFrame, layer: Layer) -> None:
 
 
 def _unusable(files: DataFrame, kind: str, fault: str, has_fault: Column, records: Column) -> DataFrame:
-    is_blank = F.coalesce(F.btrim("body", F.lit(f" \r\n{BYTE_ORDER_MARK}")), F.lit("")) == ""
+    is_blank = F.coalesce(F.ltrim("body", F.lit(f" \r\n{BYTE_ORDER_MARK}")), F.lit("")) == ""
     has_no_records = or_zero(F.array_size(records)) == 0
     reason = F.when(is_blank, "empty_file").when(has_fault, fault).when(has_no_records, "no_records")
     judged = files.select(

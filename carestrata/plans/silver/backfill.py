@@ -15,17 +15,18 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.measures import or_zero
 from carestrata.operators.columns import union_by_name
+from carestrata.operators.dedup import latest_and_count
 from carestrata.plans.bronze.claim_files import OTHER_COLUMNS
-from carestrata.plans.silver.claims import CLAIMS_TABLE, latest_claims
-from carestrata.plans.silver.patients import PATIENTS_TABLE, delivered_patients, latest_patients
+from carestrata.plans.silver.claims import CLAIMS_TABLE, silver_claims
+from carestrata.plans.silver.patients import PATIENTS_TABLE, delivered_patients, silver_patients
 from carestrata.session import side_by_side
 from carestrata.sinks.tables import Layer
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.bronze import Bronze, drop_dates
-from carestrata.sources.csv_files import RECORD_ORDER, csv_records
+from carestrata.sources.csv_files import latest_csv_records
+from carestrata.sources.fhir import DELIVERY_ORDER
 from carestrata.sources.literals import literal_rows
-from carestrata.sources.tables import CLAIM_TEXT_COLUMNS
-from carestrata.workspace import materialize
+from carestrata.sources.tables import EXTRACT_COLUMNS
 
 DATES_PER_JOB = 31
 
@@ -33,50 +34,45 @@ _COUNTS = ("file_count", "input_rows", "silver_rows", "undated_rows")
 _LEDGER_SCHEMA = "run_date date, " + ", ".join(f"{name} bigint" for name in _COUNTS)
 
 
+def _claims_by_date(files: DataFrame) -> DataFrame:
+    dated = files.drop("file_path").withColumnRenamed("drop_date", "run_date")
+    keys = ["run_date", "facility_id"]
+    # All dates must share one schema, so columns beyond the usual ones are kept in a map.
+    return silver_claims(latest_csv_records(dated, EXTRACT_COLUMNS, keys, rest=OTHER_COLUMNS, count="input_rows"))
+
+
+def _patients_by_date(bundles: DataFrame) -> DataFrame:
+    dated = delivered_patients(bundles).withColumnRenamed("drop_date", "run_date")
+    return silver_patients(latest_and_count(dated, ["run_date", "patient_id"], DELIVERY_ORDER, "input_rows"))
+
+
 @dataclass(frozen=True)
 class DatedTable:
-    """How one table gets from files to records, and from records with a ``run_date`` to silver rows."""
+    """``to_silver`` turns files into rows that note in ``input_rows`` how many records each was chosen from."""
 
     name: str
     file_kind: str
     date_column: str
-    to_records: Callable[[DataFrame], DataFrame]
     to_silver: Callable[[DataFrame], DataFrame]
 
 
 DATED_TABLES = (
-    # All dates must share one schema, so columns beyond the usual ones are kept in a map.
-    DatedTable(
-        CLAIMS_TABLE,
-        "claim_files",
-        "standardized_date",
-        partial(csv_records, columns=CLAIM_TEXT_COLUMNS, rest=OTHER_COLUMNS),
-        partial(latest_claims, keys=["run_date", "facility_id"], order=RECORD_ORDER),
-    ),
-    DatedTable(
-        PATIENTS_TABLE,
-        "patient_bundles",
-        "birth_date",
-        delivered_patients,
-        partial(latest_patients, keys=["run_date", "patient_id"]),
-    ),
+    DatedTable(CLAIMS_TABLE, "claim_files", "standardized_date", _claims_by_date),
+    DatedTable(PATIENTS_TABLE, "patient_bundles", "birth_date", _patients_by_date),
 )
 
 
 def _build_dates(bronze: Bronze, silver: Layer, table: DatedTable, file_counts: dict[date, int]) -> DataFrame:
     """Replace the partitions of some dates in one pass over their files; return their ledger entries."""
     dates = list(file_counts)
-    files = bronze.files(table.file_kind, dates).drop("file_path")
-    records = materialize(table.to_records(files).withColumnRenamed("drop_date", "run_date"), "records")
-    silver.overwrite_partitions(table.name, table.to_silver(records), ["run_date"])
+    silver.overwrite_partitions(table.name, table.to_silver(bronze.files(table.file_kind, dates)), ["run_date"])
 
     stored = silver.read(table.name).where(F.col("run_date").isin(dates))
     undated = F.col(table.date_column).isNull().cast("int")
     tallies = union_by_name(
         [
             literal_rows(bronze.spark, file_counts.items(), "run_date date, file_count bigint"),
-            records.select("run_date", F.lit(1).alias("input_rows")),
-            stored.select("run_date", F.lit(1).alias("silver_rows"), undated.alias("undated_rows")),
+            stored.select("run_date", "input_rows", F.lit(1).alias("silver_rows"), undated.alias("undated_rows")),
         ]
     )
     return tallies.groupBy("run_date").agg(*(or_zero(F.sum(name)).alias(name) for name in _COUNTS))

@@ -1,7 +1,5 @@
 """Silver patients, from the Patient resources of FHIR bundles."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +28,10 @@ def delivered_patients(bundles: DataFrame) -> DataFrame:
     return patient_versions(read_resources(bundles, *PATIENT_FIELDS))
 
 
-def latest_patients(versions: DataFrame, keys: Sequence[str] = ("patient_id",)) -> DataFrame:
-    """The latest version per id in the silver layout. Patients without an id share one null key."""
+def silver_patients(versions: DataFrame) -> DataFrame:
+    """Patient versions in the silver layout, their columns checked against the expected ones."""
     patients = (
-        latest_per_key(versions, keys, DELIVERY_ORDER)
-        .drop("drop_date", "file_id", "position")
+        versions.drop("drop_date", "file_id", "position")
         .withColumnRenamed("received_at", "ingestion_timestamp")
         .withColumns(year_and_month("birth_date"))
     )
@@ -42,6 +39,11 @@ def latest_patients(versions: DataFrame, keys: Sequence[str] = ("patient_id",))
     return patients
 
 
+def latest_patients(versions: DataFrame) -> DataFrame:
+    """The latest version per id in the silver layout. Patients without an id share one null key."""
+    return silver_patients(latest_per_key(versions, ["patient_id"], DELIVERY_ORDER))
+
+
 def identified_patients(versions: DataFrame) -> DataFrame:
     """The latest version of every patient that has an id: the patients that other records can refer to."""
     return latest_patients(versions.where(F.col("patient_id").isNotNull()))

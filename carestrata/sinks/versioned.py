@@ -56,8 +56,15 @@ class VersionedTable:
         return StructType.fromJson(self.version.schema)
 
     def has_batch(self, batch_id: int) -> bool:
-        """Whether a streaming batch was already written, with ``batch_id`` noted as its progress."""
-        return batch_id <= self.version.progress.get("batch_id", -1)
+        """Whether a streaming batch was already written, with ``batch_id`` noted as its progress.
+
+        A stream repeats at most its last batch. An earlier number means that its checkpoint was lost, and
+        skipping the batch would silently drop new rows.
+        """
+        last = self.version.progress.get("batch_id", -1)
+        if batch_id < last:
+            raise ValueError(f"{self.path} has batch {last} of another checkpoint and can't take batch {batch_id}")
+        return batch_id == last
 
     def read(self, folders: Sequence[str] | None = None) -> DataFrame:
         """The current rows: all of them, or those in some of the current folders."""

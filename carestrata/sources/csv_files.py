@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from carestrata.functions.csv_text import csv_cells, csv_header_line, csv_lines
 from carestrata.functions.text import sanitized
-from carestrata.operators.dedup import latest_per_key
+from carestrata.operators.dedup import latest_and_count, latest_per_key
 
 # Of several records, the one that is greatest in these columns is the latest.
 RECORD_ORDER = ("received_at", "file_id", "record_no")
@@ -73,8 +73,9 @@ def _with_cells(lines: DataFrame, columns: Sequence[str], rest: str | None) -> D
     values = [cell_at(cells, F.get(positions, index)).alias(name) for index, name in enumerate(columns)]
     if rest:
         others = F.transform_values("other_positions", lambda _, position: cell_at(cells, position))
-        values.append(F.map_filter(others, lambda _, cell: cell.isNotNull()).alias(rest))
-    origin = lines.columns[: lines.columns.index("line")]
+        filled = F.when(F.size("other_positions") > 0, F.map_filter(others, lambda _, cell: cell.isNotNull()))
+        values.append(filled.otherwise(F.create_map()).alias(rest))
+    origin = [name for name in lines.columns if name not in ("line", "positions", "other_positions")]
     return lines.withColumn("cells", csv_cells(F.col("line"))).select(*origin, *values)
 
 
@@ -88,13 +89,18 @@ def csv_records(files: DataFrame, columns: Sequence[str], rest: str | None = Non
 
 
 def latest_csv_records(
-    files: DataFrame, columns: Sequence[str], keys: Sequence[str], rest: str | None = None
+    files: DataFrame, columns: Sequence[str], keys: Sequence[str], rest: str | None = None, count: str | None = None
 ) -> DataFrame:
-    """Of :func:`csv_records`, the latest for each value of the ``keys``, which are some of the columns.
+    """Of :func:`csv_records`, the latest for each value of the ``keys``, which name cells or columns of the files.
 
-    Records compete as unparsed lines, so only the key cells of those that lose are ever read.
+    With ``count``, a column of that name says how many records the key had. Records compete as unparsed
+    lines, so only the key cells of those that lose are ever read.
     """
     cells = csv_cells(F.col("line"))
-    key_cells = {f"key_{index}": cell_at(cells, F.get("positions", index)) for index in map(columns.index, keys)}
-    latest = latest_per_key(_record_lines(files, columns).withColumns(key_cells), list(key_cells), RECORD_ORDER)
-    return _with_cells(latest, columns, rest)
+    key_values = {
+        f"key_{number}": cell_at(cells, F.get("positions", columns.index(key))) if key in columns else F.col(key)
+        for number, key in enumerate(keys)
+    }
+    lines, by = _record_lines(files, columns).withColumns(key_values), list(key_values)
+    latest = latest_and_count(lines, by, RECORD_ORDER, count) if count else latest_per_key(lines, by, RECORD_ORDER)
+    return _with_cells(latest.drop(*by), columns, rest)

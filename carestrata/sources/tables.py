@@ -15,11 +15,10 @@ CLAIM_TEXT_COLUMNS = (
     "episode_count",
     "footnote",
 )
+EXTRACT_COLUMNS = (*CLAIM_TEXT_COLUMNS, "share_of_spndg_%")
 FEED_TEXT_COLUMNS = (*CLAIM_TEXT_COLUMNS, "patient_id")
 
-LANDED_FILE_SCHEMA = (
-    "file_id bigint, file_path string, drop_date date, received_at timestamp_ltz, body string"
-)
+LANDED_FILE_SCHEMA = "file_id bigint, file_path string, drop_date date, received_at timestamp_ltz, body string"
 
 SCHEMAS = {
     **dict.fromkeys(FILE_TABLES, LANDED_FILE_SCHEMA),

@@ -15,7 +15,7 @@ from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.bronze import drop_dates
 from carestrata.sources.csv_files import csv_records
 from carestrata.sources.literals import no_rows
-from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, FEED_TEXT_COLUMNS, SCHEMAS
+from carestrata.sources.tables import EXTRACT_COLUMNS, FEED_TEXT_COLUMNS, SCHEMAS
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
 
@@ -29,7 +29,7 @@ _AUDIT_SETTINGS = {"spark.sql.shuffle.partitions": "4"}
 
 def ingest_claim_files(files: DataFrame, silver: Layer, interval: str | None = None) -> StreamingQuery:
     """Append the cleaned records of each arriving CSV file, exactly once. A bad file simply has none."""
-    records = csv_records(files.drop("file_path"), CLAIM_TEXT_COLUMNS, rest=OTHER_COLUMNS)
+    records = csv_records(files.drop("file_path"), EXTRACT_COLUMNS, rest=OTHER_COLUMNS)
     writer = silver.stream_writer(EXTRACT_RECORDS_TABLE, standardize_claims(records), YEAR_MONTH)
     return start(writer, silver, EXTRACT_RECORDS_TABLE, interval)
 

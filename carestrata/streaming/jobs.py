@@ -22,8 +22,14 @@ STREAMING_JOBS = {
 
 
 def start_job(
-    name: str, bronze: Bronze, target: Layer, interval: str | None = None, files_per_batch: int | None = None
+    name: str,
+    bronze: Bronze,
+    target: Layer,
+    interval: str | None = None,
+    files_per_batch: int | None = None,
+    **parameters: object,
 ) -> StreamingQuery:
     """Start or resume a job over a bronze location. Its tables and its checkpoint lie in ``target``."""
     job, inputs = STREAMING_JOBS[name]
-    return job(*(stream_deliveries(bronze, table, files_per_batch) for table in inputs), target, interval)
+    streams = [stream_deliveries(bronze, table, files_per_batch) for table in inputs]
+    return job(*streams, target, interval, **parameters)

@@ -56,7 +56,8 @@ def count_cohort_stream(
 
     A batch takes its patients out of the cohorts they were in and puts them into those they are in now;
     nobody else is counted again. The counts are stored before the patients, because a batch that is
-    repeated after a stop must still find the patients as they were.
+    repeated after a stop must still find the patients as they were. Started with ``as_of`` in another year
+    than before, the job counts everybody once more in its next batch, as all have aged.
     """
     members = patients_table(gold, f"{COHORT_COUNTS_TABLE}_members")
     counts = VersionedTable(gold.spark, gold.path(COHORT_COUNTS_TABLE))
@@ -69,9 +70,11 @@ def count_cohort_stream(
             if not counts.has_batch(batch_id):
                 before = members.read(arrivals.select("patient_id"))
                 after = latest_per_key(arrivals.unionByName(before), ["patient_id"], DELIVERY_ORDER)
-                moves = read_cohort_counts(gold).union(tally(after, 1)).union(tally(before, -1))
+                same_year = counts.version.progress.get("year") == as_of.year
+                so_far = counts.read() if same_year else tally(members.read(), 1)
+                moves = so_far.union(tally(after, 1)).union(tally(before, -1))
                 totals = moves.groupBy(*COHORT).agg(F.sum("patient_count").alias("patient_count"))
-                counts.overwrite(totals.where(F.col("patient_count") > 0), {"batch_id": batch_id})
+                counts.overwrite(totals.where(F.col("patient_count") > 0), {"batch_id": batch_id, "year": as_of.year})
             members.upsert(arrivals, batch_id)
 
     identified = delivered_patients(bundles).where(F.col("patient_id").isNotNull())

@@ -60,14 +60,13 @@ def track_trial_statuses(documents: DataFrame, gold: Layer, interval: str | None
     changes = _changes_table(gold)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        this_batch = F.lit(batch_id).cast("bigint")
         if not reports.has_batch(batch_id):
-            reports.append(batch.withColumn("batch_id", this_batch), {"batch_id": batch_id})
-        logged = reports.read()
-        mentioned = logged.where(F.col("batch_id") == this_batch).select("nct_id").distinct()
+            reports.append(batch, {"batch_id": batch_id})
+        # Read from their own folder, the trials of a small batch are known to be few, and the log isn't shuffled.
+        mentioned = reports.read(reports.version.folders[-1:]).select("nct_id").distinct()
         with scratch_scope(gold.spark):
-            history = status_changes(skew_safe_join(logged, mentioned, ["nct_id"], "left_semi"))
-            changes.upsert(history.withColumn("batch_id", this_batch), batch_id)
+            history = status_changes(skew_safe_join(reports.read(), mentioned, ["nct_id"], "left_semi"))
+            changes.upsert(history.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     return start(status_reports(documents).writeStream.foreachBatch(apply), gold, STATUS_CHANGES_TABLE, interval)
 

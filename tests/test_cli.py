@@ -94,5 +94,13 @@ def test_results_and_models_outlast_the_command(run, tmp_path):
     assert (tmp_path / "learned" / "model" / "holdout_quality.json").exists()
 
 
+def test_a_query_takes_parameters(run, caplog):
+    query = "query --name claims_time_range_read --bronze ~/bronze --parameters"
+    assert "|2025-01-31|" in run(f"{query} first=2025-01-31 last=2025-01-31")
+    assert "|2025-01-31|" not in run(f"{query} last=2025-01-30")
+    run(f"{query} until=2025-01-30", ERROR)
+    assert "It has: first, last" in caplog.text
+
+
 def test_an_error_ends_with_a_failure_status(run):
     run("backfill --bronze ~/nowhere --silver ~/silver", ERROR)

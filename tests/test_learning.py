@@ -129,11 +129,11 @@ def test_five_profiles_make_five_peer_groups_in_any_row_order(spark):
     mixes |= {"": ["Inpatient"] * 9 + ["Hospice", "HOSPICE", None], "untyped": ["n/a"]}
     claims = [(facility, care) for facility, mix in mixes.items() for care in mix]
     schema = "facility_id string, claim_type string"
-    found = tuples(peer_groups(frame(spark, claims, schema)))
+    found = tuples(peer_groups(frame(spark, claims, schema), groups=5, seed=1))
     assert (len(found), found[0][:2]) == (33, ("", 10))
     assert {row[2] for row in found} == set(range(5))
     assert all(distance == 0 for *_, distance in found)
-    assert tuples(peer_groups(frame(spark, claims[::-1], schema, partitions=7))) == found
+    assert tuples(peer_groups(frame(spark, claims[::-1], schema, partitions=7), groups=5, seed=1)) == found
 
 
 def test_peer_groups_are_tight_on_the_largest_sample(spark, largest_dir):

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pytest
 
+from carestrata.plans.bronze.packing import pack_files
 from carestrata.plans.bronze.validation import validate_sources
 from carestrata.plans.bulk_exports import load_export, profile_export
 from carestrata.plans.silver.claims import CLAIMS_TABLE, HEADERS_TABLE, write_silver_claims
@@ -75,6 +76,7 @@ def test_silver_claims_keep_other_columns_and_list_rejected_files(spark, layer,
     ]
     assert tuples(layer.read(HEADERS_TABLE), "file_id", "rejected") == [(0, False), (1, True)]
     assert "Rejected 1 files" in caplog.text
+    assert "2 files lack an expected column" in caplog.text
 
 
 def test_dated_folders_read_like_a_landing_table(spark, tmp_path):
@@ -90,6 +92,15 @@ def test_dated_folders_read_like_a_landing_table(spark, tmp_path):
         Bronze(spark, str(tmp_path / "nowhere")).files("claim_files")
 
 
+def test_packing_takes_each_file_once_however_late_it_comes(spark, tmp_path):
+    landing = Bronze(spark, str(tmp_path / "landing"))
+    for files in ([landed(1, "a\n1"), landed(2, "", "trials")], [landed(3, "a\n1", hours=99), landed(4, "b", on=2)]):
+        folders = Bronze(spark, write_dated_folders(tmp_path, files))
+        pack_files(folders, landing)
+    assert len(tuples(folders.all_files())) == 4
+    assert tuples(landing.all_files(), *folders.all_files().columns) == tuples(folders.all_files())
+
+
 def test_each_source_gets_its_own_verdict(spark, tmp_path):
     files = [landed(1, "a,b\nNA,1\n2"), landed(2, "", "blank"), landed(3, "<a/>", "mirror")]
     formats = {"claims": "csv", "blank": "json", "mirror": "xml", "silent": "csv"}

@@ -85,6 +85,8 @@ def test_a_keyed_table_holds_the_greatest_row_in_few_loads(spark, tmp_path):
     assert sorted(tuples(table.read()), key=str) == sorted(wanted.items(), key=str)
     assert tuples(table.read(frame(spark, [("a",), ("a",), ("z",)], "key string"))) == [("a", wanted["a"])]
     assert len(VersionedTable(spark, str(tmp_path)).version.folders) == 2
+    with pytest.raises(ValueError, match="another checkpoint"):
+        table.upsert(table.read(), 0)
 
 
 def test_compaction_sizes_files_by_partition_and_survives_a_stop(spark, tmp_path, monkeypatch):

@@ -1,6 +1,7 @@
 """Streams that get their input out of order, and are stopped at the worst moments, end with the exact result."""
 
 import random
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -97,6 +98,18 @@ def test_the_live_view_follows_each_delivery(spark, tmp_path, layer):
         assert tuples(read_live_view(layer), "claim_id", "last_name") == wanted
 
 
+def test_cohorts_follow_corrections_and_a_new_year(spark, tmp_path, layer):
+    steps = [
+        (2026, [patient("a", birthDate="2009-1-1"), patient("b")], {"Pediatric (0-17)": 1, "Adult (35-65)": 1}),
+        (2026, [patient("b", birthDate="2020-1-1")], {"Pediatric (0-17)": 2}),
+        (2027, [patient("b", birthDate=None)], {"Young Adult (18-35)": 1, "Senior (65+)": 1}),
+    ]
+    for number, (year, patients, wanted) in enumerate(steps, 1):
+        location = write_dated_folders(tmp_path, [landed(number, bundle(*patients), "patients", on=number)])
+        start_job("cohort-counts", Bronze(spark, location), layer, as_of=date(year, 1, 1)).awaitTermination()
+        assert dict(tuples(read_cohort_counts(layer), "age_group", "patient_count")) == wanted
+
+
 def test_files_are_discovered_in_dated_folders_however_old_they_are(spark, tmp_path, layer):
     for file in [landed(1, "Facility ID\nnew", on=29), landed(2, "a,A\n1,2", on=29), landed(3, "Facility ID\nold")]:
         start_job("claim-files", Bronze(spark, write_dated_folders(tmp_path, [file])), layer).awaitTermination()
