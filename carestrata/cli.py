@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 
 from carestrata.catalog import all_queries
 from carestrata.filesystem import FileSystem
+from carestrata.operators.columns import union_by_name
 from carestrata.operators.compaction import TARGET_FILE_BYTES, compact
 from carestrata.plans.bronze.audit import append_statistics
 from carestrata.plans.bronze.packing import pack_files
 from carestrata.plans.bronze.registry_load import load_sources
 from carestrata.plans.bronze.validation import validate_sources
-from carestrata.plans.bulk_exports import load_export, profile_export
+from carestrata.plans.bulk_exports import load_export, profile_export, validate_export
 from carestrata.plans.gold.patient_claims import preview_unified_view, write_masked_claims, write_unified_view
 from carestrata.plans.gold.reports import write_claim_reports
 from carestrata.plans.learning.readmission_risk import readmission_risk_model
@@ -83,6 +84,7 @@ OPTIONS = {
     "registry": dict(help="YAML or JSON file of sources (default: the table source_registry in bronze)"),
     "path-prefix": dict(default="bronze", help="what the registry's paths call the bronze location"),
     "dates": dict(nargs="+", type=date.fromisoformat, help="run dates (default: every date that has files)"),
+    "run-date": dict(required=True, type=date.fromisoformat, help="the date of the delivery"),
     "as-of": dict(type=date.fromisoformat, help="the day that ages refer to (default: today)"),
     "tables": dict(nargs="+", choices=SILVER_TABLES, default=list(SILVER_TABLES), help="tables to build"),
     "select": dict(nargs="+", help="names of models (default: all)"),
@@ -138,12 +140,21 @@ class Commands:
             self._show(checks.orderBy(passed))
             return 0 if checks.where(~passed).isEmpty() else CHECK_FAILED
 
+    def _audit(self, verdicts: DataFrame, audit_log: str) -> int:
+        with cached(verdicts):
+            append_statistics(VersionedTable(self._spark, audit_log), verdicts, self._now)
+            return self._verdict(verdicts, F.col("status") == "passed")
+
     def validate(self, bronze, audit_log, registry, path_prefix, dates):
         """Check that every registered source delivered, and append its statistics to the audit log."""
         location = Bronze(self._spark, bronze, path_prefix=path_prefix)
-        with cached(validate_sources(location, self._sources(bronze, registry), dates)) as verdicts:
-            append_statistics(VersionedTable(self._spark, audit_log), verdicts, self._now)
-            return self._verdict(verdicts, F.col("status") == "passed")
+        return self._audit(validate_sources(location, self._sources(bronze, registry), dates), audit_log)
+
+    def validate_exports(self, bronze, audit_log, registry, path_prefix, run_date, one_per_line):
+        """As validate, for sources whose files are too large to be read whole."""
+        location, sources = Bronze(self._spark, bronze, path_prefix=path_prefix), self._sources(bronze, registry)
+        verdicts = union_by_name(validate_export(location, source, run_date, one_per_line) for source in sources)
+        return self._audit(verdicts, audit_log)
 
     def pack(self, bronze, target, dates):
         """Append the files of dated folders to landing tables, skipping those that are already there."""

@@ -15,6 +15,9 @@ from carestrata.sources.json_files import COUNTED_LIST, parse_documents
 from carestrata.sources.literals import literal_rows
 from carestrata.sources.registry import KNOWN_FORMATS, Source, registry_from_table
 
+# Per JSON format, the list whose elements are its records.
+RECORD_LISTS = {"json": "studies", "fhir_json": "entry"}
+
 
 def _claimed_by(source: Source) -> Column:
     """The source and the run date that a file belongs to. An undated template claims it for every date."""
@@ -37,18 +40,38 @@ def _file_statistics(files: DataFrame, sources: Sequence[Source]) -> DataFrame:
 
     as_csv = split_csv_files(claimed.withColumn("body", F.when(source_format == "csv", F.col("text"))))
     as_both = parse_documents(
-        as_csv.withColumn("body", F.when(source_format.isin("json", "fhir_json"), F.col("text"))),
-        f"entry: {COUNTED_LIST}, studies: {COUNTED_LIST}",
-    )
-    records = (
-        F.when(source_format == "json", F.array_size("document.studies"))
-        .when(source_format == "fhir_json", F.array_size("document.entry"))
-        .otherwise(F.size("lines"))
+        as_csv.withColumn("body", F.when(source_format.isin(*RECORD_LISTS), F.col("text"))),
+        ", ".join(f"{name}: {COUNTED_LIST}" for name in RECORD_LISTS.values()),
     )
+    records = F.when(source_format == "csv", F.size("lines"))
+    for json_format, name in RECORD_LISTS.items():
+        records = records.when(source_format == json_format, F.array_size(f"document.{name}"))
     nulls = F.aggregate("lines", F.lit(0).cast("bigint"), lambda total, line: total + missing_cells(line))
     return as_both.select("source_name", "source_format", "run_date", records.alias("records"), nulls.alias("nulls"))
 
 
+def verdicts(tallies: DataFrame) -> DataFrame:
+    """Add up ``files``, ``records`` and ``nulls`` per source and run date, and say what they amount to."""
+    totals = tallies.groupBy("source_name", "source_format", "run_date").agg(
+        *(or_zero(F.sum(name)).alias(name) for name in ("files", "records", "nulls"))
+    )
+    has_files, is_known = F.col("files") > 0, F.col("source_format").isin(*KNOWN_FORMATS)
+    status = (
+        F.when(~has_files, "missing")
+        .when(~is_known, "unknown_format")
+        .when(F.col("records") == 0, "empty")
+        .otherwise("passed")
+    )
+    return totals.select(
+        "source_name",
+        "run_date",
+        F.col("files").alias("file_count"),
+        F.when(has_files & is_known, F.col("records")).alias("row_count"),
+        F.when(has_files & is_known, F.col("nulls")).alias("null_count"),
+        status.alias("status"),
+    )
+
+
 def validate_sources(bronze: Bronze, sources: Sequence[Source], run_dates: Sequence[date] | None = None) -> DataFrame:
     """One verdict per source and run date: ``missing``, ``unknown_format``, ``empty`` or ``passed``.
 
@@ -62,27 +85,10 @@ def validate_sources(bronze: Bronze, sources: Sequence[Source], run_dates: Seque
     )
     delivered = _file_statistics(files, sources).withColumn("files", F.lit(1))
     run_date = F.col("run_date")
-    totals = (
+    return verdicts(
         delivered.unionByName(expected, allowMissingColumns=True)
         .withColumn("run_date", F.explode(F.when(run_date.isNull(), calendar).otherwise(F.array(run_date))))
         .where(F.array_contains(calendar, run_date))
-        .groupBy("source_name", "source_format", "run_date")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in ("files", "records", "nulls")))
-    )
-    has_files, is_known = F.col("files") > 0, F.col("source_format").isin(*KNOWN_FORMATS)
-    status = (
-        F.when(~has_files, "missing")
-        .when(~is_known, "unknown_format")
-        .when(F.col("records") == 0, "empty")
-        .otherwise("passed")
-    )
-    return totals.select(
-        "source_name",
-        "run_date",
-        F.col("files").alias("file_count"),
-        F.when(has_files & is_known, F.col("records")).alias("row_count"),
-        F.when(has_files & is_known, F.col("nulls")).alias("null_count"),
-        status.alias("status"),
     )
 
 

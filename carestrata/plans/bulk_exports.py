@@ -1,37 +1,61 @@
-"""Load or profile one delivery that is named by its path, such as a large export or a single file."""
+"""Validate, profile or load one delivery that is named by its path, such as a large export or a single file."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.filesystem import FileSystem
+from carestrata.functions.text import is_missing
 from carestrata.operators.columns import sanitize_columns
+from carestrata.operators.dedup import latest_per_key
 from carestrata.operators.profiles import profile_columns
 from carestrata.operators.schema_check import check_schema
 from carestrata.plans.bronze.claim_files import EXPECTED_NAMES
+from carestrata.plans.bronze.validation import RECORD_LISTS, verdicts
 from carestrata.plans.profiling.claim_files import short_report
 from carestrata.plans.profiling.documents import count_resource_types, profile_studies
-from carestrata.plans.silver.claims import CLAIMS_TABLE, latest_claims
+from carestrata.plans.silver.claims import CLAIMS_TABLE, silver_claims
 from carestrata.plans.silver.patients import write_silver_patients
 from carestrata.plans.silver.trials import write_silver_trials
 from carestrata.sinks.tables import YEAR_MONTH, Layer
+from carestrata.sources.bronze import Bronze
 from carestrata.sources.fhir import read_resources
+from carestrata.sources.json_files import COUNTED_LIST, parse_documents
 from carestrata.sources.literals import literal_rows
 from carestrata.sources.plain_files import arrival_time, read_csv_text, read_json_bodies, with_inferred_types
-from carestrata.sources.registry import require_known_format
+from carestrata.sources.registry import Source, require_known_format
 from carestrata.sources.trials import read_studies
 
 
+def validate_export(bronze: Bronze, source: Source, run_date: date, one_per_line: bool = False) -> DataFrame:
+    """The verdict on what a source delivered for a date, ready for the audit log. Its CSV files share a header."""
+    spark, path = bronze.spark, bronze.location + source.path_for(run_date).removeprefix(bronze.path_prefix)
+    files = FileSystem(spark).count_files(path)
+    tallies = literal_rows(spark, [(files, 0, 0)], "files bigint, records bigint, nulls bigint")
+    if files and source.format == "csv":
+        text = read_csv_text(spark, path)
+        nulls = sum((is_missing(name).cast("int") for name in text.columns), F.lit(0))
+        tallies = tallies.union(text.select(F.lit(0), F.lit(1), nulls))
+    elif files and source.format in RECORD_LISTS:
+        records = RECORD_LISTS[source.format]
+        documents = parse_documents(read_json_bodies(spark, path, one_per_line), f"{records}: {COUNTED_LIST}")
+        tallies = tallies.union(documents.select(F.lit(0), F.array_size(f"document.{records}"), F.lit(0)))
+    identity = {"source_name": source.name, "source_format": source.format, "run_date": run_date}
+    return verdicts(tallies.withColumns({name: F.lit(value) for name, value in identity.items()}))
+
+
 def write_silver_claims_from_export(text: DataFrame, silver: Layer, received_at: datetime | None = None) -> None:
     """Overwrite ``hospital_claims`` with one row per facility of an export; absent columns are reported and null.
 
-    All rows of an export arrive together, so the cells decide which row of a facility is kept.
+    All rows of an export arrive together, so the one whose period ends last is kept, and the cells break ties.
     """
     raw = sanitize_columns(text)
     absent = check_schema(raw, dict.fromkeys(EXPECTED_NAMES, "string"), "The export")
     filled = {finding.column: F.lit(None).cast("string") for finding in absent}
-    raw = raw.withColumns({**filled, "received_at": arrival_time(received_at)})
-    silver.overwrite(CLAIMS_TABLE, latest_claims(raw, ["facility_id"], ["received_at"], break_ties=True), YEAR_MONTH)
+    claims = silver_claims(raw.withColumns({**filled, "received_at": arrival_time(received_at)}))
+    latest = latest_per_key(claims, ["facility_id"], ["standardized_date"], break_ties=True)
+    silver.overwrite(CLAIMS_TABLE, latest, YEAR_MONTH)
 
 
 def load_export(

@@ -100,11 +100,6 @@ def silver_claims(raw: DataFrame) -> DataFrame:
     return claims
 
 
-def latest_claims(raw: DataFrame, keys: Sequence[str], order: Sequence[str], break_ties: bool = False) -> DataFrame:
-    """The latest row per key as a silver claim. Rows that lose are never parsed."""
-    return silver_claims(latest_per_key(raw, keys, order, break_ties))
-
-
 def write_silver_claims(files: DataFrame, silver: Layer, keys: Sequence[str] = ("facility_id",)) -> None:
     """Overwrite ``hospital_claims`` with the latest record per facility in the CSV files, all columns kept."""
     headers = record_headers(files, silver, HEADERS_TABLE)
@@ -115,7 +110,7 @@ def write_silver_claims(files: DataFrame, silver: Layer, keys: Sequence[str] = (
 
 def write_silver_claims_from_feed(feed: DataFrame, silver: Layer, keys: Sequence[str] = ("facility_id",)) -> None:
     """Overwrite ``hospital_claims`` with the latest feed row per facility, which carries a patient id."""
-    silver.overwrite(CLAIMS_TABLE, latest_claims(feed, keys, FEED_ORDER), YEAR_MONTH)
+    silver.overwrite(CLAIMS_TABLE, silver_claims(latest_per_key(feed, keys, FEED_ORDER)), YEAR_MONTH)
 
 
 def claims_standardize(spark: SparkSession, data_dir: str) -> DataFrame:

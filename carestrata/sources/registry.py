@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,9 @@ class Source:
     schema_check: bool = False
     partition_by: str | None = None
 
+    def path_for(self, run_date: date) -> str:
+        return self.path_template.replace(DATE_PLACEHOLDER, run_date.isoformat())
+
     def owns(self, file_path: Column, run_date: Column) -> Column:
         """Whether a path starts with the template filled in for a date."""
         filled = F.replace(F.lit(self.path_template), F.lit(DATE_PLACEHOLDER), run_date.cast("string"))

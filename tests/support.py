@@ -115,13 +115,17 @@ def data_files(folder) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
-def expected(data_dir: str, spec: str) -> pa.Table:
-    """The result of one of the library's SQL statements over a landing area."""
+def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        return database.sql(spec_sql(spec)).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
+
+
+def expected(data_dir: str, spec: str) -> pa.Table:
+    """The result of one of the library's SQL statements over a landing area."""
+    return run_sql(data_dir, spec_sql(spec))
 
 
 def tuples(result, *columns: str) -> list[tuple]:

@@ -50,6 +50,14 @@ def test_the_daily_steps_one_by_one(run):
     assert "|patient_id|" in run(f"unified-view {layers}")
 
 
+def test_exports_are_validated_profiled_and_loaded(run):
+    validate = "validate-exports --bronze ~/bronze --registry ~/sources.json --audit-log ~/audit"
+    assert "|claims|2026-03-01|1|1|0|passed|" in run(f"{validate} --run-date 2026-03-01")
+    assert "|nct_id|1|1|0.0|" in run("profile-export --input ~/bronze/trials/2026-03-01 --format json")
+    run("load-export --input ~/bronze/claims/2026-03-01 --format csv --silver ~/silver")
+    assert "|hospital_claims|facility_id|1|0|true|" in run("gate --silver ~/silver")
+
+
 def test_a_refresh_runs_all_steps(run):
     printed = run("refresh --bronze ~/bronze --registry ~/sources.json --lakehouse ~/lakehouse --run-id first")
     assert "|audit_log|bronze|4|" in printed and "|patient_cohort_summary|gold|2|" in printed

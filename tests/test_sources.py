@@ -6,9 +6,10 @@ from pathlib import Path
 
 import pytest
 
+from carestrata.operators.columns import union_by_name
 from carestrata.plans.bronze.packing import pack_files
 from carestrata.plans.bronze.validation import validate_sources
-from carestrata.plans.bulk_exports import load_export, profile_export
+from carestrata.plans.bulk_exports import load_export, profile_export, validate_export
 from carestrata.plans.silver.claims import CLAIMS_TABLE, HEADERS_TABLE, write_silver_claims
 from carestrata.plans.silver.patients import PATIENTS_TABLE, delivered_patients
 from carestrata.sources.bronze import Bronze
@@ -101,16 +102,24 @@ def test_packing_takes_each_file_once_however_late_it_comes(spark, tmp_path):
     assert tuples(landing.all_files(), *folders.all_files().columns) == tuples(folders.all_files())
 
 
-def test_each_source_gets_its_own_verdict(spark, tmp_path):
-    files = [landed(1, "a,b\nNA,1\n2"), landed(2, "", "blank"), landed(3, "<a/>", "mirror")]
-    formats = {"claims": "csv", "blank": "json", "mirror": "xml", "silent": "csv"}
+@pytest.mark.parametrize("as_exports", [False, True])
+def test_each_source_gets_its_own_verdict(spark, tmp_path, as_exports):
+    files = [landed(1, "a,b\nNA,1\n2"), landed(2, "", "blank"), landed(3, "<a/>", "mirror"), landed(4, "", "void")]
+    files.append(landed(5, bundle(patient("a"), patient("a")), "wards"))
+    formats = {"claims": "csv", "blank": "json", "mirror": "xml", "silent": "csv", "void": "csv", "wards": "fhir_json"}
     sources = [Source(name, kind, f"bronze/{name}/{{{{ ds }}}}/") for name, kind in formats.items()]
-    verdicts = validate_sources(Bronze(spark, write_dated_folders(tmp_path, files)), sources, [day(1)])
+    bronze = Bronze(spark, write_dated_folders(tmp_path, files))
+    if as_exports:
+        verdicts = union_by_name(validate_export(bronze, source, day(1)) for source in sources)
+    else:
+        verdicts = validate_sources(bronze, sources, [day(1)])
     assert tuples(verdicts, "source_name", "row_count", "null_count", "status") == [
         ("blank", 0, 0, "empty"),
         ("claims", 2, 2, "passed"),
         ("mirror", None, None, "unknown_format"),
         ("silent", None, None, "missing"),
+        ("void", 0, 0, "empty"),
+        ("wards", 2, 0, "passed"),
     ]
 
 
