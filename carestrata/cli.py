@@ -39,7 +39,7 @@ from carestrata.plans.quality.gate import check_tables
 from carestrata.plans.quality.quarantine import quarantine_claims, quarantine_files
 from carestrata.plans.refresh import Lakehouse, full_refresh
 from carestrata.plans.silver.backfill import backfill
-from carestrata.plans.silver.build import SILVER_TABLES, build_silver
+from carestrata.plans.silver.build import SILVER_TABLES, build_silver, require_files
 from carestrata.plans.silver.claims import claims_current
 from carestrata.plans.silver.patients import delivered_patients, identified_patients, load_patients
 from carestrata.session import DELTA_SETTINGS, create_session
@@ -188,8 +188,10 @@ class Commands:
         load_sources(location, self._sources(bronze, registry), self._layer(records))
 
     def silver(self, bronze, silver, tables, dates):
-        """Overwrite the silver claims, patients and trials from the bronze files."""
-        build_silver(Bronze(self._spark, bronze), self._layer(silver), tables, dates)
+        """Overwrite the silver claims, patients and trials from the bronze files; fail if there are none."""
+        location = Bronze(self._spark, bronze)
+        require_files(location, tables, dates)
+        build_silver(location, self._layer(silver), tables, dates)
 
     def backfill(self, bronze, silver, dates):
         """Build silver claims and patients per run date, skipping the dates that are finished."""
@@ -218,6 +220,7 @@ class Commands:
     def refresh(self, bronze, lakehouse, run_id, registry, path_prefix, as_of):
         """Run everything from bronze files to gold, or resume such a run."""
         location = Bronze(self._spark, bronze, path_prefix=path_prefix)
+        require_files(location, SILVER_TABLES)
         target = Lakehouse(self._spark, lakehouse, self._table_format)
         sources = self._sources(bronze, registry)
         self._show(full_refresh(location, sources, target, run_id, self._now, as_of or self._now.date()))
@@ -292,7 +295,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master (default: as configured)")
     parser.add_argument("--table-format", default="parquet", help="format of silver and gold tables")
     parser.add_argument("--show", type=int, default=100, help="how many rows of a report to print")
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     commands.add_parser("queries", help="List the queries.")
     for name, method in vars(Commands).items():
         if not name.startswith("_"):

@@ -1,8 +1,11 @@
 """Rewrite the small files of a partitioned table into few files, without changing a row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carestrata.functions.measures import or_zero
 from carestrata.operators.joins import skew_safe_join
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.literals import literal_rows
@@ -12,7 +15,20 @@ TARGET_FILE_BYTES = 128 << 20
 
 def partition_files(table: VersionedTable) -> DataFrame:
     """``files`` and ``bytes`` per partition of the current version. Files are listed, not opened."""
-    return table.files().groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+    counts = F.count("*").alias("files"), or_zero(F.sum("length")).alias("bytes")
+    return table.files().groupBy(*table.partition_by).agg(*counts)
+
+
+def _dealt_to_tasks(rows: DataFrame, plan: DataFrame, keys: Sequence[str], tasks: int) -> DataFrame:
+    """Spread each partition's rows over the ``_tasks`` tasks that the plan gives it from ``_first_task`` on."""
+    # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    if keys:
+        placed = skew_safe_join(placed, F.broadcast(plan.drop("files", "bytes")), keys, nulls_match=True)
+        task = F.col("_first_task") + F.pmod("_place", "_tasks")
+    else:
+        task = F.pmod("_place", F.lit(tasks))
+    return placed.repartitionById(tasks, task.cast("int")).drop("_place", "_first_task", "_tasks")
 
 
 def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
@@ -22,23 +38,18 @@ def compact(table: VersionedTable, target_bytes: int = TARGET_FILE_BYTES) -> Dat
     files replace the old ones in one step. The work is planned from one row per partition, and those
     rows, the ``files`` and ``bytes`` before the rewrite, are returned.
     """
-    keys, census = list(table.partition_by), partition_files(table)
-    plan, rewritten, tasks = [], [], 0
+    census = partition_files(table)
+    entries, rewritten, tasks = [], [], 0
     for *partition, files, size in census.collect():
         wanted = max(1, round(size / target_bytes))
-        plan.append((*partition, files, size, tasks, wanted))
+        entries.append((*partition, files, size, tasks, wanted))
         if wanted < files:
             rewritten.append(partition)
             tasks += wanted
     plan_schema = ", ".join(f"{name} {kind}" for name, kind in census.dtypes) + ", _first_task int, _tasks int"
-    planned = literal_rows(table.spark, plan, plan_schema)
+    plan = literal_rows(table.spark, entries, plan_schema)
 
     if rewritten:
         folders = table.folders_of(rewritten)
-        # A row's place in its file spreads even identical rows evenly, and is the same when a task is retried.
-        rows = table.read(folders).withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        placed = skew_safe_join(rows, F.broadcast(planned.drop("files", "bytes")), keys, nulls_match=True)
-        task = (F.col("_first_task") + F.pmod("_place", "_tasks")).cast("int")
-        compacted = placed.repartitionById(tasks, task).drop("_place", "_first_task", "_tasks")
-        table.replace(folders, compacted, cluster=False)
-    return planned.select(*census.columns)
+        table.replace(folders, _dealt_to_tasks(table.read(folders), plan, table.partition_by, tasks), cluster=False)
+    return plan.select(*census.columns)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# How many values a made-up join key takes.
 BRIDGE_BUCKETS = 10
 
 

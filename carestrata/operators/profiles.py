@@ -35,6 +35,7 @@ def profile_columns(rows: DataFrame, columns: Sequence[str], markers: Sequence[s
     """
     cells = _as_text(rows, columns).unpivot([], None, "column_name", "value")
     missing = is_missing("value", markers)
+    # The window sees one row per column.
     emptiest_first = Window.orderBy(F.desc("missing_count"), "column_name")
     return (
         _with_every_column(cells.groupBy("column_name", "value").count(), columns, "count")

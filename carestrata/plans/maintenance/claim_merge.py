@@ -50,6 +50,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame, progress: dict | None =
     folders = []
     if table.exists:
         restated = table.read().join(batch, "claim_id", "left_semi")
+        # One row per calendar month is fetched.
         folders = table.folders_of(restated.select(*YEAR_MONTH).distinct().collect())
         stored = table.read(folders).select(
             "claim_id", F.struct(*_STATEMENT).alias("kept"), F.col("statements_by_week").alias("earlier")
@@ -68,6 +69,7 @@ def merge_batch(table: VersionedTable, batch: DataFrame, progress: dict | None =
 
 def merge_feed(feed: DataFrame, table: VersionedTable) -> list[date]:
     """Merge, oldest first, the weeks that aren't yet applied in full; return them."""
+    # One row per calendar week is fetched.
     sizes = dict(_by_week(feed).groupBy("week").count().collect())
     pending = sorted(week for week, size in sizes.items() if table.version.progress.get(str(week)) != size)
     batches = materialize(weekly_batches(feed, pending), "weekly-batches", partition_by=["week"])

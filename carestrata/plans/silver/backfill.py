@@ -82,6 +82,7 @@ def _backfill_table(
     bronze: Bronze, silver: Layer, table: DatedTable, run_dates: Sequence[date], dates_per_job: int
 ) -> DataFrame:
     ledger = VersionedTable(bronze.spark, silver.path(f"{table.name}_backfill_ledger"))
+    # Both have one row per calendar day.
     landed = dict(bronze.files(table.file_kind, run_dates).groupBy("drop_date").count().collect())
     finished = dict(ledger.read().select("run_date", "file_count").collect()) if ledger.exists else {}
     pending = [day for day in run_dates if finished.get(day) != landed.get(day, 0)]

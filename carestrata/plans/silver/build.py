@@ -21,6 +21,13 @@ SILVER_TABLES = {
 }
 
 
+def require_files(bronze: Bronze, tables: Iterable[str], run_dates: Collection[date] | None = None) -> None:
+    """Raise unless each table has files to be built from, so that a wrong path or date doesn't empty it."""
+    starved = [table for table in tables if bronze.files(SILVER_TABLES[table][0], run_dates).isEmpty()]
+    if starved:
+        raise FileNotFoundError(f"{bronze.location} has no files for: {', '.join(starved)}")
+
+
 def build_table(bronze: Bronze, silver: Layer, table: str, run_dates: Collection[date] | None = None) -> None:
     """Overwrite one silver table from the files of all dates, or of the given ones."""
     kind, write = SILVER_TABLES[table]

@@ -19,6 +19,8 @@ CLAIMS_TABLE = "hospital_claims"
 HEADERS_TABLE = "claim_file_headers"
 
 SPENDING_COLUMNS = tuple(SPENDING_RENAMES.values())
+
+# The columns that readers of silver claims rely on, with their types.
 EXPECTED_CLAIM_COLUMNS = {
     "facility_id": "string",
     "facility_name": "string",

@@ -13,6 +13,8 @@ from carestrata.sources.fhir import DELIVERY_ORDER, PATIENT_FIELDS, patient_vers
 PATIENTS_TABLE = "patients"
 
 PATIENT_VALUES = ("birth_date", "gender", "last_name", "first_name")
+
+# The columns that readers of silver patients rely on, with their types.
 EXPECTED_PATIENT_COLUMNS = {
     "patient_id": "string",
     "birth_date": "date",

@@ -46,8 +46,7 @@ class KeyedTable:
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose keys are in ``wanted``."""
-        rows = self.versions(wanted)
-        return self.latest_of(rows) if len(self._stored.version.folders) > 1 else rows
+        return self.latest_of(self.versions(wanted))
 
     def versions(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows and some that they replaced: all, or those that agree with a row of ``matching``."""

@@ -21,10 +21,11 @@ from carestrata.filesystem import FileSystem
 from carestrata.sources.literals import literal_rows
 from carestrata.sources.tables import FILE_TABLES, load_table, table_path
 
+# Per kind of file, glob patterns for the folders that hold it, such as claims and partner_claims.
 DEFAULT_FOLDERS = {
-    "claim_files": ("claims",),
-    "patient_bundles": ("patients",),
-    "trial_documents": ("trials",),
+    "claim_files": ("*claims",),
+    "patient_bundles": ("*patients",),
+    "trial_documents": ("*trials",),
 }
 ANY_DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
@@ -72,9 +73,10 @@ class Bronze:
         return self._from_folders(self.folders[kind], run_dates)
 
     def all_files(self, run_dates: Collection[date] | None = None) -> DataFrame:
-        """Every file in the location, whatever its kind or folder."""
-        tables = [self._from_table(kind, run_dates) for kind in FILE_TABLES if self.has_table(kind)]
-        return reduce(DataFrame.unionByName, tables) if tables else self._from_folders(["*"], run_dates)
+        """The files of all kinds. In a location without landing tables, those of every dated folder."""
+        if not any(map(self.has_table, FILE_TABLES)):
+            return self._from_folders(["*"], run_dates)
+        return reduce(DataFrame.unionByName, (self.files(kind, run_dates) for kind in FILE_TABLES))
 
     def has_table(self, kind: str) -> bool:
         """Whether the location has a landing table of that name."""

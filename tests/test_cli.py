@@ -110,5 +110,12 @@ def test_a_query_takes_parameters(run, caplog):
     assert "It has: first, last" in caplog.text
 
 
+def test_a_date_without_files_does_not_empty_a_table(run):
+    silver = "silver --bronze ~/bronze --silver ~/silver --tables clinical_trials"
+    run(silver)
+    run(f"{silver} --dates 2026-03-09", ERROR)
+    assert "|clinical_trials|nct_id|1|0|true|" in run("gate --silver ~/silver")
+
+
 def test_an_error_ends_with_a_failure_status(run):
     run("backfill --bronze ~/nowhere --silver ~/silver", ERROR)

@@ -2,18 +2,29 @@
 
 import random
 import threading
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.operators.compaction import compact, partition_files
+from carestrata.plans.maintenance.claim_partitions import claims_compaction
 from carestrata.session import preferred_settings, side_by_side
 from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import Layer
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.workspace import materialize, scratch_scope, shared_folder
-from tests.support import Stopped, data_files, frame, settings, stop_before_publishing, tuples
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    data_files,
+    expected,
+    frame,
+    settings,
+    stop_before_publishing,
+    tuples,
+)
 
 SCHEMA = "value string, year int"
 
@@ -107,6 +118,24 @@ def test_compaction_sizes_files_by_partition_and_survives_a_stop(spark, tmp_path
     assert table.version.number == 2
 
 
+def test_a_table_without_partitions_is_compacted_too(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    for _ in range(2):
+        table.append(spark.range(3, numPartitions=3))
+    assert tuples(compact(table), "files") == [(6,)]
+    assert tuples(partition_files(table), "files") == [(1,)]
+    assert tuples(table.read()) == sorted([(0,), (1,), (2,)] * 2)
+
+
+def test_compacted_daily_appends_hold_the_whole_feed_in_one_file_per_month(spark, awkward_dir):
+    months = claims_compaction(spark, awkward_dir).toArrow()
+    assert_same_rows(months.drop_columns(["files_before", "files_after"]), expected(awkward_dir, "monthly_feed_totals"))
+    assert set(months["files_after"].to_pylist()) == {1}
+    deliveries = tuples(expected(awkward_dir, "typed_claims"), "origin", "year", "month", "drop_date")
+    days = Counter((year, month) for origin, year, month, _ in set(deliveries) if origin == "feed")
+    assert {(year, month): files for year, month, files in tuples(months, "year", "month", "files_before")} == days
+
+
 def test_a_scratch_scope_removes_its_own_folders_and_no_others(spark):
     shared = Path(shared_folder(spark))
     kept = materialize(spark.range(2), "kept")
