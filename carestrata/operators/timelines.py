@@ -1,8 +1,9 @@
 """Ordered computations over each key's events.
 
-A window over a key sorts all of the key's events in one task. These operators cut each timeline into
-slots of fixed length instead. They work within each slot, run a second window over one summary row per
-slot, and join what it carries over back in. No task sees more than one slot of a key's events.
+A window over a key sorts all of the key's events in one task. These operators sort the whole table by
+key and time instead, and cut it into slots of about equal size, so a hot key is split however its events
+are spread over time. They work within each slot, and then hand one summary row from slot to slot for the
+few keys that a cut runs through.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,10 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carestrata.functions.dates import DAY_SECONDS, time_slot
 from carestrata.functions.measures import or_zero
-from carestrata.operators.joins import skew_safe_join
-from carestrata.workspace import materialize
+from carestrata.workspace import materialize_measured
 
 # Per kind of measure: how to aggregate it, and how to combine two partial results.
 _MEASURES = {
@@ -23,30 +22,28 @@ _MEASURES = {
 }
 
 
-def change_points(
-    events: DataFrame, key: str, order: Sequence[str], values: Sequence[str], slot_seconds: int = 600
-) -> DataFrame:
-    """Each key's first event, and every event whose values differ from those of the event before it.
+def _in_slots(events: DataFrame, key: str, order: Sequence[Column | str]) -> DataFrame:
+    """Add ``slot``, rising with key and order. The cuts come from a sample, so store what is read twice."""
+    return events.repartitionByRange(key, *order).withColumn("slot", F.spark_partition_id())
 
-    ``order`` must be unique within a key and start with a timestamp. Nulls equal each other. The result
-    has the key, the values, ``change_no`` from 1, ``previous`` (a struct of the values before),
-    ``changed_at`` and ``next_change_at``.
+
+def _stored_with_cuts(slotted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Store slotted rows. Return them all, and those of the keys next to a cut; a single slot has none.
+
+    These are at most two keys per shuffle partition, so a summary row for each can be broadcast.
     """
-    time = order[0]
-    in_slot = Window.partitionBy(key, "slot").orderBy(*order)
-    runs = materialize(
-        events.select(key, *order, time_slot(time, slot_seconds).alias("slot"), F.struct(*values).alias("state"))
-        .withColumn("before", F.lag("state").over(in_slot))
-        .where(~F.col("state").eqNullSafe(F.col("before")))
-        .withColumns({"run_no": F.row_number().over(in_slot), "next_run_at": F.lead(time).over(in_slot)}),
-        "runs",
-    )
+    stored, has_cuts = materialize_measured(slotted, "timelines", F.count_if(F.col("slot") > 0) > 0)
+    ends = stored.where(F.lit(has_cuts)).groupBy("slot").agg(F.array(F.min(key), F.max(key)).alias("outer_keys"))
+    return stored, stored.join(F.broadcast(ends), "slot").where(F.array_contains("outer_keys", F.col(key)))
+
 
+def _carried_between_slots(runs: DataFrame, key: str, time: str) -> DataFrame:
+    """Per key and slot at a cut: the state that it inherits, how its numbers shift, and the first later change."""
     forward = Window.partitionBy(key).orderBy("slot")
     later_slots = Window.partitionBy(key).orderBy(F.desc("slot")).rowsBetween(Window.unboundedPreceding, -1)
     continues = F.col("continues")
     first_change_at = F.when(continues, F.col("second_run_at")).otherwise(F.col("first_run_at"))
-    carried = (
+    return (
         runs.groupBy(key, "slot")
         .agg(
             F.count("*").alias("runs"),
@@ -61,14 +58,34 @@ def change_points(
             key,
             "slot",
             "inherited",
-            "continues",
+            continues,
             (F.sum(F.col("runs") - continues.cast("int")).over(forward) - F.col("runs")).alias("offset"),
             F.min(first_change_at).over(later_slots).alias("later_change_at"),
         )
     )
+
+
+def change_points(events: DataFrame, key: str, order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Each non-null key's first event, and every event whose values differ from those of the event before it.
+
+    ``order`` must be unique within a key and start with a timestamp. Nulls equal each other. The result
+    has the key, the values, ``change_no`` from 1, ``previous`` (a struct of the values before),
+    ``changed_at`` and ``next_change_at``. ``events`` is read twice.
+    """
+    time = order[0]
+    states = events.dropna(subset=key).select(key, *order, F.struct(*values).alias("state"))
+    in_slot = Window.partitionBy(key, "slot").orderBy(*order)
+    runs, at_cuts = _stored_with_cuts(
+        _in_slots(states, key, order)
+        .withColumn("before", F.lag("state").over(in_slot))
+        .where(~F.col("state").eqNullSafe(F.col("before")))
+        .withColumns({"run_no": F.row_number().over(in_slot), "next_run_at": F.lead(time).over(in_slot)}),
+        key,
+    )
     return (
-        runs.join(carried, [key, "slot"])
-        .where((F.col("run_no") > 1) | ~continues)
+        runs.join(F.broadcast(_carried_between_slots(at_cuts, key, time)), [key, "slot"], "left")
+        .fillna({"continues": False, "offset": 0})
+        .where((F.col("run_no") > 1) | ~F.col("continues"))
         .select(
             key,
             (F.col("offset") + F.col("run_no")).cast("int").alias("change_no"),
@@ -81,40 +98,31 @@ def change_points(
 
 
 def aggregate_as_of(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    moment: Column,
-    measures: Mapping[str, str],
-    look_ahead: bool = False,
-    slot_seconds: int = DAY_SECONDS,
+    rows: DataFrame, events: DataFrame, key: str, moment: Column, measures: Mapping[str, str], look_ahead: bool = False
 ) -> DataFrame:
     """Add to each row aggregates of its key's events up to a moment, or from it on with ``look_ahead``.
 
     ``events`` has the key, a timestamp ``at`` and one column per measure; ``measures`` says for each
     whether to take the ``sum``, ``min`` or ``max``. Events at the moment itself count. Without events a
-    sum is 0 and the others are null. Rows are never paired with events, so the work stays linear. Both
-    inputs are read more than once and should be cheap to read.
+    sum is 0 and the others are null. Rows are sorted in among the events and never paired with them, so
+    the work stays linear. Both inputs are read twice.
     """
-    rows = rows.withColumn("at", moment)
     totals = [_MEASURES[kind][0](name).alias(name) for name, kind in measures.items()]
-    timeline = (
-        events.unionByName(rows.select(key, "at"), allowMissingColumns=True)
-        .dropna(subset=[key, "at"])
-        .groupBy(key, "at")
-        .agg(*totals)
-        .withColumn("slot", time_slot("at", slot_seconds))
-    )
+    moments = events.dropna(subset=[key, "at"]).groupBy(key, "at").agg(*totals)
+    asking = rows.select(key, moment.alias("at"), F.struct("*").alias("row"))
+    # An event has a null row, which sorts it before the rows of its moment.
+    order = [F.desc_nulls_first("at") if look_ahead else F.asc_nulls_first("at"), F.asc_nulls_first("row")]
+    timeline = _in_slots(moments.unionByName(asking, allowMissingColumns=True), key, order)
 
-    direction = F.desc if look_ahead else F.asc
-    other_slots = Window.partitionBy(key).orderBy(direction("slot")).rowsBetween(Window.unboundedPreceding, -1)
-    own_slot = Window.partitionBy(key, "slot").orderBy(direction("at")).rowsBetween(Window.unboundedPreceding, 0)
-    from_other_slots, combined = [], []
+    own_slot = Window.partitionBy(key, "slot").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier_slots = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    own, earlier, combined = [], [], []
     for name, kind in measures.items():
         aggregate, combine = _MEASURES[kind]
-        from_other_slots.append(aggregate(name).over(other_slots).alias(f"carried_{name}"))
-        combined.append(combine(aggregate(name).over(own_slot), F.col(f"carried_{name}")).alias(name))
-    carried = timeline.groupBy(key, "slot").agg(*totals).select(key, "slot", *from_other_slots)
-    running = timeline.join(carried, [key, "slot"]).select(key, "at", *combined)
-    sums = {name: or_zero(name) for name, kind in measures.items() if kind == "sum"}
-    return skew_safe_join(rows, running, [key, "at"], "left").withColumns(sums).drop("at")
+        own.append(aggregate(name).over(own_slot).alias(f"own_{name}"))
+        earlier.append(aggregate(name).over(earlier_slots).alias(f"earlier_{name}"))
+        combined.append(combine(f"own_{name}", f"earlier_{name}").alias(name))
+    running, at_cuts = _stored_with_cuts(timeline.select("*", *own), key)
+    carried = at_cuts.groupBy(key, "slot").agg(*totals).select(key, "slot", *earlier)
+    answered = running.where(F.col("row").isNotNull()).join(F.broadcast(carried), [key, "slot"], "left")
+    return answered.select("row.*", *combined)

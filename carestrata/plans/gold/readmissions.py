@@ -42,7 +42,7 @@ def readmission_rates(marked: DataFrame, window: timedelta = READMISSION_WINDOW,
 
     Stays that end within the window before the last recorded admission are left out, as their outcome is
     still open. ``lowest_plausible_rate`` is the lower end of the Wilson interval at ``z`` standard errors,
-    so a facility with a handful of stays isn't singled out by chance. ``marked`` is read twice.
+    so a facility with a handful of stays isn't singled out by chance. ``marked`` is read three times.
     """
     stays, readmissions, rate = F.col("stay_count"), F.col("readmission_count"), F.col("readmission_rate")
     records_end = marked.agg(F.max(F.unix_micros("started_at"))).scalar()
@@ -69,4 +69,4 @@ def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each facility's patients are readmitted within 30 days, and where that is clearly too often."""
-    return readmission_rates(materialize(inpatient_readmissions(spark, data_dir), "marked-stays"))
+    return readmission_rates(inpatient_readmissions(spark, data_dir))

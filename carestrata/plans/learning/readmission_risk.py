@@ -15,7 +15,7 @@ from carestrata.plans.learning.classifier import holdout_quality, report_quality
 from carestrata.plans.silver.clinical import current_conditions, current_encounters, shared_resources
 from carestrata.plans.silver.patients import identified_patients
 from carestrata.sources.fhir import CONDITION_FIELDS, ENCOUNTER_FIELDS, PATIENT_FIELDS, patient_versions
-from carestrata.workspace import materialize, new_folder
+from carestrata.workspace import new_folder
 
 HISTORY = ("admissions", "other_visits", "conditions")
 FEATURES = ("relative_age", "log_days", *(f"log_{count}" for count in HISTORY))
@@ -46,8 +46,7 @@ def readmission_examples(
 ) -> DataFrame:
     """Role, label and features of each inpatient stay. No feature looks past the end of the stay."""
     ended = F.col("ended_at")
-    stays = materialize(mark_readmissions(inpatient_stays(encounters)), "stays")
-    history = materialize(medical_history(encounters, conditions), "history")
+    stays, history = mark_readmissions(inpatient_stays(encounters)), medical_history(encounters, conditions)
     informed = aggregate_as_of(stays, history, "patient_id", ended, dict.fromkeys(HISTORY, "sum"))
     age = calendar_age("birth_date", utc_date(ended))
     role = F.when(ended < holdout_from, "train").when(ended < unobserved_from, "holdout").otherwise("score")

@@ -7,7 +7,7 @@ many statements each week brought, which makes merging a week twice harmless.
 """
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,8 @@ def _by_week(feed: DataFrame) -> DataFrame:
 
 def weekly_batches(feed: DataFrame, weeks: Collection[date]) -> DataFrame:
     """Per ``week`` (named by its Monday) and claim, the ``latest`` statement and the number of ``statements``."""
-    rows = _by_week(feed).where(F.col("week").isin(list(weeks)))
+    days = [monday + timedelta(days=offset) for monday in weeks for offset in range(7)]
+    rows = _by_week(feed.where(F.col("drop_date").isin(days)))
     return (
         standardize_claims(distinct_records(rows))
         .groupBy("week", "claim_id")

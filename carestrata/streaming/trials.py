@@ -14,7 +14,7 @@ from carestrata.sources.fhir import DELIVERY_ORDER
 from carestrata.sources.trials import read_studies
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
-from carestrata.workspace import scratch_scope
+from carestrata.workspace import cached, scratch_scope
 
 STATUS_CHANGES_TABLE = "trial_status_changes"
 
@@ -64,9 +64,9 @@ def track_trial_statuses(documents: DataFrame, gold: Layer, interval: str | None
             reports.append(batch, {"batch_id": batch_id})
         # Read from their own folder, the trials of a small batch are known to be few, and the log isn't shuffled.
         mentioned = reports.read(reports.version.folders[-1:]).select("nct_id").distinct()
-        with scratch_scope(gold.spark):
-            history = status_changes(skew_safe_join(reports.read(), mentioned, ["nct_id"], "left_semi"))
-            changes.upsert(history.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        their_reports = skew_safe_join(reports.read(), mentioned, ["nct_id"], "left_semi")
+        with scratch_scope(gold.spark), cached(their_reports):
+            changes.upsert(status_changes(their_reports).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     return start(status_reports(documents).writeStream.foreachBatch(apply), gold, STATUS_CHANGES_TABLE, interval)
 

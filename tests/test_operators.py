@@ -17,7 +17,7 @@ from carestrata.operators.medians import exact_medians
 from carestrata.operators.schema_check import SchemaMismatch, check_schema
 from carestrata.operators.similarity import similar_texts
 from carestrata.operators.timelines import aggregate_as_of, change_points
-from tests.support import at, frame, tuples
+from tests.support import at, frame, settings, tuples
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -134,8 +134,15 @@ def test_no_similar_pair_is_missed_even_in_a_crowded_block(spark, max_distance):
     assert tuples(similar_texts(rows, "day", "name", max_distance)) == wanted
 
 
-@pytest.mark.parametrize("slot_seconds", [1, 7200, 10**9])
-def test_change_points_do_not_depend_on_the_slot_length(spark, slot_seconds):
+@pytest.fixture(params=["1", "6", "40"])
+def any_number_of_slots(request, spark):
+    partitions = {"spark.sql.shuffle.partitions": request.param}
+    with settings(spark, {**partitions, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.mark.usefixtures("any_number_of_slots")
+def test_change_points_do_not_depend_on_where_timelines_are_cut(spark):
     chance = random.Random(5)
     events = [
         (chance.choice("aaab"), at(1, chance.randrange(60) / 2), number, chance.choice(["x", "x", "x", "y", None]))
@@ -146,23 +153,25 @@ def test_change_points_do_not_depend_on_the_slot_length(spark, slot_seconds):
         if not runs[key] or runs[key][-1][0] != value:
             runs[key].append((value, time))
     wanted = [
-        (key, number, value, time, changes[number][1] if number < len(changes) else None)
+        (key, number, value, before and {"value": before[0]}, time, after and after[1])
         for key, changes in runs.items()
-        for number, (value, time) in enumerate(changes, 1)
+        for number, (before, (value, time), after) in enumerate(zip([None, *changes], changes, [*changes[1:], None]), 1)
     ]
     rows = frame(spark, events, "key string, time timestamp, number int, value string")
-    found = change_points(rows, "key", ["time", "number"], ["value"], slot_seconds)
-    assert tuples(found.drop("previous")) == wanted
+    found = change_points(rows, "key", ["time", "number"], ["value"])
+    assert tuples(found) == wanted
 
 
+@pytest.mark.usefixtures("any_number_of_slots")
 @pytest.mark.parametrize("look_ahead", [False, True])
 def test_aggregates_as_of_a_moment(spark, look_ahead):
     chance = random.Random(6)
     events = [(chance.choice("aab"), at(1, chance.randrange(200)), number, number) for number in range(80)]
     rows = [(number, chance.choice(["a", "b", "c", None]), at(1, chance.randrange(200))) for number in range(60)]
+    rows.append((60, "a", None))
 
     def amounts(key, moment):
-        own = [(time, amount) for owner, time, amount, _ in events if owner == key]
+        own = [(time, amount) for owner, time, amount, _ in events if owner == key and moment]
         return [amount for time, amount in own if (time >= moment if look_ahead else time <= moment)]
 
     found = aggregate_as_of(
