@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_JSON_TYPES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+# An object is decoded as a tuple of its members, so that a repeated field name loses no value.
+_JSON_TYPES = {tuple: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
 
 
 def field_census(documents: DataFrame, body: str) -> DataFrame:
@@ -27,21 +28,21 @@ def field_census(documents: DataFrame, body: str) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} isn't JSON")
 
-    def objects_in(texts: pa.Array) -> Iterator[dict]:
-        decoder = json.JSONDecoder(parse_int=float, parse_constant=refuse)
+    def objects_in(texts: pa.Array) -> Iterator[tuple]:
+        decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
         for text in texts.drop_null().to_pylist():
             try:
                 root = decoder.decode(text)
             except (ValueError, RecursionError):
                 continue
-            if type(root) is dict:
+            if type(root) is tuple:
                 yield root
 
-    def tally_fields(roots: Iterator[dict]) -> dict[tuple[str, type], SimpleNamespace]:
+    def tally_fields(roots: Iterator[tuple]) -> dict[tuple[str, type], SimpleNamespace]:
         """Each tally knows those of the fields inside it, so a path is spelt out once and not per value."""
         tallies, top = {}, SimpleNamespace(path="$", inner={})
         for number, root in enumerate(roots):
-            containers = [(top, root.items())]
+            containers = [(top, root)]
             for parent, members in containers:
                 for name, value in members:
                     kind = type(value)
@@ -52,8 +53,8 @@ def field_census(documents: DataFrame, body: str) -> DataFrame:
                     tally.values += 1
                     if tally.last_file != number:
                         tally.files, tally.last_file = tally.files + 1, number
-                    if kind is dict:
-                        containers.append((tally, value.items()))
+                    if kind is tuple:
+                        containers.append((tally, value))
                     elif kind is list:
                         containers.append((tally, zip(repeat(None), value)))
         return tallies

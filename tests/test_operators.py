@@ -13,6 +13,7 @@ from carestrata.operators.columns import sanitize_columns, union_by_name
 from carestrata.operators.dedup import latest_per_key
 from carestrata.operators.graphs import chain_roots, connected_components
 from carestrata.operators.joins import skew_safe_join
+from carestrata.operators.json_census import field_census
 from carestrata.operators.medians import exact_medians
 from carestrata.operators.schema_check import SchemaMismatch, check_schema
 from carestrata.operators.similarity import similar_texts
@@ -75,6 +76,19 @@ def test_column_tests_count_null_rows_and_failing_values(spark):
     assert tuples(failure_counts(rows.limit(0), tests), "passed") == [(True,)] * 3
 
 
+def test_the_census_counts_every_value_and_each_document_once(spark):
+    bodies = ['{"a": 1, "a": 2.5, "b.c": [[]], "b": {"c": [null]}}', '{"a": "1", "b": null}', '{"a": NaN}', "[1]", None]
+    assert tuples(field_census(frame(spark, [(body,) for body in bodies], "body string", 1), "body")) == [
+        ("$.a", "number", 2, 1, True),
+        ("$.a", "string", 1, 1, True),
+        ("$.b", "null", 1, 1, False),
+        ("$.b", "object", 1, 1, False),
+        ("$.b.c", "array", 2, 1, False),
+        ("$.b.c[]", "array", 1, 1, False),
+        ("$.b.c[]", "null", 1, 1, False),
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     chance = random.Random(2)
     ids = chance.sample(range(10_000), 400)
