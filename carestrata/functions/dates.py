@@ -60,9 +60,8 @@ def parse_instant(text: Column) -> Column:
 
 def period_end_text(period: Column | str) -> Column:
     """The second piece of ``<start> - <end>``, unchanged; null without the separator."""
-    separator_at = F.instr(period, PERIOD_SEPARATOR)
-    behind = F.substr(period, separator_at + len(PERIOD_SEPARATOR))
-    return F.when(separator_at > 0, F.substring_index(behind, PERIOD_SEPARATOR, 1))
+    behind = F.substr(period, F.instr(period, PERIOD_SEPARATOR) + len(PERIOD_SEPARATOR))
+    return F.when(as_column(period).contains(PERIOD_SEPARATOR), F.substring_index(behind, PERIOD_SEPARATOR, 1))
 
 
 def time_slot(instant: Column | str, seconds: int) -> Column:
