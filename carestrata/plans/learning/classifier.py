@@ -2,6 +2,7 @@
 
 Examples have a ``role`` (``train``, ``holdout`` or anything else for rows that are only scored), a
 ``label`` of 0 or 1 where it is known, and feature columns: text for categories, doubles for amounts.
+They may have a ``weight``, which is 1 otherwise.
 """
 
 import logging
@@ -45,9 +46,11 @@ def train(examples: DataFrame, example_count: int, features: Sequence[str], mode
     The rule of succession adds one featureless case of each outcome, which keeps the model defined
     when the examples have one label or there are none.
     """
-    succession = literal_rows(examples.sparkSession, [(0,), (1,)], "label int")
-    cases = examples.select("label", *features).unionByName(succession, allowMissingColumns=True)
-    learner = LogisticRegression(regParam=1 / (example_count + 2), standardization=False, maxIter=30, tol=1e-4)
+    succession = literal_rows(examples.sparkSession, [(0, 1.0), (1, 1.0)], "label int, weight double")
+    cases = examples.unionByName(succession, allowMissingColumns=True).fillna({"weight": 1.0})
+    learner = LogisticRegression(
+        regParam=1 / (example_count + 2), weightCol="weight", standardization=False, maxIter=30, tol=1e-4
+    )
     learner.fit(_vectorized(cases, features)).save(f"{model_dir}/classifier")
 
 

@@ -5,8 +5,9 @@ of ids that links join, show how the same person gets written down twice: with a
 surname or a wrong birth year. A classifier learns that from candidate pairs, and its confident matches
 are merged with the declared links into persons.
 
-Candidates stay linear in the records. For each way in which two records can agree, a record is compared
-with one representative of all records that agree with it in that way, and merging is transitive. Typos
+Candidates stay linear in the records, and no block is cut short. For each set of fields in which records
+can be equal, a record is compared with one representative of all that equal it there. If those fields are
+enough for a match, every member matches the representative, and merging is transitive. Names with typos
 are found by an exact similarity join.
 """
 
@@ -14,13 +15,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import utc_date
+from carestrata.functions.measures import or_zero
 from carestrata.functions.text import folded
 from carestrata.operators.columns import union_by_name
 from carestrata.operators.graphs import connected_components
 from carestrata.operators.joins import skew_safe_join
 from carestrata.operators.similarity import similar_texts
 from carestrata.plans.identity.patients import link_clusters
-from carestrata.plans.learning.classifier import holdout_quality, report_quality, train_and_score
+from carestrata.plans.learning.classifier import report_quality, score, train
 from carestrata.plans.silver.clinical import shared_resources
 from carestrata.plans.silver.patients import identified_patients
 from carestrata.sources.fhir import PATIENT_FIELDS, patient_versions
@@ -29,7 +31,7 @@ from carestrata.workspace import materialize, materialize_measured, new_folder
 
 MATCH_THRESHOLD = 0.8
 
-# The sets of fields in which two records must be equal to be compared.
+# The sets of fields in which two records must be equal to be compared, each with and without the gender.
 AGREEMENTS = (
     ("given", "family", "born"),
     ("given", "family", "birthday"),
@@ -40,12 +42,19 @@ AGREEMENTS = (
     ("family", "born"),
     ("initial", "born"),
 )
-FEATURES = ("given_names", "family_names", "birth_dates", "genders", "log_namesakes")
+COMPARISONS = ("given_names", "family_names", "birth_dates", "genders")
+FEATURES = (*COMPARISONS, "log_namesakes")
 
 _IDENTIFYING = ("given", "family", "born")
 _MAX_TYPOS = 2
 _HOLDOUT_FOLDS = 5
 
+# Records with equal names and birth dates are one person beyond doubt if so few would agree by chance.
+_CERTAIN_BELOW_NAMESAKES = 0.01
+
+# Pairs of one id far outnumber duplicates. At full weight, their rare gross errors would make namesakes match.
+_SAME_ID_WEIGHT = 0.2
+
 
 def patient_records(patients: DataFrame, stored: DataFrame, clusters: DataFrame) -> DataFrame:
     """Comparable records: names in plain lower case, and as ``master_id`` the person that links make known."""
@@ -80,27 +89,41 @@ def _with_frequencies(records: DataFrame, record_count: int) -> DataFrame:
     return counted
 
 
-def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Distinct pairs of records, as structs ``a`` and ``b``, that agree enough to be worth scoring."""
-    fields = {name: F.col(name) for name in _IDENTIFYING}
+def _block_keys() -> Column:
+    """One key for each agreement whose fields the record has."""
+    fields = {name: F.col(name) for name in (*_IDENTIFYING, "sex")}
     fields |= {"initial": F.left("given", F.lit(1)), "birthday": F.right("born", F.lit(len("MM-dd")))}
-    keys = [
-        F.when(F.concat(*map(fields.get, agreement)).isNotNull(), F.xxhash64(F.lit(way), *map(fields.get, agreement)))
-        for way, agreement in enumerate(AGREEMENTS)
-    ]
-    packed = records.withColumns({"record": F.struct("*"), "name": F.concat("given", F.lit(" "), "family")})
-    keyed = packed.select("record", F.explode(F.array_compact(F.array(*keys))).alias("key"))
-    representatives = keyed.groupBy("key").agg(F.min("record").alias("other"), F.count("*").alias("size"))
+    keys = []
+    for agreement in (*AGREEMENTS, *((*agreement, "sex") for agreement in AGREEMENTS)):
+        values = [fields[name] for name in agreement]
+        keys.append(F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(len(keys)), *values)))
+    return F.array_compact(F.array(*keys))
+
+
+def candidate_pairs(records: DataFrame) -> DataFrame:
+    """Distinct pairs of records, as structs ``a`` and ``b``, that agree enough to be worth scoring.
+
+    Blocks hold only digests; the records are fetched once the pairs are known.
+    """
+    packed = records.withColumn("record", F.struct("*")).withColumns(
+        {"digest": F.xxhash64("record"), "name": F.concat("given", F.lit(" "), "family")}
+    )
+    keyed = packed.select("digest", F.explode(_block_keys()).alias("key"))
+    representatives = keyed.groupBy("key").agg(F.min("digest").alias("other"), F.count("*").alias("size"))
     agreeing = skew_safe_join(keyed, representatives.where(F.col("size") > 1), ["key"])
 
-    spellings = packed.groupBy("born", "name").agg(F.min("record"))
+    spellings = packed.groupBy("born", "name").agg(F.min("digest"))
     misspelt = similar_texts(packed, "born", "name", _MAX_TYPOS)
-    for text, side in (("text_a", "record"), ("text_b", "other")):
+    for text, side in (("text_a", "digest"), ("text_b", "other")):
         misspelt = skew_safe_join(misspelt, spellings.toDF("born", text, side), ["born", text])
 
-    pairs = agreeing.select("record", "other").union(misspelt.select("record", "other"))
-    ordered = pairs.select(F.least("record", "other").alias("a"), F.greatest("record", "other").alias("b"))
-    return ordered.where(F.col("a") != F.col("b")).distinct()
+    pairs = agreeing.select("digest", "other").union(misspelt.select("digest", "other"))
+    ordered = F.least("digest", "other").alias("digest_a"), F.greatest("digest", "other").alias("digest_b")
+    pairs = pairs.where(F.col("digest") != F.col("other")).select(*ordered).distinct()
+    for side in "ab":
+        digest = f"digest_{side}"
+        pairs = skew_safe_join(pairs, packed.select("digest", "record").toDF(digest, side), [digest])
+    return pairs.select("a", "b")
 
 
 def pair_examples(pairs: DataFrame, record_count: int) -> DataFrame:
@@ -117,6 +140,8 @@ def pair_examples(pairs: DataFrame, record_count: int) -> DataFrame:
         return F.levenshtein(a[field], b[field], edits) > 0
 
     is_shortened = a["given"].startswith(b["given"]) | b["given"].startswith(a["given"])
+    is_year_off = F.abs(F.months_between(a["born"].cast("date"), b["born"].cast("date"))) == 12
+    is_identical = (a["given"] == b["given"]) & (a["family"] == b["family"]) & (a["born"] == b["born"])
     # How many records would agree in the same fields by chance, if the fields were independent.
     namesakes = F.lit(float(record_count))
     for field in _IDENTIFYING:
@@ -128,12 +153,40 @@ def pair_examples(pairs: DataFrame, record_count: int) -> DataFrame:
         (a["master_id"] == b["master_id"]).cast("int").alias("label"),
         compare("given", shortened=is_shortened, typo=is_typo("given", 1)).alias("given_names"),
         compare("family", typo=is_typo("family", _MAX_TYPOS)).alias("family_names"),
-        compare("born", typo=is_typo("born", 1)).alias("birth_dates"),
+        compare("born", typo=is_typo("born", 1) | is_year_off).alias("birth_dates"),
         compare("sex").alias("genders"),
         F.log1p(namesakes).alias("log_namesakes"),
+        (is_identical & (namesakes < _CERTAIN_BELOW_NAMESAKES)).alias("certain"),
     )
 
 
+def _discount_hidden_matches(examples: DataFrame) -> DataFrame:
+    """Add a ``weight`` that counts an unlinked pair as a non-match only as far as it is likely to be one.
+
+    Many true duplicates have no link. Taken at face value, they would teach the model that a typo means
+    another person. The certain matches show how many are unlinked for each linked one, and that many are
+    taken to hide in every pattern of comparisons, as in Elkan and Noto, "Learning Classifiers from Only
+    Positive and Unlabeled Data" (2008). There are a few hundred patterns at most.
+    """
+    linked, certain = F.col("label") == 1, F.col("certain")
+    same_id = F.col("patient_id_a") == F.col("patient_id_b")
+    between_ids = examples.where(~same_id)
+    hidden_per_link = between_ids.agg((F.count_if(certain & ~linked) + 1) / (F.count_if(certain & linked) + 1)).scalar()
+    links_per_unlinked = F.try_divide(F.count_if(linked), F.count_if(~linked)).alias("links_per_unlinked")
+    patterns = between_ids.groupBy(*COMPARISONS).agg(links_per_unlinked)
+    truly_apart = F.greatest(1 - hidden_per_link * or_zero("links_per_unlinked"), F.lit(0.0))
+    weight = F.when(same_id, _SAME_ID_WEIGHT).when(linked, 1.0).otherwise(truly_apart)
+    return examples.join(F.broadcast(patterns), list(COMPARISONS), "left").withColumn("weight", weight)
+
+
+def _link_recall(scored: DataFrame, threshold: float) -> dict[str, float | None]:
+    """How many held-out candidate pairs have linked ids, and the share of them that the model would match."""
+    is_declared = (F.col("label") == 1) & (F.col("patient_id_a") != F.col("patient_id_b"))
+    found = F.avg((F.col("probability") >= threshold).cast("int"))
+    held_out = scored.where((F.col("role") == "holdout") & is_declared)
+    return held_out.agg(F.count("*").alias("linked_pairs"), found.alias("link_recall")).first().asDict()
+
+
 def _merge(records: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:
     ids = records.select("patient_id", "master_id").distinct()
     matches = scored.where(F.col("probability") >= threshold).select("master_id_a", "master_id_b")
@@ -164,12 +217,11 @@ def link_records(
     records = patient_records(patients, stored, link_clusters(resources))
     records, record_count = materialize_measured(records, "records", F.count("*"))
     pairs = candidate_pairs(materialize(_with_frequencies(records, record_count), "records"))
-    scored = materialize(train_and_score(pair_examples(pairs, record_count), FEATURES, model_dir), "pairs")
-
-    is_declared = (F.col("label") == 1) & (F.col("patient_id_a") != F.col("patient_id_b"))
-    found = F.avg((F.col("probability") >= threshold).cast("int")).alias("link_recall")
-    recall = scored.where((F.col("role") == "holdout") & is_declared).agg(found).first()
-    report_quality(stored.sparkSession, model_dir, holdout_quality(scored) | recall.asDict())
+    is_train = F.col("role") == "train"
+    examples, train_rows = materialize_measured(pair_examples(pairs, record_count), "examples", F.count_if(is_train))
+    train(_discount_hidden_matches(examples.where(is_train)), train_rows, FEATURES, model_dir)
+    scored = materialize(score(examples, FEATURES, model_dir), "pairs")
+    report_quality(stored.sparkSession, model_dir, _link_recall(scored, threshold))
     return _merge(records, scored, threshold)
 
 

@@ -161,7 +161,9 @@ def test_unlinked_duplicates_are_merged_and_relatives_are_not(spark, tmp_path):
         link = [{"other": {"reference": f"Patient/{first_id}"}}]
         resources.append(patient(first_id, family, given, **same))
         if number < 200:
-            resources.append(patient(f"{first_id} again", family[:-1] + "x", given, link=link * (number >= 10), **same))
+            # Every second duplicate is misspelt, and two in five have no link.
+            spelling = family[:-1] + "x" if number % 2 else family
+            resources.append(patient(f"{first_id} again", spelling, given, link=link * (number >= 80), **same))
         if number % 3 == 0:
             resources.append(patient(f"twin of {first_id}", family, word(), **same))
             resources.append(patient(f"namesake of {first_id}", family, given, birthDate="1931-12-31"))
@@ -175,5 +177,5 @@ def test_unlinked_duplicates_are_merged_and_relatives_are_not(spark, tmp_path):
     truth = {name: name.removesuffix(" again").removesuffix(" stored") for name in persons}
     assert len(persons) == 300 + 200 + 200 + 5 + 2
     assert all(person in (name, truth[name]) for name, person in persons.items())
-    unlinked = [name for name in persons if name.endswith("stored") or name.endswith("again") and name < "010"]
+    unlinked = [name for name in persons if name.endswith("stored") or name.endswith("again") and name < "080"]
     assert statistics.mean(persons[name] == truth[name] for name in unlinked) >= 0.9
