@@ -16,6 +16,7 @@ AUDIT_LOG_SCHEMA = "source_name string, run_date date, row_count bigint, null_co
 EXAMPLE_RUN_TIME = datetime(2026, 4, 5)
 
 _STATISTICS = ["source_name", "run_date", "row_count", "null_count"]
+_RUN_ENTRY = ["source_name", "run_date", "logged_at"]
 
 
 def read_audit_log(audit_log: VersionedTable) -> DataFrame:
@@ -32,14 +33,15 @@ def adopt_history(audit_log: VersionedTable, history: DataFrame) -> None:
 def append_statistics(audit_log: VersionedTable, verdicts: DataFrame, run_time: datetime) -> int:
     """Log the sources that could be counted, whether they passed or were empty; return how many entries.
 
-    Statistics that are already logged for a source and date are skipped. So a retry adds nothing, while
-    a date whose counts grew through late files is logged again. The entries appear all at once.
+    A source and date is skipped if this run has logged it already, or any run with the same counts. So a
+    retry adds nothing, while a later run logs a date that late files have grown. The entries appear at once.
     """
     logged_at = F.when(F.col("status") == "passed", run_time.strftime("%Y-%m-%dT%H:%M:%S"))
     counted = verdicts.where(F.col("status").isin("passed", "empty"))
     entries = counted.select(*_STATISTICS, logged_at.alias("logged_at"))
-    fresh = entries.join(read_audit_log(audit_log), _STATISTICS, "left_anti")
-    fresh, count = materialize_measured(fresh, "audit-entries", F.count("*"))
+    logged = read_audit_log(audit_log)
+    fresh = entries.join(logged, _STATISTICS, "left_anti").join(logged, _RUN_ENTRY, "left_anti")
+    fresh, count = materialize_measured(fresh.select(entries.columns), "audit-entries", F.count("*"))
     if count:
         audit_log.append(fresh)
     return count

@@ -1,5 +1,6 @@
 """Pack the many small files of dated folders into landing tables, which are far cheaper to list and scan."""
 
+import time
 from collections.abc import Collection
 from datetime import date
 
@@ -7,6 +8,8 @@ from carestrata.sinks.tables import clustered_for_writing
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.tables import FILE_TABLES, table_path
 
+_JOB_ATTEMPT = "mapreduce.job.application.attempt.id"
+
 
 def pack_files(folders: Bronze, landing: Bronze, run_dates: Collection[date] | None = None) -> None:
     """Append the files of all dates, or of the given ones, that the landing tables don't hold yet.
@@ -18,5 +21,6 @@ def pack_files(folders: Bronze, landing: Bronze, run_dates: Collection[date] | N
         files = folders.files(kind, run_dates)
         if landing.has_table(kind):
             files = files.join(landing.files(kind, run_dates), "file_path", "left_anti")
-        writer = clustered_for_writing(files, ["drop_date"]).write
+        # Under the default attempt number, an append would also commit the task output that a killed run left.
+        writer = clustered_for_writing(files, ["drop_date"]).write.option(_JOB_ATTEMPT, int(time.time()) % 2**31)
         writer.parquet(table_path(landing.location, kind), mode="append", partitionBy="drop_date")

@@ -87,6 +87,10 @@ def test_the_audit_log_takes_each_statistic_once(spark, tmp_path):
         ("claims", day(1), 5, 1, "2026-03-02T06:00:00"),
         ("trials", day(1), 0, 0, None),
     ]
+    grown = ("claims", day(1), 9, 1, "passed")
+    assert append(grown) == 0
+    run_time = datetime(2026, 3, 3, 6)
+    assert append(grown) == 1
 
 
 def test_a_merge_resumes_moves_restated_claims_and_can_repeat_a_week(spark, tmp_path, monkeypatch):

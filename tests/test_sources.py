@@ -16,7 +16,7 @@ from carestrata.sources.bronze import Bronze
 from carestrata.sources.csv_files import csv_records
 from carestrata.sources.fhir import read_resources
 from carestrata.sources.registry import Source, registry_from_file
-from tests.support import at, bundle, day, frame, landed, patient, tuples, write_dated_folders
+from tests.support import at, bundle, day, frame, landed, patient, tuples, write_dated_folders, write_rows
 
 
 def files_with(spark, *bodies):
@@ -102,6 +102,14 @@ def test_packing_takes_each_file_once_however_late_it_comes(spark, tmp_path):
     assert tuples(landing.all_files(), *folders.all_files().columns) == tuples(folders.all_files())
 
 
+def test_packing_ignores_what_a_killed_run_had_not_committed(spark, tmp_path):
+    files, landing = [landed(1, "a\n1")], Bronze(spark, str(tmp_path / "landing"))
+    leftover = f"claim_files.parquet/_temporary/0/task_1_0001_m_000000/drop_date={day(1)}/part-0.parquet"
+    write_rows(Path(landing.location, leftover), "claim_files", files)
+    pack_files(Bronze(spark, write_dated_folders(tmp_path, files)), landing)
+    assert landing.files("claim_files").count() == 1
+
+
 @pytest.mark.parametrize("as_exports", [False, True])
 def test_each_source_gets_its_own_verdict(spark, tmp_path, as_exports):
     files = [landed(1, "a,b\nNA,1\n2"), landed(2, "", "blank"), landed(3, "<a/>", "mirror"), landed(4, "", "void")]
