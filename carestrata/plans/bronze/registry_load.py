@@ -64,8 +64,7 @@ def _folder_name(value: Column) -> Column:
 
 def load_source(bronze: Bronze, source: Source, layer: Layer) -> None:
     """Overwrite the source's table, with a folder per ``partition_value``, which the rows keep exactly."""
-    path = F.col("file_path")
-    files = bronze.all_files().where(path.startswith(source.fixed_prefix) & source.owns(path, F.col("drop_date")))
+    files = bronze.files_under(source.fixed_prefix).where(source.owns(F.col("file_path"), F.col("drop_date")))
     records = _records(files, source, layer)
     if source.schema_check:
         check_schema(records, dict.fromkeys(EXPECTED_COLUMNS[source.format], "string"), source.name)

@@ -16,7 +16,10 @@ from carestrata.plans.silver.claims import distinct_records, standardize_claims
 from carestrata.sinks.tables import YEAR_MONTH
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.tables import load_table
-from carestrata.workspace import materialize, new_folder
+from carestrata.workspace import materialize, new_folder, scratch_scope
+
+# How many weeks are prepared in one pass over the feed, which is also the most that a stop can cost.
+WEEKS_PER_SCAN = 8
 
 # A statement as a struct. The first two fields order statements, so the greatest struct is the latest.
 _STATEMENT = (
@@ -73,11 +76,14 @@ def merge_feed(feed: DataFrame, table: VersionedTable) -> list[date]:
     # One row per calendar week is fetched.
     sizes = dict(_by_week(feed).groupBy("week").count().collect())
     pending = sorted(week for week, size in sizes.items() if table.version.progress.get(str(week)) != size)
-    batches = materialize(weekly_batches(feed, pending), "weekly-batches", partition_by=["week"])
-    for week in pending:
-        merge_batch(table, batches.where(F.col("week") == week), {str(week): sizes[week]})
+    for start in range(0, len(pending), WEEKS_PER_SCAN):
+        weeks = pending[start : start + WEEKS_PER_SCAN]
+        with scratch_scope(table.spark):
+            batches = materialize(weekly_batches(feed, weeks), "weekly-batches", partition_by=["week"])
+            for week in weeks:
+                merge_batch(table, batches.where(F.col("week") == week), {str(week): sizes[week]})
     if not table.exists:
-        merge_batch(table, batches)
+        merge_batch(table, weekly_batches(feed, []))
     return pending
 
 

@@ -8,6 +8,7 @@ A bronze location holds its files in one of two forms, and every job accepts bot
 """
 
 import math
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
@@ -78,6 +79,19 @@ class Bronze:
             return self._from_folders(["*"], run_dates)
         return reduce(DataFrame.unionByName, (self.files(kind, run_dates) for kind in FILE_TABLES))
 
+    def files_under(self, prefix: str) -> DataFrame:
+        """The files whose path starts with a prefix. Bodies are read only from tables or folders that can have one."""
+        is_under = F.col("file_path").startswith(prefix)
+        holders = [
+            self._from_table(kind, None)
+            for kind in FILE_TABLES
+            if self.has_table(kind) and not load_table(self.spark, self.location, kind).where(is_under).isEmpty()
+        ]
+        if not holders:
+            folder_start = re.match(r"\w*", prefix[len(self.path_prefix) + 1 :]).group()
+            holders = [self._from_folders([f"{folder_start}*"], None)]
+        return reduce(DataFrame.unionByName, holders).where(is_under)
+
     def has_table(self, kind: str) -> bool:
         """Whether the location has a landing table of that name."""
         return FileSystem(self.spark).exists(table_path(self.location, kind))

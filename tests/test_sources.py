@@ -88,6 +88,7 @@ def test_dated_folders_read_like_a_landing_table(spark, tmp_path):
     described = [tuple(file[name] for name in columns) for file in files]
     assert tuples(bronze.all_files(), *columns) == described
     assert tuples(bronze.files("claim_files", [day(1), day(5)]), *columns) == described[:1]
+    assert tuples(bronze.files_under("bronze/trials/"), *columns) == described[2:]
     assert bronze.files("patient_bundles").isEmpty()
     with pytest.raises(FileNotFoundError):
         Bronze(spark, str(tmp_path / "nowhere")).files("claim_files")
