@@ -22,19 +22,16 @@ _SCHEMA_FILE = "_schema.json"
 _SIGNS_OF_COMPLETION = (_SCHEMA_FILE, "_SUCCESS", "_delta_log")
 
 
-def partitioned_io(spark: SparkSession) -> AbstractContextManager:
-    """Settings for tables of many folders, whose cost lies in files rather than bytes.
+def spread_writers(spark: SparkSession, partition_by: Sequence[str]) -> AbstractContextManager:
+    """Let many tasks write a table of many folders even if it has few bytes; its cost lies in the files."""
+    small_tasks = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    return preferred_settings(spark, small_tasks if partition_by else {})
 
-    Few bytes are still written by many tasks, and folders are listed by a task per core instead of a
-    task each.
-    """
-    return preferred_settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        },
-    )
+
+def batched_listing(spark: SparkSession) -> AbstractContextManager:
+    """List a table's folders with one task per core instead of one task each."""
+    cores = str(spark.sparkContext.defaultParallelism)
+    return preferred_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def clustered_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
@@ -74,7 +71,7 @@ class Layer:
             reader = reader.schema(StructType.fromJson(system.read_json(schema_file)))
         elif not self.exists(name):
             raise FileNotFoundError(f"There is no completely written table at {self.path(name)}")
-        with partitioned_io(self.spark):
+        with batched_listing(self.spark):
             return reader.load(self.path(name))
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
@@ -105,7 +102,7 @@ class Layer:
         writer = clustered_for_writing(rows, partition_by).write.option("partitionOverwriteMode", extent)
         if self.table_format == "parquet":
             writer = writer.options(**NO_CHECKSUM_FILES)
-        with partitioned_io(self.spark):
+        with spread_writers(self.spark, partition_by):
             writer.save(self.path(name), self.table_format, "overwrite", list(partition_by) or None)
         self._keep_schema(name, rows)
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
-from carestrata.sinks.tables import NO_CHECKSUM_FILES, clustered_for_writing, partitioned_io
+from carestrata.sinks.tables import NO_CHECKSUM_FILES, batched_listing, clustered_for_writing, spread_writers
 from carestrata.sources.literals import no_rows
 
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -113,7 +113,7 @@ class VersionedTable:
         if not folders:
             return no_rows(self.spark, schema)
         paths = [f"{self.path}/{name}" for name in folders]
-        with partitioned_io(self.spark):
+        with batched_listing(self.spark):
             rows = self.spark.read.load(paths, file_format, schema.add("load", "string"), basePath=self.path)
         return rows.drop("load")
 
@@ -147,7 +147,7 @@ class VersionedTable:
         loaded = rows.withColumn("load", load)
         if cluster and self.partition_by:
             loaded = clustered_for_writing(loaded, layout)
-        with partitioned_io(rows.sparkSession):
+        with spread_writers(rows.sparkSession, self.partition_by):
             loaded.write.options(**NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=layout)
         version = Version(
             number,

@@ -10,7 +10,7 @@ from carestrata.plans.bronze.claim_files import OTHER_COLUMNS
 from carestrata.plans.silver.claims import SPENDING_COLUMNS, distinct_records, standardize_claims
 from carestrata.session import preferred_settings
 from carestrata.sinks.keyed import KeyedTable
-from carestrata.sinks.tables import YEAR_MONTH, Layer
+from carestrata.sinks.tables import YEAR_MONTH, Layer, spread_writers
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.bronze import drop_dates
 from carestrata.sources.csv_files import csv_records
@@ -31,7 +31,8 @@ def ingest_claim_files(files: DataFrame, silver: Layer, interval: str | None = N
     """Append the cleaned records of each arriving CSV file, exactly once. A bad file simply has none."""
     records = csv_records(files.drop("file_path"), EXTRACT_COLUMNS, rest=OTHER_COLUMNS)
     writer = silver.stream_writer(EXTRACT_RECORDS_TABLE, standardize_claims(records), YEAR_MONTH)
-    return start(writer, silver, EXTRACT_RECORDS_TABLE, interval)
+    with spread_writers(silver.spark, YEAR_MONTH):
+        return start(writer, silver, EXTRACT_RECORDS_TABLE, interval)
 
 
 def read_feed_records(silver: Layer) -> DataFrame:

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from carestrata.filesystem import FileSystem
-from carestrata.sinks.tables import partitioned_io
+from carestrata.sinks.tables import clustered_for_writing, spread_writers
 from carestrata.sources.bronze import ANY_DATE_GLOB, Bronze, as_landed_files
 from carestrata.sources.tables import FILE_TABLES, SCHEMAS, load_table, table_path
 from carestrata.workspace import new_folder
@@ -46,7 +46,7 @@ def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_
     system, bronze = FileSystem(spark), Bronze(spark, data_dir)
     if bronze.has_table(name) and system.count_files(_watched(bronze, name)) < batches:
         bronze = Bronze(spark, new_folder(spark, "replay"))
-        by_date = load_table(spark, data_dir, name).hint("rebalance", "drop_date")
-        with partitioned_io(spark):
+        by_date = clustered_for_writing(load_table(spark, data_dir, name), ["drop_date"])
+        with spread_writers(spark, ["drop_date"]):
             by_date.write.parquet(table_path(bronze.location, name), partitionBy="drop_date")
     return stream_deliveries(bronze, name, math.ceil(system.count_files(_watched(bronze, name)) / batches))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carestrata.functions.cohorts import REPORT_DATE
-from carestrata.operators.dedup import latest_per_key
 from carestrata.plans.gold.cohorts import COHORT, cohort_members
 from carestrata.plans.silver.patients import PATIENT_VALUES, delivered_patients
 from carestrata.sinks.keyed import KeyedTable
@@ -66,10 +65,10 @@ def count_cohort_stream(
         return cohort_members(patients, as_of).select(*COHORT, F.lit(sign).alias("patient_count"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(members.latest_of(batch)) as arrivals:
+        with cached(batch.select(members.columns)) as arrivals:
             if not counts.has_batch(batch_id):
                 before = members.read(arrivals.select("patient_id"))
-                after = latest_per_key(arrivals.unionByName(before), ["patient_id"], DELIVERY_ORDER)
+                after = members.latest_of(arrivals.unionByName(before))
                 same_year = counts.version.progress.get("year") == as_of.year
                 so_far = counts.read() if same_year else tally(members.read(), 1)
                 moves = so_far.union(tally(after, 1)).union(tally(before, -1))

@@ -2,7 +2,7 @@
 
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from carestrata.sinks.tables import Layer, partitioned_io
+from carestrata.sinks.tables import Layer, batched_listing
 
 
 def start(writer: DataStreamWriter, layer: Layer, job: str, interval: str | None = None) -> StreamingQuery:
@@ -12,5 +12,5 @@ def start(writer: DataStreamWriter, layer: Layer, job: str, interval: str | None
     it works through what has landed so far and then ends.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with partitioned_io(layer.spark):
+    with batched_listing(layer.spark):
         return writer.trigger(**trigger).start(checkpointLocation=layer.path(f"{job}_checkpoint"))
