@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
@@ -10,6 +10,10 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from carestrata.filesystem import FileSystem
+from carestrata.session import preferred_settings
+
+# Once rows are stored, the shuffles that led to them only take up the executors' disks.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -57,10 +61,20 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
 
     This cuts the lineage, and gives later steps column pruning and a true size to plan joins with.
     """
-    spark = rows.sparkSession
+    return _store(rows, new_folder(rows.sparkSession, label), partition_by)
+
+
+def materialize_outcome(spark: SparkSession, label: str, steps: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what some steps return, and remove the tables that they stored on the way there."""
     path = new_folder(spark, label)
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return spark.read.schema(rows.schema).parquet(path)
+    with scratch_scope(spark):
+        return _store(steps(), path)
+
+
+def _store(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    with preferred_settings(rows.sparkSession, _DROP_SHUFFLE_FILES):
+        rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[DataFrame, Any]:
