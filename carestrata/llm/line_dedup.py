@@ -37,9 +37,10 @@ from carestrata.workspace import materialize, materialize_outcome
 # cell looks more common than it is; the join is exact under any order that all lines agree on.
 COUNT_CELLS = 1 << 21
 
-# A word's postings are cut into shards for the first try, and into tiles for the exhaustive one.
-SHARD_POSTINGS = 256
-TILE_POSTINGS = 16_384
+# A word with more postings than this is crowded, and is split over tasks.
+SHARD_POSTINGS = 16_384
+# For its first try, a line looks no further than this many postings if one of them is a candidate.
+GLANCE_POSTINGS = 256
 
 # A token is a word's frequency class above its hash. The spare bits let one sort order many lines at once.
 _HASH_BITS, _TOKEN_BITS = 48, 54
@@ -49,7 +50,7 @@ _ROUNDING = 1e-9
 _WHITE_SPACE = " \t\n\v\f\r"
 
 # A line is identified by its document's id and its place: the rest of the document's key above its number.
-_LINE = ("doc", "place")
+_LINE, _MATCH = ("doc", "place"), ("match_doc", "match_place")
 _LINE_SCHEMA = "doc bigint, place bigint, size int, bitmap_low bigint, bitmap_high bigint"
 _POSTING = (*_LINE, "size", "bitmap_low", "bitmap_high", "position")
 
@@ -91,11 +92,11 @@ def _judge(texts: DataFrame, threshold: float) -> DataFrame:
     lines = materialize(top_per_key(all_lines, ["digest"], _LINE, 1, "copy").drop("digest", "copy"), "lines")
 
     postings = materialize(_promising_postings(lines, threshold), "postings")
+    wording = materialize(_wording(postings, texts), "wording")
     tried = postings.where(F.col("match_doc").isNotNull())
-    best = top_per_key(tried, _LINE, ["difference", "match_doc", "match_place"], 1, "rank")
-    first_matches = materialize(_verify(best, texts, threshold), "matches")
-    remaining = materialize(_all_candidates(postings, first_matches, threshold), "candidates")
-    matches = first_matches.union(_verify(remaining, texts, threshold))
+    best = top_per_key(tried, _LINE, ["difference", *_MATCH], 1, "rank")
+    first_matches = materialize(_verify(best, wording, threshold), "matches")
+    matches = first_matches.union(_verify(_all_candidates(postings, first_matches, threshold), wording, threshold))
 
     match = F.struct(
         _number("place").alias("line"),
@@ -130,7 +131,7 @@ def _promising_postings(lines: DataFrame, threshold: float) -> DataFrame:
         f"group bigint, crowded_token bigint, {_LINE_SCHEMA}, position int, "
         "match_doc bigint, match_place bigint, difference bigint"
     )
-    return map_groups(sharded, ["group", "size", *_LINE], schema, _pick_candidates, threshold)
+    return map_groups(sharded, "group", schema, _pick_candidates, threshold, GLANCE_POSTINGS)
 
 
 def _all_candidates(postings: DataFrame, matches: DataFrame, threshold: float) -> DataFrame:
@@ -144,10 +145,10 @@ def _all_candidates(postings: DataFrame, matches: DataFrame, threshold: float) -
         F.coalesce("crowded_token", "group").alias("token"), is_open.alias("is_open"), *_POSTING
     )
     total, open_lines = F.count("*"), F.count_if("is_open")
-    affordable_rows = F.least(F.ceil(total / SHARD_POSTINGS), F.floor(F.try_divide(total, open_lines)))
+    affordable_rows = F.least(F.ceil(total / GLANCE_POSTINGS), F.floor(F.try_divide(total, open_lines)))
     grids = marked.groupBy("token").agg(
-        F.greatest(F.ceil(total / TILE_POSTINGS), affordable_rows).alias("rows"),
-        F.ceil(open_lines / TILE_POSTINGS).alias("columns"),
+        F.greatest(F.ceil(total / SHARD_POSTINGS), affordable_rows).alias("rows"),
+        F.ceil(open_lines / SHARD_POSTINGS).alias("columns"),
     )
 
     def visits(count: str, tile, is_probe: bool) -> Column:
@@ -162,26 +163,24 @@ def _all_candidates(postings: DataFrame, matches: DataFrame, threshold: float) -
     gridded = skew_safe_join(marked, grids.where(F.col("columns") > 0), ["token"])
     tiled = gridded.select(F.inline(F.concat(as_member, as_probe)), *_POSTING)
     schema = "doc bigint, place bigint, match_doc bigint, match_place bigint"
-    return map_groups(tiled, ["group", "size"], schema, _list_candidates, threshold).distinct()
+    return map_groups(tiled, "group", schema, _list_candidates, threshold).distinct()
 
 
-def _verify(candidates: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
-    """For each line, the earliest of the given candidates that truly matches it, with their ``jaccard``."""
-    pairs = candidates.select(*_LINE, "match_doc", "match_place")
-    named = pairs.select(F.stack(F.lit(2), *pairs.columns).alias(*_LINE))
-    wanted = named.groupBy("doc", _variant("place")).agg(F.collect_set("place").alias("places"))
+def _wording(lines: DataFrame, texts: DataFrame) -> DataFrame:
+    """The lower-cased ``words`` of some lines."""
+    wanted = lines.groupBy("doc", _variant("place")).agg(F.collect_set("place").alias("places"))
     holders = skew_safe_join(texts, wanted, KEY)
-    # A repeated row would supply its lines again.
-    wording = map_partitions(holders, "doc bigint, place bigint, words binary", _cut_out_lines).distinct()
-    wording = materialize(wording, "wording")
-    worded = skew_safe_join(
-        pairs.join(wording, list(_LINE)),
-        wording.toDF("match_doc", "match_place", "match_words"),
-        ["match_doc", "match_place"],
-    )
-    jaccard = batch_function(texts.sparkSession, "double", _jaccard)("words", "match_words")
-    matches = worded.select(*pairs.columns, jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold)
-    return top_per_key(matches, _LINE, ["match_doc", "match_place"], 1, "rank").drop("rank")
+    # A repeated row supplies its lines again.
+    return map_partitions(holders, "doc bigint, place bigint, words binary", _cut_out_lines).distinct()
+
+
+def _verify(candidates: DataFrame, wording: DataFrame, threshold: float) -> DataFrame:
+    """For each line, the earliest of the given candidates that truly matches it, with their ``jaccard``."""
+    worded = skew_safe_join(skew_safe_join(candidates, wording, _LINE), wording.toDF(*_MATCH, "match_words"), _MATCH)
+    jaccard = batch_function(wording.sparkSession, "double", _jaccard)("words", "match_words")
+    matches = worded.withColumn("jaccard", jaccard).where(F.col("jaccard") >= threshold)
+    earliest = F.min(F.struct(*_MATCH, "jaccard")).alias("earliest")
+    return matches.groupBy(*_LINE).agg(earliest).select(*_LINE, "earliest.*")
 
 
 def _variant(place: str) -> Column:
@@ -242,58 +241,75 @@ def _describe_lines(batches: Batches, classes: Broadcast, threshold: float) -> B
         )
 
 
-def _filter_pairs(
-    postings: pa.RecordBatch, probes: np.ndarray, members: np.ndarray, threshold: float
-) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Each probe with the earlier members of its group that pass all filters, and their bitmaps' difference.
+class _Postings:
+    """The postings of whole groups, in order of group, size and line, and the filters between them.
 
-    The postings are sorted by group and size. The positional filter takes the group's word for the first that
-    two lines share; if it isn't, they also meet under the word that is.
+    The positional filter takes the group's word for the first that two lines share; if it isn't, they also meet under
+    the word that is.
     """
-    doc, place, size, low, high, position = (postings[name].to_numpy() for name in _POSTING)
-    low, high, unseen = low.view(np.uint64), high.view(np.uint64), size - position
-    group = owners_of(run_offsets(postings["group"].to_numpy())) << 32
-    overlap_share = threshold / (1 + threshold)
-
-    smallest = np.ceil(threshold * size - _ROUNDING).astype(np.int64)
-    largest = (unseen / overlap_share - size + _ROUNDING).clip(0, 2**31).astype(np.int64)
-    sorted_members = (group | size)[members]
-    first = np.searchsorted(sorted_members, (group | smallest)[probes])
-    counts = (np.searchsorted(sorted_members, (group | largest)[probes], "right") - first).clip(0)
-    for portion in portions(counts, _PAIRS_AT_ONCE):
-        probe, member = np.repeat(probes[portion], counts[portion]), members[ranges(first[portion], counts[portion])]
-        difference = np.bitwise_count(low[probe] ^ low[member]) + np.bitwise_count(high[probe] ^ high[member])
-        close = np.flatnonzero(difference <= (size[probe] + size[member]) * (1 - 2 * overlap_share) + _ROUNDING)
-        probe, member, difference = probe[close], member[close], difference[close]
-        can_overlap = unseen[member] >= (size[probe] + size[member]) * overlap_share - _ROUNDING
-        is_earlier = np.where(doc[member] == doc[probe], place[member] < place[probe], doc[member] < doc[probe])
-        passed = can_overlap & is_earlier
-        yield probe[passed], member[passed], difference[passed]
-
-
-def _pick_candidates(batches: Batches, threshold: float) -> Batches:
+
+    def __init__(self, batch: pa.RecordBatch, threshold: float):
+        keys = owners_of(run_offsets(batch["group"].to_numpy())) << 32 | batch["size"].to_numpy()
+        order = np.lexsort((batch["place"].to_numpy(), batch["doc"].to_numpy(), keys))
+        self.rows, self._keys = batch.take(order), keys[order]
+        self._threshold, self._overlap_share = threshold, threshold / (1 + threshold)
+
+    def fitting_sizes(self) -> tuple[np.ndarray, np.ndarray]:
+        """For each posting, the start and stop of those whose size its length and its position allow."""
+        size, position = self.rows["size"].to_numpy(), self.rows["position"].to_numpy()
+        smallest = np.ceil(self._threshold * size - _ROUNDING).astype(np.int64)
+        largest = ((size - position) / self._overlap_share - size + _ROUNDING).clip(0, 2**31).astype(np.int64)
+        start = np.searchsorted(self._keys, self._keys - size + smallest)
+        return start, np.maximum(start, np.searchsorted(self._keys, self._keys - size + largest, "right"))
+
+    def candidates(self, start: np.ndarray, stop: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Each posting with the earlier ones in its range that pass the other filters, and their bits that differ."""
+        doc, place, size, low, high, position = (self.rows[name].to_numpy() for name in _POSTING)
+        low, high, counts = low.view(np.uint64), high.view(np.uint64), stop - start
+        for portion in portions(counts, _PAIRS_AT_ONCE):
+            one, other = portion.start + owners_of(offsets_of(counts[portion])), ranges(start[portion], counts[portion])
+            difference = np.bitwise_count(low[one] ^ low[other]) + np.bitwise_count(high[one] ^ high[other])
+            close = np.flatnonzero(difference <= (size[one] + size[other]) * (1 - 2 * self._overlap_share) + _ROUNDING)
+            one, other, difference = one[close], other[close], difference[close]
+            passed = np.where(doc[other] == doc[one], place[other] < place[one], doc[other] < doc[one])
+            passed &= size[other] - position[other] >= (size[one] + size[other]) * self._overlap_share - _ROUNDING
+            yield one[passed], other[passed], difference[passed]
+
+
+def _pick_candidates(batches: Batches, threshold: float, glance: int) -> Batches:
     none = np.iinfo(np.int64).max
-    for postings in batches:
-        everyone = np.arange(len(postings))
-        best = np.full(len(postings), none)
-        matters = postings["crowded_token"].is_valid().to_numpy(zero_copy_only=False)
-        for probe, member, difference in _filter_pairs(postings, everyone, everyone, threshold):
-            np.minimum.at(best, probe, difference.astype(np.int64) << 32 | member)
-            matters[probe] = matters[member] = True
-        best = best[matters]
-        match = postings.select(_LINE).take(pa.array(best & 0xFFFFFFFF, mask=best == none))
-        yield pa.record_batch(
-            [*postings.filter(matters).columns, *match.columns, pa.array(best >> 32)],
-            [*postings.column_names, "match_doc", "match_place", "difference"],
-        )
+    for batch in batches:
+        postings, best = _Postings(batch, threshold), np.full(len(batch), none)
+        matters = postings.rows["crowded_token"].is_valid().to_numpy(zero_copy_only=False)
+
+        def look(start: np.ndarray, stop: np.ndarray) -> None:
+            for one, other, difference in postings.candidates(start, stop):
+                np.minimum.at(best, one, difference.astype(np.int64) << 32 | other)
+                matters[one] = matters[other] = True
+
+        start, stop = postings.fitting_sizes()
+        near_start = np.maximum(start, np.minimum(np.arange(len(batch)), stop) - glance)
+        look(near_start, np.minimum(near_start + glance, stop))
+        is_wide, is_served = stop - start > glance, best != none
+        look(start, np.where(is_wide & ~is_served, stop, start))
+        # Whatever a line hasn't looked at must stay at hand, in case its candidate fails.
+        opened, closed = (np.bincount(edge[is_wide & is_served], minlength=len(batch) + 1) for edge in (start, stop))
+        matters |= np.cumsum(opened - closed)[:-1] > 0
+
+        kept, chosen = postings.rows.filter(matters), best[matters]
+        match = postings.rows.select(_LINE).take(pa.array(chosen & 0xFFFFFFFF, mask=chosen == none))
+        names = [*kept.column_names, *_MATCH, "difference"]
+        yield pa.record_batch([*kept.columns, *match.columns, pa.array(chosen >> 32)], names)
 
 
 def _list_candidates(batches: Batches, threshold: float) -> Batches:
-    for postings in batches:
-        lines, is_probe = postings.select(_LINE), postings["is_probe"].to_numpy(zero_copy_only=False)
-        for probe, member, _ in _filter_pairs(postings, np.flatnonzero(is_probe), np.flatnonzero(~is_probe), threshold):
-            columns = [*lines.take(probe).columns, *lines.take(member).columns]
-            yield pa.record_batch(columns, [*_LINE, "match_doc", "match_place"])
+    for batch in batches:
+        postings = _Postings(batch, threshold)
+        lines, is_probe = postings.rows.select(_LINE), postings.rows["is_probe"].to_numpy(zero_copy_only=False)
+        start, stop = postings.fitting_sizes()
+        for probe, other, _ in postings.candidates(start, np.where(is_probe, stop, start)):
+            pairs = pa.record_batch([*lines.take(probe).columns, *lines.take(other).columns], [*_LINE, *_MATCH])
+            yield pairs.filter(~is_probe[other])
 
 
 def _cut_out_lines(batches: Batches) -> Batches:

@@ -156,7 +156,7 @@ def _remaining_visits(linked: DataFrame) -> DataFrame:
 def _verify(visits: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Links between the components that turn out to be joined within a tile."""
     tiles = skew_safe_join(visits, candidates.select("node", "buckets", "bag"), ["node"]).drop("node")
-    return map_groups(tiles, ["tile"], "component binary, joined_to binary", _link_tiles, similarity.threshold)
+    return map_groups(tiles, "tile", "component binary, joined_to binary", _link_tiles, similarity.threshold)
 
 
 def _sorted_shingles(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:

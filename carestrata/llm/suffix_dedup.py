@@ -92,7 +92,7 @@ def _repeated_runs(texts: DataFrame, length: int, gram_lengths: Sequence[int]) -
     contents, crowded_segments = materialize_measured(contents, "segment-contents", F.count("is_crowded"))
 
     sortable = contents.where(F.col("is_crowded").isNull()).drop("is_crowded")
-    runs = map_groups(sortable, ["bucket"], _RUN_SCHEMA, _sort_buckets, length)
+    runs = map_groups(sortable, "bucket", _RUN_SCHEMA, _sort_buckets, length)
     if crowded_segments:
         others = contents.where("is_crowded")
         copied = others.where(F.col("copies") > 1).select(*KEY, F.lit(0), "starts")

@@ -53,17 +53,13 @@ def map_partitions(rows: DataFrame, schema: str | StructType, work: Callable[...
     return rows.mapInArrow(_named_like(work, lambda batches: work(batches, *arguments)), schema)
 
 
-def map_groups(
-    rows: DataFrame, order: Sequence[str], schema: str, work: Callable[..., Batches], *arguments
-) -> DataFrame:
-    """As :func:`map_partitions`, on sorted batches that never split a group.
+def map_groups(rows: DataFrame, key: str, schema: str, work: Callable[..., Batches], *arguments) -> DataFrame:
+    """As :func:`map_partitions`, on batches that are sorted by an integer ``key`` and never split one of its groups.
 
-    The first column of ``order``, an integer, defines the groups. A batch holds many of them, so that tiny
-    groups cost no call each. The caller must have bounded their size.
+    A batch holds many groups, so that tiny ones cost no call each. The caller must have bounded their size.
     """
-    grouped = rows.repartition(order[0]).sortWithinPartitions(*order)
-    whole = _named_like(work, lambda batches: work(_whole_groups(batches, order[0]), *arguments))
-    return map_partitions(grouped, schema, whole)
+    whole = _named_like(work, lambda batches: work(_whole_groups(batches, key), *arguments))
+    return map_partitions(rows.repartition(key).sortWithinPartitions(key), schema, whole)
 
 
 def batch_function(spark: SparkSession, result_type: str, work: Callable[..., pa.Array], *arguments):

@@ -31,9 +31,10 @@ def brute_force(texts: list, threshold: float) -> list[str]:
 
 
 @pytest.mark.parametrize("threshold", [0.8, 0.5])
-def test_exactly_the_lines_with_an_earlier_match_go_also_under_crowded_words(spark, monkeypatch, threshold):
-    monkeypatch.setattr(line_dedup, "SHARD_POSTINGS", 3)
-    monkeypatch.setattr(line_dedup, "TILE_POSTINGS", 7)
+@pytest.mark.parametrize("shard_postings", [7, 10_000])
+def test_exactly_the_lines_with_an_earlier_match_go(spark, monkeypatch, threshold, shard_postings):
+    monkeypatch.setattr(line_dedup, "GLANCE_POSTINGS", 3)
+    monkeypatch.setattr(line_dedup, "SHARD_POSTINGS", shard_postings)
     rng = random.Random(1)
     originals = [prose(rng, rng.choice([1, 2, 4, 5, 9, 10, 30, 400]), rng.choice([12, 5000])) for _ in range(60)]
     texts = [
