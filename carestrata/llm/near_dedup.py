@@ -110,16 +110,11 @@ def _components(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
 def _candidates(signed: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes that share ``buckets`` with others, with their ``bag`` and the ``load`` that it puts on a block.
 
-    A node's ``family`` is the least random lot among the nodes that it meets; most members of a bucket agree on it.
+    A node's ``family`` is the least random lot among the nodes within two steps of it, so that the members of a
+    bucket nearly always agree on it.
     """
     nodes = top_per_key(signed, ["node"], KEY, 1, "copy")
-    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min(F.xxhash64("node")).alias("lot"))
-    sharing = (
-        skew_safe_join(entries, shared.where(F.col("nodes") > 1), ["bucket"])
-        .groupBy("node")
-        .agg(F.min("lot").alias("family"), F.collect_list("bucket").alias("buckets"))
-    )
+    sharing = _spread_lots(materialize(_spread_lots(nodes.withColumn("family", F.xxhash64("node"))), "neighbourhoods"))
     load = F.least(F.greatest(F.col("shingles") / BLOCK_SHINGLES, F.lit(1 / BLOCK_NODES)), F.lit(1.0))
     wanted = materialize(sharing.join(nodes.select("node", *KEY, load.alias("load")), "node"), "sharing-nodes")
     bag = batch_function(texts.sparkSession, "array<bigint>", _bags_as_sets, similarity.shingle_words)
@@ -127,6 +122,17 @@ def _candidates(signed: DataFrame, texts: DataFrame, similarity: Similarity) ->
     return holders.select("node", "family", "load", "buckets", bag("text").alias("bag"))
 
 
+def _spread_lots(nodes: DataFrame) -> DataFrame:
+    """Each node's shared ``buckets``, and the least ``family`` that occurs in them."""
+    entries = nodes.select("node", "family", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min("family").alias("least"))
+    return (
+        skew_safe_join(entries, shared.where(F.col("nodes") > 1), ["bucket"])
+        .groupBy("node")
+        .agg(F.min("least").alias("family"), F.collect_list("bucket").alias("buckets"))
+    )
+
+
 def _in_blocks(nodes: DataFrame) -> DataFrame:
     """Add the number of ``shards`` into which each node's ``group`` is dealt, and the node's ``shard``."""
     sizes = nodes.groupBy("group").agg(F.ceil(F.sum("load")).alias("shards"))
