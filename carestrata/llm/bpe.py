@@ -1,8 +1,7 @@
 """Encoding of documents into token ids and back, with a byte-level BPE vocabulary in the ``tokenizers`` format.
 
-Merging and decoding are done by the streaming machines of ``bpe_transducer``. Only the normalizer and the word
-splitter that the file names come from the ``tokenizers`` package, since they depend on its Unicode tables.
-The file is read once and broadcast; nothing is shuffled, and a task's memory doesn't grow with its partition.
+Words come from ``bpe_words``; merging and decoding are done by the streaming machines of ``bpe_transducer``. The file
+is read once and broadcast. Nothing is shuffled, and a task's memory doesn't grow with its partition.
 """
 
 import json
@@ -18,23 +17,19 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from carestrata.filesystem import FileSystem
-from carestrata.llm.arrays import from_lists, offsets_of, to_lists
-from carestrata.llm.bpe_transducer import BYTE_LETTERS, IncrementalDecoder, MergeTransducer
+from carestrata.llm.arrays import from_lists, offsets_of, ranges, string_bytes, to_lists
+from carestrata.llm.bpe_transducer import IncrementalDecoder, MergeTransducer, bytes_of
+from carestrata.llm.bpe_words import WordSplitter, stretches
 from carestrata.llm.documents import spare_name, whole_text
 from carestrata.llm.tasks import Batches, map_partitions
 
-# A worker remembers the tokens of this many recent words, of at most this many characters.
+# A worker remembers the tokens of this many recent words and stretches each, of at most this many bytes.
 REMEMBERED_WORDS = 1 << 18
-REMEMBERED_LENGTH = 64
+REMEMBERED_BYTES = 48
 
 _IDS_PER_FEED = 1 << 14
-_LETTERS_TO_LATIN = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
-
-# No word runs on into a space that follows a visible character, so text can be cut there beforehand.
-_STRETCH = re.compile(r"\s*+\S++(?:[^\S ]\s*+\S*+)*+|\s+")
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -84,8 +79,7 @@ def _convert_batches(batches: Batches, definition: Broadcast, names: list[str],
 
 
 def _encode_texts(codec: "Codec", texts: pa.Array) -> list[pa.Array]:
-    packed = [codec.encode(text) for text in texts.to_pylist()]
-    return [to_lists(np.frombuffer(b"".join(packed), np.int32), offsets_of([len(ids) // 4 for ids in packed]))]
+    return [codec.encode(texts)]
 
 
 def _decode_ids(codec: "Codec", lists: pa.Array, readable: bool) -> list[pa.Array]:
@@ -115,6 +109,22 @@ def _check_supported(definition: Mapping) -> None:
         raise ValueError(f"This tokenizer isn't supported: it {' and '.join(found)}")
 
 
+class _Memory(dict):
+    """The results of a function for the short arguments that it has met. It starts afresh when it is full."""
+
+    def __init__(self, function: Callable[[bytes], bytes]):
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, argument: bytes) -> bytes:
+        result = self._function(argument)
+        if len(self) == REMEMBERED_WORDS:
+            self.clear()
+        if len(argument) <= REMEMBERED_BYTES:
+            self[argument] = result
+        return result
+
+
 class Codec:
     """One vocabulary's encoder and decoders, built from the text of its file."""
 
@@ -124,14 +134,11 @@ class Codec:
         vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self.transducer = MergeTransducer(vocabulary, merges, word_end)
-        without_merges = {**definition, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}
-        preparation = Tokenizer.from_str(json.dumps(without_merges))
-        self._normalize = preparation.normalizer.normalize_str if definition["normalizer"] else str
-        self._split = preparation.pre_tokenizer.pre_tokenize_str
+        self._splitter = WordSplitter(definition)
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._split_at_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._remembered = lru_cache(REMEMBERED_WORDS)(self._encode_stretch)
+        self._stretch_ids, self._word_ids = _Memory(self._encode_stretch), _Memory(self._encode_word)
 
         size = max([*vocabulary.values(), *self._special.values()]) + 1
         self._is_known = np.zeros(size + 1, bool)
@@ -141,16 +148,19 @@ class Codec:
             spellings[number] = contents[number] = token.encode()
             if token not in self._special:
                 letters = token.removesuffix(word_end)
-                contents[number] = _bytes_of(letters) + (b" " if letters != token else b"")
+                contents[number] = bytes_of(letters) + (b" " if letters != token else b"")
         self._readable = IncrementalDecoder(contents)
         self._declared = self._readable if definition["decoder"] else IncrementalDecoder(spellings, b" ")
 
-    def encode(self, text: str) -> bytes:
-        """The ids of a text as packed 32-bit numbers."""
-        remembered, afresh = self._remembered, self._encode_stretch
-        return b"".join(
-            [remembered(part) if len(part) <= REMEMBERED_LENGTH else afresh(part) for part in _STRETCH.findall(text)]
-        )
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text. Stretches that recur in the batch are encoded once."""
+        cut, text_offsets = stretches(texts)
+        distinct = cut.dictionary_encode()
+        packed = [self._stretch_ids[stretch] for stretch in distinct.dictionary.to_numpy(zero_copy_only=False)]
+        data, offsets = string_bytes(pa.array(packed, pa.large_binary()))
+        ids, offsets, codes = data.view(np.int32), offsets // 4, distinct.indices.to_numpy()
+        counts = np.diff(offsets)[codes]
+        return to_lists(ids[ranges(offsets[codes], counts)], offsets_of(counts)[text_offsets])
 
     def decode(self, ids: np.ndarray, readable: bool = False) -> str:
         decoder = self._readable if readable else self._declared
@@ -158,22 +168,21 @@ class Codec:
         parts = [decoder.feed(known[at : at + _IDS_PER_FEED].tolist()) for at in range(0, len(known), _IDS_PER_FEED)]
         return "".join([*parts, decoder.finish()])
 
-    def _encode_stretch(self, stretch: str) -> bytes:
-        ids = array("i")
-        for part in self._split_at_special(stretch):
+    def _encode_stretch(self, stretch: bytes) -> bytes:
+        """Ids as packed 32-bit numbers."""
+        packed = []
+        for part in self._split_at_special(stretch.decode()):
             if part in self._special:
-                ids.append(self._special[part])
-                continue
-            for word, _ in self._split(self._normalize(part)):
-                ids.extend(self.transducer.transduce([_bytes_of(word)]))
-        return ids.tobytes()
+                packed.append(array("i", [self._special[part]]).tobytes())
+            else:
+                packed += [self._word_ids[word] for word in self._splitter.words(part)]
+        return b"".join(packed)
+
+    def _encode_word(self, word: bytes) -> bytes:
+        return array("i", self.transducer.transduce([word])).tobytes()
 
 
 @lru_cache(1)
 def load_codec(file_text: str) -> Codec:
     """A worker keeps its codec, and so the words that it remembers, from one task to the next."""
     return Codec(file_text)
-
-
-def _bytes_of(letters: str) -> bytes:
-    return letters.encode() if letters.isascii() else letters.translate(_LETTERS_TO_LATIN).encode("latin-1")

@@ -11,6 +11,12 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
 BYTE_LETTERS = [chr(byte if byte in _PRINTABLE_BYTES else 256 + _OTHER_BYTES.index(byte)) for byte in range(256)]
+_LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
+
+
+def bytes_of(letters: str) -> bytes:
+    """The bytes that a vocabulary's spelling stands for."""
+    return letters.translate(_LETTER_BYTES).encode("latin-1")
 
 
 class MergeTransducer:

@@ -3,7 +3,7 @@ import random
 from itertools import count, islice
 from pathlib import Path
 
-import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,7 +15,7 @@ from carestrata.llm.bpe_transducer import BYTE_LETTERS, IncrementalDecoder, Merg
 from tests.llm.corpora import ODD_TEXTS, documents, records, with_clashes
 from tests.support import frame, tuples
 
-FRAGMENTS = [" ", "  ", "\n", "\x1c", "\x85", "\u3000", "'s", "'", "<|endoftext|>", "<|ENDOFTEXT|>", "e\u0301", "\u0301", "Σ"]
+FRAGMENTS = [*" \n\x1c\x85\xa0\u2003\u3000\u0301Σ'", "  ", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "e\u0301", "word"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -33,17 +33,24 @@ def transducer_of(merges: list[tuple[str, str]]) -> tuple[MergeTransducer, list[
 @given(text=st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=12).map("".join))
 def test_any_text_is_encoded_and_decoded_as_the_tokenizers_package_does(vocabulary, text):
     _, codec, package = vocabulary
-    ids = np.frombuffer(codec.encode(text), np.int32)
+    ids = codec.encode(pa.array(["before ", text]))[1].values.to_numpy()
     assert ids.tolist() == package.encode(text, add_special_tokens=False).ids
     assert codec.decode(ids) == package.decode(ids.tolist(), skip_special_tokens=False)
     assert codec.decode(ids[1::2]) == package.decode(ids[1::2].tolist(), skip_special_tokens=False)
 
 
+def test_every_character_of_the_first_blocks_is_normalized_and_split_alike(vocabulary):
+    _, codec, package = vocabulary
+    texts = [f"aB{character}{character}  {character}\u0308'S 1{character} " for character in map(chr, range(0x2100))]
+    wanted = [encoding.ids for encoding in package.encode_batch(texts, add_special_tokens=False)]
+    assert codec.encode(pa.array(texts)).to_pylist() == wanted
+
+
 @pytest.mark.parametrize("alphabet", ["a", "ab", "etaoinshr", "!.-", "äé漢", ["inter", "nation", "al", "ing", "the"]])
 def test_a_word_of_many_windows_gets_the_tokens_of_the_whole(vocabulary, alphabet):
     _, codec, package = vocabulary
     word = "".join(random.Random(12).choices(alphabet, k=5001))
-    assert np.frombuffer(codec.encode(word), np.int32).tolist() == package.encode(word, add_special_tokens=False).ids
+    assert codec.encode(pa.array([word])).to_pylist() == [package.encode(word, add_special_tokens=False).ids]
 
 
 def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_token():
