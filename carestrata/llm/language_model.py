@@ -12,6 +12,7 @@ by federated averaging: tasks train copies of it on their partitions, and Spark
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from carestrata.llm.arrays import from_lists, list_sums, offsets_of, to_lists
 from carestrata.llm.documents import KEY, keyed_texts, whole_text, with_findings
 from carestrata.llm.recurrent import END, Network, Shape, Trainer
 from carestrata.llm.tasks import Batches, map_partitions, sum_partitions
-from carestrata.llm.words import Words, places_in
+from carestrata.llm.words import Words, places_in, word_hashes
 from carestrata.operators.dedup import drop_copies
 from carestrata.operators.joins import skew_safe_join
 from carestrata.workspace import materialize, materialize_outcome
@@ -33,7 +34,7 @@ from carestrata.workspace import materialize, materialize_outcome
 SMOOTHING = 0.5
 
 # The counts of at most this many of the commonest words, of this many bytes, are broadcast. All others are joined.
-COMMON_WORDS = 1 << 17
+COMMON_WORDS = 1 << 19
 COMMON_WORD_BYTES = 64
 
 # The documents are split into as many folds. After each, the copies are averaged and the learning rate is lowered.
@@ -58,15 +59,27 @@ class Lexicon:
     openings: pa.Array
     masses: np.ndarray
 
-    def read(self, texts: pa.Array, words_to_rank: int) -> tuple[Words, np.ndarray, pa.ListArray]:
-        """The words of the texts, each spelling's rank among that many common words or -1, and the texts' units."""
+    def read(self, texts: pa.Array) -> tuple[Words, pa.ListArray]:
+        """The words and the units of some texts."""
         words = Words.of(pc.ascii_lower(texts))
-        ranks = places_in(self.common_words[:words_to_rank], words.vocabulary)
+        ranks = places_in(self.common_words[: self.own_units], words.vocabulary)
         openings = places_in(self.openings, pc.utf8_slice_codeunits(words.vocabulary, 0, _OPENING_LETTERS))
         shared_units = np.where(openings >= 0, self.own_units + openings, -1)
-        units = _OTHER_OPENINGS + 1 + np.where((ranks >= 0) & (ranks < self.own_units), ranks, shared_units)
+        units = _OTHER_OPENINGS + 1 + np.where(ranks >= 0, ranks, shared_units)
         ended = np.insert(units.astype(np.int16)[words.codes], words.offsets[1:], END)
-        return words, ranks, to_lists(ended, offsets_of(words.lengths + 1))
+        return words, to_lists(ended, offsets_of(words.lengths + 1))
+
+    def ranks(self, spellings: pa.Array) -> np.ndarray:
+        """Each word's rank among the common ones; -1 if it is rare, or has lost its slot to a commoner one."""
+        ranks = self._slots[word_hashes(spellings)[0] % len(self._slots)]
+        is_same = pc.equal(self.common_words.take(pa.array(ranks, mask=ranks < 0)), spellings).fill_null(False)
+        return np.where(is_same.to_numpy(zero_copy_only=False), ranks, -1)
+
+    @cached_property
+    def _slots(self) -> np.ndarray:
+        slots = np.full(16 * len(self.common_words) + 1, -1, np.int32)
+        slots[word_hashes(self.common_words)[0][::-1] % len(slots)] = np.arange(len(self.common_words))[::-1]
+        return slots
 
 
 @dataclass(frozen=True)
@@ -82,9 +95,9 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def train_language_model(docs: DataFrame, shape: Shape = Shape()) -> LanguageModel:
+def train_language_model(docs: DataFrame, hidden: int = 16, units: int = 1024, classes: int = 32) -> LanguageModel:
     """Learn from all documents, once each; repeated rows count as often as they occur. A null text is just an end."""
-    if not 4 <= shape.units < 2**15:
+    if not 4 <= units < 2**15:
         raise ValueError("A network must have from 4 to 32,767 units")
     texts = docs.select(whole_text().alias("text"), F.pmod(F.hash("doc_id", "text"), len(LEARNING_RATES)).alias("fold"))
     counted = map_partitions(texts.select("text"), "token string, count bigint", _count_tokens)
@@ -93,7 +106,8 @@ def train_language_model(docs: DataFrame, shape: Shape = Shape()) -> LanguageMod
     totals = counts.agg(F.sum("count"), F.count("*"), F.sum(F.when(is_end, F.col("count")))).first()
     tokens, distinct_tokens, documents = (total or 0 for total in totals)
     word_mass = tokens - documents + SMOOTHING * (distinct_tokens - bool(documents))
-    lexicon = _build_lexicon(counts.where(~is_end), word_mass, documents, shape)
+    lexicon = _build_lexicon(counts.where(~is_end), word_mass, documents, units)
+    shape = Shape.binned(hidden, lexicon.masses, classes)
 
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
     weights = Network.untrained(shape, lexicon.masses).weights
@@ -143,22 +157,22 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_findings(docs, materialize_outcome(spark, "document-scores", score))
 
 
-def _build_lexicon(counts: DataFrame, word_mass: float, documents: int, shape: Shape) -> Lexicon:
+def _build_lexicon(counts: DataFrame, word_mass: float, documents: int, units: int) -> Lexicon:
     common = _commonest(counts.where(F.octet_length("token") <= COMMON_WORD_BYTES))
     words, word_counts = common["token"].combine_chunks(), common["count"].to_numpy()
-    own_units = min(len(words), shape.units * 3 // 4 - 2)
+    own_units = min(len(words), units * 3 // 4 - 2)
     openings = (
         counts.where(~F.col("token").isin(words[:own_units].to_pylist()))
         .groupBy(F.left("token", F.lit(_OPENING_LETTERS)).alias("opening"))
         .agg(F.sum(F.col("count") + SMOOTHING).alias("mass"))
         .orderBy(F.desc("mass"), "opening")
-        .limit(shape.units - 2 - own_units)
+        .limit(units - 2 - own_units)
         .toArrow()
     )
     own, shared = word_counts[:own_units] + SMOOTHING, openings["mass"].to_numpy()
     others = word_mass - own.sum() - shared.sum()
     masses = np.concatenate([[documents + SMOOTHING, others + SMOOTHING], own, shared + SMOOTHING])
-    masses = np.pad(masses, (0, shape.units - len(masses)), constant_values=1e-9)
+    masses = np.pad(masses, (0, units - len(masses)), constant_values=1e-9)
     return Lexicon(words, word_counts, own_units, openings["opening"].combine_chunks(), masses)
 
 
@@ -204,9 +218,7 @@ def _count_tokens(batches: Batches) -> Batches:
 def _train_copy(batches: Batches, lexicon: Broadcast, shape: Shape, weights: np.ndarray, rate: float) -> np.ndarray:
     """The weights after training on a partition, times its number of tokens, and then that number."""
     trainer, tokens = Trainer(Network(shape, weights.copy()), rate), 0
-    documents = (
-        pa.record_batch({"units": lexicon.value.read(batch["text"], lexicon.value.own_units)[2]}) for batch in batches
-    )
+    documents = (pa.record_batch({"units": lexicon.value.read(batch["text"])[1]}) for batch in batches)
     for batch in _gathered(documents, _count_units, _UNITS_AT_ONCE // 2):
         trainer.learn(batch["units"].values.to_numpy())
         tokens += _count_units(batch)
@@ -220,8 +232,8 @@ def _score_units(batches: Batches, shared: Broadcast, shape: Shape, weights: np.
 
     def documents() -> Batches:
         for batch in batches:
-            words, ranks, units = lexicon.read(batch["text"], len(lexicon.common_words))
-            ranks = ranks[words.codes]
+            words, units = lexicon.read(batch["text"])
+            ranks = lexicon.ranks(words.vocabulary)[words.codes]
             rare = np.flatnonzero(ranks < 0)
             rare_offsets = np.searchsorted(rare, words.offsets)
             unit_values, unit_offsets = from_lists(units)

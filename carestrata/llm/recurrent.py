@@ -1,17 +1,16 @@
 """A small gated recurrent network over a fixed set of units, as one task trains and evaluates it.
 
 The output is factored as in Mikolov et al., "Extensions of Recurrent Neural Network Language Model" (2011): one
-softmax picks a class and a second a member of that class, so a prediction costs two square roots of the number of
-units. Arrays hold one column per sequence.
+softmax picks a class and a second a member of that class, so a prediction never looks at all units. Arrays hold
+one column per sequence.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 
-from carestrata.llm.arrays import offsets_of, portions, ranges
+from carestrata.llm.arrays import owners_of, portions, ranges, run_offsets
 
 # The unit that ends a document. It is also the input before a document's first unit, with a state of zeros.
 END = 0
@@ -21,22 +20,28 @@ _PREDICTIONS_AT_ONCE = 8192
 
 @dataclass(frozen=True)
 class Shape:
-    """The sizes of a network. Unit ``u`` is member ``u % members`` of class ``u // members``."""
+    """The size of a network's state, and the units at which its classes begin and end."""
 
-    hidden: int = 16
-    classes: int = 32
-    members: int = 32
+    hidden: int
+    class_edges: tuple[int, ...]
+
+    @classmethod
+    def binned(cls, hidden: int, frequencies: np.ndarray, classes: int) -> "Shape":
+        """Classes with equal sums of root frequencies. The more a class is needed, the fewer members it has."""
+        roots = np.sqrt(frequencies)
+        bins = ((np.cumsum(roots) - roots) / roots.sum() * classes).astype(int)
+        return cls(hidden, tuple(run_offsets(bins).tolist()))
 
     @property
     def units(self) -> int:
-        return self.classes * self.members
+        return self.class_edges[-1]
 
     @property
     def matrices(self) -> list[tuple[int, ...]]:
         """The shapes of a network's matrices. The last column of the two output layers is their bias."""
         gates, read_out = (3 * self.hidden, self.hidden), self.hidden + 1
         embedding, gate_bias = (self.units, self.hidden), (3 * self.hidden, 1)
-        return [embedding, gates, gates, gate_bias, (self.classes, read_out), (self.classes, self.members, read_out)]
+        return [embedding, gates, gates, gate_bias, (len(self.class_edges) - 1, read_out), (self.units, read_out)]
 
     @property
     def size(self) -> int:
@@ -61,9 +66,9 @@ class Network:
             matrix[:] = random.normal(0, shape.hidden**-0.5, matrix.shape)
         # The update gates start out from nearly shut to open, which gives memories of different lengths.
         network.gate_bias[: shape.hidden, 0] = np.linspace(-1.5, 1, shape.hidden)
-        by_class = frequencies.reshape(shape.classes, shape.members)
-        network.to_class[:, -1] = np.log(by_class.sum(axis=1) / by_class.sum())
-        network.to_member[:, :, -1] = np.log(by_class / by_class.sum(axis=1, keepdims=True))
+        by_class = np.add.reduceat(frequencies, shape.class_edges[:-1])
+        network.to_class[:, -1] = np.log(by_class / by_class.sum())
+        network.to_member[:, -1] = np.log(frequencies / np.repeat(by_class, np.diff(shape.class_edges)))
         return network
 
     def log_likelihoods(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -144,7 +149,8 @@ class Network:
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of each target. With ``gradient``, add to it and also return that of the states."""
         order = np.argsort(targets, kind="stable")
-        classes, members = np.divmod(targets[order], self.shape.members)
+        targets, edges = targets[order], self.shape.class_edges
+        bounds = np.searchsorted(targets, edges)
         features = np.ones((len(targets), len(states) + 1), states.dtype)
         features[:, :-1] = states.T
         features = features.take(order, axis=0)
@@ -154,19 +160,19 @@ class Network:
             odds = weights @ features[rows].T
             odds -= odds.max(axis=0)
             np.exp(odds, out=odds)
-            odds *= 1 / odds.sum(axis=0)
-            cells = chosen * np.intp(len(chosen)) + np.arange(len(chosen))
-            probabilities[rows] *= odds.ravel()[cells]
+            scale, cells = 1 / odds.sum(axis=0), chosen * np.intp(len(chosen)) + np.arange(len(chosen))
+            probabilities[rows] *= odds.ravel()[cells] * scale
             if gradient:
+                odds *= scale
                 odds.ravel()[cells] -= 1
                 to_weights += odds @ features[rows]
                 to_features[rows] += odds.T @ weights
 
-        choose(self.to_class, (gradient or self).to_class, slice(None), classes)
-        for number, (start, stop) in enumerate(pairwise(offsets_of(np.bincount(classes)).tolist())):
-            if start < stop:
-                rows = slice(start, stop)
-                choose(self.to_member[number], (gradient or self).to_member[number], rows, members[rows])
+        choose(self.to_class, (gradient or self).to_class, slice(None), owners_of(bounds))
+        for members, rows in zip(map(slice, edges, edges[1:]), map(slice, bounds, bounds[1:])):
+            if rows.start < rows.stop and members.start + 1 < members.stop:
+                chosen = targets[rows] - members.start
+                choose(self.to_member[members], (gradient or self).to_member[members], rows, chosen)
         places = np.empty_like(order)
         places[order] = np.arange(len(order))
         log_probabilities = np.log(np.maximum(probabilities[places], np.finfo(np.float64).tiny))

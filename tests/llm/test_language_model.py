@@ -13,7 +13,7 @@ from carestrata.llm.recurrent import END, Network, Shape
 from tests.llm.corpora import ODD_TEXTS, documents, prose, records, with_clashes
 from tests.support import tuples
 
-SMALL = Shape(hidden=3, classes=2, members=3)
+SMALL = Shape(hidden=3, class_edges=(0, 1, 3, 6))
 
 
 def random_network() -> Network:
@@ -72,7 +72,7 @@ def test_counts_are_exact_and_word_order_is_learned(spark, monkeypatch):
         log_counts = sum(math.log10(count + 0.5) for count in own)
         total = counts.total() + 0.5 * (len(counts) + 1)
         assert row["base_score"] == pytest.approx(log_counts - len(own) * math.log10(total))
-        units, offsets = from_lists(model.lexicon.read(pa.array([row["text"] or ""]), 40)[2])
+        units, offsets = from_lists(model.lexicon.read(pa.array([row["text"] or ""]))[1])
         of_units = Network(model.shape, model.weights).log_likelihoods(units, offsets)[0] / math.log(10)
         assert row["score"] == pytest.approx(of_units + log_counts - np.log10(model.lexicon.masses[units]).sum(), 1e-4)
     by_id = {row["doc_id"]: row for row in rows}
