@@ -76,11 +76,12 @@ OPTIONS = {
     "file-bytes": dict(type=int, default=TARGET_FILE_BYTES, help="size that files should have"),
     "job": dict(required=True, choices=STREAMING_JOBS, help="what to keep current"),
     "interval": dict(help="how often to look for new files, such as '5 minutes' (default: catch up and end)"),
-    "files-per-batch": dict(type=int, help="how many new files a batch takes (default: all)"),
+    "files-per-batch": dict(type=int, help="how many new files a batch takes (default: up to 32 GiB)"),
     "months": dict(nargs=2, type=date.fromisoformat, help="a day each of the first and last month (default: all)"),
     "salt-file": dict(required=True, help="file that holds the secret salt"),
     "learner": dict(required=True, choices=LEARNERS, help="what to learn"),
     "run-id": dict(required=True, help="name of the run; give it again to resume"),
+    "run-name": dict(help="name of the run; give it again in a retry, which then logs no source twice"),
     "registry": dict(help="YAML or JSON file of sources (default: the table source_registry in bronze)"),
     "path-prefix": dict(default="bronze", help="what the registry's paths call the bronze location"),
     "dates": dict(nargs="+", type=date.fromisoformat, help="run dates (default: every date that has files)"),
@@ -92,6 +93,7 @@ OPTIONS = {
     "input": dict(required=True, help="path or glob of the files"),
     "format": dict(required=True, help="csv (claims), fhir_json (patients) or json (trials)"),
     "one-per-line": dict(action="store_true", help="each line of a JSON file is a document"),
+    "multi-line": dict(action="store_true", help="quoted cells of a CSV file may hold line breaks"),
     "name": dict(required=True, help="name of the query, as listed by the command 'queries'"),
     "parameters": dict(nargs="+", default=(), metavar="NAME=VALUE", help="parameters of the job; times are UTC"),
     "output": dict(help="new folder to write the result to (default: show its first rows)"),
@@ -110,7 +112,8 @@ def _optional_parameters(job: Callable) -> dict[str, inspect.Parameter]:
 
 def _arguments(job: Callable, assignments: Sequence[str]) -> dict[str, object]:
     """``NAME=VALUE`` texts as keyword arguments of the types that a job declares."""
-    parsers = {int: int, float: float, date: date.fromisoformat, datetime: _utc_time}
+    parsers = {int: int, float: float, datetime: _utc_time}
+    parsers |= dict.fromkeys((date, date | None), date.fromisoformat)
     parameters, arguments = _optional_parameters(job), {}
     for name, _, text in (assignment.partition("=") for assignment in assignments):
         if name not in parameters:
@@ -140,21 +143,21 @@ class Commands:
             self._show(checks.orderBy(passed))
             return 0 if checks.where(~passed).isEmpty() else CHECK_FAILED
 
-    def _audit(self, verdicts: DataFrame, audit_log: str) -> int:
+    def _audit(self, verdicts: DataFrame, audit_log: str, run_name: str | None) -> int:
         with cached(verdicts):
-            append_statistics(VersionedTable(self._spark, audit_log), verdicts, self._now)
+            append_statistics(VersionedTable(self._spark, audit_log), verdicts, self._now, run_name)
             return self._verdict(verdicts, F.col("status") == "passed")
 
-    def validate(self, bronze, audit_log, registry, path_prefix, dates):
+    def validate(self, bronze, audit_log, registry, path_prefix, dates, run_name):
         """Check that every registered source delivered, and append its statistics to the audit log."""
         location = Bronze(self._spark, bronze, path_prefix=path_prefix)
-        return self._audit(validate_sources(location, self._sources(bronze, registry), dates), audit_log)
+        return self._audit(validate_sources(location, self._sources(bronze, registry), dates), audit_log, run_name)
 
-    def validate_exports(self, bronze, audit_log, registry, path_prefix, run_date, one_per_line):
+    def validate_exports(self, bronze, audit_log, registry, path_prefix, run_date, run_name, one_per_line, multi_line):
         """As validate, for sources whose files are too large to be read whole."""
         location, sources = Bronze(self._spark, bronze, path_prefix=path_prefix), self._sources(bronze, registry)
-        verdicts = union_by_name(validate_export(location, source, run_date, one_per_line) for source in sources)
-        return self._audit(verdicts, audit_log)
+        verdicts = [validate_export(location, source, run_date, one_per_line, multi_line) for source in sources]
+        return self._audit(union_by_name(verdicts), audit_log, run_name)
 
     def pack(self, bronze, target, dates):
         """Append the files of dated folders to landing tables, skipping those that are already there."""
@@ -174,13 +177,13 @@ class Commands:
             else:
                 self._show(profile(files))
 
-    def profile_export(self, input, format, one_per_line):
+    def profile_export(self, input, format, one_per_line, multi_line):
         """Profile files named by a path."""
-        self._show(profile_export(self._spark, input, format, one_per_line))
+        self._show(profile_export(self._spark, input, format, one_per_line, multi_line))
 
-    def load_export(self, input, format, one_per_line, silver):
+    def load_export(self, input, format, one_per_line, multi_line, silver):
         """Overwrite a silver table from files named by a path."""
-        load_export(input, format, self._layer(silver), one_per_line)
+        load_export(input, format, self._layer(silver), one_per_line, multi_line=multi_line)
 
     def load_records(self, bronze, records, registry, path_prefix):
         """Load each registered source into a table of records, partitioned as the registry says."""

@@ -3,7 +3,6 @@
 import json
 import posixpath
 import uuid
-from collections.abc import Iterator
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -29,21 +28,21 @@ class FileSystem:
         system, resolved = self.resolve(path)
         return system.makeQualified(resolved).toString()
 
-    def file_sizes(self, path: str) -> Iterator[int]:
-        """The bytes in a file, or in each file below a folder. Only as many as are asked for are listed."""
+    def size(self, path: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
         system, resolved = self.resolve(path)
-        listing = system.listFiles(resolved, True)
-        while listing.hasNext():
-            yield listing.next().getLen()
-
-    def empty_files(self, folder: str) -> list[tuple[str, int]]:
-        """The URI and the modification time, in milliseconds, of each visible file of zero bytes in a folder."""
-        system, resolved = self.resolve(folder)
-        return [
-            (entry.getPath().toUri().toString(), entry.getModificationTime())
-            for entry in system.listStatus(resolved)
-            if entry.getLen() == 0 and entry.isFile() and not entry.getPath().getName().startswith((".", "_"))
-        ]
+        return system.getContentSummary(resolved).getLength()
+
+    def is_file(self, path: str) -> bool:
+        system, resolved = self.resolve(path)
+        return system.exists(resolved) and system.getFileStatus(resolved).isFile()
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Move a file or folder to a path that is still free."""
+        (system, resolved), target = self.resolve(path), self._path_type(new_path)
+        system.mkdirs(target.getParent())
+        if system.exists(target) or not system.rename(resolved, target):
+            raise OSError(f"{path} couldn't be moved to {new_path}")
 
     def count_files(self, pattern: str) -> int:
         """How many files match a glob pattern or lie below a folder that does."""

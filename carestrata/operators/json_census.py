@@ -1,10 +1,11 @@
 """Discover the fields of JSON documents whose schema isn't known.
 
-Walking a tree of unknown depth is the one thing in this library that Spark's expressions can't do in a
+Walking a tree of unknown depth is something that Spark's expressions can't do in a
 single pass, so it runs in Python on Arrow batches. Each batch yields only its counts.
 """
 
 import json
+import re
 from collections.abc import Iterator
 from itertools import repeat
 from types import SimpleNamespace
@@ -28,12 +29,35 @@ def field_census(documents: DataFrame, body: str) -> DataFrame:
     def refuse(constant: str) -> None:
         raise ValueError(f"{constant} isn't JSON")
 
+    def decode_in_steps(decoder: json.JSONDecoder, text: str) -> object:
+        """Decode without recursion: each container on its own, with a placeholder for every container inside it."""
+        unclosed = [([], [])]
+        for piece in re.findall(r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++|.', text, re.DOTALL):
+            if piece in "[{":
+                unclosed.append(([], []))
+            unclosed[-1][0].append(piece)
+            if piece in "]}" and len(unclosed) > 1:
+                pieces, containers = unclosed.pop()
+                outline, inner = decoder.decode("".join(pieces)), iter(containers)
+                members = outline if type(outline) is tuple else zip(repeat(None), outline)
+                filled = [(name, next(inner) if type(value) is list else value) for name, value in members]
+                unclosed[-1][0].append("[]")
+                unclosed[-1][1].append(tuple(filled) if type(outline) is tuple else [value for _, value in filled])
+        [(pieces, containers)] = unclosed
+        return containers[0] if decoder.decode("".join(pieces)) == [] else None
+
+    def decode(decoder: json.JSONDecoder, text: str) -> object:
+        try:
+            return decoder.decode(text)
+        except RecursionError:
+            return decode_in_steps(decoder, text)
+
     def objects_in(texts: pa.Array) -> Iterator[tuple]:
         decoder = json.JSONDecoder(object_pairs_hook=tuple, parse_int=float, parse_constant=refuse)
         for text in texts.drop_null().to_pylist():
             try:
-                root = decoder.decode(text)
-            except (ValueError, RecursionError):
+                root = decode(decoder, text)
+            except ValueError:
                 continue
             if type(root) is tuple:
                 yield root

@@ -1,10 +1,14 @@
-"""Compare a table's columns with the expected ones. Only the schema is read, so no job runs."""
+"""Compare a table's columns with the expected ones. No job runs for it."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from carestrata.workspace import observed
 
 log = logging.getLogger(__name__)
 
@@ -45,3 +49,15 @@ def check_schema(rows: DataFrame, expected: Mapping[str, str], name: str, strict
         raise SchemaMismatch(message)
     log.warning(message)
     return findings
+
+
+@contextmanager
+def checking_fields(records: DataFrame, expected: Sequence[str], name: str) -> Iterator[DataFrame]:
+    """Count, while the block stores the records, how many lack each expected field, and log that afterwards.
+
+    Fields that were parsed under a declared schema always exist as columns, so only the data can show their absence.
+    """
+    absent = Observation()
+    yield records.observe(absent, *(F.count_if(F.col(field).isNull()).alias(field) for field in expected))
+    if findings := [f"{field} in {count}" for field, count in observed(absent).items() if count]:
+        log.warning("%s has records with absent or mistyped fields: %s", name, ", ".join(findings))

@@ -16,31 +16,39 @@ AUDIT_LOG_SCHEMA = "source_name string, run_date date, row_count bigint, null_co
 EXAMPLE_RUN_TIME = datetime(2026, 4, 5)
 
 _STATISTICS = ["source_name", "run_date", "row_count", "null_count"]
-_RUN_ENTRY = ["source_name", "run_date", "logged_at"]
+_RUN_ENTRY = ["source_name", "run_date", "run_id"]
+
+
+def _stored_entries(audit_log: VersionedTable) -> DataFrame:
+    entries = audit_log.read_or_empty(AUDIT_LOG_SCHEMA)
+    return entries if "run_id" in entries.columns else entries.withColumn("run_id", F.lit(None).cast("string"))
 
 
 def read_audit_log(audit_log: VersionedTable) -> DataFrame:
     """The log's entries; none if it hasn't been created yet."""
-    return audit_log.read_or_empty(AUDIT_LOG_SCHEMA)
+    return _stored_entries(audit_log).drop("run_id")
 
 
 def adopt_history(audit_log: VersionedTable, history: DataFrame) -> None:
     """Start a new log with the entries of an older one. Columns that they lack are null."""
     if not audit_log.exists:
-        audit_log.append(read_audit_log(audit_log).unionByName(history, allowMissingColumns=True))
+        audit_log.append(_stored_entries(audit_log).unionByName(history, allowMissingColumns=True))
 
 
-def append_statistics(audit_log: VersionedTable, verdicts: DataFrame, run_time: datetime) -> int:
+def append_statistics(
+    audit_log: VersionedTable, verdicts: DataFrame, run_time: datetime, run_id: str | None = None
+) -> int:
     """Log the sources that could be counted, whether they passed or were empty; return how many entries.
 
-    A source and date is skipped if this run has logged it already, or any run with the same counts. So a
-    retry adds nothing, while a later run logs a date that late files have grown. The entries appear at once.
+    Each entry is stored with its run's id, by default the run time. A run logs a source and date once, whatever a
+    retry finds, and every other run logs them again. The entries appear at once.
     """
-    logged_at = F.when(F.col("status") == "passed", run_time.strftime("%Y-%m-%dT%H:%M:%S"))
+    logged_at = F.when(F.col("status") == "passed", run_time.strftime("%Y-%m-%dT%H:%M:%S")).alias("logged_at")
     counted = verdicts.where(F.col("status").isin("passed", "empty"))
-    entries = counted.select(*_STATISTICS, logged_at.alias("logged_at"))
-    logged = read_audit_log(audit_log)
-    fresh = entries.join(logged, _STATISTICS, "left_anti").join(logged, _RUN_ENTRY, "left_anti")
+    entries = counted.select(*_STATISTICS, logged_at, F.lit(run_id or run_time.isoformat()).alias("run_id"))
+    if audit_log.exists and "run_id" not in audit_log.schema.names:
+        audit_log.overwrite(_stored_entries(audit_log))
+    fresh = entries.join(_stored_entries(audit_log), _RUN_ENTRY, "left_anti")
     fresh, count = materialize_measured(fresh.select(entries.columns), "audit-entries", F.count("*"))
     if count:
         audit_log.append(fresh)

@@ -1,17 +1,18 @@
 """Claims extracts: CSV files whose headers differ from sender to sender and over time."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.csv_text import csv_cells
-from carestrata.functions.text import is_missing, parse_number
+from carestrata.functions.text import is_missing, parse_number, sanitized
 from carestrata.sinks.tables import Layer
 from carestrata.sources.bronze import landed_files
 from carestrata.sources.csv_files import csv_records, position_of, split_csv_files
 from carestrata.sources.tables import CLAIM_TEXT_COLUMNS
+from carestrata.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -25,38 +26,29 @@ REQUIRED_TEXT_COLUMNS = ("facility_id", "facility_name", "period")
 EXPECTED_NAMES = (*REQUIRED_TEXT_COLUMNS, *SPENDING_RENAMES)
 
 OTHER_COLUMNS = "other_columns"
-MAX_DISCOVERED_COLUMNS = 200
 
 
-def record_headers(files: DataFrame, layer: Layer, table: str, expected: Sequence[str] = EXPECTED_NAMES) -> DataFrame:
-    """Store each file's header with what is wrong with it, and log how many files have each fault.
+def record_headers(lines: DataFrame, layer: Layer, table: str, expected: Sequence[str] = EXPECTED_NAMES) -> DataFrame:
+    """Of CSV records that were read ``with_headers``, store the headers with their faults and return the records.
 
-    A file is ``rejected`` if its names collide. One that has ``absent`` columns is read all the same.
+    A file is ``rejected`` if its names collide. One that has ``absent`` columns is read all the same. How many files
+    have each fault is logged. The bodies are read once for both results.
     """
+    lines = materialize(lines, "csv-records")
     absent = F.when(F.size("names") > 0, F.array_except(F.lit(list(expected)).cast("array<string>"), "names"))
-    headers = split_csv_files(files).withColumns({"rejected": F.col("header_collision"), "absent": absent})
-    headers = headers.select("file_id", "file_path", "drop_date", "header", "names", "rejected", "absent")
+    headers = (
+        lines.where(F.col("record_no") == 0)
+        .select("file_id", "file_path", "drop_date", "header", F.transform("header", sanitized).alias("names"))
+        .withColumns({"rejected": F.size(F.array_distinct("names")) < F.size("names"), "absent": absent})
+    )
     faults = Observation()
     counts = [F.count_if("rejected").alias("rejected"), F.count_if(F.array_size("absent") > 0).alias("incomplete")]
-    stored = layer.publish(table, headers.observe(faults, *counts))
+    layer.overwrite(table, headers.observe(faults, *counts))
     if rejected := faults.get["rejected"]:
         log.warning("Rejected %d files whose column names collide; they are listed in %s", rejected, layer.path(table))
     if incomplete := faults.get["incomplete"]:
         log.warning("%d files lack an expected column; they are listed in %s", incomplete, layer.path(table))
-    return stored
-
-
-def discover_columns(headers: DataFrame, taken: Collection[str]) -> list[str]:
-    """The names in the accepted files' headers that can become columns beside those already ``taken``.
-
-    A file without a header would turn its first record into column names, so only the most widely used
-    names become columns. Readers keep the cells under every further name in the map ``other_columns``.
-    """
-    name = F.col("name")
-    names = headers.where(~F.col("rejected")).select(F.explode("names").alias("name"))
-    usable = names.where(~name.isin(*taken, "record_no", OTHER_COLUMNS, "") & ~name.startswith("_"))
-    common = usable.groupBy(name).count().orderBy(F.desc("count"), name).take(MAX_DISCOVERED_COLUMNS)
-    return [row.name for row in common]
+    return lines.where(F.col("record_no") > 0).drop("header")
 
 
 def _uses_of(name: Column) -> Column:
@@ -120,9 +112,9 @@ def schema_findings(files: DataFrame) -> DataFrame:
 
 def claim_files_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all claims files as one table of text, columns matched by their sanitized names."""
-    files = landed_files(spark, data_dir, "claim_files")
-    record_headers(files, Layer.scratch(spark, "bronze"), "claim_file_headers")
-    return csv_records(files, CLAIM_TEXT_COLUMNS).select("file_id", "record_no", *CLAIM_TEXT_COLUMNS)
+    lines = csv_records(landed_files(spark, data_dir, "claim_files"), CLAIM_TEXT_COLUMNS, with_headers=True)
+    records = record_headers(lines, Layer.scratch(spark, "bronze"), "claim_file_headers")
+    return records.select("file_id", "record_no", *CLAIM_TEXT_COLUMNS)
 
 
 def claim_headers_sanitize(spark: SparkSession, data_dir: str) -> DataFrame:

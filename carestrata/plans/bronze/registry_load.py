@@ -5,30 +5,29 @@ from collections.abc import Sequence
 from functools import partial
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.text import as_column, sanitize_name
 from carestrata.operators.columns import union_by_name
-from carestrata.operators.schema_check import check_schema
-from carestrata.plans.bronze.claim_files import EXPECTED_NAMES, OTHER_COLUMNS, discover_columns, record_headers
+from carestrata.operators.schema_check import checking_fields
+from carestrata.plans.bronze.claim_files import EXPECTED_NAMES, OTHER_COLUMNS, record_headers
+from carestrata.plans.bronze.validation import RECORD_LISTS
 from carestrata.session import side_by_side
 from carestrata.sinks.tables import Layer
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.csv_files import csv_records
-from carestrata.sources.fhir import FIELD_TYPES, read_resources
+from carestrata.sources.fhir import FIELD_TYPES, bundle_schema, resources_of
+from carestrata.sources.json_files import log_faults, parse_documents, with_record_texts
 from carestrata.sources.literals import no_rows
 from carestrata.sources.registry import KNOWN_FORMATS, Source, registry_from_table
-from carestrata.sources.trials import CORE_COLUMNS, STUDY_FIELDS, read_studies
+from carestrata.sources.tables import EXTRACT_COLUMNS
+from carestrata.sources.trials import CORE_COLUMNS, STUDY_FIELDS, document_schema, studies_of
 
 log = logging.getLogger(__name__)
 
-# Per format: the text columns that its records should have, and for JSON the field that can partition them.
-EXPECTED_COLUMNS = {
-    "csv": EXPECTED_NAMES,
-    "json": CORE_COLUMNS,
-    "fhir_json": ("resourceType", "id"),
-}
+# Per JSON format: the fields that its records should have, and the one that can partition them.
+EXPECTED_FIELDS = {"json": CORE_COLUMNS, "fhir_json": ("resourceType", "id")}
 JSON_PARTITION_FIELDS = {"json": "status", "fhir_json": "resourceType"}
 
 
@@ -36,21 +35,17 @@ def records_table(source: Source) -> str:
     return f"{quote(source.name, safe='')}_records"
 
 
-def _records(files: DataFrame, source: Source, layer: Layer) -> DataFrame:
-    if source.format == "csv":
-        expected = EXPECTED_NAMES if source.schema_check else ()
-        headers = record_headers(files, layer, f"{records_table(source)}_headers", expected)
-        return csv_records(files, discover_columns(headers, files.columns), rest=OTHER_COLUMNS)
-    if source.format == "json":
-        return read_studies(files, list(STUDY_FIELDS))
-    return read_resources(files, *FIELD_TYPES)
+def _json_records(files: DataFrame, source_format: str, faults: Observation) -> DataFrame:
+    is_fhir, columns = source_format == "fhir_json", list(STUDY_FIELDS)
+    documents = parse_documents(files, bundle_schema(FIELD_TYPES) if is_fhir else document_schema(columns), faults)
+    documents = with_record_texts(documents, RECORD_LISTS[source_format])
+    return resources_of(documents) if is_fhir else studies_of(documents, columns)
 
 
-def _partition_value(records: DataFrame, source: Source) -> Column:
+def _partition_value(source: Source) -> Column:
     if source.format == "csv" and source.partition_by is not None:
         name = sanitize_name(source.partition_by)
-        csv_columns = records.columns[records.columns.index("record_no") + 1 : records.columns.index(OTHER_COLUMNS)]
-        return as_column(name) if name in csv_columns else F.try_element_at(OTHER_COLUMNS, F.lit(name))
+        return as_column(name) if name in EXTRACT_COLUMNS else F.try_element_at(OTHER_COLUMNS, F.lit(name))
     if source.format != "csv" and source.partition_by == JSON_PARTITION_FIELDS[source.format]:
         return F.nullif(source.partition_by, F.lit(""))
     return F.lit(None).cast("string")
@@ -63,14 +58,31 @@ def _folder_name(value: Column) -> Column:
 
 
 def load_source(bronze: Bronze, source: Source, layer: Layer) -> None:
-    """Overwrite the source's table, with a folder per ``partition_value``, which the rows keep exactly."""
+    """Overwrite the source's table, with a folder per ``partition_value``, which the rows keep exactly.
+
+    Records are stored whole. Beside the declared columns, a CSV record has its other cells in the map
+    ``other_columns``, and a JSON record its own text in ``record_json``.
+    """
+
+    def store(records: DataFrame) -> None:
+        placed = records.withColumn("partition_value", _partition_value(source))
+        placed = placed.withColumn("partition", _folder_name(F.col("partition_value")))
+        layer.overwrite(records_table(source), placed, ["partition"])
+
     files = bronze.files_under(source.fixed_prefix).where(source.owns(F.col("file_path"), F.col("drop_date")))
-    records = _records(files, source, layer)
+    if source.format == "csv":
+        lines = csv_records(files, EXTRACT_COLUMNS, rest=OTHER_COLUMNS, with_headers=True)
+        expected = EXPECTED_NAMES if source.schema_check else ()
+        store(record_headers(lines, layer, f"{records_table(source)}_headers", expected))
+        return
+    faults = Observation()
+    records = _json_records(files, source.format, faults)
     if source.schema_check:
-        check_schema(records, dict.fromkeys(EXPECTED_COLUMNS[source.format], "string"), source.name)
-    records = records.withColumn("partition_value", _partition_value(records, source))
-    records = records.withColumn("partition", _folder_name(F.col("partition_value")))
-    layer.overwrite(records_table(source), records, ["partition"])
+        with checking_fields(records, EXPECTED_FIELDS[source.format], source.name) as checked:
+            store(checked)
+    else:
+        store(records)
+    log_faults(faults, source.name)
 
 
 def load_sources(bronze: Bronze, sources: Sequence[Source], layer: Layer) -> list[Source]:

@@ -1,12 +1,13 @@
 """Validate, profile or load one delivery that is named by its path, such as a large export or a single file."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.filesystem import FileSystem
-from carestrata.functions.text import is_missing
+from carestrata.functions.text import as_column, is_missing
 from carestrata.operators.columns import sanitize_columns
 from carestrata.operators.dedup import latest_per_key
 from carestrata.operators.profiles import profile_columns
@@ -22,19 +23,21 @@ from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.fhir import read_resources
 from carestrata.sources.json_files import COUNTED_LIST, parse_documents
-from carestrata.sources.literals import literal_rows
+from carestrata.sources.literals import literal_rows, no_rows
 from carestrata.sources.plain_files import arrival_time, read_csv_text, read_json_bodies, with_inferred_types
 from carestrata.sources.registry import Source, require_known_format
 from carestrata.sources.trials import read_studies
 
 
-def validate_export(bronze: Bronze, source: Source, run_date: date, one_per_line: bool = False) -> DataFrame:
+def validate_export(
+    bronze: Bronze, source: Source, run_date: date, one_per_line: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The verdict on what a source delivered for a date, ready for the audit log. Its CSV files share a header."""
     spark, path = bronze.spark, bronze.location + source.path_for(run_date).removeprefix(bronze.path_prefix)
     files = FileSystem(spark).count_files(path)
     tallies = literal_rows(spark, [(files, 0, 0)], "files bigint, records bigint, nulls bigint")
     if files and source.format == "csv":
-        text = read_csv_text(spark, path)
+        text = read_csv_text(spark, path, multi_line)
         nulls = sum((is_missing(name).cast("int") for name in text.columns), F.lit(0))
         tallies = tallies.union(text.select(F.lit(0), F.lit(1), nulls))
     elif files and source.format in RECORD_LISTS:
@@ -45,6 +48,26 @@ def validate_export(bronze: Bronze, source: Source, run_date: date, one_per_line
     return verdicts(tallies.withColumns({name: F.lit(value) for name, value in identity.items()}))
 
 
+def tally_dated_exports(spark: SparkSession, folders: str, text_columns: Sequence[str]) -> DataFrame:
+    """Count the CSV exports in the folders that match a glob and end in a date; cells may hold line breaks.
+
+    Per ``drop_date``: its records, its missing cells, the records that span lines, and the characters in the
+    ``text_columns``. A reader that tears records apart or trims cells can't arrive at the same four numbers.
+    """
+    if not FileSystem(spark).count_files(folders):
+        counts = ("row_count", "null_count", "multiline_records", "text_length")
+        return no_rows(spark, ", ".join(["drop_date date", *(f"{name} bigint" for name in counts)]))
+    text = read_csv_text(spark, folders, multi_line=True)
+    cells = [as_column(name) for name in text.columns]
+    drop_date = F.regexp_extract("_metadata.file_path", r"(\d{4}-\d\d-\d\d)/[^/]+$", 1).try_cast("date")
+    return text.groupBy(drop_date.alias("drop_date")).agg(
+        F.count("*").alias("row_count"),
+        F.sum(sum(is_missing(cell).cast("int") for cell in cells)).alias("null_count"),
+        F.count_if(F.concat_ws("", *cells).contains("\n")).alias("multiline_records"),
+        F.sum(F.length(F.concat_ws("", *map(as_column, text_columns)))).alias("text_length"),
+    )
+
+
 def write_silver_claims_from_export(text: DataFrame, silver: Layer, received_at: datetime | None = None) -> None:
     """Overwrite ``hospital_claims`` with one row per facility of an export; absent columns are reported and null.
 
@@ -59,12 +82,17 @@ def write_silver_claims_from_export(text: DataFrame, silver: Layer, received_at:
 
 
 def load_export(
-    path: str, source_format: str, silver: Layer, one_per_line: bool = False, received_at: datetime | None = None
+    path: str,
+    source_format: str,
+    silver: Layer,
+    one_per_line: bool = False,
+    received_at: datetime | None = None,
+    multi_line: bool = False,
 ) -> None:
     """Overwrite the silver table that a format feeds: claims (csv), patients (fhir_json) or trials (json)."""
     require_known_format(source_format)
     if source_format == "csv":
-        write_silver_claims_from_export(read_csv_text(silver.spark, path), silver, received_at)
+        write_silver_claims_from_export(read_csv_text(silver.spark, path, multi_line), silver, received_at)
     else:
         write = write_silver_patients if source_format == "fhir_json" else write_silver_trials
         write(read_json_bodies(silver.spark, path, one_per_line, received_at), silver)
@@ -88,11 +116,13 @@ def profile_table(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_export(spark: SparkSession, path: str, source_format: str, one_per_line: bool = False) -> DataFrame:
+def profile_export(
+    spark: SparkSession, path: str, source_format: str, one_per_line: bool = False, multi_line: bool = False
+) -> DataFrame:
     """The short profile that suits a format."""
     require_known_format(source_format)
     if source_format == "csv":
-        return short_report(profile_table(with_inferred_types(read_csv_text(spark, path))))
+        return short_report(profile_table(with_inferred_types(read_csv_text(spark, path, multi_line))))
     bodies = read_json_bodies(spark, path, one_per_line)
     if source_format == "json":
         return profile_studies(read_studies(bodies))

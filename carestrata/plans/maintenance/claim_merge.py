@@ -1,6 +1,7 @@
 """Keep a table of one row per claim current by merging the feed week by week.
 
-A merge rewrites only the partitions that hold a claim it states again; others just get further files.
+Each merge adds a load with a folder per month. Of the earlier folders, only those that hold a claim that it
+states again are rewritten, without that claim; other loads stay untouched, also in the same month.
 The week is noted as applied in the same step that publishes its rows, with its size, so a restart goes on
 with the first unfinished week and a week that has grown since is merged again. Each claim remembers how
 many statements each week brought, which makes merging a week twice harmless.
@@ -51,24 +52,28 @@ def weekly_batches(feed: DataFrame, weeks: Collection[date]) -> DataFrame:
 def merge_batch(table: VersionedTable, batch: DataFrame, progress: dict | None = None) -> None:
     """Merge one week of :func:`weekly_batches` into a table partitioned by year and month."""
     incoming = batch.select("claim_id", "latest", F.create_map("week", "statements").alias("statements_by_week"))
-    folders = []
-    if table.exists:
-        restated = table.read().join(batch, "claim_id", "left_semi")
-        # One row per calendar month is fetched.
-        folders = table.folders_of(restated.select(*YEAR_MONTH).distinct().collect())
-        stored = table.read(folders).select(
-            "claim_id", F.struct(*_STATEMENT).alias("kept"), F.col("statements_by_week").alias("earlier")
-        )
-        this_week = F.col("statements_by_week")
-        other_weeks = F.map_filter("earlier", lambda week, _: ~F.map_contains_key(this_week, week))
-        incoming = stored.join(incoming, "claim_id", "full").select(
-            "claim_id",
-            F.greatest("kept", "latest").alias("latest"),
-            F.coalesce(F.map_concat(other_weeks, this_week), "earlier", this_week).alias("statements_by_week"),
-        )
     total = F.aggregate(F.map_values("statements_by_week"), F.lit(0).cast("bigint"), lambda so_far, more: so_far + more)
-    merged = incoming.select("claim_id", "latest.*", "statements_by_week", total.alias("version_count"))
-    table.replace(folders, merged, progress)
+    columns = ["claim_id", "latest.*", "statements_by_week", total.alias("version_count")]
+    if not table.version.folders:
+        table.append(incoming.select(columns), progress)
+        return
+    holders = table.read().select("claim_id", table.folder_of_row().alias("folder"))
+    # At most one row per current folder is fetched.
+    folders = [row.folder for row in holders.join(batch, "claim_id", "left_semi").select("folder").distinct().collect()]
+    stored = table.read(folders)
+    restated = stored.join(batch, "claim_id", "left_semi").select(
+        "claim_id", F.struct(*_STATEMENT).alias("kept"), F.col("statements_by_week").alias("earlier")
+    )
+    this_week = F.col("statements_by_week")
+    other_weeks = F.map_filter("earlier", lambda week, _: ~F.map_contains_key(this_week, week))
+    merged = incoming.join(restated, "claim_id", "left").select(
+        "claim_id",
+        F.greatest("kept", "latest").alias("latest"),
+        F.coalesce(F.map_concat(other_weeks, this_week), this_week).alias("statements_by_week"),
+    )
+    rows = merged.select(columns).unionByName(stored.join(batch, "claim_id", "left_anti"))
+    # Rewritten claims stay apart by their last week, or one restatement would tie old loads to the newest for good.
+    table.replace(folders, rows, progress, apart_by=F.array_max(F.map_keys("statements_by_week")))
 
 
 def merge_feed(feed: DataFrame, table: VersionedTable) -> list[date]:

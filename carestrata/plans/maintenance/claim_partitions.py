@@ -2,7 +2,7 @@
 
 from datetime import date, datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import month_index
@@ -14,7 +14,7 @@ from carestrata.plans.silver.claims import distinct_records, standardize_claims
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.tables import load_table
-from carestrata.workspace import new_folder
+from carestrata.workspace import new_folder, observed
 
 RECORDS_TABLE = "claim_records"
 
@@ -34,9 +34,16 @@ def write_claim_records(feed: DataFrame, silver: Layer) -> None:
 
 
 def refresh_months(feed: DataFrame, silver: Layer, first: date, last: date) -> None:
-    """Replace those months of ``claim_records`` in a range that the feed has rows for, and no others."""
+    """Replace the months of ``claim_records`` in a range, and no others. A month without rows ends up empty."""
     months = distinct_records(filter_afterwards(standardize_claims(feed), in_months(first, last)))
+    delivered = Observation()
+    months = months.observe(delivered, F.collect_set(month_index(F.col("year"), F.col("month"))).alias("months"))
     silver.overwrite_partitions(RECORDS_TABLE, months, YEAR_MONTH)
+    wanted = range(month_index(first.year, first.month), month_index(last.year, last.month) + 1)
+    stale = set(wanted) - set(observed(delivered).get("months") or ())
+    silver.drop_partitions(
+        RECORDS_TABLE, YEAR_MONTH, lambda year, month: bool(year) and month_index(int(year), int(month)) in stale
+    )
 
 
 def read_date_range(silver: Layer, first: date, last: date) -> DataFrame:

@@ -15,6 +15,7 @@ from carestrata.sources.bronze import Bronze
 from carestrata.sources.csv_files import split_csv_files
 from carestrata.sources.json_files import COUNTED_LIST, parse_documents
 from carestrata.sources.tables import load_table
+from carestrata.workspace import materialize, scratch_scope
 
 ACCEPTED_CLAIMS_TABLE = "accepted_claims"
 QUARANTINED_CLAIMS_TABLE = "quarantined_claims"
@@ -36,16 +37,19 @@ def with_claim_faults(feed: DataFrame) -> DataFrame:
 
 def quarantine_claims(feed: DataFrame, layer: Layer) -> None:
     """Write each distinct record to exactly one of two tables: cleaned if it is sound, else raw with reasons."""
-    checked, is_sound = with_claim_faults(feed), F.col("reasons") == ""
-    accepted = standardize_claims(distinct_records(filter_afterwards(checked, is_sound).drop("reasons")))
-    quarantined = distinct_records(filter_afterwards(checked, ~is_sound))
-    side_by_side(
-        layer.spark,
-        [
-            lambda: layer.overwrite(ACCEPTED_CLAIMS_TABLE, accepted, YEAR_MONTH),
-            lambda: layer.overwrite(QUARANTINED_CLAIMS_TABLE, quarantined),
-        ],
-    )
+    is_sound = F.col("is_sound") == 1
+    checked = with_claim_faults(distinct_records(feed)).withColumn("is_sound", (F.col("reasons") == "").cast("int"))
+    with scratch_scope(layer.spark):
+        # The feed is scanned and checked once, and each table then reads only its own folder.
+        checked = materialize(checked, "checked-claims", partition_by=["is_sound"])
+        accepted = standardize_claims(checked.where(is_sound).drop("is_sound", "reasons"))
+        side_by_side(
+            layer.spark,
+            [
+                lambda: layer.overwrite(ACCEPTED_CLAIMS_TABLE, accepted, YEAR_MONTH),
+                lambda: layer.overwrite(QUARANTINED_CLAIMS_TABLE, checked.where(~is_sound).drop("is_sound")),
+            ],
+        )
 
 
 def _unusable(files: DataFrame, kind: str, fault: str, has_fault: Column, records: Column) -> DataFrame:

@@ -84,7 +84,9 @@ def full_refresh(
     lakehouse.run_steps(
         run_id,
         {
-            "audit_log": lambda: append_statistics(lakehouse.audit_log, validate_sources(bronze, sources), run_time),
+            "audit_log": lambda: append_statistics(
+                lakehouse.audit_log, validate_sources(bronze, sources), run_time, run_id
+            ),
             **{table: partial(build_table, bronze, silver, table) for table in SILVER_TABLES},
         },
     )

@@ -1,6 +1,7 @@
 """Build silver claims and patients separately for each run date, and resume after a stop.
 
-The tables are partitioned by ``run_date``, and the latest row per key is chosen within a date. A
+The tables, ``hospital_claims_by_date`` and ``patients_by_date``, can share a layer with the current ones.
+They are partitioned by ``run_date``, and the latest row per key is chosen within a date. A
 ledger notes each finished date with the number of files it was built from. Dates whose entry still
 matches are skipped, so a restart redoes only unfinished dates and those that got late files.
 """
@@ -55,6 +56,10 @@ class DatedTable:
     date_column: str
     to_silver: Callable[[DataFrame], DataFrame]
 
+    @property
+    def stored_as(self) -> str:
+        return f"{self.name}_by_date"
+
 
 DATED_TABLES = (
     DatedTable(CLAIMS_TABLE, "claim_files", "standardized_date", _claims_by_date),
@@ -65,9 +70,9 @@ DATED_TABLES = (
 def _build_dates(bronze: Bronze, silver: Layer, table: DatedTable, file_counts: dict[date, int]) -> DataFrame:
     """Replace the partitions of some dates in one pass over their files; return their ledger entries."""
     dates = list(file_counts)
-    silver.overwrite_partitions(table.name, table.to_silver(bronze.files(table.file_kind, dates)), ["run_date"])
+    silver.overwrite_partitions(table.stored_as, table.to_silver(bronze.files(table.file_kind, dates)), ["run_date"])
 
-    stored = silver.read(table.name).where(F.col("run_date").isin(dates))
+    stored = silver.read(table.stored_as).where(F.col("run_date").isin(dates))
     undated = F.col(table.date_column).isNull().cast("int")
     tallies = union_by_name(
         [
@@ -81,7 +86,7 @@ def _build_dates(bronze: Bronze, silver: Layer, table: DatedTable, file_counts:
 def _backfill_table(
     bronze: Bronze, silver: Layer, table: DatedTable, run_dates: Sequence[date], dates_per_job: int
 ) -> DataFrame:
-    ledger = VersionedTable(bronze.spark, silver.path(f"{table.name}_backfill_ledger"))
+    ledger = VersionedTable(bronze.spark, silver.path(f"{table.stored_as}_ledger"))
     # Both have one row per calendar day.
     landed = dict(bronze.files(table.file_kind, run_dates).groupBy("drop_date").count().collect())
     finished = dict(ledger.read().select("run_date", "file_count").collect()) if ledger.exists else {}

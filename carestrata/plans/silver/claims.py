@@ -9,11 +9,11 @@ from carestrata.functions.dates import CLAIM_DATE_LAYOUTS, parse_date, period_en
 from carestrata.functions.text import is_missing, null_if_missing, or_sentinel, or_unknown, parse_number
 from carestrata.operators.dedup import drop_copies, latest_per_key
 from carestrata.operators.schema_check import check_schema
-from carestrata.plans.bronze.claim_files import OTHER_COLUMNS, SPENDING_RENAMES, discover_columns, record_headers
+from carestrata.plans.bronze.claim_files import OTHER_COLUMNS, SPENDING_RENAMES, record_headers
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sources.bronze import landed_files
 from carestrata.sources.csv_files import latest_csv_records
-from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, load_table
+from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, EXTRACT_COLUMNS, load_checked, load_table
 
 CLAIMS_TABLE = "hospital_claims"
 HEADERS_TABLE = "claim_file_headers"
@@ -103,10 +103,13 @@ def silver_claims(raw: DataFrame) -> DataFrame:
 
 
 def write_silver_claims(files: DataFrame, silver: Layer, keys: Sequence[str] = ("facility_id",)) -> None:
-    """Overwrite ``hospital_claims`` with the latest record per facility in the CSV files, all columns kept."""
-    headers = record_headers(files, silver, HEADERS_TABLE)
-    further = discover_columns(headers, [*files.columns, *CLAIM_TEXT_COLUMNS, *_DERIVED_COLUMNS])
-    records = latest_csv_records(files.drop("file_path"), [*CLAIM_TEXT_COLUMNS, *further], keys, rest=OTHER_COLUMNS)
+    """Overwrite ``hospital_claims`` with the latest record per facility in the CSV files.
+
+    The usual columns of an extract are columns of the table. The cells of all others, however many, are in the map
+    ``other_columns``.
+    """
+    lines = latest_csv_records(files, EXTRACT_COLUMNS, keys, rest=OTHER_COLUMNS, with_headers=True)
+    records = record_headers(lines, silver, HEADERS_TABLE).drop("file_path")
     silver.overwrite(CLAIMS_TABLE, silver_claims(records), YEAR_MONTH)
 
 
@@ -143,5 +146,5 @@ def claims_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def claims_latest_per_facility(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver claims table built from the feed: one typed row per facility, however many it sent."""
     silver = Layer.scratch(spark, "silver")
-    write_silver_claims_from_feed(load_table(spark, data_dir, "claim_feed"), silver)
+    write_silver_claims_from_feed(load_checked(spark, data_dir, "claim_feed"), silver)
     return silver.read(CLAIMS_TABLE).select(*_FEED_IDS, *_DESCRIPTION, *_DERIVED_COLUMNS).drop("end_date_raw")

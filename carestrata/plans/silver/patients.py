@@ -1,29 +1,20 @@
 """Silver patients, from the Patient resources of FHIR bundles."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import year_and_month
 from carestrata.operators.dedup import latest_per_key
-from carestrata.operators.schema_check import check_schema
+from carestrata.operators.schema_check import checking_fields
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sources.bronze import landed_files
 from carestrata.sources.fhir import DELIVERY_ORDER, PATIENT_FIELDS, patient_versions, read_resources
+from carestrata.sources.json_files import log_faults
 
 PATIENTS_TABLE = "patients"
 
 PATIENT_VALUES = ("birth_date", "gender", "last_name", "first_name")
 
-# The columns that readers of silver patients rely on, with their types.
-EXPECTED_PATIENT_COLUMNS = {
-    "patient_id": "string",
-    "birth_date": "date",
-    "gender": "string",
-    "last_name": "string",
-    "first_name": "string",
-    "ingestion_timestamp": "timestamp",
-}
-
 
 def delivered_patients(bundles: DataFrame) -> DataFrame:
     """Every Patient resource in the readable bundles, old versions and repeats included."""
@@ -31,14 +22,12 @@ def delivered_patients(bundles: DataFrame) -> DataFrame:
 
 
 def silver_patients(versions: DataFrame) -> DataFrame:
-    """Patient versions in the silver layout, their columns checked against the expected ones."""
-    patients = (
+    """Patient versions in the silver layout."""
+    return (
         versions.drop("drop_date", "file_id", "position")
         .withColumnRenamed("received_at", "ingestion_timestamp")
         .withColumns(year_and_month("birth_date"))
     )
-    check_schema(patients, EXPECTED_PATIENT_COLUMNS, PATIENTS_TABLE)
-    return patients
 
 
 def latest_patients(versions: DataFrame) -> DataFrame:
@@ -57,8 +46,12 @@ def load_patients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_silver_patients(bundles: DataFrame, silver: Layer) -> None:
-    """Overwrite ``patients``, partitioned by year and month of birth."""
-    silver.overwrite(PATIENTS_TABLE, latest_patients(delivered_patients(bundles)), YEAR_MONTH)
+    """Overwrite ``patients``, partitioned by year and month of birth, and report absent and mistyped fields."""
+    faults = Observation()
+    versions = patient_versions(read_resources(bundles, *PATIENT_FIELDS, faults=faults))
+    with checking_fields(latest_patients(versions), ("patient_id", *PATIENT_VALUES), PATIENTS_TABLE) as patients:
+        silver.overwrite(PATIENTS_TABLE, patients, YEAR_MONTH)
+    log_faults(faults, PATIENTS_TABLE)
 
 
 def patients_bronze_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.operators.dedup import latest_per_key
 from carestrata.operators.joins import skew_safe_join
 from carestrata.sinks.versioned import VersionedTable
 
+# The session setting that says how many buckets a new table gets, and its default. A table keeps its number.
+BUCKETS_SETTING, DEFAULT_BUCKETS = "spark.carestrata.state.buckets", 16
+
 
 class KeyedTable:
     """Of the rows upserted for a key, the table holds the one that is greatest in ``order``.
@@ -16,11 +20,19 @@ class KeyedTable:
     An upsert writes its own rows and folds in the newest earlier loads the way a binary counter
     carries: every second upsert takes one load along, every fourth two, and so on. After ``n`` upserts
     a row has been rewritten at most ``log2(n)`` times, and a read reconciles at most that many loads.
+    Loads that this object wrote and folded are deleted one upsert later.
+
+    A table that is searched by a ``lookup`` column is partitioned by a hash bucket of it and sorted by it,
+    so a search opens only the buckets of the values that it asks for.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str]):
-        self._stored = VersionedTable(spark, path)
-        self._schema = schema
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], order: Sequence[str], lookup: str = ""
+    ):
+        self._stored = VersionedTable(spark, path, ["bucket"], [lookup]) if lookup else VersionedTable(spark, path)
+        for_new_tables = int(spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        self._buckets = self._stored.version.progress.get("buckets", for_new_tables)
+        self._schema, self._lookup = schema, lookup
         self._row_type = StructType.fromDDL(schema)
         self.columns = self._row_type.names
         self.keys = list(keys)
@@ -37,12 +49,15 @@ class KeyedTable:
         """Merge a numbered batch, unless it was merged before the job last stopped."""
         if self.has_batch(batch_id):
             return
+        self._stored.remove_own_replaced()
         upserts = self._stored.version.number + 1
-        carries = (upserts & -upserts).bit_length() - 1
-        folded = self._stored.version.folders[-carries:] if carries else []
+        folded = self._stored.folders_after(upserts - (upserts & -upserts))
         if folded:
-            rows = self._stored.read(folded).union(rows.to(self._row_type))
-        self._stored.replace(folded, self.latest_of(rows), {"batch_id": batch_id})
+            rows = self._stored.read(folded).select(self.columns).union(rows.to(self._row_type))
+        latest = self.latest_of(rows)
+        if self._stored.partition_by:
+            latest = latest.withColumn("bucket", self._bucket())
+        self._stored.replace(folded, latest, {"batch_id": batch_id, "buckets": self._buckets})
 
     def read(self, wanted: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those whose keys are in ``wanted``."""
@@ -50,5 +65,15 @@ class KeyedTable:
 
     def versions(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows and some that they replaced: all, or those that agree with a row of ``matching``."""
-        rows = self._stored.read_or_empty(self._schema)
-        return rows if matching is None else skew_safe_join(rows, matching.distinct(), matching.columns, "left_semi")
+        if matching is None or not self._stored.exists:
+            return self._stored.read_or_empty(self._schema).select(self.columns)
+        folders = None
+        if self._stored.partition_by and self._lookup in matching.columns:
+            # At most one row per bucket is fetched.
+            folders = self._stored.folders_of(matching.select(self._bucket()).distinct().collect())
+        rows = self._stored.read(folders).select(self.columns)
+        return skew_safe_join(rows, matching.distinct(), matching.columns, "left_semi")
+
+    def _bucket(self) -> Column:
+        value = F.col(self._lookup).cast(self._row_type[self._lookup].dataType)
+        return F.pmod(F.xxhash64(value), self._buckets).cast("int")

@@ -1,6 +1,12 @@
-"""Named tables in a folder, written with Spark's own overwrite modes."""
+"""Named tables in a folder.
 
-from collections.abc import Sequence
+A table is rebuilt in a draft folder, which takes the table's place only once it is complete. What it replaces moves to
+``_replaced`` and is never deleted here, so that a bad load can be undone; clearing that is left to a retention job.
+"""
+
+import time
+import uuid
+from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
@@ -20,6 +26,7 @@ NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 
 _SCHEMA_FILE = "_schema.json"
 _SIGNS_OF_COMPLETION = (_SCHEMA_FILE, "_SUCCESS", "_delta_log")
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def spread_writers(spark: SparkSession, partition_by: Sequence[str]) -> AbstractContextManager:
@@ -59,28 +66,55 @@ class Layer:
 
     def exists(self, name: str) -> bool:
         """Whether a write of the table has run to its end."""
-        system = FileSystem(self.spark)
-        return any(system.exists(f"{self.path(name)}/{sign}") for sign in _SIGNS_OF_COMPLETION)
+        return self._complete_folder(name) is not None
 
     def read(self, name: str) -> DataFrame:
         """Read a table, its partition columns coming from the folder names. A half-written one is refused."""
-        system = FileSystem(self.spark)
-        reader = self.spark.read.format(self.table_format)
-        schema_file = f"{self.path(name)}/{_SCHEMA_FILE}"
-        if system.exists(schema_file):
-            reader = reader.schema(StructType.fromJson(system.read_json(schema_file)))
-        elif not self.exists(name):
+        system, folder = FileSystem(self.spark), self._complete_folder(name)
+        if folder is None:
             raise FileNotFoundError(f"There is no completely written table at {self.path(name)}")
+        reader = self.spark.read.format(self.table_format)
+        if system.exists(f"{folder}/{_SCHEMA_FILE}"):
+            reader = reader.schema(StructType.fromJson(system.read_json(f"{folder}/{_SCHEMA_FILE}")))
         with batched_listing(self.spark):
-            return reader.load(self.path(name))
+            return reader.load(folder)
 
     def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
-        """Replace the whole table."""
-        self._write(name, rows, partition_by, "static")
+        """Replace the whole table. If the write fails, the old rows stay readable."""
+        system, path = FileSystem(self.spark), self.path(name)
+        if self.table_format == "delta":
+            self._write(path, rows, partition_by, "static")
+            return
+        draft = f"{self.location}/_drafts/{name}-{uuid.uuid4().hex}"
+        self._write(draft, rows, partition_by, "static")
+        if system.exists(path):
+            system.rename(path, f"{self.location}/_replaced/{name}/{time.time_ns()}")
+        system.rename(draft, path)
+        self.spark.catalog.refreshByPath(path)
 
     def overwrite_partitions(self, name: str, rows: DataFrame, partition_by: Sequence[str]) -> None:
-        """Replace the partitions that the rows fall in, and leave the files of all others untouched."""
-        self._write(name, rows, partition_by, "dynamic")
+        """Replace the partitions that the rows fall in, and leave the files of all others untouched.
+
+        A table that is laid out by other columns is refused, as the mixture would be unreadable.
+        """
+        system, level = FileSystem(self.spark), self.path(name)
+        for column in (*partition_by, None):
+            entries = [entry.rpartition("/")[2] for entry in system.glob(f"{level}/[!_.]*")]
+            if any((entry.partition("=")[0] if "=" in entry else None) != column for entry in entries):
+                raise ValueError(f"{self.path(name)} isn't partitioned by {', '.join(partition_by)}")
+            level = f"{level}/{min(entries, default='*')}"
+        self._write(self.path(name), rows, partition_by, "dynamic")
+
+    def drop_partitions(self, name: str, partition_by: Sequence[str], is_dropped: Callable[..., bool]) -> None:
+        """Take out the partitions whose values, given as text or None, pass a test."""
+        system, table = FileSystem(self.spark), self.path(name)
+        aside = f"{self.location}/_replaced/{name}/partitions-{time.time_ns()}"
+        for folder in system.glob("/".join([table, *(f"{column}=*" for column in partition_by)])):
+            levels = folder.split("/")[-len(partition_by) :]
+            if is_dropped(*(None if level.endswith(NULL_FOLDER) else level.partition("=")[2] for level in levels)):
+                if self.table_format == "delta":
+                    raise ValueError(f"{folder} must be removed through its table's own DELETE")
+                system.rename(folder, "/".join([aside, *levels]))
 
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the whole table and return it as stored."""
@@ -94,21 +128,27 @@ class Layer:
 
     def stream_writer(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataStreamWriter:
         """A writer that appends a stream to the table. Readers see only the batches that were committed."""
-        self._keep_schema(name, rows)
+        self._keep_schema(self.path(name), rows)
         writer = clustered_for_writing(rows, partition_by).writeStream.format(self.table_format)
         return writer.option("path", self.path(name)).partitionBy(*partition_by)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str], extent: str) -> None:
+    def _complete_folder(self, name: str) -> str | None:
+        """The table's folder; after a stop between the two moves of a switch, that of the table before."""
+        system, folder = FileSystem(self.spark), self.path(name)
+        if not system.exists(folder) and system.glob(f"{self.location}/_drafts/{name}-*/{_SCHEMA_FILE}"):
+            folder = max(system.glob(f"{self.location}/_replaced/{name}/[0-9]*"), default=folder)
+        return folder if any(system.exists(f"{folder}/{sign}") for sign in _SIGNS_OF_COMPLETION) else None
+
+    def _write(self, folder: str, rows: DataFrame, partition_by: Sequence[str], extent: str) -> None:
         writer = clustered_for_writing(rows, partition_by).write.option("partitionOverwriteMode", extent)
         if self.table_format == "parquet":
             writer = writer.options(**NO_CHECKSUM_FILES)
         with spread_writers(self.spark, partition_by):
-            writer.save(self.path(name), self.table_format, "overwrite", list(partition_by) or None)
-        self._keep_schema(name, rows)
+            writer.save(folder, self.table_format, "overwrite", list(partition_by) or None)
+        self._keep_schema(folder, rows)
 
-    def _keep_schema(self, name: str, rows: DataFrame) -> None:
+    def _keep_schema(self, folder: str, rows: DataFrame) -> None:
         """Folder names carry no types and an empty table has no files, so the schema is kept beside them."""
         system = FileSystem(self.spark)
-        schema_file = f"{self.path(name)}/{_SCHEMA_FILE}"
-        if self.table_format != "delta" and not system.exists(schema_file):
-            system.publish_json(schema_file, rows.schema.jsonValue())
+        if self.table_format != "delta" and not system.exists(f"{folder}/{_SCHEMA_FILE}"):
+            system.publish_json(f"{folder}/{_SCHEMA_FILE}", rows.schema.jsonValue())

@@ -7,6 +7,7 @@ between. One job writes to a table at a time.
 """
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -16,10 +17,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
-from carestrata.sinks.tables import NO_CHECKSUM_FILES, batched_listing, clustered_for_writing, spread_writers
+from carestrata.sinks.tables import (
+    NO_CHECKSUM_FILES,
+    NULL_FOLDER,
+    batched_listing,
+    clustered_for_writing,
+    spread_writers,
+)
 from carestrata.sources.literals import no_rows
 
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
@@ -35,15 +41,20 @@ class Version:
 
 
 class VersionedTable:
-    """A table at ``path``, optionally partitioned by integer or date columns, as its first write decides."""
+    """A table at ``path``, optionally partitioned by integer or date columns, as its first write decides.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    With ``sort_by``, the rows of each file are written in that order.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()):
         self.spark = spark
         self._system = FileSystem(spark)
         self.path = self._system.absolute(path)
-        published = self._system.glob(f"{self.path}/_versions/*.json")
-        self.version = Version(**self._system.read_json(published[-1])) if published else Version()
-        self.partition_by = tuple(self.version.partition_by if published else partition_by)
+        newest = self._newest_number()
+        self.version = Version(**self._system.read_json(self._list_file(newest))) if newest else Version()
+        self.partition_by = tuple(self.version.partition_by if newest else partition_by)
+        self._sort_by = tuple(sort_by)
+        self._own_folders: set[str] = set()
 
     @property
     def exists(self) -> bool:
@@ -83,18 +94,34 @@ class VersionedTable:
         """The current folders of some partitions, each given as its values of ``partition_by``."""
         wanted = {
             "/".join(
-                f"{column}={_NULL_FOLDER if value is None else value}"
+                f"{column}={NULL_FOLDER if value is None else value}"
                 for column, value in zip(self.partition_by, values, strict=True)
             )
             for values in partitions
         }
         return [name for name in self.version.folders if name.partition("/")[2] in wanted]
 
+    def folders_after(self, number: int) -> list[str]:
+        """The current folders that were written after a version."""
+        return [name for name in self.version.folders if int(name.removeprefix("load=v").partition("-")[0]) > number]
+
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or never published; a retention job may remove them between runs."""
         unused = set(self._written_folders("*")) - set(self.version.folders)
         return [f"{self.path}/{name}" for name in sorted(unused)]
 
+    def remove_own_replaced(self) -> None:
+        """Delete the folders that this very object wrote and has replaced since. No reader may still need them."""
+        for name in self._own_folders - set(self.version.folders):
+            system, own_folder = self._system.resolve(f"{self.path}/{name}")
+            system.delete(own_folder, True)
+            self._own_folders.remove(name)
+
+    def folder_of_row(self) -> Column:
+        """For the rows of :meth:`read`, the one of the current folders that holds each."""
+        depth = 1 + len(self.partition_by)
+        return F.substring_index(F.substring_index("_metadata.file_path", "/", -depth - 1), "/", depth)
+
     def append(self, rows: DataFrame, progress: Mapping | None = None, apart_by: Column | None = None) -> None:
         """Add rows. With ``apart_by``, such as a delivery date, each value gets files of its own."""
         self._commit(rows, (), progress, apart_by=apart_by)
@@ -104,10 +131,26 @@ class VersionedTable:
         self._commit(rows, self.version.folders, progress)
 
     def replace(
-        self, folders: Collection[str], rows: DataFrame, progress: Mapping | None = None, cluster: bool = True
+        self,
+        folders: Collection[str],
+        rows: DataFrame,
+        progress: Mapping | None = None,
+        apart_by: Column | None = None,
+        cluster: bool = True,
     ) -> None:
         """Swap some folders for rows. Without ``cluster``, each task writes the rows it already holds."""
-        self._commit(rows, folders, progress, cluster=cluster)
+        self._commit(rows, folders, progress, apart_by, cluster)
+
+    def _list_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:010d}.json"
+
+    def _newest_number(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the newest and none is listed."""
+        beyond = 1
+        while self._system.exists(self._list_file(beyond)):
+            beyond *= 2
+        later = range(beyond // 2 + 1, beyond)
+        return beyond // 2 + bisect_left(later, True, key=lambda n: not self._system.exists(self._list_file(n)))
 
     def _scan(self, file_format: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         if not folders:
@@ -147,6 +190,8 @@ class VersionedTable:
         loaded = rows.withColumn("load", load)
         if cluster and self.partition_by:
             loaded = clustered_for_writing(loaded, layout)
+        if self._sort_by:
+            loaded = loaded.sortWithinPartitions(*layout, *self._sort_by)
         with spread_writers(rows.sparkSession, self.partition_by):
             loaded.write.options(**NO_CHECKSUM_FILES).parquet(self.path, mode="append", partitionBy=layout)
         version = Version(
@@ -156,5 +201,6 @@ class VersionedTable:
             kept + self._written_folders(f"{load_id}*"),
             {**self.version.progress, **(progress or {})},
         )
-        self._system.publish_json(f"{self.path}/_versions/{number:010d}.json", asdict(version))
+        self._system.publish_json(self._list_file(number), asdict(version))
+        self._own_folders.update(version.folders[len(kept) :])
         self.version = version

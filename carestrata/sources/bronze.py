@@ -7,20 +7,18 @@ A bronze location holds its files in one of two forms, and every job accepts bot
   volumes, where listing and opening small files would cost more than parsing them.
 """
 
-import math
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.filesystem import FileSystem
-from carestrata.sources.literals import literal_rows
-from carestrata.sources.tables import FILE_TABLES, load_table, table_path
+from carestrata.sources.literals import no_rows
+from carestrata.sources.tables import FILE_TABLES, LANDED_FILE_SCHEMA, load_table, table_path
 
 # Per kind of file, glob patterns for the folders that hold it, such as claims and partner_claims.
 DEFAULT_FOLDERS = {
@@ -30,9 +28,6 @@ DEFAULT_FOLDERS = {
 }
 ANY_DATE_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 
-# Spark makes no smaller splits of a file than this, although bodies unpack to about ten times as much.
-_SMALLEST_SPLIT_BYTES = 4 << 20
-
 
 def _describe(uri: Column, modified_at: Column, body: Column, path_prefix: str) -> list[Column]:
     relative = F.substring_index(F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B"))), "/", -3)
@@ -98,13 +93,7 @@ class Bronze:
 
     def _from_table(self, kind: str, run_dates: Collection[date] | None) -> DataFrame:
         files = load_table(self.spark, self.location, kind)
-        if run_dates is not None:
-            files = files.where(F.col("drop_date").isin(list(run_dates)))
-        # Bodies are shuffled only if the table is so small that most cores would have no split to parse.
-        cores = self.spark.sparkContext.defaultParallelism
-        sizes = FileSystem(self.spark).file_sizes(table_path(self.location, kind))
-        splits_so_far = accumulate(math.ceil(size / _SMALLEST_SPLIT_BYTES) for size in sizes)
-        return files if any(splits > cores / 2 for splits in splits_so_far) else files.repartition(cores, "file_id")
+        return files if run_dates is None else files.where(F.col("drop_date").isin(list(run_dates)))
 
     def _from_folders(self, folders: Sequence[str], run_dates: Collection[date] | None) -> DataFrame:
         system = FileSystem(self.spark)
@@ -112,14 +101,27 @@ class Bronze:
             raise FileNotFoundError(f"There is no bronze location at {self.location}")
         days = [ANY_DATE_GLOB] if run_dates is None else sorted({str(day) for day in run_dates})
         paths = [path for folder in folders for day in days for path in system.glob(f"{self.location}/{folder}/{day}")]
-        # Spark's scans pass over files of zero bytes, but an empty delivery is not the same as none.
-        empty = [file for path in paths for file in system.empty_files(path)]
-        unscanned = literal_rows(self.spark, empty, "uri string, modified bigint").select(
-            _describe(F.col("uri"), F.timestamp_millis("modified"), F.lit(""), self.path_prefix)
-        )
         if not paths:
-            return unscanned
-        return as_landed_files(self.spark.read.text(paths, wholetext=True), self.path_prefix).union(unscanned)
+            return no_rows(self.spark, LANDED_FILE_SCHEMA)
+        scanned = as_landed_files(self.spark.read.text(paths, wholetext=True), self.path_prefix)
+        return scanned.union(self._empty_files(paths))
+
+    def _empty_files(self, paths: Sequence[str]) -> DataFrame:
+        """Spark's scans pass over files of zero bytes, but an empty delivery is not the same as none.
+
+        They are the files that Spark lists and doesn't scan. Each counts as received when its folder's date began.
+        """
+        entries = self.spark.read.load(list(paths), "binaryFile")
+        jvm = self.spark.sparkContext._jvm
+        # The listing becomes a table inside the JVM; fetching it into Python would take one call per file.
+        uris = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(entries._jdf.inputFiles())
+        table = self.spark._jsparkSession.createDataset(uris, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+        listed, scanned = (
+            rows.select(_describe(F.col(uri), F.lit(None), F.lit(""), self.path_prefix))
+            for rows, uri in ((DataFrame(table, self.spark), "value"), (entries, "_metadata.file_path"))
+        )
+        midnight = F.timestamp_seconds(F.unix_date("drop_date").cast("bigint") * 86_400)
+        return listed.join(scanned, "file_id", "left_anti").withColumn("received_at", midnight)
 
 
 def landed_files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -49,8 +49,11 @@ def cell_at(cells: Column, position: Column) -> Column:
     return F.nullif(F.get(cells, position), F.lit(""))
 
 
-def _record_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per record, still as a ``line``, with the positions of the wanted and of all other cells."""
+def _record_lines(files: DataFrame, columns: Sequence[str], with_headers: bool = False) -> DataFrame:
+    """One row per record, still as a ``line``, with the positions of the wanted and of all other cells.
+
+    ``with_headers`` gives every file one more row, numbered 0, which has no line but the file's ``header``.
+    """
     file_columns = [name for name in files.columns if name != "body"]
     wanted = F.lit(list(columns)).cast("array<string>")
     other_names = F.array_except("names", wanted)
@@ -60,11 +63,16 @@ def _record_lines(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     }
     # The collision test sits inside the generator: as a filter, it would be pushed below the split
     # and every body would be split a second time.
+    lines = F.when(~F.col("header_collision"), F.col("lines"))
+    number, header = F.col("index") + 1, []
+    if with_headers:
+        lines, number = F.array_prepend(_or_empty(lines), F.lit(None).cast("string")), F.col("index")
+        header = [F.when(number == 0, F.col("header")).alias("header")]
     return (
         split_csv_files(files)
         .withColumns(layout)
-        .select("*", F.posexplode(F.when(~F.col("header_collision"), F.col("lines"))).alias("index", "line"))
-        .select(*file_columns, (F.col("index") + 1).cast("bigint").alias("record_no"), "line", *layout)
+        .select("*", F.posexplode(lines).alias("index", "line"))
+        .select(*file_columns, number.cast("bigint").alias("record_no"), *header, "line", *layout)
     )
 
 
@@ -79,17 +87,25 @@ def _with_cells(lines: DataFrame, columns: Sequence[str], rest: str | None) -> D
     return lines.withColumn("cells", csv_cells(F.col("line"))).select(*origin, *values)
 
 
-def csv_records(files: DataFrame, columns: Sequence[str], rest: str | None = None) -> DataFrame:
+def csv_records(
+    files: DataFrame, columns: Sequence[str], rest: str | None = None, with_headers: bool = False
+) -> DataFrame:
     """One row per record: the file's columns, ``record_no`` from 1, and the named cells as text.
 
     Files with colliding names give no rows. If ``rest`` is given, a map column of that name keeps the
     non-empty cells of all other columns. Headers are resolved once per file and nothing is shuffled.
+    ``with_headers`` adds, in the same pass, a record 0 for every file that holds its ``header``.
     """
-    return _with_cells(_record_lines(files, columns), columns, rest)
+    return _with_cells(_record_lines(files, columns, with_headers), columns, rest)
 
 
 def latest_csv_records(
-    files: DataFrame, columns: Sequence[str], keys: Sequence[str], rest: str | None = None, count: str | None = None
+    files: DataFrame,
+    columns: Sequence[str],
+    keys: Sequence[str],
+    rest: str | None = None,
+    count: str | None = None,
+    with_headers: bool = False,
 ) -> DataFrame:
     """Of :func:`csv_records`, the latest for each value of the ``keys``, which name cells or columns of the files.
 
@@ -101,6 +117,8 @@ def latest_csv_records(
         f"key_{number}": cell_at(cells, F.get("positions", columns.index(key))) if key in columns else F.col(key)
         for number, key in enumerate(keys)
     }
-    lines, by = _record_lines(files, columns).withColumns(key_values), list(key_values)
+    if with_headers:
+        key_values["key_of_header"] = F.when(F.col("record_no") == 0, F.col("file_id"))
+    lines, by = _record_lines(files, columns, with_headers).withColumns(key_values), list(key_values)
     latest = latest_and_count(lines, by, RECORD_ORDER, count) if count else latest_per_key(lines, by, RECORD_ORDER)
     return _with_cells(latest.drop(*by), columns, rest)

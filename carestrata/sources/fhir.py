@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from carestrata.functions.dates import BIRTH_DATE_LAYOUTS, parse_date, parse_instant
@@ -60,9 +60,9 @@ def resources_of(documents: DataFrame) -> DataFrame:
     return resources.withColumns({"name": as_list, "name_text": F.when(as_list.isNull(), as_text)})
 
 
-def read_resources(bundles: DataFrame, *fields: str) -> DataFrame:
+def read_resources(bundles: DataFrame, *fields: str, faults: Observation | None = None) -> DataFrame:
     """One row per entry of the readable bundles. Name the fields of every resource type needed."""
-    return resources_of(parse_documents(bundles, bundle_schema(fields)))
+    return resources_of(parse_documents(bundles, bundle_schema(fields), faults))
 
 
 def _versions(resources: DataFrame, resource_type: str, **columns: Column) -> DataFrame:

@@ -1,8 +1,17 @@
 """JSON documents, one per landed file, read into a declared schema."""
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from carestrata.workspace import observed
+
+log = logging.getLogger(__name__)
+
+# Spark's parser refuses more than 1,000 levels, and reading a body adds two.
+MAX_DEPTH = 998
+
 # The type to declare for a list whose elements are only counted.
 COUNTED_LIST = "array<struct<>>"
 
@@ -14,7 +23,7 @@ _STRICT_SYNTAX = {
 }
 
 
-def parse_documents(files: DataFrame, fields: str) -> DataFrame:
+def parse_documents(files: DataFrame, fields: str, faults: Observation | None = None) -> DataFrame:
     """Add ``document``: the declared fields of ``body``, null unless it is one complete JSON object.
 
     ``from_json`` skips all undeclared fields and reads nearly every body. After a value of the wrong
@@ -24,6 +33,8 @@ def parse_documents(files: DataFrame, fields: str) -> DataFrame:
 
     Both parsers stop after the first value and ignore what follows. The body is therefore read as the
     first element of a list whose second element must be a mark placed right behind it.
+
+    ``faults`` counts, while the rows are first computed, what :func:`log_faults` then reports.
     """
     listed = F.concat(F.lit("["), F.col("body"), F.lit(f',{{"{_END_MARK}":true}}]'))
     list_type = f"array<struct<{fields}, {_END_MARK}: boolean>>"
@@ -35,17 +46,55 @@ def parse_documents(files: DataFrame, fields: str) -> DataFrame:
         F.when(F.json_array_length(listed) == 2, F.col("first_try.elements")),
     )
     elements = F.when(F.col("first_try.misfit").isNull(), F.col("first_try.elements")).otherwise(second_try)
-    return (
+    parsed = (
         files.withColumn("first_try", first_try)
         .withColumn("elements", elements)
         .withColumn("document", F.when(F.get("elements", 1)[_END_MARK], F.get("elements", 0)))
-        .drop("first_try", "elements")
     )
+    if faults is not None:
+        is_read, has_misfit = F.col("document").isNotNull(), F.col("first_try.misfit").isNotNull()
+        counts = F.count_if(is_read & has_misfit).alias("misfit"), F.count_if(~is_read).alias("unreadable")
+        parsed = parsed.observe(faults, *counts, F.count_if(~is_read & is_too_deep(F.col("body"))).alias("too_deep"))
+    return parsed.drop("first_try", "elements")
+
+
+def is_too_deep(body: Column) -> Column:
+    """Whether brackets outside of strings are nested more deeply than Spark's parser accepts."""
+    brackets = F.split(F.regexp_replace(body, r'"(?:[^"\\]++|\\.)*+"?|[^"\[\]{}]++', ""), "")
+
+    def step(depth: Column, bracket: Column) -> Column:
+        return F.when(depth > MAX_DEPTH, depth).when(bracket.isin("[", "{"), depth + 1).otherwise(depth - 1)
+
+    return F.aggregate(brackets, F.lit(0), step) > MAX_DEPTH
+
+
+def log_faults(faults: Observation, name: str) -> None:
+    """Warn of the bodies that :func:`parse_documents` couldn't read as declared."""
+    counts = observed(faults)
+    if counts.get("misfit"):
+        log.warning("%s: %d bodies hold a field of an unexpected type, which is read as null", name, counts["misfit"])
+    if counts.get("unreadable"):
+        message = "%s: %d bodies are unreadable, %d of them for being nested over %d levels deep"
+        log.warning(message, name, counts["unreadable"], counts["too_deep"], MAX_DEPTH)
+
+
+def with_record_texts(documents: DataFrame, list_field: str) -> DataFrame:
+    """Add ``record_json``: the JSON text of each element of a list in ``body``, with all its fields."""
+    return documents.withColumn("record_json", F.from_json("body", f"{list_field} array<string>")[list_field])
 
 
 def explode_list(documents: DataFrame, list_field: str) -> DataFrame:
-    """One row per element of a list in ``document``: the file's columns, ``position`` and ``item``."""
-    file_columns = [name for name in documents.columns if name not in ("body", "document")]
+    """One row per element of a list in ``document``: the file's columns, ``position`` and ``item``.
+
+    After :func:`with_record_texts`, each row has its own text as ``record_json``.
+    """
+    file_columns = [name for name in documents.columns if name not in ("body", "document", "record_json")]
+    elements, has_texts = F.col("document")[list_field], "record_json" in documents.columns
+    if has_texts:
+        elements = F.transform(
+            elements, lambda item, place: F.struct(item.alias("item"), F.get("record_json", place).alias("text"))
+        )
     # From an inner explode the optimizer infers a filter on the list, which parses every body four more times.
-    items = F.posexplode_outer(F.col("document")[list_field]).alias("position", "item")
-    return documents.select(*file_columns, items).where(F.col("position").isNotNull())
+    rows = documents.select(*file_columns, F.posexplode_outer(elements).alias("position", "item"))
+    rows = rows.where(F.col("position").isNotNull())
+    return rows.withColumns({"record_json": F.col("item.text"), "item": F.col("item.item")}) if has_texts else rows

@@ -25,10 +25,13 @@ def arrival_time(received_at: datetime | None) -> Column:
     return F.current_timestamp() if received_at is None else F.lit(received_at)
 
 
-def read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files that share one header, all cells as text. A file with another header is an error."""
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """CSV files that share one header, all cells as text. A file with another header is an error.
+
+    With ``multi_line``, a line break inside quotes belongs to its cell. Each file is then read by one task.
+    """
     _require(spark, path)
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False)
+    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
 
 
 def with_inferred_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:

@@ -14,8 +14,6 @@ from carestrata.sources.tables import load_table
 KNOWN_FORMATS = ("csv", "json", "fhir_json")
 DATE_PLACEHOLDER = "{{ ds }}"
 
-MAX_SOURCES = 1000
-
 
 def require_known_format(source_format: str) -> None:
     if source_format not in KNOWN_FORMATS:
@@ -55,10 +53,8 @@ class Source:
 
 
 def registry_from_table(spark: SparkSession, data_dir: str) -> list[Source]:
-    """The sources listed in the ``source_registry`` table, by name."""
-    rows = load_table(spark, data_dir, "source_registry").take(MAX_SOURCES + 1)
-    if len(rows) > MAX_SOURCES:
-        raise ValueError(f"A registry is configuration and may list at most {MAX_SOURCES} sources")
+    """The sources listed in the ``source_registry`` table, by name. It is configuration and doesn't grow."""
+    rows = load_table(spark, data_dir, "source_registry").collect()
     return [
         Source(row.source_name, row.source_format, row.path_template, bool(row.schema_check), row.partition_by)
         for row in sorted(rows, key=lambda row: row.source_name)

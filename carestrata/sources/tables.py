@@ -1,6 +1,10 @@
 """The Parquet tables of a landing area, ``<folder>/<name>.parquet``, with their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from carestrata.operators.schema_check import check_schema
 
 FILE_TABLES = ("claim_files", "patient_bundles", "trial_documents")
 
@@ -46,3 +50,16 @@ def table_path(data_dir: str, name: str) -> str:
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table, one file or a folder of them. The declared schema saves a pass over the footers."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def load_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table under the schema of its own files, report how that differs from the declared one, and convert it.
+
+    A missing column is null, and so is a value that can't be cast to the declared type.
+    """
+    delivered, declared = spark.read.parquet(table_path(data_dir, name)), StructType.fromDDL(SCHEMAS[name])
+    columns = {field.name: F.col(field.name) for field in declared}
+    for finding in check_schema(delivered, {field.name: field.dataType.simpleString() for field in declared}, name):
+        text = (columns[finding.column] if finding.actual_type else F.lit(None)).cast("string")
+        columns[finding.column] = text.try_cast(declared[finding.column].dataType)
+    return delivered.select(*(column.alias(column_name) for column_name, column in columns.items()))

@@ -10,7 +10,9 @@ from carestrata.sources.bronze import ANY_DATE_GLOB, Bronze, as_landed_files
 from carestrata.sources.tables import FILE_TABLES, SCHEMAS, load_table, table_path
 from carestrata.workspace import new_folder
 
-REPLAY_BATCHES = 3
+# A batch takes files of at most this many bytes. A replay also takes at most this share of the history at a time.
+BATCH_BYTES = 32 << 30
+REPLAY_SHARE = 0.4
 
 
 def _in_dated_folders(bronze: Bronze, name: str) -> bool:
@@ -23,30 +25,36 @@ def _watched(bronze: Bronze, name: str) -> str:
     return table_path(bronze.location, name)
 
 
-def stream_deliveries(bronze: Bronze, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_deliveries(
+    bronze: Bronze, name: str, files_per_batch: int | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """The feed's rows or one kind of landed file, under its declared schema, as new files are discovered.
 
-    The stream watches the folder of the landing table if there is one, and else the dated folders.
+    The stream watches the folder of the landing table if there is one, and else the dated folders. A batch is
+    bounded by ``files_per_batch`` if that is given, and else by ``batch_bytes``.
     """
     # By default Spark ignores a file whose time stamp is a week older than the newest one it has seen.
     reader = bronze.spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     if _in_dated_folders(bronze, name):
         return as_landed_files(reader.text(_watched(bronze, name), wholetext=True), bronze.path_prefix)
     return reader.schema(SCHEMAS[name]).parquet(_watched(bronze, name))
 
 
-def replay(spark: SparkSession, data_dir: str, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """Past deliveries as a stream of several batches, to start a streaming job from history.
+def replay(spark: SparkSession, data_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Past deliveries as a stream of bounded batches, to start a streaming job from history.
 
-    The files are streamed where they lie. A stream can't cut a file, so only a table of fewer files than
-    batches is first copied, unchanged, into one folder per delivery date.
+    Folders are streamed where they lie, whatever their size. Spark can't watch a path that is a plain file, so
+    a table in that form is first copied, unchanged, into one folder per delivery date.
     """
     system, bronze = FileSystem(spark), Bronze(spark, data_dir)
-    if bronze.has_table(name) and system.count_files(_watched(bronze, name)) < batches:
+    if system.is_file(table_path(data_dir, name)):
         bronze = Bronze(spark, new_folder(spark, "replay"))
         by_date = clustered_for_writing(load_table(spark, data_dir, name), ["drop_date"])
         with spread_writers(spark, ["drop_date"]):
             by_date.write.parquet(table_path(bronze.location, name), partitionBy="drop_date")
-    return stream_deliveries(bronze, name, math.ceil(system.count_files(_watched(bronze, name)) / batches))
+    history = sum(map(system.size, system.glob(_watched(bronze, name))))
+    return stream_deliveries(bronze, name, batch_bytes=min(batch_bytes, 1 + math.floor(history * REPLAY_SHARE)))

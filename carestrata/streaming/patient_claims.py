@@ -36,7 +36,7 @@ _VIEW_SCHEMA = (
 def _view_table(gold: Layer) -> KeyedTable:
     """Each claim's latest statement as last joined, even if it is withdrawn or still lacks its patient."""
     order = ["ingestion_timestamp", "record_id", "batch_id"]
-    return KeyedTable(gold.spark, gold.path(LIVE_VIEW_TABLE), _VIEW_SCHEMA, ["claim_id"], order)
+    return KeyedTable(gold.spark, gold.path(LIVE_VIEW_TABLE), _VIEW_SCHEMA, ["claim_id"], order, lookup="patient_id")
 
 
 def read_live_view(gold: Layer) -> DataFrame:

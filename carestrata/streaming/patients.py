@@ -1,12 +1,14 @@
 """Streams of FHIR bundles: the current patients, and their counts by cohort."""
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from carestrata.functions.cohorts import REPORT_DATE
+from carestrata.functions.cohorts import REPORT_DATE, age_group, calendar_age
+from carestrata.functions.measures import or_zero
+from carestrata.operators.columns import union_by_name
 from carestrata.plans.gold.cohorts import COHORT, cohort_members
 from carestrata.plans.silver.patients import PATIENT_VALUES, delivered_patients
 from carestrata.sinks.keyed import KeyedTable
@@ -15,7 +17,7 @@ from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.fhir import DELIVERY_ORDER
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
-from carestrata.workspace import cached
+from carestrata.workspace import cached, materialize
 
 CURRENT_PATIENTS_TABLE = "current_patients"
 COHORT_COUNTS_TABLE = "cohort_counts"
@@ -28,7 +30,7 @@ _PATIENT_SCHEMA = (
 
 def patients_table(layer: Layer, name: str = CURRENT_PATIENTS_TABLE) -> KeyedTable:
     """The latest version of each patient. It keeps when it was delivered, so an older one can't replace it."""
-    return KeyedTable(layer.spark, layer.path(name), _PATIENT_SCHEMA, ["patient_id"], DELIVERY_ORDER)
+    return KeyedTable(layer.spark, layer.path(name), _PATIENT_SCHEMA, ["patient_id"], DELIVERY_ORDER, "patient_id")
 
 
 def read_current_patients(silver: Layer) -> DataFrame:
@@ -43,43 +45,87 @@ def upsert_patient_stream(bundles: DataFrame, silver: Layer, interval: str | Non
     return start(writer, silver, CURRENT_PATIENTS_TABLE, interval)
 
 
+def cohort_members_table(gold: Layer) -> KeyedTable:
+    """The patients behind the cohort counts."""
+    return patients_table(gold, f"{COHORT_COUNTS_TABLE}_members")
+
+
 def read_cohort_counts(gold: Layer) -> DataFrame:
     counts = VersionedTable(gold.spark, gold.path(COHORT_COUNTS_TABLE))
     return counts.read_or_empty("age_group string, gender string, patient_count bigint")
 
 
 def count_cohort_stream(
-    bundles: DataFrame, gold: Layer, interval: str | None = None, as_of: date = REPORT_DATE
+    bundles: DataFrame, gold: Layer, interval: str | None = None, as_of: date | None = None
 ) -> StreamingQuery:
     """Keep the number of patients per age group and gender, moving a patient whose record is corrected.
 
     A batch takes its patients out of the cohorts they were in and puts them into those they are in now;
     nobody else is counted again. The counts are stored before the patients, because a batch that is
-    repeated after a stop must still find the patients as they were. Started with ``as_of`` in another year
-    than before, the job counts everybody once more in its next batch, as all have aged.
+    repeated after a stop must still find the patients as they were. Ages refer to today, in UTC, unless
+    ``as_of`` is given. When the job starts or takes a batch in another year than before, it counts everybody
+    once more, as all have aged.
     """
-    members = patients_table(gold, f"{COHORT_COUNTS_TABLE}_members")
+    members = cohort_members_table(gold)
     counts = VersionedTable(gold.spark, gold.path(COHORT_COUNTS_TABLE))
 
-    def tally(patients: DataFrame, sign: int) -> DataFrame:
-        return cohort_members(patients, as_of).select(*COHORT, F.lit(sign).alias("patient_count"))
+    def today() -> date:
+        return as_of or datetime.now(timezone.utc).date()
+
+    def tally(patients: DataFrame, sign: int, day: date) -> DataFrame:
+        return cohort_members(patients, day).select(*COHORT, F.lit(sign).alias("patient_count"))
+
+    def store(moves: DataFrame, **progress: int) -> None:
+        totals = moves.groupBy(*COHORT).agg(F.sum("patient_count").alias("patient_count"))
+        counts.remove_own_replaced()
+        counts.overwrite(totals.where(F.col("patient_count") > 0), progress)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
+        day = today()
+        same_year = counts.version.progress.get("year") == day.year
         with cached(batch.select(members.columns)) as arrivals:
-            if not counts.has_batch(batch_id):
+            if not (counts.has_batch(batch_id) and same_year):
                 before = members.read(arrivals.select("patient_id"))
                 after = members.latest_of(arrivals.unionByName(before))
-                same_year = counts.version.progress.get("year") == as_of.year
-                so_far = counts.read() if same_year else tally(members.read(), 1)
-                moves = so_far.union(tally(after, 1)).union(tally(before, -1))
-                totals = moves.groupBy(*COHORT).agg(F.sum("patient_count").alias("patient_count"))
-                counts.overwrite(totals.where(F.col("patient_count") > 0), {"batch_id": batch_id, "year": as_of.year})
+                so_far = counts.read() if same_year else tally(members.read(), 1, day)
+                moves = so_far.union(tally(after, 1, day)).union(tally(before, -1, day))
+                store(moves, batch_id=batch_id, year=day.year)
             members.upsert(arrivals, batch_id)
 
+    # A batch that was stopped between its two tables is about to be repeated, and counts everybody itself.
+    progress = counts.version.progress
+    if counts.exists and progress["year"] != today().year and members.has_batch(progress["batch_id"]):
+        store(tally(members.read(), 1, today()), year=today().year)
+
     identified = delivered_patients(bundles).where(F.col("patient_id").isNotNull())
     return start(identified.writeStream.foreachBatch(apply), gold, COHORT_COUNTS_TABLE, interval)
 
 
+def roll_cohorts_forward(bundles: DataFrame, gold: Layer, as_of: date | None = None) -> DataFrame:
+    """Let the cohort job catch up, and account for each change in its counts as new patients, ageing or corrections."""
+
+    def snapshot(count: str) -> tuple[DataFrame, DataFrame]:
+        year = VersionedTable(gold.spark, gold.path(COHORT_COUNTS_TABLE)).version.progress.get("year", date.min.year)
+        cohort = F.struct(age_group(calendar_age("birth_date", date(year, 1, 1))).alias("age_group"), "gender")
+        members = cohort_members_table(gold).read().select("patient_id", cohort, F.struct("birth_date", "gender"))
+        return read_cohort_counts(gold).withColumnRenamed("patient_count", count), members
+
+    opening, earlier = (materialize(rows, "opening") for rows in snapshot("opening_count"))
+    count_cohort_stream(bundles, gold, as_of=as_of).awaitTermination()
+    closing, later = snapshot("closing_count")
+
+    compared = later.toDF("id", "cohort", "record").join(earlier.toDF("id", "old_cohort", "old_record"), "id", "left")
+    is_new, is_same = F.col("old_cohort").isNull(), F.col("record") == F.col("old_record")
+    moved = compared.where(~F.col("cohort").eqNullSafe(F.col("old_cohort")))
+    reasons = [F.count_if(is_new), F.count_if(is_same), F.count_if(~is_same)]
+    arrivals = moved.groupBy("cohort").agg(*reasons).toDF("cohort", "new_patients", "aged_in", "corrected_in")
+    departures = moved.where(~is_new).groupBy("old_cohort").agg(*reasons[1:])
+    movements = union_by_name([arrivals, departures.toDF("cohort", "aged_out", "corrected_out")])
+    counts = ("opening_count", "new_patients", "aged_in", "aged_out", "corrected_in", "corrected_out", "closing_count")
+    ledger = union_by_name([opening, movements.select("cohort.*", "*"), closing])
+    return ledger.groupBy(*COHORT).agg(*(or_zero(F.sum(name)).alias(name) for name in counts))
+
+
 def stream_patients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current patients, after all bundles were upserted as a stream."""
     silver = Layer.scratch(spark, "silver")
@@ -87,8 +133,8 @@ def stream_patients_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current_patients(silver)
 
 
-def stream_cohort_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_cohort_summary(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
     """Patients by age group and gender, after all bundles were counted as a stream."""
     gold = Layer.scratch(spark, "gold")
-    count_cohort_stream(replay(spark, data_dir, "patient_bundles"), gold).awaitTermination()
+    count_cohort_stream(replay(spark, data_dir, "patient_bundles"), gold, as_of=as_of).awaitTermination()
     return read_cohort_counts(gold)

@@ -5,19 +5,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carestrata.functions.text import or_unknown
-from carestrata.operators.joins import skew_safe_join
 from carestrata.operators.timelines import change_points
 from carestrata.sinks.keyed import KeyedTable
 from carestrata.sinks.tables import Layer
-from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.fhir import DELIVERY_ORDER
 from carestrata.sources.trials import read_studies
 from carestrata.streaming.inputs import replay
 from carestrata.streaming.runner import start
-from carestrata.workspace import cached, scratch_scope
+from carestrata.workspace import materialize, scratch_scope
 
 STATUS_CHANGES_TABLE = "trial_status_changes"
 
+_REPORTS_SCHEMA = "nct_id string, status string, received_at timestamp_ltz, file_id bigint, position int"
 _CHANGES_SCHEMA = (
     "nct_id string, change_no int, from_status string, to_status string, changed_at timestamp_ltz, batch_id bigint"
 )
@@ -56,16 +55,16 @@ def track_trial_statuses(documents: DataFrame, gold: Layer, interval: str | None
     add changes and renumber later ones but never lowers their number, so the new history overwrites
     every row of the old.
     """
-    reports = VersionedTable(gold.spark, gold.path(f"{STATUS_CHANGES_TABLE}_reports"))
+    place = ["nct_id", *DELIVERY_ORDER]
+    log_path = gold.path(f"{STATUS_CHANGES_TABLE}_reports")
+    reports = KeyedTable(gold.spark, log_path, _REPORTS_SCHEMA, place, order=["status"], lookup="nct_id")
     changes = _changes_table(gold)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if not reports.has_batch(batch_id):
-            reports.append(batch, {"batch_id": batch_id})
-        # Read from their own folder, the trials of a small batch are known to be few, and the log isn't shuffled.
-        mentioned = reports.read(reports.version.folders[-1:]).select("nct_id").distinct()
-        their_reports = skew_safe_join(reports.read(), mentioned, ["nct_id"], "left_semi")
-        with scratch_scope(gold.spark), cached(their_reports):
+        with scratch_scope(gold.spark):
+            arrivals = materialize(batch, "reports")
+            reports.upsert(arrivals, batch_id)
+            their_reports = materialize(reports.read(arrivals.select("nct_id")), "reports")
             changes.upsert(status_changes(their_reports).withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     return start(status_reports(documents).writeStream.foreachBatch(apply), gold, STATUS_CHANGES_TABLE, interval)

@@ -84,6 +84,11 @@ def materialize_measured(rows: DataFrame, label: str, measure: Column) -> tuple[
     return stored, observation.get["measure"]
 
 
+def observed(observation: Observation) -> dict[str, Any]:
+    """What was observed in a finished job; nothing if Spark found that step empty and took it out of the plan."""
+    return observation.get if observation._jo.getRow().length() else {}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the length of a block. Their lineage stays, so a lost part is computed again."""

@@ -40,6 +40,7 @@ def test_the_daily_steps_one_by_one(run):
     assert "|patients|2026-03-01|1|2|0|passed|" in run(f"{validate} 2026-03-01")
     assert "|trials|2026-03-02|1|0|0|empty|" in run(f"{validate} 2026-03-02", CHECK_FAILED)
     run("silver --bronze ~/bronze --silver ~/silver")
+    run("backfill --bronze ~/bronze --silver ~/silver")
     assert "|hospital_claims|facility_id|1|0|true|" in run("gate --silver ~/silver")
     layers = "--silver ~/silver --gold ~/gold"
     assert "|trial_completion_rates|view|1|" in run(f"models {layers}")

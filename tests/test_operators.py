@@ -197,3 +197,10 @@ def test_aggregates_as_of_a_moment(spark, look_ahead):
         look_ahead,
     )
     assert tuples(found) == [(*row, sum(amounts(*row[1:])), min(amounts(*row[1:]), default=None)) for row in rows]
+
+
+def test_the_census_reaches_any_depth_and_still_refuses_broken_bodies(spark):
+    deep = '{"a": ' + "[" * 12_000 + '"]", {"b": 1}' + "]" * 12_000 + "}"
+    bodies = frame(spark, [(deep,), (deep[:-1],), (deep + "]",), (deep.replace(", {", " {"),)], "body string", 1)
+    counted = field_census(bodies, "body").groupBy("json_type").sum("value_count")
+    assert tuples(counted) == [("array", 12_000), ("number", 1), ("object", 1), ("string", 1)]

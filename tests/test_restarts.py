@@ -55,9 +55,9 @@ def test_a_backfill_redoes_only_unfinished_dates_and_those_with_late_files(spark
     bronze = Bronze(spark, write_dated_folders(tmp_path, [*files, landed(3, bundle(patient("p")), "patients")]))
 
     def rewritten_by_next_run() -> set[str]:
-        before = data_files(layer.path("hospital_claims"))
+        before = data_files(layer.path("hospital_claims_by_date"))
         backfill(bronze, layer, dates_per_job=1)
-        return {path.parent.name for path in before ^ data_files(layer.path("hospital_claims"))}
+        return {path.parent.name for path in before ^ data_files(layer.path("hospital_claims_by_date"))}
 
     with stop_before_publishing(monkeypatch, SECOND_VERSION), pytest.raises(Stopped):
         backfill(bronze, layer, dates_per_job=1)
@@ -73,7 +73,7 @@ def test_a_backfill_redoes_only_unfinished_dates_and_those_with_late_files(spark
     ]
 
 
-def test_the_audit_log_takes_each_statistic_once(spark, tmp_path):
+def test_the_audit_log_takes_each_source_once_from_each_run(spark, tmp_path):
     def append(*verdicts) -> int:
         schema = "source_name string, run_date date, row_count bigint, null_count bigint, status string"
         return append_statistics(VersionedTable(spark, str(tmp_path)), frame(spark, verdicts, schema), run_time)
@@ -88,9 +88,11 @@ def test_the_audit_log_takes_each_statistic_once(spark, tmp_path):
         ("trials", day(1), 0, 0, None),
     ]
     grown = ("claims", day(1), 9, 1, "passed")
-    assert append(grown) == 0
+    assert append(grown, ("trials", day(1), 4, 0, "passed")) == 0
     run_time = datetime(2026, 3, 3, 6)
     assert append(grown) == 1
+    run_time = datetime(2026, 3, 4, 6)
+    assert append(*verdicts) == 2
 
 
 def test_a_merge_resumes_moves_restated_claims_and_can_repeat_a_week(spark, tmp_path, monkeypatch):
@@ -115,6 +117,16 @@ def test_a_merge_resumes_moves_restated_claims_and_can_repeat_a_week(spark, tmp_
     assert merged == [(1, 4, None, 2), (2, 2, 2025, 2), (3, 3, 2023, 1)]
 
 
+def test_a_week_that_restates_only_the_last_load_leaves_older_files_of_that_month_alone(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), YEAR_MONTH)
+    rows = [feed_row(1, on=2), feed_row(2, on=2), feed_row(3, on=9), feed_row(4, on=9, claim_id=2)]
+    merge_feed(frame(spark, rows, "claim_feed"), table)
+    [(oldest,)] = tuples(table.read().where("claim_id = 1").select(table.folder_of_row()))
+    merge_feed(frame(spark, [*rows, feed_row(5, on=16, claim_id=3)], "claim_feed"), table)
+    assert tuples(table.read([oldest]), "claim_id") == [(1,)] and oldest in table.version.folders
+    assert tuples(table.read(), "claim_id", "record_id", "version_count") == [(1, 1, 1), (2, 4, 2), (3, 5, 2)]
+
+
 def test_no_extract_is_appended_twice(spark, awkward_dir, tmp_path, monkeypatch):
     files = landed_files(spark, awkward_dir, "claim_files")
     append_extracts(files.where(F.col("drop_date") == day(1)), VersionedTable(spark, str(tmp_path)))

@@ -70,10 +70,11 @@ def test_each_csv_file_is_read_by_its_own_header(spark):
 
 
 def test_silver_claims_keep_other_columns_and_list_rejected_files(spark, layer, caplog):
-    files = files_with(spark, "Facility ID,Ward No.,Year\n007,3,1999", "Facility ID,Facility-ID\n1,2")
-    write_silver_claims(files, layer)
-    assert tuples(layer.read(CLAIMS_TABLE), "facility_id", "ward_no.", "year", "other_columns") == [
-        ("007", "3", None, [("year", "1999")])
+    further = [f"extra{number}" for number in range(205)]
+    wide = ",".join(["Facility ID,Ward No.,Year", *further]) + "\n" + ",".join(["007,3,1999", *further])
+    write_silver_claims(files_with(spark, wide, "Facility ID,Facility-ID\n1,2"), layer)
+    assert tuples(layer.read(CLAIMS_TABLE), "facility_id", "year", "other_columns") == [
+        ("007", None, [("ward_no.", "3"), ("year", "1999"), *zip(further, further)])
     ]
     assert tuples(layer.read(HEADERS_TABLE), "file_id", "rejected") == [(0, False), (1, True)]
     assert "Rejected 1 files" in caplog.text
@@ -171,3 +172,9 @@ def test_an_absent_export_and_an_unknown_format_are_errors(tmp_path, layer):
         load_export(str(tmp_path / "absent.csv"), "csv", layer)
     with pytest.raises(ValueError, match="Unknown format: xml"):
         load_export(str(tmp_path), "xml", layer)
+
+
+def test_a_quoted_line_break_stays_in_its_cell(tmp_path, layer):
+    (tmp_path / "export.csv").write_text('Facility ID,Facility Name\n01,"North\n\n ""Wing"""\n')
+    load_export(str(tmp_path / "export.csv"), "csv", layer, multi_line=True)
+    assert tuples(layer.read(CLAIMS_TABLE), "facility_id", "facility_name") == [("01", 'North\n\n "Wing"')]

@@ -5,9 +5,11 @@ import threading
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from carestrata.filesystem import FileSystem
 from carestrata.operators.compaction import compact, partition_files
 from carestrata.plans.maintenance.claim_partitions import claims_compaction
 from carestrata.session import preferred_settings, side_by_side
@@ -47,13 +49,47 @@ def test_overwriting_partitions_touches_no_other_file(spark, layer):
     assert {path.parent.name for path in before ^ data_files(layer.location)} == {"year=2021"}
 
 
-def test_a_half_written_table_is_refused(spark, layer):
-    layer.overwrite("table", spark.range(3))
-    with pytest.raises(Exception, match="disk full"):
-        layer.overwrite("table", spark.range(3).where(F.assert_true(F.col("id") < 2, "disk full").isNull()))
-    assert not layer.exists("table")
+def test_a_failed_or_stopped_overwrite_leaves_the_old_rows_readable(spark, layer, monkeypatch):
+    failing = spark.range(3).where(F.assert_true(F.col("id") < 2, "disk full").isNull())
+    layer.overwrite("table", spark.range(1))
+    for name in ("table", "new"):
+        with pytest.raises(Exception, match="disk full"):
+            layer.overwrite(name, failing)
+    assert tuples(layer.read("table")) == [(0,)] and not layer.exists("new")
     with pytest.raises(FileNotFoundError):
-        layer.read("table")
+        layer.read("new")
+
+    def stop_before_the_second_move(system, path, new_path, rename=FileSystem.rename):
+        if "_drafts" in path:
+            raise Stopped(path)
+        rename(system, path, new_path)
+
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileSystem, "rename", stop_before_the_second_move)
+        layer.overwrite("table", spark.range(5, 6))
+    assert tuples(layer.read("table")) == [(0,)]
+    assert tuples(layer.publish("table", spark.range(7, 8))) == [(7,)]
+
+
+@pytest.mark.parametrize("layout", [[], ["value"], ["year", "value"]])
+def test_partitions_of_another_layout_are_refused(spark, layer, layout):
+    rows = frame(spark, [("a", 2020)], SCHEMA).withColumn("note", F.lit(1))
+    layer.overwrite("table", rows, layout)
+    with pytest.raises(ValueError, match="isn't partitioned by year"):
+        layer.overwrite_partitions("table", rows, ["year"])
+    assert layer.read("table").count() == 1
+
+
+def test_a_lookup_opens_only_its_bucket_and_folded_loads_are_removed(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string, version int", ["key"], ["version"], lookup="key")
+    for batch_id in range(3):
+        table.upsert(spark.range(200).selectExpr("string(id) AS key", f"{batch_id} AS version"), batch_id)
+    assert len({path.parents[1] for path in data_files(tmp_path)}) == 2
+    others = [path for path in data_files(tmp_path) if "7" not in pq.ParquetFile(path).read()["key"].to_pylist()]
+    assert len(others) == 30
+    for path in others:
+        path.write_text("Made unreadable on purpose.")
+    assert tuples(table.read(frame(spark, [("7",)], "key string"))) == [("7", 2)]
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b"])

@@ -1,16 +1,23 @@
 """What the jobs leave in storage, beyond the rows that their queries return."""
 
+import json
+from datetime import date
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from carestrata.plans.bronze.registry_load import load_sources
+from carestrata.plans.maintenance.claim_partitions import RECORDS_TABLE, refresh_months, write_claim_records
 from carestrata.plans.models.project import run_models
 from carestrata.plans.quality.quarantine import ACCEPTED_CLAIMS_TABLE, QUARANTINED_CLAIMS_TABLE, quarantine_claims
 from carestrata.plans.silver.build import build_silver
+from carestrata.plans.silver.claims import claims_latest_per_facility
 from carestrata.plans.silver.patients import write_silver_patients
 from carestrata.sources.bronze import Bronze
 from carestrata.sources.registry import Source
 from carestrata.sources.tables import load_table
-from tests.support import bundle, data_files, frame, landed, patient, study_document, tuples, write_tables
+from tests.support import bundle, data_files, feed_row, frame, landed, patient, study_document, tuples, write_tables
 
 
 def folders(table: str) -> set[str]:
@@ -62,3 +69,43 @@ def test_any_text_can_partition_a_source_and_an_unknown_format_stops_nothing(spa
     assert "Unknown format: xml" in caplog.text
     assert len(folders(layer.path("wards_records"))) == len(wards)
     assert tuples(layer.read("wards_records"), "partition_value") == sorted((ward,) for ward in wards)
+
+
+def test_registry_tables_keep_whole_records_and_report_absent_fields(spark, tmp_path, layer, caplog):
+    resources = [patient("a", address=[{"state": "OR"}]), {"resourceType": "Observation", "valueString": "trace"}]
+    data_dir = write_tables(
+        tmp_path,
+        claim_files=[landed(1, "State,Partition\nOR,mine")],
+        patient_bundles=[landed(1, bundle(*resources), "wards")],
+    )
+    sources = [Source("c", "csv", "bronze/claims", partition_by="State"), Source("w", "fhir_json", "bronze/w", True)]
+    load_sources(Bronze(spark, data_dir), sources, layer)
+    assert tuples(layer.read("c_records"), "partition", "other_columns") == [("OR", [("partition", "mine")])]
+    stored = tuples(layer.read("w_records"), "position", "record_json")
+    assert [json.loads(text)["resource"] for _, text in stored] == resources
+    assert "absent or mistyped fields: id in 1" in caplog.text
+
+
+def test_a_feed_with_a_missing_and_a_mistyped_column_is_reported_and_still_loaded(spark, tmp_path, caplog):
+    path = f"{write_tables(tmp_path, claim_feed=[feed_row(1)])}/claim_feed.parquet"
+    drifted = pq.read_table(path).drop_columns(["period", "facility_name"])
+    pq.write_table(drifted.append_column("facility_name", pa.array([7])), path)
+    assert tuples(claims_latest_per_facility(spark, str(tmp_path)), "facility_name", "period") == [("7", None)]
+    assert "Missing column: period" in caplog.text and "facility_name is bigint, not string" in caplog.text
+
+
+def test_misfit_and_too_deeply_nested_bundles_are_reported(spark, layer, caplog):
+    deep = '{"x": ' + "[" * 1100 + "]" * 1100 + ", " + bundle(patient("deep"))[1:]
+    bodies = [deep, '{"x": "' + "[" * 1100, bundle(patient("a", name=7)).replace("[{", "[5, {", 1)]
+    write_silver_patients(frame(spark, [landed(*file) for file in enumerate(bodies)], "patient_bundles"), layer)
+    assert tuples(layer.read("patients"), "patient_id") == [("a",)]
+    assert "2 bodies are unreadable, 1 of them for being nested" in caplog.text
+    assert "1 bodies hold a field of an unexpected type" in caplog.text and "last_name in 1" in caplog.text
+
+
+def test_a_reloaded_month_without_rows_ends_up_empty(spark, layer):
+    rows = [feed_row(month, period=f"x - {month}/1/2025") for month in (1, 2, 3, 13)]
+    write_claim_records(frame(spark, rows, "claim_feed"), layer)
+    for delivered, wanted in ((rows[:1], [1, 3, 13]), ([], [3, 13])):
+        refresh_months(frame(spark, delivered, "claim_feed"), layer, date(2025, 1, 1), date(2025, 2, 1))
+        assert [record for (record,) in tuples(layer.read(RECORDS_TABLE), "record_id")] == wanted

@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from carestrata.functions.cohorts import REPORT_DATE
 from carestrata.sources.bronze import Bronze
 from carestrata.streaming.claims import EXTRACT_RECORDS_TABLE, feed_audit_table, read_feed_records
+from carestrata.streaming.inputs import replay
 from carestrata.streaming.jobs import STREAMING_JOBS, start_job
 from carestrata.streaming.patient_claims import read_live_view
 from carestrata.streaming.patients import read_cohort_counts, read_current_patients
@@ -66,7 +68,8 @@ def test_order_batches_and_stops_do_not_matter(spark, tmp_path, layer, monkeypat
             write_rows(Path(bronze.location, f"{table}.parquet", f"{part}.parquet"), table, tables[table][part::3])
 
     def catch_up() -> None:
-        start_job(job, bronze, layer).awaitTermination()
+        parameters = {"as_of": REPORT_DATE} if job == "cohort-counts" else {}
+        start_job(job, bronze, layer, **parameters).awaitTermination()
 
     deliver(0)
     catch_up()
@@ -114,3 +117,20 @@ def test_files_are_discovered_in_dated_folders_however_old_they_are(spark, tmp_p
     for file in [landed(1, "Facility ID\nnew", on=29), landed(2, "a,A\n1,2", on=29), landed(3, "Facility ID\nold")]:
         start_job("claim-files", Bronze(spark, write_dated_folders(tmp_path, [file])), layer).awaitTermination()
     assert tuples(layer.read(EXTRACT_RECORDS_TABLE), "facility_id") == [("new",), ("old",)]
+
+
+def test_cohorts_age_to_today_even_if_no_bundle_arrives(spark, tmp_path, layer):
+    child = landed(1, bundle(patient("a", birthDate=f"{date.today().year - 25}-1-1")), "patients")
+    bronze = Bronze(spark, write_dated_folders(tmp_path, [child]))
+    for as_of, wanted in ((date(date.today().year - 20, 1, 1), "Pediatric (0-17)"), (None, "Young Adult (18-35)")):
+        start_job("cohort-counts", bronze, layer, as_of=as_of).awaitTermination()
+        assert tuples(read_cohort_counts(layer), "age_group", "patient_count") == [(wanted, 1)]
+
+
+def test_a_replayed_batch_is_bounded_by_bytes(spark, tmp_path):
+    for number in range(6):
+        write_rows(tmp_path / "claim_feed.parquet" / f"{number}.parquet", "claim_feed", [feed_row(number)])
+    sizes, history = [], replay(spark, str(tmp_path), "claim_feed", batch_bytes=100)
+    writer = history.writeStream.foreachBatch(lambda batch, _: sizes.append(batch.count()))
+    writer.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert sizes == [1] * 6
