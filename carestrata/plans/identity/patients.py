@@ -12,6 +12,8 @@ from carestrata.plans.silver.patients import load_patients
 from carestrata.sources.fhir import patient_links
 from carestrata.workspace import materialize
 
+TILE_PATIENTS = 256
+
 
 def master_ids(ids: DataFrame, links: DataFrame) -> DataFrame:
     """Add to each ``patient_id`` the smallest id that links join it with, and how many ids they join."""
@@ -33,18 +35,27 @@ def duplicate_candidates(patients: DataFrame, max_distance: int) -> DataFrame:
     """Every pair of patients born on the same day whose full names are at most ``max_distance`` edits apart.
 
     Distinct names are matched first, through keys that stay selective on a crowded date such as a
-    placeholder birthday. Only the pairs that are reported are then formed between patients.
+    placeholder birthday. Only the pairs that are reported are then formed between patients. Patients who share a
+    name and a date are dealt into tiles of about ``TILE_PATIENTS``, and the pairs of tiles are spread over all tasks.
     """
     first, last = (F.nullif(folded(name), F.lit("")) for name in ("first_name", "last_name"))
     named = patients.select("patient_id", "birth_date", F.concat(first, F.lit(" "), last).alias("name"))
-    people = materialize(named.dropna(), "people")
+    people, group = materialize(named.dropna(), "people"), ["birth_date", "name"]
 
-    shared = people.groupBy("birth_date", "name").count().where(F.col("count") > 1)
+    sizes = people.groupBy(*group).count()
+    tile = F.pmod(F.xxhash64("patient_id"), F.ceil(F.col("count") / TILE_PATIENTS))
+    tiles = skew_safe_join(people, sizes, group).groupBy(*group, tile).agg(F.collect_list("patient_id"))
     pairs = similar_texts(people, "birth_date", "name", max_distance).union(
-        shared.select("birth_date", "name", F.col("name").alias("same_name"), F.lit(0))
+        sizes.where(F.col("count") > 1).select(*group, F.col("name").alias("same_name"), F.lit(0))
     )
+    tiles = materialize(tiles.toDF(*group, "tile", "ids"), "tiles")
     for side in "ab":
-        pairs = skew_safe_join(pairs, people.toDF(side, "birth_date", f"text_{side}"), ["birth_date", f"text_{side}"])
+        own = tiles.toDF("birth_date", f"text_{side}", f"tile_{side}", f"ids_{side}")
+        pairs = skew_safe_join(pairs, own, ["birth_date", f"text_{side}"])
+    # The number of partitions is given, as Spark would merge them by their few input bytes.
+    partitions = int(patients.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    pairs = pairs.repartition(partitions, "birth_date", "text_a", "text_b", "tile_a", "tile_b")
+    pairs = pairs.withColumn("a", F.explode("ids_a")).withColumn("b", F.explode("ids_b"))
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("patient_id_a"),
         F.greatest("a", "b").alias("patient_id_b"),

@@ -5,9 +5,10 @@ of ids that links join, show how the same person gets written down twice: with a
 surname or a wrong birth year. A classifier learns that from candidate pairs, and its confident matches
 are merged with the declared links into persons.
 
-Candidates stay linear in the records, and no block is cut short. For each set of fields in which records
-can be equal, a record is compared with one representative of all that equal it there. If those fields are
-enough for a match, every member matches the representative, and merging is transitive. Names with typos
+Candidates stay near linear in the records. Those that agree in a set of fields form a block, and each is
+compared with one representative of it only. So every difference that the model can forgive has a key of its
+own, which is as selective as the remaining fields make it: equal names with one digit of the birth date
+masked, or with adjacent birth years. Within those, all different dates meet, ten at most. Names with typos
 are found by an exact similarity join.
 """
 
@@ -25,7 +26,7 @@ from carestrata.plans.identity.patients import link_clusters
 from carestrata.plans.learning.classifier import report_quality, score, train
 from carestrata.plans.silver.clinical import shared_resources
 from carestrata.plans.silver.patients import identified_patients
-from carestrata.sources.fhir import PATIENT_FIELDS, patient_versions
+from carestrata.sources.fhir import PATIENT_FIELDS, patient_links, patient_versions
 from carestrata.sources.tables import load_table
 from carestrata.workspace import materialize, materialize_measured, new_folder
 
@@ -100,6 +101,12 @@ def _block_keys() -> Column:
     return F.array_compact(F.array(*keys))
 
 
+def _near_birth_dates() -> Column:
+    """Patterns of which two birth dates share one if they differ in one digit or by exactly one year."""
+    masked = [F.overlay("born", F.lit("?"), place) for place, sign in enumerate("yyyy-MM-dd", 1) if sign != "-"]
+    return F.array(*masked, F.col("born"), F.add_months(F.col("born").try_cast("date"), 12).cast("string"))
+
+
 def candidate_pairs(records: DataFrame) -> DataFrame:
     """Distinct pairs of records, as structs ``a`` and ``b``, that agree enough to be worth scoring.
 
@@ -117,7 +124,11 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     for text, side in (("text_a", "digest"), ("text_b", "other")):
         misspelt = skew_safe_join(misspelt, spellings.toDF("born", text, side), ["born", text])
 
-    pairs = agreeing.select("digest", "other").union(misspelt.select("digest", "other"))
+    dated = spellings.toDF("born", "name", "digest").dropna().withColumn("near", F.explode(_near_birth_dates()))
+    dated = dated.select("digest", F.xxhash64("name", "near").alias("key"))
+    misdated = dated.join(dated.withColumnRenamed("digest", "other"), "key").where(F.col("digest") < F.col("other"))
+
+    pairs = union_by_name(found.select("digest", "other") for found in (agreeing, misspelt, misdated))
     ordered = F.least("digest", "other").alias("digest_a"), F.greatest("digest", "other").alias("digest_b")
     pairs = pairs.where(F.col("digest") != F.col("other")).select(*ordered).distinct()
     for side in "ab":
@@ -126,6 +137,10 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     return pairs.select("a", "b")
 
 
+def _is_holdout(master_id: Column) -> Column:
+    return F.pmod(F.xxhash64(master_id), F.lit(_HOLDOUT_FOLDS)) == 0
+
+
 def pair_examples(pairs: DataFrame, record_count: int) -> DataFrame:
     """Label and features of each pair. All pairs of one person are on the same side of the holdout split."""
     a, b = F.col("a"), F.col("b")
@@ -146,7 +161,7 @@ def pair_examples(pairs: DataFrame, record_count: int) -> DataFrame:
     namesakes = F.lit(float(record_count))
     for field in _IDENTIFYING:
         namesakes *= F.when(a[field] == b[field], a[f"{field}_share"]).otherwise(1.0)
-    is_holdout = F.pmod(F.xxhash64(F.least(a["master_id"], b["master_id"])), F.lit(_HOLDOUT_FOLDS)) == 0
+    is_holdout = _is_holdout(F.least(a["master_id"], b["master_id"]))
     return pairs.select(
         *(F.col(side)[name].alias(f"{name}_{side}") for name in ("patient_id", "master_id") for side in "ab"),
         F.when(is_holdout, "holdout").otherwise("train").alias("role"),
@@ -179,12 +194,23 @@ def _discount_hidden_matches(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(patterns), list(COMPARISONS), "left").withColumn("weight", weight)
 
 
-def _link_recall(scored: DataFrame, threshold: float) -> dict[str, float | None]:
-    """How many held-out candidate pairs have linked ids, and the share of them that the model would match."""
-    is_declared = (F.col("label") == 1) & (F.col("patient_id_a") != F.col("patient_id_b"))
-    found = F.avg((F.col("probability") >= threshold).cast("int"))
-    held_out = scored.where((F.col("role") == "holdout") & is_declared)
-    return held_out.agg(F.count("*").alias("linked_pairs"), found.alias("link_recall")).first().asDict()
+def _link_recall(records: DataFrame, links: DataFrame, scored: DataFrame, threshold: float) -> dict[str, float | None]:
+    """Of all held-out declared links between known ids, the shares that became candidates and that would match."""
+
+    def unordered(first: str, second: str) -> list[Column]:
+        return [F.least(first, second).alias("low"), F.greatest(first, second).alias("high")]
+
+    held_out = records.where(_is_holdout(F.col("master_id"))).select("patient_id")
+    declared = links.where(F.col("patient_id") != F.col("other_id")).select(unordered("patient_id", "other_id"))
+    for side in declared.columns:
+        declared = skew_safe_join(declared, held_out.toDF(side), [side], "left_semi")
+    best = scored.groupBy(unordered("patient_id_a", "patient_id_b")).agg(F.max("probability").alias("best"))
+    shares = declared.distinct().join(best, ["low", "high"], "left").agg(
+        F.count("*").alias("linked_pairs"),
+        F.try_divide(F.count("best"), F.count("*")).alias("candidate_recall"),
+        F.try_divide(F.count_if(F.col("best") >= threshold), F.count("*")).alias("link_recall"),
+    )
+    return shares.first().asDict()
 
 
 def _merge(records: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:
@@ -221,7 +247,8 @@ def link_records(
     examples, train_rows = materialize_measured(pair_examples(pairs, record_count), "examples", F.count_if(is_train))
     train(_discount_hidden_matches(examples.where(is_train)), train_rows, FEATURES, model_dir)
     scored = materialize(score(examples, FEATURES, model_dir), "pairs")
-    report_quality(stored.sparkSession, model_dir, _link_recall(scored, threshold))
+    recall = _link_recall(records, patient_links(resources), scored, threshold)
+    report_quality(stored.sparkSession, model_dir, recall)
     return _merge(records, scored, threshold)
 
 

@@ -17,7 +17,7 @@ import pytest
 from carestrata.plans.learning.classifier import read_quality
 from carestrata.plans.learning.peer_groups import CARE_TYPES, facility_peer_groups, peer_groups
 from carestrata.plans.learning.readmission_risk import readmission_risk_model
-from carestrata.plans.learning.record_linkage import patient_record_linkage_model
+from carestrata.plans.learning.record_linkage import candidate_pairs, patient_record_linkage_model
 from carestrata.plans.learning.spending_imputation import spending_imputation_model
 from carestrata.plans.learning.trial_completion import trial_completion_model
 from tests.support import at, bundle, expected, feed_row, frame, landed, patient, study_document, tuples, write_tables
@@ -179,3 +179,14 @@ def test_unlinked_duplicates_are_merged_and_relatives_are_not(spark, tmp_path):
     assert all(person in (name, truth[name]) for name, person in persons.items())
     unlinked = [name for name in persons if name.endswith("stored") or name.endswith("again") and name < "080"]
     assert statistics.mean(persons[name] == truth[name] for name in unlinked) >= 0.9
+
+
+def test_every_misdated_duplicate_among_many_namesakes_is_a_candidate(spark):
+    births = [date(1950 + 2 * number, 1 + number % 12, 11 + number % 7) for number in range(20)]
+    records = [(f"{number}", "john", "smith", str(born), "m") for number, born in enumerate(births)]
+    records += [(f"{number}+", "john", "smith", str(born + timedelta(1)), "m") for number, born in enumerate(births)]
+    records += [("20", "john", "smith", "1929-03-03", "m"), ("20+", "john", "smith", "1930-03-03", "m")]
+    schema = "patient_id string, given string, family string, born string, sex string"
+    pairs = candidate_pairs(frame(spark, records, schema)).selectExpr("a.patient_id AS a", "b.patient_id AS b")
+    found = {tuple(sorted(pair)) for pair in tuples(pairs)}
+    assert {(f"{number}", f"{number}+") for number in range(21)} <= found and len(found) < 3 * len(records)

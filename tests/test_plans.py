@@ -2,13 +2,17 @@
 
 from datetime import date
 
+import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carestrata.operators.joins import skew_safe_join
 from carestrata.plans.gold.spending import monthly_spending_trend, top_facilities_per_state
+from carestrata.plans.identity.patients import duplicate_candidates
 from carestrata.plans.maintenance.claim_partitions import read_date_range, write_claim_records
 from carestrata.plans.profiling.claim_files import profile_csv_files
-from carestrata.plans.silver.claims import distinct_records, latest_statements
+from carestrata.plans.quality.quarantine import quarantine_claims
+from carestrata.plans.silver.claims import distinct_records, latest_statements, write_silver_claims
 from carestrata.plans.silver.patients import load_patients
 from carestrata.sources.bronze import landed_files
 from carestrata.sources.csv_files import csv_records
@@ -77,8 +81,28 @@ def test_each_bundle_is_parsed_once(spark, awkward_dir):
     assert physical_plan(load_patients(spark, awkward_dir)).count("from_json(") == 1
 
 
-def test_the_bodies_of_a_table_with_enough_splits_are_never_shuffled(spark, tmp_path):
-    for number in range(spark.sparkContext.defaultParallelism):
-        write_rows(tmp_path / "claim_files.parquet" / f"{number}.parquet", "claim_files", [landed(number, "a\n1")])
+def test_the_bodies_of_a_table_are_never_shuffled_however_small_it_is(spark, tmp_path):
+    write_rows(tmp_path / "claim_files.parquet", "claim_files", [landed(1, "a\n1")])
     files = landed_files(spark, str(tmp_path), "claim_files")
     assert "Exchange" not in physical_plan(csv_records(files, ["a"])) + physical_plan(profile_csv_files(files))
+
+
+@pytest.mark.parametrize(("job", "table"), [(write_silver_claims, "claim_files"), (quarantine_claims, "claim_feed")])
+def test_all_writes_of_a_job_together_scan_its_input_once(spark, awkward_dir, layer, monkeypatch, job, table):
+    plans = []
+
+    def note_plan(writer, rows, create=DataFrameWriter.__init__):
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", note_plan)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job(load_table(spark, awkward_dir, table), layer)
+    assert len(plans) == 3 and "".join(plans).count(f"{table}.parquet") == 1
+
+
+def test_the_pairs_of_identical_patients_come_from_many_tasks(spark):
+    same = "date'1900-01-01' AS birth_date", "'John' AS first_name", "'Doe' AS last_name"
+    pairs = duplicate_candidates(spark.range(3000).selectExpr("string(id) AS patient_id", *same), 2)
+    shares = [count for (count,) in tuples(pairs.groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(shares) == 4_498_500 and max(shares) < sum(shares) / 4
