@@ -28,9 +28,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that match an earlier one and recount ``n_chars``. A document that loses all its words goes."""
-    has_lost_all = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
-    return _filtered(docs, deduplicate_lines, ~has_lost_all).withColumn("n_chars", F.length("text").cast("bigint"))
+    """Remove lines that match an earlier one and recount ``n_chars``. Every document stays, if need be empty."""
+    return _filtered(docs, deduplicate_lines, F.lit(True)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
