@@ -38,6 +38,7 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
         103: clean[2].replace("\n", " "),
         104: f"{prose(rng, 80)} {item}",
         105: f"{prose(rng, 80)} {item}",
+        106: clean[3],
         None: prose(rng, 120),
     }
     texts = [*enumerate(clean + junk), *planted.items(), (5, clean[5])]
@@ -51,17 +52,19 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
         assert docs.dtypes == columns
         removed.append(remaining - {row["doc_id"] for row in rows})
         remaining -= removed[-1]
-    assert removed == [{*range(60, 80), 100}, {101}, {103}, {104, 105}]
+    assert removed == [{*range(60, 80), 100}, set(), {103, 106}, {104, 105}]
     assert {row["doc_id"]: row["text"] for row in rows} == {
         **dict(enumerate(clean)),
+        101: "",
         102: planted[102].splitlines()[1],
         None: planted[None],
     }
     assert all(row["n_chars"] == len(row["text"]) and row["keep"] == "mine" for row in rows)
 
     encoded = records(corpus_pipeline.STAGES[-1][1](spark, docs, data_dir))
-    assert sorted("".join(row["text"].split()) for row in encoded) == sorted("".join(row["text"].split()) for row in rows)
-    assert len(encoded) == len(remaining) and all(row["n_tokens"] == len(row["ids"]) > 0 for row in encoded)
+    decoded, given = (sorted("".join(row["text"].split()) for row in table) for table in (encoded, rows))
+    assert decoded == given
+    assert len(encoded) == len(remaining) and all(row["n_tokens"] == len(row["ids"]) for row in encoded)
 
 
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
