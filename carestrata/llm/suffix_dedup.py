@@ -17,7 +17,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import from_lists, offsets_of, owners_of, portions, ranges, run_offsets, string_bytes
@@ -96,12 +96,21 @@ def _repeated_runs(texts: DataFrame, length: int, gram_lengths: Sequence[int]) -
     if crowded_segments:
         others = contents.where("is_crowded")
         copied = others.where(F.col("copies") > 1).select(*KEY, F.lit(0), "starts")
-        runs = runs.union(copied).union(_repeated_runs(others.select(*KEY, "content"), length, longer))
+        runs = runs.union(_merged(_repeated_runs(others.select(*KEY, "content"), length, longer).union(copied)))
     in_segments = materialize(runs.toDF(*_DIGEST, "offset", "starts"), "repeated-runs")
     in_texts = skew_safe_join(segments.drop("starts"), in_segments, _DIGEST)
     return in_texts.select(*KEY, (F.col("start") + F.col("offset")).alias("start"), "starts")
 
 
+def _merged(runs: DataFrame) -> DataFrame:
+    """Each segment's runs joined where they touch, before they are handed to all its copies."""
+    in_order, end = Window.partitionBy(*KEY).orderBy("start"), F.col("start") + F.col("starts")
+    is_apart = F.col("start") > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    numbered = runs.withColumn("is_apart", is_apart).withColumn("number", F.count_if("is_apart").over(in_order))
+    extent = F.min("start").alias("start"), (F.max(end) - F.min("start")).alias("starts")
+    return numbered.groupBy(*KEY, "number").agg(*extent).drop("number")
+
+
 def _shared_segments(texts: DataFrame, length: int, gram_length: int) -> DataFrame:
     """The segments whose bucket can hold a string twice."""
     schema = f"{_RUN_SCHEMA}, bucket bigint, digest_high bigint, digest_low bigint, is_periodic boolean"
