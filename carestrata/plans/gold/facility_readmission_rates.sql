@@ -1,10 +1,10 @@
--- Readmissions per discharging facility, among the stays whose 30 days the records cover.
+-- Readmissions per discharging facility, among the stays whose 30 days the deliveries cover.
 WITH counted AS (
     SELECT facility_id, count(*) AS stay_count, count(*) FILTER (readmitted) AS readmission_count,
            avg(readmitted::INTEGER) AS readmission_rate
     FROM inpatient_readmissions
     WHERE facility_id IS NOT NULL
-      AND ended_at + INTERVAL 720 HOURS <= (SELECT max(started_at) FROM inpatient_readmissions)
+      AND ended_at + INTERVAL 720 HOURS <= (SELECT max(received_at) FROM patient_bundles)
     GROUP BY facility_id
 )
 SELECT *,

@@ -1,8 +1,8 @@
 """Inpatient stays and the admissions that follow them."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.operators.timelines import aggregate_as_of
@@ -37,15 +37,17 @@ def mark_readmissions(stays: DataFrame, window: timedelta = READMISSION_WINDOW)
     return followed.withColumn("readmitted", F.coalesce(in_window, F.lit(False)))
 
 
-def readmission_rates(marked: DataFrame, window: timedelta = READMISSION_WINDOW, z: float = 2) -> DataFrame:
+def readmission_rates(
+    marked: DataFrame, observed_until: Column | datetime, window: timedelta = READMISSION_WINDOW, z: float = 2
+) -> DataFrame:
     """Each discharging facility's readmission rate, and whether it ``stands_out`` above the overall rate.
 
-    Stays that end within the window before the last recorded admission are left out, as their outcome is
+    Stays that end within the window before ``observed_until``, or later, are left out, as their outcome is
     still open. ``lowest_plausible_rate`` is the lower end of the Wilson interval at ``z`` standard errors,
-    so a facility with a handful of stays isn't singled out by chance. ``marked`` is read three times.
+    so a facility with a handful of stays isn't singled out by chance. ``marked`` is read twice.
     """
     stays, readmissions, rate = F.col("stay_count"), F.col("readmission_count"), F.col("readmission_rate")
-    records_end = marked.agg(F.max(F.unix_micros("started_at"))).scalar()
+    records_end = F.unix_micros(F.lit(observed_until))
     is_decided = F.unix_micros("ended_at") + window // timedelta(microseconds=1) <= records_end
     facilities = (
         marked.where(F.col("facility_id").isNotNull() & is_decided)
@@ -69,4 +71,5 @@ def inpatient_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def facility_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each facility's patients are readmitted within 30 days, and where that is clearly too often."""
-    return readmission_rates(inpatient_readmissions(spark, data_dir))
+    last_delivery = landed_files(spark, data_dir, "patient_bundles").agg(F.max("received_at")).scalar()
+    return readmission_rates(inpatient_readmissions(spark, data_dir), last_delivery)

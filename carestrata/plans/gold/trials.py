@@ -11,12 +11,15 @@ from carestrata.functions.text import folded
 from carestrata.operators.joins import skew_safe_join
 from carestrata.plans.gold.cohorts import diagnosed
 from carestrata.plans.models.definitions import stage_trials
+from carestrata.plans.silver.claims import claims_current
 from carestrata.plans.silver.clinical import current_conditions, shared_resources
 from carestrata.plans.silver.patients import identified_patients
 from carestrata.plans.silver.trials import load_trials
 from carestrata.sources.fhir import CONDITION_FIELDS, PATIENT_FIELDS, patient_versions
+from carestrata.workspace import materialize
 
 ELIGIBILITY_COLUMNS = ("nct_id", "status", "conditions", "sex", "minimum_age", "maximum_age")
+_CRITERIA = ("required_sex", "youngest", "oldest")
 
 
 def status_shares(trials: DataFrame) -> DataFrame:
@@ -37,6 +40,32 @@ def age_limit_years(limit: str) -> Column:
     return amount / F.when(F.col(limit).contains("Month"), 12).otherwise(1)
 
 
+def _recruiting(trials: DataFrame) -> DataFrame:
+    """The recruiting trials with their criteria: ``required_sex``, ``youngest``, ``oldest`` and ``conditions``."""
+    return trials.where(F.col("status") == "RECRUITING").withColumns(
+        {
+            "required_sex": F.when(F.col("sex").isin("MALE", "FEMALE"), F.col("sex")),
+            "youngest": age_limit_years("minimum_age"),
+            "oldest": age_limit_years("maximum_age"),
+            "conditions": F.array_distinct(F.transform(F.array_compact("conditions"), folded)),
+        }
+    )
+
+
+def _admits(sex: Column, age: Column) -> Column:
+    required_sex, youngest, oldest = F.col("required_sex"), F.col("youngest"), F.col("oldest")
+    return (
+        (required_sex.isNull() | (sex == required_sex))
+        & (youngest.isNull() | (age >= youngest))
+        & (oldest.isNull() | (age <= oldest))
+    )
+
+
+def _sex_and_age(patients: DataFrame, as_of: date) -> DataFrame:
+    sex = F.when(F.col("gender").isin("male", "female"), F.upper("gender"))
+    return patients.select("patient_id", sex.alias("sex"), calendar_age("birth_date", as_of).alias("age"))
+
+
 def eligible_patient_counts(
     trials: DataFrame, patients: DataFrame, conditions: DataFrame, as_of: date = REPORT_DATE
 ) -> DataFrame:
@@ -45,37 +74,61 @@ def eligible_patient_counts(
     Trials never meet patients. Each condition's patients are reduced to a census by sex and year of age,
     which has at most three cells per calendar year, and each trial adds up the cells it admits.
     """
-    sex = F.when(F.col("gender").isin("male", "female"), F.upper("gender"))
-    people = patients.select("patient_id", sex.alias("sex"), calendar_age("birth_date", as_of).alias("age"))
     census = (
-        diagnosed(people, conditions)
+        diagnosed(_sex_and_age(patients, as_of), conditions)
         .groupBy("condition_name", "sex", "age")
         .count()
         .groupBy("condition_name")
         .agg(F.collect_list(F.struct("sex", "age", "count")).alias("census"))
     )
-    openings = trials.where(F.col("status") == "RECRUITING").select(
-        "nct_id",
-        F.when(F.col("sex").isin("MALE", "FEMALE"), F.col("sex")).alias("required_sex"),
-        age_limit_years("minimum_age").alias("youngest"),
-        age_limit_years("maximum_age").alias("oldest"),
-        F.explode(F.array_distinct(F.transform(F.array_compact("conditions"), folded))).alias("condition_name"),
-    )
-    required_sex, youngest, oldest = F.col("required_sex"), F.col("youngest"), F.col("oldest")
+    openings = _recruiting(trials).select("nct_id", *_CRITERIA, F.explode("conditions").alias("condition_name"))
 
     def add_if_admitted(total: Column, cell: Column) -> Column:
-        admitted = (
-            (required_sex.isNull() | (cell["sex"] == required_sex))
-            & (youngest.isNull() | (cell["age"] >= youngest))
-            & (oldest.isNull() | (cell["age"] <= oldest))
-        )
-        return F.when(admitted, total + cell["count"]).otherwise(total)
+        return F.when(_admits(cell["sex"], cell["age"]), total + cell["count"]).otherwise(total)
 
     eligible = or_zero(F.aggregate("census", F.lit(0).cast("bigint"), add_if_admitted))
     joined = skew_safe_join(openings, census, ["condition_name"], "left")
     return joined.select("nct_id", "condition_name", eligible.alias("eligible_patients"))
 
 
+def site_feasibility(
+    trials: DataFrame, claims: DataFrame, patients: DataFrame, conditions: DataFrame, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Per site of a recruiting trial: the facility that bills most under its name, its patients, and those who fit.
+
+    Sites never meet patients. A facility's patients are counted by sex, age and set of conditions, and a site adds up
+    each cell that it admits under the first condition that they share.
+    """
+    place, site = ["site_name", "state"], ["nct_id", "site_name", "state"]
+    billed = claims.groupBy(folded("facility_name").alias("site_name"), "state", "facility_id", "patient_id").count()
+    billed = materialize(billed, "billed")
+    busiest = F.min(F.struct(-F.col("claims"), "facility_id"))["facility_id"].alias("facility_id")
+    billers = billed.groupBy(*place, "facility_id").agg(F.sum("count").alias("claims"))
+    resolved = billers.groupBy(place).agg(busiest, F.count("*").alias("candidate_count"))
+    named = F.array_distinct(F.transform("locations", lambda at: F.struct(folded(at["facility"]), at["state"])))
+    sites = _recruiting(trials).select("nct_id", *_CRITERIA, "conditions", F.inline(named).alias(*place))
+    sites = materialize(skew_safe_join(sites.dropna(subset=place), resolved, place, "left"), "sites")
+
+    visits = billed.select("facility_id", "patient_id").distinct()
+    served = materialize(skew_safe_join(visits, _sex_and_age(patients, as_of), ["patient_id"]), "served")
+    diagnoses = conditions.groupBy("patient_id").agg(F.sort_array(F.collect_set("condition_name")).alias("diagnoses"))
+    census = skew_safe_join(served, diagnoses, ["patient_id"]).groupBy("facility_id", "sex", "age", "diagnoses").count()
+    cells = skew_safe_join(
+        sites.withColumn("condition", F.explode("conditions")),
+        census.withColumn("condition", F.explode("diagnoses")),
+        ["facility_id", "condition"],
+    )
+    is_first_shared = F.col("condition") == F.array_min(F.array_intersect("conditions", "diagnoses"))
+    admitted = cells.where(_admits(F.col("sex"), F.col("age")) & is_first_shared)
+    sizes = served.groupBy("facility_id").agg(F.count("*").alias("site_patients"))
+    return (
+        skew_safe_join(sites, sizes, ["facility_id"], "left")
+        .join(admitted.groupBy(site).agg(F.sum("count").alias("eligible_patients")), site, "left")
+        .select(*site, "facility_id", "candidate_count", "site_patients", "eligible_patients")
+        .fillna(0)
+    )
+
+
 def trial_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion rates by start year, from the statuses as delivered."""
     return status_shares(load_trials(spark, data_dir, ("nct_id", "status", "start_date")))
@@ -90,3 +143,15 @@ def trial_eligible_patients(spark: SparkSession, data_dir: str, as_of: date = RE
         current_conditions(resources),
         as_of,
     )
+
+
+def trial_site_feasibility(spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE) -> DataFrame:
+    """The claims facility behind each site of a recruiting trial, and how many of its own patients could enrol."""
+    resources = shared_resources(spark, data_dir, Patient=PATIENT_FIELDS, Condition=CONDITION_FIELDS)
+    return site_feasibility(
+        load_trials(spark, data_dir, (*ELIGIBILITY_COLUMNS, "locations")),
+        claims_current(spark, data_dir),
+        identified_patients(patient_versions(resources)),
+        current_conditions(resources),
+        as_of,
+    )

@@ -51,6 +51,7 @@ HEADERS = [
 ]
 EXTRA_HEADERS = ["Facility (ID)", "Facility ID", "Period ", "Checked, Final", "RÉVISION", "a.b`c", "Year", "", "body"]
 BROKEN_DOCUMENTS = [None, "", " \r\n", "\ufeff", "<html>502</html>", "[]", "null", "{}", '{"entry": 1, "studies": {}}']
+SITES = [None, {}, *({"facility": name, "state": state} for name in [*NOTES, *NOTES[:3], "Far"] for state in STATES)]
 
 
 def _ids(prefix: str, count: int) -> list[str | None]:
@@ -137,6 +138,7 @@ def _study(chance: random.Random) -> dict:
             "minimumAge": pick(AGE_LIMITS),
             "maximumAge": pick(AGE_LIMITS),
         },
+        "contactsLocationsModule": {"locations": SITES},
     }
     return {"protocolSection": {name: module for name, module in modules.items() if chance.random() < 0.93}}
 

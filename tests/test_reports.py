@@ -7,18 +7,49 @@ import pytest
 from carestrata.functions.cohorts import REPORT_DATE
 from carestrata.plans.bronze.volumes import volume_anomalies
 from carestrata.plans.gold.patient_claims import preview_unified_view, write_unified_view
-from carestrata.plans.gold.readmissions import mark_readmissions
+from carestrata.plans.gold.readmissions import facility_readmission_rates, mark_readmissions
 from carestrata.plans.gold.reports import write_claim_reports
 from carestrata.plans.gold.spending import monthly_trend
+from carestrata.plans.identity.facilities import usual_descriptions
+from carestrata.plans.models.project import trial_completion_rates
+from carestrata.plans.profiling.date_layouts import date_layout_census
 from carestrata.plans.quality.deliveries import delivery_gaps
 from carestrata.plans.quality.exposure import exposure
+from carestrata.plans.quality.plausibility import fhir_implausible_dates
 from carestrata.plans.quality.restatements import restatement_impact
 from carestrata.plans.silver.build import scratch_silver
 from carestrata.plans.silver.claims import CLAIMS_TABLE, current_claims
 from carestrata.plans.silver.patients import PATIENTS_TABLE
 from carestrata.sources.tables import load_table
 from carestrata.sql_specs import SPEC_FILES
-from tests.support import assert_same_rows, day, expected, feed_row, frame, tuples
+from tests.support import (
+    assert_same_rows,
+    bundle,
+    day,
+    expected,
+    feed_row,
+    frame,
+    landed,
+    patient,
+    study_document,
+    tuples,
+    write_tables,
+)
+
+
+def stay(encounter_id: str, patient_id: str, facility: str, start: str, end: str) -> dict:
+    return {
+        "resourceType": "Encounter",
+        "id": encounter_id,
+        "class": {"code": "IMP"},
+        "subject": {"reference": patient_id},
+        "serviceProvider": {"reference": facility},
+        "period": {"start": f"{start}T00:00:00Z", "end": f"{end}T00:00:00Z"},
+    }
+
+
+def trial(nct_id: str, start: str) -> dict:
+    return {"identificationModule": {"nctId": nct_id}, "statusModule": {"startDateStruct": {"date": start}}}
 
 
 def test_reports_stored_together_equal_those_made_one_by_one(spark, awkward_dir, layer):
@@ -85,3 +116,53 @@ def test_exposure_counts_patients_and_not_their_claims(spark):
     masked = frame(spark, claims, "patient_token string, gender string, birth_year int")
     found = exposure(masked, ["gender", "birth_year"], min_patients=2)
     assert tuples(found) == [("gender", 1, 0, 3, 0, 0.0), ("gender,birth_year", 2, 1, 1, 3, 0.6)]
+
+
+def test_a_stay_dated_in_the_future_decides_no_open_stay(spark, tmp_path):
+    stays = [stay("1", "a", "F1", "2026-01-01", "2026-01-20"), stay("2", "a", "F1", "2026-02-10", "2026-02-20")]
+    stays.append(stay("3", "b", "F2", "2062-01-01", "2062-01-02"))
+    rates = facility_readmission_rates(spark, write_tables(tmp_path, patient_bundles=[landed(1, bundle(*stays))]))
+    assert tuples(rates) == [("F1", 1, 1, 1.0, pytest.approx(0.2), 1.0, False)]
+
+
+def test_a_facility_gets_its_commonest_spelling_and_a_tie_the_first(spark):
+    claims = [("F1", " North", "OR"), ("F1", "North ", "ID"), ("F1", "NORTH", "N/A"), ("F2", "NULL", None)]
+    found = usual_descriptions(frame(spark, claims, "facility_id string, facility_name string, state string"))
+    assert tuples(found) == [("F1", "North", 2, "ID", 2, 3), ("F2", None, 0, None, 0, 1)]
+
+
+def test_date_layouts_are_counted_with_their_unreadable_values(spark, tmp_path):
+    births = [patient("a"), patient("b", birthDate="1980-02-30"), patient("c", birthDate="1980")]
+    data_dir = write_tables(
+        tmp_path,
+        claim_feed=[feed_row(1), feed_row(2, period=None)],
+        patient_bundles=[landed(1, bundle(*births))],
+        trial_documents=[landed(1, study_document(trial("T1", "April 2019"), trial("T2", "Never 2019")))],
+    )
+    assert tuples(date_layout_census(spark, data_dir)) == [
+        ("Patient.birthDate", "9999", 1, 1),
+        ("Patient.birthDate", "9999-99-99", 2, 1),
+        ("claim.period", "99/99/9999 - 99/99/9999", 1, 0),
+        ("trial.start_date", "word 9999", 2, 1),
+    ]
+
+
+def test_only_dates_beyond_each_limit_are_implausible(spark, tmp_path):
+    born = {"today": "2026-03-01", "tomorrow": "2026-03-02", "120": "1906-01-01", "121": "1905-12-31"}
+    resources = [patient(name, birthDate=birth_date) for name, birth_date in born.items()]
+    resources.append(stay("early", "today", "F", "2026-02-28", "2026-03-01"))
+    resources.append(stay("back", "120", "F", "2020-01-02", "2020-01-01"))
+    found = fhir_implausible_dates(spark, write_tables(tmp_path, patient_bundles=[landed(1, bundle(*resources))]))
+    assert dict(tuples(found, "resource_id", "finding")) == {
+        "121": "impossibly_old",
+        "back": "ends_before_start",
+        "early": "starts_before_birth",
+        "tomorrow": "born_after_delivery",
+    }
+
+
+def test_completion_rates_come_with_the_largest_count_first(spark, tmp_path):
+    years = [2018, 2019, 2019, 2019, 2020, 2020]
+    document = study_document(*(trial(f"T{number}", f"{year}-01") for number, year in enumerate(years)))
+    rates = trial_completion_rates(spark, write_tables(tmp_path, trial_documents=[landed(1, document)]))
+    assert [row.trial_year for row in rates.collect()] == [2019, 2020, 2018]
