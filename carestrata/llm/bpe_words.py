@@ -1,4 +1,4 @@
-"""The words that a tokenizer file's normalizer and pre-tokenizer make of a text, as bytes for the merges to work on."""
+"""The words that a tokenizer file's normalizer and pre-tokenizer make of a text, as bytes for the merges."""
 
 import json
 import re
@@ -19,7 +19,7 @@ _BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 
 # All versions of Unicode agree on the Latin, Greek and Cyrillic blocks and on general punctuation. The capital sigma
 # is left out because Python lowers it by its place in the word.
-_UNSETTLED = re.compile("[^\0-΢Τ-ԯ‐-‧]")
+_UNSETTLED = re.compile(r"[^\x00-\u03a2\u03a4-\u052f\u2010-\u2027]")
 
 
 def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -47,7 +47,7 @@ class WordSplitter:
 
     def __init__(self, definition: Mapping):
         normalizer, splitter = definition["normalizer"], definition["pre_tokenizer"]
-        self._steps = [_normalizer(step) for step in (normalizer.get("normalizers", [normalizer]) if normalizer else [])]
+        self._steps = list(map(_normalizer, normalizer.get("normalizers", [normalizer]))) if normalizer else []
         self._pattern = _word_pattern(splitter.get("pretokenizers", [splitter]))
         self._is_known = self._pattern is not None and None not in self._steps
         bare = {**definition, "added_tokens": [], "model": {**definition["model"], "vocab": {}, "merges": []}}

@@ -29,7 +29,7 @@ def test_nine_in_ten_true_neighbours_are_found_with_exact_scores(spark, monkeypa
     np.fill_diagonal(products, -math.inf)
     twentieth = np.sort(products[::10], axis=1)[:, -20]
     assert [row[:2] for row in found] == [(query, rank) for query in range(0, 4000, 10) for rank in range(1, 21)]
-    assert [score for *_, score in found] == pytest.approx([products[query, other] for query, _, other, _ in found], 1e-12)
+    assert all(score == pytest.approx(products[query, other], 1e-12) for query, _, other, score in found)
     assert 0.9 <= np.mean([products[query, other] >= twentieth[query // 10] for query, _, other, _ in found]) < 1
 
 
@@ -45,4 +45,5 @@ def test_ties_go_to_smaller_ids_and_unusable_vectors_take_no_part(spark):
 
 def test_an_empty_forest_finds_nothing(spark):
     forest = build_forest(embeddings(spark, []))
-    assert tuples(search(forest, embeddings(spark, [(1, [1.0])]))) == tuples(search(forest, embeddings(spark, []))) == []
+    for queries in ([(1, [1.0])], []):
+        assert tuples(search(forest, embeddings(spark, queries))) == []

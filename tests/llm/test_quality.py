@@ -34,7 +34,7 @@ def test_a_doubtful_text_follows_its_site_and_a_sparse_site_the_level_above(spar
     add("x://host1/spam", 0, 40)
     for url in ("x://host0/new", "x://host3/new", "x://unknown/new", None):
         add(url, 0, 0)
-    labels = frame(spark, [(number, label) for number, (_, _, label) in enumerate(rows)] + [(None, 1), (1, None)], LABELS)
+    labels = frame(spark, [*enumerate(label for *_, label in rows), (None, 1), (1, None)], LABELS)
     table = [(number, url, text) for number, (url, text, _) in enumerate(rows)]
     table += [(None, "x://odd/", text) for text in [*ODD_TEXTS, *ODD_TEXTS, prose(rng, 100_000)]]
     docs = with_clashes(frame(spark, table, "doc_id bigint, url string, text string"))
@@ -57,10 +57,12 @@ def test_the_variance_of_each_level_is_recovered(spark):
             path_mean = rng.gauss(host_mean, 0.1)
             verdicts = [rng.gauss(path_mean, 0.3) for _ in range(rng.randint(1, 40))]
             paths.append((str(host), str(path), len(verdicts), sum(verdicts), sum(value**2 for value in verdicts)))
-    spread = _estimate_spread(frame(spark, paths, "host string, path string, count double, total double, squares double"))
+    schema = "host string, path string, count double, total double, squares double"
+    spread = _estimate_spread(frame(spark, paths, schema))
     assert (spread.mean, spread.hosts, spread.paths, spread.documents) == pytest.approx((0.6, 0.04, 0.01, 0.09), 0.15)
 
 
 def test_without_labels_every_text_with_words_is_kept(spark):
-    docs = frame(spark, [(1, "a b", "s", None), (2, "", None, "en")], "doc_id int, text string, source string, lang string")
+    schema = "doc_id int, text string, source string, lang string"
+    docs = frame(spark, [(1, "a b", "s", None), (2, "", None, "en")], schema)
     assert tuples(classify_quality(docs, frame(spark, [], LABELS)), "quality", "keep") == [(0.0, False), (0.5, True)]
