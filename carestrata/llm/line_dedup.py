@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from carestrata.llm.arrays import offsets_of, owners_of, portions, ranges, run_offsets, to_lists
 from carestrata.llm.documents import KEY, attach, keyed_texts, original_id, spare_name, whole_text
-from carestrata.llm.tasks import Batches, batch_function, map_groups, map_partitions, sum_partitions, up_to
+from carestrata.llm.tasks import Batches, batch_function, map_groups, map_partitions, sum_partitions
 from carestrata.llm.words import word_hashes
 from carestrata.operators.dedup import top_per_key
 from carestrata.operators.joins import skew_safe_join

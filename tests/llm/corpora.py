@@ -11,7 +11,7 @@ CLASHING_NAMES = (
     "_recency label a.b"
 ).split()
 
-ODD_TEXTS = [None, "", " \t\n \r\n", "\n", "x", "İstanbul ΟΔΟΣ ẞ 😀😀 漢字かな", "a\0b\0\0", "nb\u00a0sp\u2028line", "." * 900]
+ODD_TEXTS = [None, "", " \t\n \r\n", "\n", "x", "İstanbul ΟΔΟΣ ẞ 😀😀 漢字かな", "a\0b\0\0", "nb\xa0sp\u2028line", "." * 900]
 
 
 def prose(rng: random.Random, words: int, vocabulary: int = 5000) -> str:
