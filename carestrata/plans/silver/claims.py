@@ -13,7 +13,7 @@ from carestrata.plans.bronze.claim_files import OTHER_COLUMNS, SPENDING_RENAMES,
 from carestrata.sinks.tables import YEAR_MONTH, Layer
 from carestrata.sources.bronze import landed_files
 from carestrata.sources.csv_files import latest_csv_records
-from carestrata.sources.tables import CLAIM_TEXT_COLUMNS, EXTRACT_COLUMNS, load_checked, load_table
+from carestrata.sources.tables import EXTRACT_COLUMNS, load_checked, load_table
 
 CLAIMS_TABLE = "hospital_claims"
 HEADERS_TABLE = "claim_file_headers"
