@@ -20,12 +20,16 @@ from carestrata.filesystem import FileSystem
 from carestrata.sinks.tables import (
     NO_CHECKSUM_FILES,
     NULL_FOLDER,
+    Layer,
     batched_listing,
     clustered_for_writing,
     spread_writers,
 )
 from carestrata.sources.literals import no_rows
 
+# The column in which a merged table notes how recent each row is.
+MERGE_ORDER = "_merge_order"
+
 _LISTING_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
 
@@ -204,3 +208,22 @@ class VersionedTable:
         self._system.publish_json(self._list_file(number), asdict(version))
         self._own_folders.update(version.folders[len(kept) :])
         self.version = version
+
+
+class MergedLayer(Layer):
+    """A layer in which some tables are changed in place, so that jobs that only read needn't know which."""
+
+    def merged_table(self, name: str, partition_by: Sequence[str] = ()) -> VersionedTable:
+        """Open or begin a table that is changed in place. A rebuilt one is refused: the mixture would be unreadable."""
+        if self.table_format != "parquet":
+            raise ValueError(f"Tables that are changed in place are Parquet, not {self.table_format}")
+        entries = FileSystem(self.spark).glob(f"{self.path(name)}/[!_.]*")
+        if not all(entry.rpartition("/")[2].startswith("load=") for entry in entries):
+            raise ValueError(f"{self.path(name)} holds a table that is rebuilt whole and can't be changed in place")
+        return VersionedTable(self.spark, self.path(name), partition_by)
+
+    def read(self, name: str) -> DataFrame:
+        table = VersionedTable(self.spark, self.path(name))
+        if table.exists or FileSystem(self.spark).glob(f"{table.path}/load=*"):
+            return table.read().drop(MERGE_ORDER)
+        return super().read(name)
