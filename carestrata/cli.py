@@ -21,8 +21,10 @@ from carestrata.plans.bronze.packing import pack_files
 from carestrata.plans.bronze.registry_load import load_sources
 from carestrata.plans.bronze.validation import validate_sources
 from carestrata.plans.bulk_exports import load_export, profile_export, validate_export
+from carestrata.plans.daily import daily_run
 from carestrata.plans.gold.patient_claims import preview_unified_view, write_masked_claims, write_unified_view
 from carestrata.plans.gold.reports import write_claim_reports
+from carestrata.plans.identity.patients import patient_link_clusters
 from carestrata.plans.learning.readmission_risk import readmission_risk_model
 from carestrata.plans.learning.record_linkage import patient_record_linkage_model
 from carestrata.plans.learning.spending_imputation import spending_imputation_model
@@ -30,6 +32,7 @@ from carestrata.plans.learning.trial_completion import trial_completion_model
 from carestrata.plans.maintenance.claim_merge import merge_feed
 from carestrata.plans.maintenance.claim_partitions import refresh_months, write_claim_records
 from carestrata.plans.maintenance.enforced_append import append_extracts
+from carestrata.plans.maintenance.erasure import RESOURCE_FIELDS, ErasableTables
 from carestrata.plans.maintenance.patients import upsert_patients
 from carestrata.plans.models.data_tests import DECLARED_TESTS, run_model_tests
 from carestrata.plans.models.project import model_row_counts, run_models
@@ -40,12 +43,13 @@ from carestrata.plans.quality.quarantine import quarantine_claims, quarantine_fi
 from carestrata.plans.refresh import Lakehouse, full_refresh
 from carestrata.plans.silver.backfill import backfill
 from carestrata.plans.silver.build import SILVER_TABLES, build_silver, require_files
-from carestrata.plans.silver.claims import claims_current
+from carestrata.plans.silver.claims import claims_current, claims_standardize
+from carestrata.plans.silver.clinical import shared_resources
 from carestrata.plans.silver.patients import delivered_patients, identified_patients, load_patients
 from carestrata.session import DELTA_SETTINGS, create_session
-from carestrata.sinks.tables import YEAR_MONTH, Layer
-from carestrata.sinks.versioned import VersionedTable
-from carestrata.sources.bronze import Bronze
+from carestrata.sinks.tables import YEAR_MONTH
+from carestrata.sinks.versioned import MergedLayer, VersionedTable
+from carestrata.sources.bronze import Bronze, drop_dates
 from carestrata.sources.fhir import read_resources
 from carestrata.sources.registry import Source, registry_from_file, registry_from_table
 from carestrata.sources.tables import load_table
@@ -86,6 +90,8 @@ OPTIONS = {
     "path-prefix": dict(default="bronze", help="what the registry's paths call the bronze location"),
     "dates": dict(nargs="+", type=date.fromisoformat, help="run dates (default: every date that has files)"),
     "run-date": dict(required=True, type=date.fromisoformat, help="the date of the delivery"),
+    "catch-up": dict(action="store_true", help="also take every earlier date that has files"),
+    "requests": dict(required=True, help="Parquet table with the patient_id of each person to erase"),
     "as-of": dict(type=date.fromisoformat, help="the day that ages refer to (default: today)"),
     "tables": dict(nargs="+", choices=SILVER_TABLES, default=list(SILVER_TABLES), help="tables to build"),
     "select": dict(nargs="+", help="names of models (default: all)"),
@@ -129,8 +135,8 @@ class Commands:
         self._spark, self._table_format, self._shown_rows = spark, table_format, shown_rows
         self._now = datetime.now(timezone.utc)
 
-    def _layer(self, location: str) -> Layer:
-        return Layer(self._spark, location, self._table_format)
+    def _layer(self, location: str) -> MergedLayer:
+        return MergedLayer(self._spark, location, self._table_format)
 
     def _sources(self, bronze: str, registry: str | None) -> list[Source]:
         return registry_from_file(self._spark, registry) if registry else registry_from_table(self._spark, bronze)
@@ -228,6 +234,31 @@ class Commands:
         sources = self._sources(bronze, registry)
         self._show(full_refresh(location, sources, target, run_id, self._now, as_of or self._now.date()))
 
+    def daily(self, run_date, bronze, silver, gold, audit_log, registry, path_prefix, catch_up, as_of):
+        """Validate a day's sources, merge those that pass into silver, and refresh gold; repeat it to resume."""
+        location, sources = Bronze(self._spark, bronze, path_prefix=path_prefix), self._sources(bronze, registry)
+        earlier = [day for day in drop_dates(location.all_files()) if day < run_date] if catch_up else []
+        tables = self._layer(silver), self._layer(gold), VersionedTable(self._spark, audit_log)
+        dates, as_of = [*earlier, run_date], as_of or self._now.date()
+        report = daily_run(run_date, location, sources, *tables, self._now, dates, as_of)
+        self._show(report.tables)
+        return self._verdict(report.verdicts, F.col("status") == "passed")
+
+    def load_erasable(self, bronze, silver, gold):
+        """Overwrite patients, encounters, claims and patient claims, leaving out everyone who was erased."""
+        tables = ErasableTables(self._layer(silver), self._layer(gold))
+        resources = shared_resources(self._spark, bronze, **RESOURCE_FIELDS)
+        tables.load(resources, claims_standardize(self._spark, bronze), claims_current(self._spark, bronze))
+
+    def erase(self, requests, bronze, silver, gold):
+        """Erase people from the tables of load-erasable; fail and list the old folders that still hold them."""
+        tables = ErasableTables(self._layer(silver), self._layer(gold))
+        report = tables.erase(self._spark.read.parquet(requests), patient_link_clusters(self._spark, bronze))
+        self._show(report.orderBy(F.desc("rows_erased"), "table_name", *YEAR_MONTH))
+        if leftovers := tables.leftovers():
+            print("The erasure is complete once these replaced folders are deleted:", *leftovers, sep="\n")
+        return CHECK_FAILED if leftovers else 0
+
     def reports(self, bronze, silver, gold, as_of):
         """Store the feed's current claims, and the spending reports on them and the silver patients."""
         feed, day = load_table(self._spark, bronze, "claim_feed"), as_of or self._now.date()

@@ -120,3 +120,20 @@ def test_a_date_without_files_does_not_empty_a_table(run):
 
 def test_an_error_ends_with_a_failure_status(run):
     run("backfill --bronze ~/nowhere --silver ~/silver", ERROR)
+
+
+def test_a_merged_silver_layer_serves_the_other_commands(run):
+    layers = "--silver ~/silver --gold ~/gold"
+    daily = f"daily --bronze ~/bronze --registry ~/sources.json --audit-log ~/audit {layers} --run-date"
+    assert "|2026-03-02|patients|2|2|0|" in run(f"{daily} 2026-03-02 --catch-up", CHECK_FAILED)
+    assert "|2026-03-01|patients|2|0|0|" in run(f"{daily} 2026-03-01")
+    assert "|hospital_claims|facility_id|1|0|true|" in run("gate --silver ~/silver")
+    assert "|stg_patients|view|2|" in run(f"models {layers} --select stg_patients")
+
+
+def test_an_erasure_fails_while_old_folders_hold_the_person(run, tmp_path):
+    write_rows(tmp_path / "requests.parquet", "stored_patients", [{"patient_id": "p2"}])
+    locations = "--bronze ~/bronze --silver ~/silver --gold ~/gold"
+    run(f"load-erasable {locations}")
+    printed = run(f"erase {locations} --requests ~/requests.parquet", CHECK_FAILED)
+    assert "|patients|1980|5|2|1|1|" in printed and printed.endswith("/year=1980/month=5\n")
