@@ -69,6 +69,12 @@ def string_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def to_binaries(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The bytes of each list as one binary value, which :func:`string_bytes` reads back."""
+    byte_offsets = pa.array(offsets * values.itemsize, pa.int32()).buffers()[1]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, byte_offsets, pa.py_buffer(values.view("u1"))])
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as one big-endian number; zeros follow the data."""
     return np.ndarray(len(data) + 1, ">u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))

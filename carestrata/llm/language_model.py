@@ -10,7 +10,6 @@ by federated averaging: tasks train copies of it on their partitions, and Spark
 """
 
 import math
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from carestrata.llm.arrays import from_lists, list_sums, offsets_of, to_lists
 from carestrata.llm.documents import KEY, keyed_texts, whole_text, with_findings
 from carestrata.llm.recurrent import END, Network, Shape, Trainer
-from carestrata.llm.tasks import Batches, map_partitions, sum_partitions
+from carestrata.llm.tasks import Batches, gathered, map_partitions, sum_partitions
 from carestrata.llm.words import Words, places_in, word_hashes
 from carestrata.operators.dedup import drop_copies
 from carestrata.operators.joins import skew_safe_join
@@ -185,19 +184,6 @@ def _commonest(counts: DataFrame) -> pa.Table:
     return counts.where(level.isin(fitting)).toArrow().sort_by([("count", "descending"), ("token", "ascending")])
 
 
-def _gathered(batches: Batches, size: Callable[[pa.RecordBatch], int], limit: int) -> Batches:
-    """The same rows, joined into batches of about ``limit`` in total ``size``."""
-    held, total = [], 0
-    for batch in batches:
-        held.append(batch)
-        total += size(batch)
-        if total >= limit:
-            yield pa.concat_batches(held)
-            held, total = [], 0
-    if held:
-        yield pa.concat_batches(held)
-
-
 def _count_units(batch: pa.RecordBatch) -> int:
     return len(batch["units"].values)
 
@@ -209,7 +195,7 @@ def _count_tokens(batches: Batches) -> Batches:
             yield pa.record_batch({"token": words.vocabulary, "count": np.bincount(words.codes)})
             yield pa.record_batch({"token": pa.array([_END_TOKEN], words.vocabulary.type), "count": [len(batch)]})
 
-    for counts in _gathered(counted(), len, 1 << 20):
+    for counts in gathered(counted(), len, 1 << 20):
         tokens = counts["token"].dictionary_encode()
         totals = np.bincount(tokens.indices.to_numpy(), counts["count"].to_numpy()).astype(np.int64)
         yield pa.record_batch({"token": tokens.dictionary, "count": totals})
@@ -219,7 +205,7 @@ def _train_copy(batches: Batches, lexicon: Broadcast, shape: Shape, weights: np.
     """The weights after training on a partition, times its number of tokens, and then that number."""
     trainer, tokens = Trainer(Network(shape, weights.copy()), rate), 0
     documents = (pa.record_batch({"units": lexicon.value.read(batch["text"])[1]}) for batch in batches)
-    for batch in _gathered(documents, _count_units, _UNITS_AT_ONCE // 2):
+    for batch in gathered(documents, _count_units, _UNITS_AT_ONCE // 2):
         trainer.learn(batch["units"].values.to_numpy())
         tokens += _count_units(batch)
     return tokens * np.append(trainer.network.weights.astype(np.float64), 1)
@@ -250,6 +236,6 @@ def _score_units(batches: Batches, shared: Broadcast, shape: Shape, weights: np.
                 }
             )
 
-    for batch in _gathered(documents(), _count_units, _UNITS_AT_ONCE):
+    for batch in gathered(documents(), _count_units, _UNITS_AT_ONCE):
         shares = network.log_likelihoods(*from_lists(batch["units"])) / math.log(10) - batch["log_masses"].to_numpy()
         yield batch.drop_columns(["log_masses", "units"]).append_column("log_unit_shares", pa.array(shares))

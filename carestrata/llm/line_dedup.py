@@ -25,13 +25,23 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import offsets_of, owners_of, portions, ranges, run_offsets, to_lists
+from carestrata.llm.arrays import (
+    from_lists,
+    offsets_of,
+    owners_of,
+    portions,
+    ranges,
+    run_offsets,
+    string_bytes,
+    to_binaries,
+    to_lists,
+)
 from carestrata.llm.documents import KEY, attach, keyed_texts, original_id, spare_name, whole_text
-from carestrata.llm.tasks import Batches, batch_function, map_groups, map_partitions, sum_partitions
+from carestrata.llm.tasks import Batches, batch_function, gathered, map_groups, map_partitions, sum_partitions
 from carestrata.llm.words import word_hashes
 from carestrata.operators.dedup import top_per_key
 from carestrata.operators.joins import skew_safe_join
-from carestrata.workspace import materialize, materialize_outcome
+from carestrata.workspace import materialize, materialize_measured, materialize_outcome
 
 # Words are counted in this many cells by their hash, which bounds what is broadcast. A word that shares its
 # cell looks more common than it is; the join is exact under any order that all lines agree on.
@@ -41,11 +51,13 @@ COUNT_CELLS = 1 << 21
 SHARD_POSTINGS = 16_384
 # For its first try, a line looks no further than this many postings if one of them is a candidate.
 GLANCE_POSTINGS = 256
+# Words that are too rare to be crowded are dealt into bins of at most about this many postings, several to a task.
+BIN_POSTINGS, BINS_PER_TASK = 65_536, 16
 
 # A token is a word's frequency class above its hash. The spare bits let one sort order many lines at once.
 _HASH_BITS, _TOKEN_BITS = 48, 54
 _LINES_PER_SORT = 1 << (64 - _TOKEN_BITS)
-_PAIRS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE, _POSTINGS_AT_ONCE = 1 << 16, 1 << 19
 _ROUNDING = 1e-9
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -53,6 +65,9 @@ _WHITE_SPACE = " \t\n\v\f\r"
 _LINE, _MATCH = ("doc", "place"), ("match_doc", "match_place")
 _LINE_SCHEMA = "doc bigint, place bigint, size int, bitmap_low bigint, bitmap_high bigint"
 _POSTING = (*_LINE, "size", "bitmap_low", "bitmap_high", "position")
+_PACKED_POSTING = np.dtype(
+    [*((name, "<i8") for name in ("group", *_LINE, "bitmap_low", "bitmap_high")), ("size", "<i4"), ("position", "<i4")]
+)
 
 
 def deduplicate_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -89,9 +104,10 @@ def _judge(texts: DataFrame, threshold: float) -> DataFrame:
     classes = texts.sparkSession.sparkContext.broadcast(_frequency_class(counts))
     schema = f"digest binary, {_LINE_SCHEMA}, prefix array<bigint>"
     all_lines = map_partitions(texts, schema, _describe_lines, classes, threshold)
-    lines = materialize(top_per_key(all_lines, ["digest"], _LINE, 1, "copy").drop("digest", "copy"), "lines")
+    first_lines = top_per_key(all_lines, ["digest"], _LINE, 1, "copy").drop("digest", "copy")
+    lines, total_postings = materialize_measured(first_lines, "lines", F.sum(F.size("prefix")))
 
-    postings = materialize(_promising_postings(lines, threshold), "postings")
+    postings = materialize(_promising_postings(lines, total_postings or 0, threshold), "postings")
     wording = materialize(_wording(postings, texts), "wording")
     tried = postings.where(F.col("match_doc").isNotNull())
     best = top_per_key(tried, _LINE, ["difference", *_MATCH], 1, "rank")
@@ -114,24 +130,40 @@ def _judge(texts: DataFrame, threshold: float) -> DataFrame:
     )
 
 
-def _promising_postings(lines: DataFrame, threshold: float) -> DataFrame:
-    """The postings that may still matter, each with its best earlier candidate within its shard, if any."""
-    postings = lines.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
-    may_be_crowded = F.col("token") >= int(_frequency_class(np.array(SHARD_POSTINGS))) << _HASH_BITS
-    sizes = postings.where(may_be_crowded).groupBy("token").agg(F.ceil(F.count("*") / SHARD_POSTINGS).alias("shards"))
+def _promising_postings(lines: DataFrame, total_postings: int, threshold: float) -> DataFrame:
+    """The postings that may still matter, each with its best earlier candidate within its shard, if any.
+
+    Nearly all postings are under words whose count proves that they aren't crowded. Those need no lookup, and cross
+    the shuffle packed into one row per bin.
+    """
+    first_common = int(_frequency_class(np.array(SHARD_POSTINGS))) << _HASH_BITS
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bins = total_postings // BIN_POSTINGS + BINS_PER_TASK * tasks
+    rare = map_partitions(lines, "bin bigint, postings binary", _pack_postings, first_common, bins)
+    common = _sharded_postings(lines, first_common)
+    schema = (
+        f"group bigint, crowded_token bigint, {_LINE_SCHEMA}, position int, "
+        "match_doc bigint, match_place bigint, difference bigint"
+    )
+    return map_groups(rare, "bin", schema, _pick_in_bins, threshold, GLANCE_POSTINGS).union(
+        map_groups(common, "group", schema, _pick_candidates, threshold, GLANCE_POSTINGS)
+    )
+
+
+def _sharded_postings(lines: DataFrame, first_common: int) -> DataFrame:
+    """The postings under tokens from ``first_common`` on, each with the ``group`` that stands for its word's shard."""
+    holders = lines.where(F.array_max("prefix") >= first_common)
+    postings = holders.select("*", F.posexplode("prefix").alias("position", "token")).drop("prefix")
+    postings = postings.where(F.col("token") >= first_common)
+    sizes = postings.groupBy("token").agg(F.ceil(F.count("*") / SHARD_POSTINGS).alias("shards"))
     crowded = materialize(sizes.where(F.col("shards") > 1), "crowded-words")
     shard = F.pmod(F.xxhash64("token", *_LINE), "shards")
     # A word with one shard is its own group. Only the others need their token beside the group.
-    sharded = skew_safe_join(postings, crowded, ["token"], "left").select(
+    return skew_safe_join(postings, crowded, ["token"], "left").select(
         F.when(shard.isNull(), F.col("token")).otherwise(F.xxhash64("token", shard)).alias("group"),
         F.when(shard.isNotNull(), F.col("token")).alias("crowded_token"),
         *_POSTING,
     )
-    schema = (
-        f"group bigint, crowded_token bigint, {_LINE_SCHEMA}, position int, "
-        "match_doc bigint, match_place bigint, difference bigint"
-    )
-    return map_groups(sharded, "group", schema, _pick_candidates, threshold, GLANCE_POSTINGS)
 
 
 def _all_candidates(postings: DataFrame, matches: DataFrame, threshold: float) -> DataFrame:
@@ -241,6 +273,27 @@ def _describe_lines(batches: Batches, classes: Broadcast, threshold: float) -> B
         )
 
 
+def _pack_postings(batches: Batches, first_common: int, bins: int) -> Batches:
+    for batch in gathered(batches, lambda lines: len(lines["prefix"].values), _POSTINGS_AT_ONCE):
+        tokens, offsets = from_lists(batch["prefix"])
+        rare = np.flatnonzero(tokens < first_common)
+        keys = np.sort(tokens[rare] % bins << 32 | rare)
+        bin_numbers, chosen = keys >> 32, keys & 0xFFFFFFFF
+        lines, owners = np.zeros(len(batch), _PACKED_POSTING), owners_of(offsets)[chosen]
+        for name in batch.drop_columns("prefix").column_names:
+            lines[name] = batch[name].to_numpy()
+        postings, edges = lines.take(owners), run_offsets(bin_numbers)
+        postings["group"], postings["position"] = tokens[chosen], chosen - offsets[owners]
+        yield pa.record_batch({"bin": bin_numbers[edges[:-1]], "postings": to_binaries(postings, edges)})
+
+
+def _unpack_postings(bins: pa.RecordBatch) -> pa.RecordBatch:
+    postings = string_bytes(bins["postings"])[0].view(_PACKED_POSTING)
+    postings = postings.take(np.argsort(postings["group"]))
+    word = {"group": postings["group"], "crowded_token": pa.nulls(len(postings), pa.int64())}
+    return pa.record_batch(word | {name: postings[name] for name in _POSTING})
+
+
 class _Postings:
     """The postings of whole groups, in order of group, size and line, and the filters between them.
 
@@ -302,6 +355,10 @@ def _pick_candidates(batches: Batches, threshold: float, glance: int) -> Batches
         yield pa.record_batch([*kept.columns, *match.columns, pa.array(chosen >> 32)], names)
 
 
+def _pick_in_bins(batches: Batches, threshold: float, glance: int) -> Batches:
+    return _pick_candidates(map(_unpack_postings, batches), threshold, glance)
+
+
 def _list_candidates(batches: Batches, threshold: float) -> Batches:
     for batch in batches:
         postings = _Postings(batch, threshold)

@@ -92,6 +92,19 @@ def sum_partitions(rows: DataFrame, length: int, work: Callable[..., np.ndarray]
     return string_bytes(pieces)[0].view(np.float64) if len(pieces) else np.zeros(length)
 
 
+def gathered(batches: Batches, size: Callable[[pa.RecordBatch], int], limit: int) -> Batches:
+    """The same rows, joined into batches of about ``limit`` in total ``size``."""
+    held, total = [], 0
+    for batch in batches:
+        held.append(batch)
+        total += size(batch)
+        if total >= limit:
+            yield pa.concat_batches(held)
+            held, total = [], 0
+    if held:
+        yield pa.concat_batches(held)
+
+
 def up_to(count: Column | int) -> Column:
     """One row for each of the numbers from 0 to ``count - 1``."""
     return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(count) - 1))

@@ -65,3 +65,10 @@ def test_null_ids_come_last_repeated_rows_agree_and_a_long_text_is_read_to_its_e
         (7, len(long_text), 60_001, 1),
         (None, 3, 2, 1),
     ]
+
+
+@pytest.mark.parametrize("texts", [[], [None, " \n"], ["a b c d", "a b c d e", "e d"]])
+def test_a_corpus_without_any_rare_word(spark, monkeypatch, texts):
+    monkeypatch.setattr(line_dedup, "SHARD_POSTINGS", 1)
+    result = deduplicate_lines(documents(spark, enumerate(texts)))
+    assert tuples(result, "doc_id", "text") == list(enumerate(brute_force(texts, 0.8)))
