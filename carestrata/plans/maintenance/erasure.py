@@ -25,7 +25,7 @@ from carestrata.plans.silver.clinical import current_encounters, shared_resource
 from carestrata.plans.silver.patients import identified_patients, latest_patients
 from carestrata.session import side_by_side
 from carestrata.sinks.tables import YEAR_MONTH
-from carestrata.sinks.versioned import MergedLayer, VersionedTable
+from carestrata.sinks.versioned import MERGE_ORDER, MergedLayer, VersionedTable
 from carestrata.sources.fhir import ENCOUNTER_FIELDS, PATIENT_FIELDS, patient_versions
 from carestrata.sources.literals import literal_rows
 from carestrata.sources.tables import load_table
@@ -61,6 +61,8 @@ class ErasableTables:
 
         Rows are left out last, so that an older version under another patient never stands in for an erased one.
         """
+        if any(table.exists and MERGE_ORDER in table.schema.names for table in self.tables.values()):
+            raise ValueError("The daily run keeps this layer; it would bring erased people back")
         versions = patient_versions(resources)
         contents = {
             "patients": latest_patients(versions),

@@ -31,7 +31,8 @@ WITH runs AS (
     SELECT *, min(merged_on) OVER (PARTITION BY run_date, target, id) AS known_since,
            year(CASE WHEN regexp_full_match(date_text, ' *\d{4}-\d\d?-\d\d? *')
                      THEN try_strptime(trim(date_text), '%Y-%m-%d')
-                     WHEN target = 'clinical_trials' AND regexp_full_match(date_text, ' *(\d{4}-\d\d?|[A-Za-z]+ \d{4}) *')
+                     WHEN target = 'clinical_trials'
+                          AND regexp_full_match(date_text, ' *(\d{4}-\d\d?|[A-Za-z]+ \d{4}) *')
                      THEN try_strptime(trim(date_text), ['%Y-%m', '%B %Y']) END) AS year
     FROM runs JOIN delivered ON merged_on <= run_date
     QUALIFY row_number() OVER (

@@ -223,7 +223,15 @@ class MergedLayer(Layer):
         return VersionedTable(self.spark, self.path(name), partition_by)
 
     def read(self, name: str) -> DataFrame:
-        table = VersionedTable(self.spark, self.path(name))
-        if table.exists or FileSystem(self.spark).glob(f"{table.path}/load=*"):
-            return table.read().drop(MERGE_ORDER)
+        if self._is_merged(name):
+            return VersionedTable(self.spark, self.path(name)).read().drop(MERGE_ORDER)
         return super().read(name)
+
+    def overwrite(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Rebuild a table, unless it is changed in place: that would undo its merges or erasures."""
+        if self._is_merged(name):
+            raise ValueError(f"{self.path(name)} is changed in place and can't be rebuilt")
+        super().overwrite(name, rows, partition_by)
+
+    def _is_merged(self, name: str) -> bool:
+        return bool(FileSystem(self.spark).glob(f"{self.path(name)}/{{_versions,load=v1-*}}"))

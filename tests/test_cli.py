@@ -122,10 +122,12 @@ def test_an_error_ends_with_a_failure_status(run):
     run("backfill --bronze ~/nowhere --silver ~/silver", ERROR)
 
 
-def test_a_merged_silver_layer_serves_the_other_commands(run):
+def test_a_merged_silver_layer_serves_readers_and_refuses_other_loads(run):
     layers = "--silver ~/silver --gold ~/gold"
     daily = f"daily --bronze ~/bronze --registry ~/sources.json --audit-log ~/audit {layers} --run-date"
     assert "|2026-03-02|patients|2|2|0|" in run(f"{daily} 2026-03-02 --catch-up", CHECK_FAILED)
+    run("silver --bronze ~/bronze --silver ~/silver --tables patients", ERROR)
+    run(f"load-erasable --bronze ~/bronze {layers}", ERROR)
     assert "|2026-03-01|patients|2|0|0|" in run(f"{daily} 2026-03-01")
     assert "|hospital_claims|facility_id|1|0|true|" in run("gate --silver ~/silver")
     assert "|stg_patients|view|2|" in run(f"models {layers} --select stg_patients")

@@ -89,7 +89,7 @@ def test_erased_people_are_in_no_file_and_stay_out(spark, tmp_path, open_tables,
     assert visible_ids(open_tables())["patients"] == ["stays", None]
 
 
-def test_a_restart_finishes_and_names_the_folders_of_earlier_runs(spark, tmp_path, open_tables, deliveries, monkeypatch):
+def test_a_restart_finishes_and_names_the_earlier_folders(spark, tmp_path, open_tables, deliveries, monkeypatch):
     open_tables().load(*deliveries)
     loaded = data_files(tmp_path / "kept")
     with stop_before_publishing(monkeypatch, "silver/claims/_versions"), pytest.raises(Stopped):
