@@ -42,7 +42,7 @@ LEARNING_RATES = (0.02, 0.015, 0.01, 0.005)
 _END_TOKEN = ""
 _OTHER_OPENINGS = END + 1
 _OPENING_LETTERS = 2
-_UNITS_AT_ONCE = 1 << 22
+_UNITS_LEARNED_AT_ONCE, _BYTES_SCORED_AT_ONCE = 1 << 21, 48 << 20
 
 
 @dataclass(frozen=True)
@@ -205,7 +205,7 @@ def _train_copy(batches: Batches, lexicon: Broadcast, shape: Shape, weights: np.
     """The weights after training on a partition, times its number of tokens, and then that number."""
     trainer, tokens = Trainer(Network(shape, weights.copy()), rate), 0
     documents = (pa.record_batch({"units": lexicon.value.read(batch["text"])[1]}) for batch in batches)
-    for batch in gathered(documents, _count_units, _UNITS_AT_ONCE // 2):
+    for batch in gathered(documents, _count_units, _UNITS_LEARNED_AT_ONCE):
         trainer.learn(batch["units"].values.to_numpy())
         tokens += _count_units(batch)
     return tokens * np.append(trainer.network.weights.astype(np.float64), 1)
@@ -236,6 +236,6 @@ def _score_units(batches: Batches, shared: Broadcast, shape: Shape, weights: np.
                 }
             )
 
-    for batch in gathered(documents(), _count_units, _UNITS_AT_ONCE):
+    for batch in gathered(documents(), lambda batch: batch.nbytes, _BYTES_SCORED_AT_ONCE):
         shares = network.log_likelihoods(*from_lists(batch["units"])) / math.log(10) - batch["log_masses"].to_numpy()
         yield batch.drop_columns(["log_masses", "units"]).append_column("log_unit_shares", pa.array(shares))

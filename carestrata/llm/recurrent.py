@@ -7,15 +7,18 @@ one column per sequence.
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
-from carestrata.llm.arrays import owners_of, portions, ranges, run_offsets
+from carestrata.llm.arrays import offsets_of, owners_of, portions, ranges, run_offsets
 
 # The unit that ends a document. It is also the input before a document's first unit, with a state of zeros.
 END = 0
 
-_PREDICTIONS_AT_ONCE = 8192
+_PREDICTIONS_AT_ONCE, _CHOICES_AT_ONCE, _DOCUMENTS_AT_ONCE = 8192, 1024, 512
+# Single precision holds the exponential of any number up to this size, and sums of many of them.
+_SAFE_EXPONENT = 70
 
 
 @dataclass(frozen=True)
@@ -74,22 +77,13 @@ class Network:
     def log_likelihoods(self, units: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The natural log probability of each document. The state is carried from its first unit to its last.
 
-        All documents advance together, longest first, and the batch narrows as they end.
+        Documents of similar length advance side by side, so the few very long ones share their many steps.
         """
         lengths = np.diff(offsets)
-        order = np.argsort(-lengths, kind="stable")
-        unfinished = np.searchsorted(-lengths[order], -np.arange(lengths.max(initial=0)))
-        starts, totals = offsets[order], np.zeros(len(order))
-        state, previous = self.empty_state(len(order)), np.full(len(order), END)
-        for window in portions(unfinished, _PREDICTIONS_AT_ONCE):
-            states, targets = [], []
-            for position, count in enumerate(unfinished[window].tolist(), window.start):
-                state = self._step(previous[:count], state[:, :count])[0]
-                previous = units[starts[:count] + position]
-                states.append(state)
-                targets.append(previous)
-            log_probabilities, _ = self._read_out(np.hstack(states), np.concatenate(targets))
-            totals += np.bincount(order[ranges(0, unfinished[window])], log_probabilities, len(order))
+        order, totals = np.argsort(-lengths, kind="stable"), np.zeros(len(lengths))
+        for start in range(0, len(order), _DOCUMENTS_AT_ONCE):
+            chosen = order[start : start + _DOCUMENTS_AT_ONCE]
+            totals[chosen] = self._score_side_by_side(units, offsets[chosen], lengths[chosen])
         return totals
 
     def empty_state(self, sequences: int) -> np.ndarray:
@@ -101,80 +95,114 @@ class Network:
         The gradient is truncated: it doesn't flow into the ``state`` that the window before left behind.
         """
         hidden, gradient = self.shape.hidden, Network(self.shape, np.zeros_like(self.weights))
-        steps, states = [], []
-        for inputs in window[:-1]:
-            continues = (inputs != END).astype(state.dtype)
+        embedded, continuing = self._embed(window[:-1]), (window[:-1] != END).astype(state.dtype)
+        from_input, steps, states = np.hstack([self.from_input, self.gate_bias]), [], []
+        for inputs, continues in zip(embedded, continuing):
             before = state * continues
-            state, *memo = self._step(inputs, before)
-            steps.append((continues, before, *memo))
+            state, *memo = self._step(from_input @ inputs.T, before)
+            steps.append((inputs, continues, before, *memo))
             states.append(state)
         log_probabilities, from_output = self._read_out(np.hstack(states), window[1:].ravel(), gradient)
 
         from_output, from_future, to_embedded = np.hsplit(from_output, len(steps)), 0, []
-        for continues, before, embedded, gates, recalled, candidate in reversed(steps):
+        to_sums, to_input_weights = np.empty((3 * hidden, state.shape[1]), state.dtype), np.zeros_like(from_input)
+        to_update, to_reset, to_proposal = np.split(to_sums, 3)
+        for inputs, continues, before, gates, recalled, candidate, change in reversed(steps):
             to_state = from_output.pop() + from_future
             to_candidate = to_state * gates[:hidden]
-            to_sums = np.empty((3 * hidden, state.shape[1]), state.dtype)
-            np.multiply(to_candidate, 1 - candidate * candidate, out=to_sums[2 * hidden :])
-            np.multiply(to_state, candidate - before, out=to_sums[:hidden])
-            np.multiply(to_sums[2 * hidden :], recalled, out=to_sums[hidden : 2 * hidden])
-            to_sums[: 2 * hidden] *= 2 * gates * (1 - gates)
-            gradient.from_input += to_sums @ embedded
-            gradient.gate_bias += to_sums.sum(axis=1, keepdims=True)
+            to_state -= to_candidate
+            np.multiply(to_candidate, 1 - candidate * candidate, out=to_proposal)
+            np.multiply(to_state, change, out=to_update)
+            to_recalled = to_proposal * gates[hidden:]
+            np.multiply(to_proposal - to_recalled, recalled, out=to_reset)
+            to_sums[: 2 * hidden] *= 2
+            to_input_weights += to_sums @ inputs
             to_embedded.append(self.from_input.T @ to_sums)
-            to_sums[2 * hidden :] *= gates[hidden:]
+            to_proposal[:] = to_recalled
             gradient.from_state += to_sums @ before.T
-            from_future = (to_state - to_candidate + self.from_state.T @ to_sums) * continues
-        inputs = window[-2::-1].ravel().astype(np.intp)
+            from_future = self.from_state.T @ to_sums
+            from_future += to_state
+            from_future *= continues
+        gradient.from_input[:], gradient.gate_bias[:] = np.hsplit(to_input_weights, [hidden])
+        units = window[-2::-1].ravel().astype(np.intp)
         for feature, values in enumerate(np.hstack(to_embedded)):
-            gradient.embedding[:, feature] = np.bincount(inputs, values, self.shape.units)
+            gradient.embedding[:, feature] = np.bincount(units, values, self.shape.units)
         return -float(log_probabilities.mean()), gradient.weights / len(log_probabilities), state
 
-    def _step(self, inputs: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _score_side_by_side(self, units: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The log probabilities of documents that come longest first, so that the batch narrows as they end."""
+        unfinished = np.searchsorted(-lengths, -np.arange(lengths[0]))
+        from_input = np.hstack([self.from_input, self.gate_bias])
+        state, totals = self.empty_state(len(starts)), np.zeros(len(starts))
+        for window in portions(unfinished, _PREDICTIONS_AT_ONCE):
+            edges = offsets_of(unfinished[window])
+            documents, positions = ranges(0, unfinished[window]), window.start + owners_of(edges)
+            places = starts[documents] + positions
+            sums, states = from_input @ self._embed(np.where(positions > 0, units[places - 1], END)).T, []
+            for start, stop in pairwise(edges.tolist()):
+                state = self._step(sums[:, start:stop], state[:, : stop - start])[0]
+                states.append(state)
+            log_probabilities, _ = self._read_out(np.concatenate(states, axis=1), units[places])
+            totals += np.bincount(documents, log_probabilities, len(starts))
+        return totals
+
+    def _embed(self, units: np.ndarray) -> np.ndarray:
+        """The embedding of each unit, followed by a 1 that picks up a bias."""
+        return np.hstack([self.embedding, np.ones_like(self.embedding[:, :1])]).take(units, axis=0)
+
+    def _step(self, input_sums: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """The next state of a gated recurrent unit, and the values that its gradient needs."""
-        hidden, embedded = self.shape.hidden, self.embedding.take(inputs, axis=0)
-        sums, recalled = self.from_input @ embedded.T, self.from_state @ state
-        sums += self.gate_bias
-        gates, candidate = sums[: 2 * hidden], sums[2 * hidden :]
-        gates += recalled[: 2 * hidden]
+        hidden, sums = len(state), self.from_state.dot(state)
+        gates, recalled = sums[: 2 * hidden], sums[2 * hidden :]
+        gates += input_sums[: 2 * hidden]
         np.tanh(gates, out=gates)
         gates += 1
         gates *= 0.5
-        candidate += gates[hidden:] * recalled[2 * hidden :]
+        recalled *= gates[hidden:]
+        candidate = recalled + input_sums[2 * hidden :]
         np.tanh(candidate, out=candidate)
-        return state + gates[:hidden] * (candidate - state), embedded, gates, recalled[2 * hidden :], candidate
+        change = candidate - state
+        change *= gates[:hidden]
+        return state + change, gates, recalled, candidate, change
 
     def _read_out(
         self, states: np.ndarray, targets: np.ndarray, gradient: "Network | None" = None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The log probability of each target. With ``gradient``, add to it and also return that of the states."""
         order = np.argsort(targets, kind="stable")
-        targets, edges = targets[order], self.shape.class_edges
-        bounds = np.searchsorted(targets, edges)
+        targets, edges = targets[order].astype(np.intp), self.shape.class_edges
+        bounds, columns = np.searchsorted(targets, edges), np.arange(len(targets))
         features = np.ones((len(targets), len(states) + 1), states.dtype)
         features[:, :-1] = states.T
         features = features.take(order, axis=0)
-        probabilities, to_features = np.ones(len(targets)), np.zeros_like(features)
+        probabilities, to_features = np.ones(len(targets)), np.zeros_like(features) if gradient else None
+        # States lie between -1 and 1, so the weights alone bound the exponents.
+        may_overflow = np.abs(np.vstack([self.to_class, self.to_member])).sum(axis=1).max() > _SAFE_EXPONENT
 
         def choose(weights: np.ndarray, to_weights: np.ndarray, rows: slice, chosen: np.ndarray) -> None:
             odds = weights @ features[rows].T
-            odds -= odds.max(axis=0)
+            if may_overflow:
+                odds -= odds.max(axis=0)
             np.exp(odds, out=odds)
-            scale, cells = 1 / odds.sum(axis=0), chosen * np.intp(len(chosen)) + np.arange(len(chosen))
-            probabilities[rows] *= odds.ravel()[cells] * scale
+            totals, cells = odds.sum(axis=0), chosen * len(chosen) + columns[: len(chosen)]
+            own = odds.take(cells) / totals
+            probabilities[rows] *= own
             if gradient:
-                odds *= scale
-                odds.ravel()[cells] -= 1
+                odds *= 1 / totals
+                odds.ravel()[cells] = own - 1
                 to_weights += odds @ features[rows]
                 to_features[rows] += odds.T @ weights
 
-        choose(self.to_class, (gradient or self).to_class, slice(None), owners_of(bounds))
-        for members, rows in zip(map(slice, edges, edges[1:]), map(slice, bounds, bounds[1:])):
+        classes = owners_of(bounds)
+        for start in range(0, len(targets), _CHOICES_AT_ONCE):
+            rows = slice(start, start + _CHOICES_AT_ONCE)
+            choose(self.to_class, (gradient or self).to_class, rows, classes[rows])
+        for members, rows in zip(map(slice, edges, edges[1:]), map(slice, bounds.tolist(), bounds[1:].tolist())):
             if rows.start < rows.stop and members.start + 1 < members.stop:
                 chosen = targets[rows] - members.start
                 choose(self.to_member[members], (gradient or self).to_member[members], rows, chosen)
         places = np.empty_like(order)
-        places[order] = np.arange(len(order))
+        places[order] = columns
         log_probabilities = np.log(np.maximum(probabilities[places], np.finfo(np.float64).tiny))
         return log_probabilities, to_features.take(places, axis=0)[:, :-1].T.copy() if gradient else None
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from carestrata.llm import language_model
+from carestrata.llm import language_model, recurrent
 from carestrata.llm.arrays import from_lists, offsets_of
 from carestrata.llm.language_model import score_documents, train_language_model
 from carestrata.llm.recurrent import END, Network, Shape
@@ -37,7 +37,17 @@ def test_the_probabilities_of_all_sequences_of_a_length_add_up_to_one():
     assert np.exp(log_likelihoods).sum() == pytest.approx(1)
 
 
-def test_the_state_is_carried_through_a_document_whatever_else_is_in_the_batch():
+def test_huge_output_weights_dont_overflow_single_precision():
+    network, units = Network(SMALL, random_network().weights.astype(np.float32)), np.array([3, 1, 5, 2, END])
+    before = network.log_likelihoods(units, offsets_of([5]))
+    network.to_class[:, -1] += 200
+    network.to_member[:, -1] -= 200
+    assert network.log_likelihoods(units, offsets_of([5])) == pytest.approx(before, abs=1e-3)
+
+
+@pytest.mark.parametrize("side_by_side", [3, 512])
+def test_the_state_is_carried_through_a_document_whatever_else_is_in_the_batch(monkeypatch, side_by_side):
+    monkeypatch.setattr(recurrent, "_DOCUMENTS_AT_ONCE", side_by_side)
     network, rng = random_network(), np.random.default_rng(7)
     texts = [rng.integers(1, SMALL.units, length) for length in (5, 9000, 1, 300)]
     in_one_window = [
