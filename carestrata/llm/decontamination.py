@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import from_lists, offsets_of, owners_of, portions, ranges, to_lists
+from carestrata.llm.arrays import from_lists, offsets_of, owners_of, portions, ranges, run_offsets, to_lists
 from carestrata.llm.documents import KEY, keyed_texts, whole_text, with_findings
 from carestrata.llm.tasks import Batches, batch_function, map_partitions
 from carestrata.llm.words import Words, sequence_hashes, word_hashes
@@ -135,7 +135,7 @@ class PieceIndex:
         return [(text, item, distance) for (text, item), distance in distances.items()]
 
     def _windows(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
-        """For each hit of a piece: the text, the item, and the words in which a copy of it would have to lie."""
+        """Around the hits of pieces: the text, the item, and the words in which a copy of it would have to lie."""
         positions, keys = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for length in self._key_lengths:
             hashes = sequence_hashes(words, length)
@@ -150,7 +150,16 @@ class PieceIndex:
             aligned, budget = position - self._starts[piece], self.budgets[item]
             start = np.maximum(aligned - budget, offsets[text])
             stop = np.minimum(aligned + self.offsets[item + 1] - self.offsets[item] + budget, offsets[text + 1])
-            yield from np.unique(np.column_stack([text, item, start, stop]), axis=0).tolist()
+            yield from _join_overlapping(text, item, start, stop).tolist()
+
+
+def _join_overlapping(text: np.ndarray, item: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """An item's overlapping windows as one, so that a repetitive text isn't verified anew at every word."""
+    order = np.lexsort((start, item))
+    starts, stops = (item << 32 | start)[order], np.maximum.accumulate((item << 32 | stop)[order])
+    edges = run_offsets(item[order], 1 + np.flatnonzero(starts[1:] >= stops[:-1]))
+    firsts = order[edges[:-1]]
+    return np.column_stack([text[firsts], item[firsts], start[firsts], stops[edges[1:] - 1] & 0xFFFFFFFF])
 
 
 def _plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -1,11 +1,13 @@
 import random
 import re
 
+import pyarrow as pa
 from hypothesis import given
 from hypothesis import strategies as st
 
 from carestrata.llm import decontamination
-from carestrata.llm.decontamination import find_benchmark_items, least_distance
+from carestrata.llm.decontamination import PieceIndex, find_benchmark_items, least_distance
+from carestrata.llm.words import word_hashes
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, records, with_clashes
 from tests.support import frame, tuples
 
@@ -46,6 +48,21 @@ def test_exactly_the_copies_within_the_budget_are_found_block_by_block(spark, mo
         assert (row["matches"], row["contaminated"]) == (wanted, bool(wanted))
 
 
+def test_a_text_with_a_hit_at_every_word_is_verified_once_and_apart_from_its_neighbours(monkeypatch):
+    verified = []
+
+    def recording(pattern: list, text: list) -> int:
+        verified.append(len(text))
+        return least_distance(pattern, text)
+
+    monkeypatch.setattr(decontamination, "least_distance", recording)
+    item = word_hashes(pa.array(["0 0 0 0 0 0 is the sum here"]))[0].view("int64")
+    index = PieceIndex(pa.table({"item_id": [1], "words": [item]}), error_rate=0.2)
+    texts = pa.array(["0 " * 5000, "is the sum here", "0 " * 5000 + "is a sum here"])
+    assert index.matches(*word_hashes(texts)) == [(2, 0, 1)]
+    assert verified == [5000, 4, 5004]
+
+
 def test_unspaced_scripts_null_ids_repeated_rows_and_the_end_of_a_long_text(spark):
     docs = documents(spark, [(None, "前文。春の海は静かに光る"), *[(1, "pad " * 300_000 + "one two three four five")] * 2])
     benchmark = frame(spark, [(7, "春の海は静かに眠る"), (None, "One, two, three, four, five.")], ITEMS)
