@@ -6,27 +6,27 @@ is read once and broadcast. Nothing is shuffled, and a task's memory doesn't gro
 
 import json
 import re
-from array import array
 from collections.abc import Callable, Mapping
 from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
-from carestrata.llm.arrays import from_lists, offsets_of, ranges, string_bytes, to_lists
+from carestrata.llm.arrays import from_lists, to_lists
 from carestrata.llm.bpe_transducer import IncrementalDecoder, MergeTransducer, bytes_of
 from carestrata.llm.bpe_words import WordSplitter, stretches
 from carestrata.llm.documents import spare_name, whole_text
 from carestrata.llm.tasks import Batches, map_partitions
 
-# A worker remembers the tokens of this many recent words and stretches each, of at most this many bytes.
-REMEMBERED_WORDS = 1 << 18
+# A worker remembers the tokens of this many of its most used stretches of text, of at most this many bytes.
+REMEMBERED_STRETCHES = 1 << 18
 REMEMBERED_BYTES = 48
 
 _IDS_PER_FEED = 1 << 14
@@ -109,20 +109,28 @@ def _check_supported(definition: Mapping) -> None:
         raise ValueError(f"This tokenizer isn't supported: it {' and '.join(found)}")
 
 
-class _Memory(dict):
-    """The results of a function for the short arguments that it has met. It starts afresh when it is full."""
+def _joined(lists: pa.ListArray, offsets: np.ndarray | pa.Array) -> pa.ListArray:
+    """The lists from each offset up to the next, end to end."""
+    values, starts = from_lists(lists)
+    return to_lists(values, starts[np.asarray(offsets)])
 
-    def __init__(self, function: Callable[[bytes], bytes]):
-        super().__init__()
-        self._function = function
 
-    def __missing__(self, argument: bytes) -> bytes:
-        result = self._function(argument)
-        if len(self) == REMEMBERED_WORDS:
-            self.clear()
-        if len(argument) <= REMEMBERED_BYTES:
-            self[argument] = result
-        return result
+class _Memory:
+    """Hands an encoder only the stretches that are new, once each, and remembers the most used of the short ones."""
+
+    def __init__(self, encode_new: Callable[[pa.Array], pa.ListArray]):
+        self._encode_new, self._uses = encode_new, np.zeros(0, np.int64)
+        self._stretches, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, cut: pa.Array) -> pa.ListArray:
+        known, distinct = len(self._stretches), pa.concat_arrays([self._stretches, cut]).dictionary_encode()
+        ids = pa.concat_arrays([self._ids, self._encode_new(distinct.dictionary[known:])])
+        uses = np.bincount(distinct.indices[known:].to_numpy(), minlength=len(ids))
+        uses[:known] += self._uses
+        short = np.flatnonzero(pc.binary_length(distinct.dictionary).to_numpy() <= REMEMBERED_BYTES)
+        kept = short[np.argsort(uses[short], kind="stable")[-REMEMBERED_STRETCHES:]]
+        self._stretches, self._ids, self._uses = distinct.dictionary.take(kept), ids.take(kept), uses[kept]
+        return ids.take(distinct.indices[known:])
 
 
 class Codec:
@@ -138,7 +146,7 @@ class Codec:
         self._special = {token["content"]: token["id"] for token in definition["added_tokens"]}
         longest_first = sorted(map(re.escape, self._special), key=len, reverse=True)
         self._split_at_special = re.compile(f"({'|'.join(longest_first) or '(?!)'})").split
-        self._stretch_ids, self._word_ids = _Memory(self._encode_stretch), _Memory(self._encode_word)
+        self._memory = _Memory(self._encode_stretches)
 
         size = max([*vocabulary.values(), *self._special.values()]) + 1
         self._is_known = np.zeros(size + 1, bool)
@@ -153,33 +161,23 @@ class Codec:
         self._declared = self._readable if definition["decoder"] else IncrementalDecoder(spellings, b" ")
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. Stretches that recur in the batch are encoded once."""
+        """The ids of each text. Stretches that recur are encoded once."""
         cut, text_offsets = stretches(texts)
-        distinct = cut.dictionary_encode()
-        packed = [self._stretch_ids[stretch] for stretch in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        data, offsets = string_bytes(pa.array(packed, pa.large_binary()))
-        ids, offsets, codes = data.view(np.int32), offsets // 4, distinct.indices.to_numpy()
-        counts = np.diff(offsets)[codes]
-        return to_lists(ids[ranges(offsets[codes], counts)], offsets_of(counts)[text_offsets])
+        return _joined(self._memory.encode(cut), text_offsets)
 
     def decode(self, ids: np.ndarray, readable: bool = False) -> str:
         decoder = self._readable if readable else self._declared
         known = ids[self._is_known[ids.clip(-1, len(self._is_known) - 1)]]
-        parts = [decoder.feed(known[at : at + _IDS_PER_FEED].tolist()) for at in range(0, len(known), _IDS_PER_FEED)]
+        parts = [decoder.feed(known[at : at + _IDS_PER_FEED]) for at in range(0, len(known), _IDS_PER_FEED)]
         return "".join([*parts, decoder.finish()])
 
-    def _encode_stretch(self, stretch: bytes) -> bytes:
-        """Ids as packed 32-bit numbers."""
-        packed = []
-        for part in self._split_at_special(stretch.decode()):
-            if part in self._special:
-                packed.append(array("i", [self._special[part]]).tobytes())
-            else:
-                packed += [self._word_ids[word] for word in self._splitter.words(part)]
-        return b"".join(packed)
-
-    def _encode_word(self, word: bytes) -> bytes:
-        return array("i", self.transducer.transduce([word])).tobytes()
+    def _encode_stretches(self, cut: pa.Array) -> pa.ListArray:
+        parts = pa.array(list(map(self._split_at_special, cut.to_numpy(zero_copy_only=False))), pa.list_(cut.type))
+        special = pc.index_in(parts.values, pa.array(list(self._special), cut.type))
+        special_ids = pa.array([[number] for number in self._special.values()], pa.list_(pa.int32())).take(special)
+        words = self._splitter.words(pc.if_else(special.is_null(), parts.values, ""))
+        word_ids = _joined(self.transducer.transduce_all(words.values), words.offsets)
+        return _joined(pc.coalesce(special_ids, word_ids), parts.offsets)
 
 
 @lru_cache(1)

@@ -7,12 +7,22 @@ import codecs
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from carestrata.llm.arrays import offsets_of, string_bytes, to_lists
+
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from U+0100 on.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 _OTHER_BYTES = [byte for byte in range(256) if byte not in _PRINTABLE_BYTES]
 BYTE_LETTERS = [chr(byte if byte in _PRINTABLE_BYTES else 256 + _OTHER_BYTES.index(byte)) for byte in range(256)]
 _LETTER_BYTES = {ord(letter): byte for byte, letter in enumerate(BYTE_LETTERS)}
 
+# Stands between two words, and in place of a token that was merged into the one before it. Nothing merges with it.
+_GAP = -1
+
 
 def bytes_of(letters: str) -> bytes:
     """The bytes that a vocabulary's spelling stands for."""
@@ -45,6 +55,7 @@ class MergeTransducer:
             reach[result] = reach[left] = max(reach[left], self._sizes[left] + reach[right])
         self.lookahead = max(reach.values(), default=0)
         self.window = 2 * self.lookahead + max(self._sizes.values())
+        self._pairs = pd.Index([vocabulary[first] << 32 | vocabulary[second] for first, second in merges], np.int64)
 
     def transduce(self, chunks: Iterable[bytes]) -> Iterator[int]:
         """The tokens of one word that arrives in chunks of any size. Each is emitted once no byte can change it."""
@@ -64,6 +75,39 @@ class MergeTransducer:
         if held:
             yield from self._merge([*map(self._inner.__getitem__, held[:-1]), self._final[held[-1]]])
 
+    def transduce_all(self, words: pa.Array) -> pa.ListArray:
+        """The tokens of each of many words, none of them empty. Those that end in their first window go together."""
+        is_long = pc.binary_length(words).to_numpy() > self.window
+        streamed = [list(self.transduce([word])) for word in words.filter(is_long).to_pylist()]
+        tokens = [self._merge_last_windows(words.filter(~is_long)), pa.array(streamed, pa.list_(pa.int32()))]
+        return pa.concat_arrays(tokens).take(pc.rank(pa.array(is_long), tiebreaker="first").to_numpy() - 1)
+
+    def _merge_last_windows(self, windows: pa.Array) -> pa.ListArray:
+        """:meth:`_merge` on many windows that end a word. Each round applies one merge in all that still have one."""
+        data, offsets = string_bytes(windows)
+        tokens, results = np.take(self._inner, data), np.array(self._results, np.int64)
+        tokens[offsets[1:] - 1] = np.take(self._final, data[offsets[1:] - 1])
+        tokens, lengths = np.insert(tokens, offsets[1:], _GAP), np.diff(offsets) + 1
+        offsets, places, ranks = offsets_of(lengths), np.arange(len(tokens)), self._rank(tokens, np.roll(tokens, -1))
+        while len(lengths):
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets_of(lengths)[:-1])
+            goes_on = best >> 32 != len(results)
+            left = best[goes_on] & 0xFFFFFFFF
+            merged = tokens[places[left]] = results[ranks[left]]
+            tokens[places[left + 1]] = _GAP
+            ranks[left - 1] = self._rank(tokens[places[left - 1]], merged)
+            ranks[left] = self._rank(merged, tokens[places[left + 2]])
+            stays = np.repeat(goes_on, lengths)
+            stays[left + 1] = False
+            places, ranks, lengths = places[stays], ranks[stays], lengths[goes_on] - 1
+        is_token = tokens != _GAP
+        return to_lists(tokens[is_token].astype(np.int32), offsets_of(is_token)[offsets])
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The place of each pair of tokens in the merge list, or the length of the list."""
+        ranks = self._pairs.get_indexer(left << 32 | right)
+        return np.where(ranks < 0, len(self._pairs), ranks)
+
     def _merge(self, tokens: list[int]) -> list[int]:
         """Apply the earliest merge that fits, leftmost first, until none does."""
         ranks, results, none = self._ranks, self._results, len(self._results)
@@ -87,15 +131,15 @@ class IncrementalDecoder:
     """
 
     def __init__(self, token_bytes: Sequence[bytes], separator: bytes = b""):
-        self._token_bytes, self._separator = token_bytes, separator
-        self._incomplete, self._has_begun = b"", False
+        self._spellings = pa.array([separator + token for token in token_bytes], pa.large_binary())
+        self._separator, self._incomplete, self._has_begun = separator, b"", False
 
-    def feed(self, ids: Sequence[int]) -> str:
+    def feed(self, ids: Sequence[int] | np.ndarray) -> str:
         """The characters that these tokens complete."""
-        if not ids:
+        if not len(ids):
             return ""
-        spelled = self._separator.join(map(self._token_bytes.__getitem__, ids))
-        data = self._incomplete + (self._separator if self._has_begun else b"") + spelled
+        spelled = string_bytes(self._spellings.take(ids))[0]
+        data = self._incomplete + spelled[0 if self._has_begun else len(self._separator) :].tobytes()
         text, consumed = codecs.utf_8_decode(data, "replace", False)
         self._incomplete, self._has_begun = data[consumed:], True
         return text

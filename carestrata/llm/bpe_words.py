@@ -34,7 +34,7 @@ def stretches(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_edge = np.zeros(len(data) + 1, bool)
     is_edge[spaces[is_cut]] = is_edge[offsets] = True
     edges = np.flatnonzero(is_edge)
-    cut = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    cut = pa.Array.from_buffers(pa.large_string(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
     return cut, np.searchsorted(edges, offsets)
 
 
@@ -55,12 +55,16 @@ class WordSplitter:
         self._normalize_by_package = package.normalizer.normalize_str if normalizer else str
         self._split_by_package = package.pre_tokenizer.pre_tokenize_str
 
-    def words(self, text: str) -> list[bytes]:
+    def words(self, texts: pa.Array) -> pa.ListArray:
+        """The words of each text."""
+        return pa.array(list(map(self._split, texts.to_numpy(zero_copy_only=False))), pa.list_(pa.large_binary()))
+
+    def _split(self, text: str) -> list[bytes] | list[str]:
         if not self._is_known or _UNSETTLED.search(text):
             return [bytes_of(word) for word, _ in self._split_by_package(self._normalize_by_package(text))]
         for step in self._steps:
             text = step(text)
-        return [word.encode() for word in self._pattern.findall(text)]
+        return self._pattern.findall(text)
 
 
 def _normalizer(step: Mapping) -> Callable[[str], str] | None:

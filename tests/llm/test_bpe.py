@@ -10,6 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from carestrata.llm import bpe
 from carestrata.llm.bpe import Codec, decode, encode, encode_and_decode
 from carestrata.llm.bpe_transducer import BYTE_LETTERS, IncrementalDecoder, MergeTransducer
 from tests.llm.corpora import ODD_TEXTS, documents, records, with_clashes
@@ -53,6 +54,24 @@ def test_a_word_of_many_windows_gets_the_tokens_of_the_whole(vocabulary, alphabe
     assert codec.encode(pa.array([word])).to_pylist() == [package.encode(word, add_special_tokens=False).ids]
 
 
+def test_words_merged_together_get_the_tokens_that_each_gets_when_streamed(vocabulary):
+    transducer, rng = vocabulary[1].transducer, random.Random(14)
+    lengths = [*range(1, 30), *range(transducer.window - 1, transducer.window + 3)] * 8
+    words = [bytes(rng.choices(rng.choice([b"a", b"-=", b"etaoin", range(256)]), k=length)) for length in lengths]
+    streamed = [list(transducer.transduce([word])) for word in words]
+    assert transducer.transduce_all(pa.array(words)).to_pylist() == streamed
+
+
+def test_tokens_dont_depend_on_what_a_full_memory_has_forgotten(vocabulary, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_STRETCHES", 5)
+    _, codec, package = vocabulary
+    rng = random.Random(15)
+    for size in (20, 0, 1, 1, 20, 3, 20):
+        texts = ["", " ".join(rng.choices([*FRAGMENTS, "long" * 20, *"some other words".split()], k=size))]
+        wanted = [encoding.ids for encoding in package.encode_batch(texts, add_special_tokens=False)]
+        assert codec.encode(pa.array(texts)).to_pylist() == wanted
+
+
 def test_the_lookahead_covers_a_chain_in_which_the_last_byte_decides_the_first_token():
     letters = "abcdefgh"
     transducer, tokens = transducer_of([(letters[place], letters[place + 1]) for place in reversed(range(7))])
