@@ -14,17 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carestrata.llm.arrays import owners_of, run_offsets, string_bytes
+from carestrata.llm.arrays import from_lists, list_sums, offsets_of, owners_of, run_offsets, to_lists
 from carestrata.llm.documents import label_sample, whole_text, with_fields
 from carestrata.llm.logistic import fit_logistic, sigmoid
-from carestrata.llm.tasks import Batches, batch_function, map_partitions
+from carestrata.llm.tasks import Batches, batch_function, map_partitions, sum_partitions
 from carestrata.llm.toxicity_grammar import CLASS_WORDS, Symbol, Transducer, abuse_grammar
 from carestrata.llm.words import Words, places_in
-from carestrata.workspace import materialize_measured, scratch_scope
+from carestrata.workspace import materialize, scratch_scope
 
 MAX_EXAMPLES = 50_000
-# How many patterns, words or stems of these lengths, the lexicon may learn.
-MAX_PATTERNS = 8192
+# The lexicon learns patterns: words, and stems of these lengths.
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 
 # A weight is -log(1 - p), where p is the chance that the word alone makes a text toxic. Known words start at 1/2.
@@ -66,29 +65,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> D
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (``doc_id``, ``toxic``) covers.
 
-    Spark counts in how many toxic and clean examples each word and stem occurs. The most telling ones then compete
-    to explain each toxic example, so that a word gains nothing from merely standing in a much-copied toxic text.
+    An example is a distinct text with a label, so exact copies count once. Spark counts in how many toxic and clean
+    examples each word and stem occurs. All telling ones then compete to explain each toxic example, so that a word
+    gains nothing from merely standing in a toxic text with many near copies.
     Without examples of both kinds, the result is the untrained model.
     """
     sample = F.broadcast(label_sample(labels, "toxic", max_examples))
     labelled = docs.select(F.col("doc_id").cast("bigint").alias("doc"), whole_text().alias("text")).join(sample, "doc")
+    distinct = labelled.select("text", "label").distinct().withColumn("digest", F.xxhash64("text", "label"))
     with scratch_scope(docs.sparkSession):
-        examples, toxic_share = materialize_measured(labelled, "toxicity-examples", F.avg("label"))
-        if toxic_share in (None, 0, 1):
+        stored = materialize(distinct, "toxicity-examples")
+        digests, label = _fetch(stored.select("digest", "label"), max_examples)
+        if label.all() or not label.any():
             return ToxicityModel()
-        lexicon = ToxicityModel(_learn_insults(examples, toxic_share, max_examples))
-        weighed = score_toxicity(examples, lexicon).select("doc", "label", "clause_weight", "n_words")
-        _, label, weight, words = (column.to_numpy() for column in _fetch(weighed, max_examples).columns)
+        examples = stored.where(F.col("digest") <= int(digests[-1]))
+        lexicon = ToxicityModel(_learn_insults(examples, digests[label == 1], float(label.mean())))
+        weighed = score_toxicity(examples, lexicon).select("digest", "label", "clause_weight", "n_words")
+        _, label, weight, words = _fetch(weighed, max_examples)
     calibration = fit_logistic(_evidence(weight, words), label, np.array(lexicon.calibration), penalty=1.0)
     return ToxicityModel(lexicon.insults, tuple(calibration.tolist()))
 
 
-def _fetch(examples: DataFrame, max_examples: int) -> pa.Table:
+def _fetch(examples: DataFrame, max_examples: int) -> list[np.ndarray]:
     """The rows in a fixed order. The bound holds even if many of them share a labelled id."""
-    return examples.orderBy(*examples.columns).limit(max_examples).toArrow()
+    return [column.to_numpy() for column in examples.orderBy(*examples.columns).limit(max_examples).toArrow().columns]
 
 
-def _learn_insults(examples: DataFrame, toxic_share: float, max_examples: int) -> dict[str, float]:
+def _learn_insults(examples: DataFrame, toxic_digests: np.ndarray, toxic_share: float) -> dict[str, float]:
     counts = (
         map_partitions(examples, "pattern string, examples bigint, toxic bigint", _count_patterns)
         .groupBy("pattern")
@@ -101,44 +104,58 @@ def _learn_insults(examples: DataFrame, toxic_share: float, max_examples: int) -
     ratio = surprise(F.col("toxic"), toxic_share) + surprise(F.col("examples") - F.col("toxic"), 1 - toxic_share)
     is_known = F.col("pattern").isin(_KNOWN_INSULTS)
     is_telling = (F.col("toxic") / F.col("examples") > (1 + toxic_share) / 2) & (ratio >= _LEAST_LOG_LIKELIHOOD_RATIO)
+    telling = counts.where(is_known | (is_telling & ~F.col("pattern").isin(*_OTHER_CLASSES, _CLAUSE_END)))
+    held = map_partitions(examples.where("label = 1"), "pattern string, holders array<int>", _holders, toxic_digests)
     candidates = (
-        counts.where(is_known | (is_telling & ~F.col("pattern").isin(*_OTHER_CLASSES, _CLAUSE_END)))
-        .orderBy(is_known.desc(), ratio.desc(), "pattern")
-        .limit(MAX_PATTERNS)
-        .toArrow()
+        telling.join(held, "pattern", "left")
+        .groupBy("pattern", "examples")
+        .agg(F.sort_array(F.flatten(F.collect_list("holders"))).alias("holders"))
+        .withColumn("is_known", is_known)
     )
-    patterns = candidates["pattern"].combine_chunks()
-    marked = map_partitions(examples.where("label = 1"), "doc bigint, marks binary", _mark_patterns, patterns)
-    marks = _fetch(marked, max_examples)["marks"].combine_chunks()
-    chances = _explain_away(
-        string_bytes(marks)[0].reshape(len(marks), MAX_PATTERNS // 8),
-        candidates["examples"].to_numpy(),
-        places_in(pa.array(_KNOWN_INSULTS), patterns) >= 0,
-        toxic_share,
-    )
-    weights = np.where(chances >= _LEAST_CHANCE, -np.log1p(-chances), 0.0)
-    lexicon = {**ToxicityModel().insults, **dict(zip(patterns.to_pylist(), weights.tolist()))}
+    fitted = _explain_away(materialize(candidates, "toxicity-candidates"), len(toxic_digests), toxic_share)
+    weight = F.when(F.col("chance") >= _LEAST_CHANCE, -F.log1p(-F.col("chance"))).otherwise(0.0)
+    learned = fitted.where(is_known | (weight > 0)).select("pattern", weight).collect()
+    lexicon = {**ToxicityModel().insults, **dict(sorted(learned))}
     return {pattern: weight for pattern, weight in lexicon.items() if weight}
 
 
-def _explain_away(marks: np.ndarray, occurrences: np.ndarray, is_known: np.ndarray, toxic_share: float) -> np.ndarray:
-    """Each pattern's chance to make a text toxic: a noisy-or model, fitted by expectation-maximization.
+def _explain_away(candidates: DataFrame, toxic_count: int, toxic_share: float) -> DataFrame:
+    """Each pattern's ``chance`` to make a text toxic: a noisy-or model, fitted by expectation-maximization.
 
-    ``marks`` has a row of bits for each toxic example. Clean examples count only among the ``occurrences``.
+    A candidate lists the toxic examples that have it as ``holders``. Clean ones count only among its ``examples``.
+    The candidates stay in Spark, however many they are: a step fetches one number for each toxic example.
     """
-    example, byte = np.nonzero(marks)
-    entry, bit = np.nonzero(np.unpackbits(marks[example, byte][:, None], axis=1))
-    example, pattern = example[entry], 8 * byte[entry] + bit
-    chances, unexplained = np.full(len(occurrences), 0.01), toxic_share / 2
+    steps, unexplained = [], toxic_share / 2
     for _ in range(_FITTING_STEPS):
-        log_clean_chance = np.bincount(example, np.log1p(-chances)[pattern], len(marks)) + np.log1p(-unexplained)
-        toxic_chance = -np.expm1(log_clean_chance)
-        explained = chances * np.bincount(pattern, 1 / toxic_chance[example], len(chances))
-        chances = (explained + is_known * _PRIOR_EXAMPLES / 2) / (occurrences + _PRIOR_EXAMPLES)
-        unexplained *= toxic_share * np.mean(1 / toxic_chance)
+        log_clean_chance = sum_partitions(candidates, toxic_count, _log_clean_chances, tuple(steps), toxic_count)
+        steps.append(-1 / np.expm1(log_clean_chance + np.log1p(-unexplained)))
+        unexplained *= toxic_share * np.mean(steps[-1])
+    return map_partitions(candidates, "pattern string, chance double", _fitted_chances, steps)
+
+
+def _chances_after(candidates: pa.RecordBatch, steps: Sequence[np.ndarray]) -> np.ndarray:
+    """The candidates' chances after some steps, each given as the inverse of every example's chance to be toxic."""
+    holders, offsets = from_lists(candidates["holders"])
+    prior = candidates["is_known"].to_numpy(zero_copy_only=False) * _PRIOR_EXAMPLES / 2
+    chances, occurrences = np.full(len(candidates), 0.01), candidates["examples"].to_numpy()
+    for step in steps:
+        chances = (chances * list_sums(step[holders], offsets) + prior) / (occurrences + _PRIOR_EXAMPLES)
     return chances
 
 
+def _log_clean_chances(batches: Batches, steps: Sequence[np.ndarray], toxic_count: int) -> np.ndarray:
+    sums = np.zeros(toxic_count)
+    for batch in batches:
+        holders, offsets = from_lists(batch["holders"])
+        sums += np.bincount(holders, np.log1p(-_chances_after(batch, steps))[owners_of(offsets)], toxic_count)
+    return sums
+
+
+def _fitted_chances(batches: Batches, steps: Sequence[np.ndarray]) -> Batches:
+    for batch in batches:
+        yield pa.record_batch({"pattern": batch["pattern"], "chance": _chances_after(batch, steps)})
+
+
 def _evidence(clause_weight: np.ndarray, n_words: np.ndarray) -> np.ndarray:
     """What the calibration weighs: a constant, the amount of abuse, and its density."""
     density = clause_weight * _USUAL_WORDS / (n_words + _USUAL_WORDS / 10)
@@ -176,15 +193,18 @@ def _count_patterns(batches: Batches) -> Batches:
             yield pa.record_batch(counts).drop_null()
 
 
-def _mark_patterns(batches: Batches, candidates: pa.Array) -> Batches:
+def _holders(batches: Batches, digests: np.ndarray) -> Batches:
+    """For each pattern of a batch, the examples that have it, as their places among the sorted ``digests``."""
     for batch in batches:
         words = _clause_words(batch["text"])
-        marks = np.zeros((len(batch), MAX_PATTERNS // 8), np.uint8)
+        places = np.searchsorted(digests, batch["digest"].to_numpy())[owners_of(words.offsets)]
         for patterns in _patterns_of(words.vocabulary):
-            places = places_in(candidates, patterns)[words.codes]
-            example, place = owners_of(words.offsets)[places >= 0], places[places >= 0]
-            np.bitwise_or.at(marks, (example, place // 8), (128 >> place % 8).astype(np.uint8))
-        yield pa.record_batch({"doc": batch["doc"], "marks": pa.array(map(bytes, marks), pa.binary())})
+            encoded = patterns.dictionary_encode("encode")
+            pairs = np.sort(encoded.indices.to_numpy().astype(np.int64)[words.codes] << 32 | places)
+            pattern, example = np.divmod(pairs[run_offsets(pairs)[:-1]], 2**32)
+            offsets = offsets_of(np.bincount(pattern, minlength=len(encoded.dictionary)))
+            holders = to_lists(example.astype(np.int32), offsets)
+            yield pa.record_batch({"pattern": encoded.dictionary, "holders": holders}).drop_null()
 
 
 def _classify(vocabulary: pa.Array, insults: Mapping[str, float]) -> tuple[np.ndarray, np.ndarray]:

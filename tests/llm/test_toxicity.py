@@ -59,6 +59,24 @@ def test_new_insults_are_learned_but_not_the_words_of_a_much_copied_toxic_text(s
     assert scores[0] > 0.5 and scores[1] < 0.3 and scores[2] < scores[0]
 
 
+def fitted_on(spark, toxic: list[str], clean: list[str]) -> ToxicityModel:
+    labels = [(number, int(number < len(toxic))) for number in range(len(toxic + clean))]
+    return fit_toxicity(documents(spark, enumerate(toxic + clean)), frame(spark, labels, "doc_id bigint, toxic int"))
+
+
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult_and_exact_ones_count_once(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("bcdfhjklmpqvxz", k=9)) for _ in range(20_000)]
+    near_copies = [" ".join([*words[:place], "idiot", *words[place + 1 :]]) for place in range(50)]
+    toxic = [f"{prose(rng, 60)} grubnik" for _ in range(20)] + near_copies
+    clean = [prose(rng, 60) for _ in range(400)]
+    model = fitted_on(spark, toxic + [near_copies[0]] * 50, clean)
+    unseen = ["w1 w2 grubnik w3", " ".join(words[100:200])]
+    scores = dict(tuples(score_toxicity(documents(spark, enumerate(unseen)), model), "doc_id", "score"))
+    assert scores[0] > 0.5 and scores[1] < 0.3
+    assert model.insults == pytest.approx(fitted_on(spark, toxic, clean).insults)
+
+
 def test_without_examples_the_model_is_the_untrained_one(spark):
     docs = documents(spark, [])
     assert fit_toxicity(docs, frame(spark, [], "doc_id bigint, toxic int")) == ToxicityModel()
