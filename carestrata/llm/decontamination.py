@@ -46,20 +46,23 @@ def find_benchmark_items(
     An item of ``benchmark`` (``item_id``, ``text``) is in a document if inserting, deleting or replacing at most the
     share ``error_rate`` of its words turns it into a passage of the text. Case, punctuation and spacing don't count.
     Items with fewer than ``min_words`` words, so also null and empty ones, would match by chance and are ignored.
+    If the benchmark has a boolean column ``verbatim``, the items that it marks are allowed no edit.
     Repeated items are reported once, and an item without an id with a null one. A null or empty document is clean.
     """
     if not 0 <= error_rate < 1 or min_words < 1:
         raise ValueError("The error rate must be from 0 to below 1, and items need at least one word")
     spark = docs.sparkSession
+    marked = F.col("verbatim") if ("verbatim", "boolean") in benchmark.dtypes else F.lit(False)
+    rate = F.when(marked, 0.0).otherwise(error_rate).alias("error_rate")
 
     def find() -> DataFrame:
         words = batch_function(spark, "array<bigint>", _list_words)(whole_text()).alias("words")
-        items = benchmark.select(F.col("item_id").cast("bigint"), words).where(F.size("words") >= min_words)
+        items = benchmark.select(F.col("item_id").cast("bigint"), words, rate).where(F.size("words") >= min_words)
         items, total_words = materialize_measured(items.distinct(), "benchmark-items", F.sum(F.size("words")))
         blocks, matches = math.ceil((total_words or 0) / BLOCK_WORDS), no_rows(spark, _MATCH_SCHEMA)
         for block in range(blocks):
             share = items.where(F.pmod(F.xxhash64("item_id", "words"), blocks) == block).toArrow()
-            index = spark.sparkContext.broadcast(PieceIndex(share, error_rate))
+            index = spark.sparkContext.broadcast(PieceIndex(share, share["error_rate"].to_numpy()))
             matches = matches.union(materialize(map_partitions(keyed_texts(docs), _MATCH_SCHEMA, _scan, index), "hits"))
             index.destroy()
         least = matches.groupBy(*KEY, "item_id").agg(F.min("distance").alias("distance"))
@@ -69,14 +72,16 @@ def find_benchmark_items(
     return found.withColumns({"contaminated": F.isnotnull("matches"), "matches": F.coalesce("matches", F.array())})
 
 
-def with_long_lines(benchmark: DataFrame, min_words: int = 10) -> DataFrame:
-    """The items, and under the same id each of their lines that is long enough to be recognized alone.
+def with_lines(benchmark: DataFrame, edits_from_words: int = 10) -> DataFrame:
+    """The items, and under the same id each of their lines as an item of its own.
 
-    Use this after lines were removed from the documents, which may have left only a part of an item.
+    Use this after lines were removed from the documents, which may have left only a part of an item. Lines of fewer
+    than ``edits_from_words`` words are marked ``verbatim``, since with edits they would match by chance.
     """
-    items = benchmark.select("item_id", whole_text().alias("text"))
+    items = benchmark.select("item_id", whole_text().alias("text"), F.lit(False).alias("verbatim"))
     lines = items.where(F.col("text").contains("\n")).withColumn("text", F.explode(F.split("text", "\n")))
-    return items.union(lines.where(F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) >= min_words))
+    is_short = F.regexp_count("text", F.lit(r"[\p{L}\p{M}\p{N}]+")) < edits_from_words
+    return items.union(lines.withColumn("verbatim", is_short))
 
 
 def least_distance(pattern: Sequence[int], text: Iterable[int]) -> int:
@@ -103,7 +108,7 @@ def least_distance(pattern: Sequence[int], text: Iterable[int]) -> int:
 class PieceIndex:
     """The pieces of some items, sorted by a hash of their first words."""
 
-    def __init__(self, items: pa.Table, error_rate: float):
+    def __init__(self, items: pa.Table, error_rate: float | np.ndarray):
         self.item_ids = items["item_id"].combine_chunks()
         words, self.offsets = from_lists(items["words"].combine_chunks())
         self.words, lengths = words.view(np.uint64), np.diff(self.offsets)

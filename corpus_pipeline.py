@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.llm.bpe import encode_and_decode
-from carestrata.llm.decontamination import find_benchmark_items, with_long_lines
+from carestrata.llm.decontamination import find_benchmark_items, with_lines
 from carestrata.llm.line_dedup import deduplicate_lines
 from carestrata.llm.near_dedup import drop_near_duplicates
 from carestrata.llm.quality import classify_quality
@@ -38,8 +38,8 @@ def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item, or a long line of one. Null and empty texts are clean."""
-    benchmark = with_long_lines(read_table(spark, sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark item, or a recognizable line of one. Null and empty texts are clean."""
+    benchmark = with_lines(read_table(spark, sf_dir, "benchmark"))
     return _filtered(docs, partial(find_benchmark_items, benchmark=benchmark), ~F.col("contaminated"))
 
 

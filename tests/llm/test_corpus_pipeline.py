@@ -67,6 +67,21 @@ def test_each_stage_removes_its_own_kind_of_document_and_no_other(spark, tmp_pat
     assert len(encoded) == len(remaining) and all(row["n_tokens"] == len(row["ids"]) for row in encoded)
 
 
+def test_a_short_line_that_line_dedup_leaves_of_an_item_is_found_unless_it_is_edited(spark, tmp_path):
+    rng, texts, items = random.Random(19), [], []
+    for length in range(5, 10):
+        repeated, short = prose(rng, 25), [f"item{length}word{place}" for place in range(length)]
+        items.append((length, f"{repeated}\n{' '.join(short)}\nYes."))
+        texts += [(first + length, f"{repeated}\n{' '.join(short)} {prose(rng, 40)}") for first in (0, 10)]
+        texts.append((20 + length, f"{' '.join(short[:-1])} {prose(rng, 40)} yes"))
+    data_dir = write_corpus(tmp_path, texts, [], items)
+    docs = corpus_pipeline.remove_repeated_lines(spark, read_table(spark, data_dir, "documents"), data_dir)
+    docs = materialize(docs, "stage")
+    assert {row["doc_id"] for row in docs.collect() if "\n" in row["text"]} == set(range(5, 10))
+    kept = corpus_pipeline.drop_contaminated_documents(spark, docs, data_dir)
+    assert {row["doc_id"] for row in kept.collect()} == set(range(25, 30))
+
+
 def test_empty_tables_pass_through_every_stage(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(tmp_path, [], [], []))
     assert result.isEmpty() and {"doc_id", "ids", "n_tokens"} <= set(result.columns)
