@@ -5,13 +5,17 @@ of ids that links join, show how the same person gets written down twice: with a
 surname or a wrong birth year. A classifier learns that from candidate pairs, and its confident matches
 are merged with the declared links into persons.
 
-Candidates stay near linear in the records. Those that agree in a set of fields form a block, and each is
-compared with one representative of it only. So every difference that the model can forgive has a key of its
-own, which is as selective as the remaining fields make it: equal names with one digit of the birth date
-masked, or with adjacent birth years. Within those, all different dates meet, ten at most. Names with typos
-are found by an exact similarity join.
+The pairs to learn from stay near linear in the records. Those that agree in a set of fields form a block, and
+each is compared with one representative of it. Equal names also meet if one digit of the birth date differs or
+the birth years are adjacent, and names with typos are found by an exact similarity join.
+
+The trained model then tells which blocks can hold a match at all: the more namesakes, the less an agreement
+proves. In those blocks all different records are compared, so no match depends on who represents a block.
 """
 
+import math
+from itertools import product
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +31,7 @@ from carestrata.plans.learning.classifier import report_quality, score, train
 from carestrata.plans.silver.clinical import shared_resources
 from carestrata.plans.silver.patients import identified_patients
 from carestrata.sources.fhir import PATIENT_FIELDS, patient_links, patient_versions
+from carestrata.sources.literals import literal_rows
 from carestrata.sources.tables import load_table
 from carestrata.workspace import materialize, materialize_measured, new_folder
 
@@ -47,6 +52,14 @@ COMPARISONS = ("given_names", "family_names", "birth_dates", "genders")
 FEATURES = (*COMPARISONS, "log_namesakes")
 
 _IDENTIFYING = ("given", "family", "born")
+# What each of the comparisons can yield.
+_LEVELS = (
+    ("equal", "shortened", "typo", "different", "unknown"),
+    ("equal", "typo", "different", "unknown"),
+    ("equal", "typo", "different", "unknown"),
+    ("equal", "different", "unknown"),
+)
+_ROUNDING_MARGIN = 1e-6
 _MAX_TYPOS = 2
 _HOLDOUT_FOLDS = 5
 
@@ -90,15 +103,18 @@ def _with_frequencies(records: DataFrame, record_count: int) -> DataFrame:
     return counted
 
 
-def _block_keys() -> Column:
-    """One key for each agreement whose fields the record has."""
+def _block_key(number: int, agreement: tuple[str, ...]) -> Column:
+    """Null if the record lacks a field of the agreement."""
     fields = {name: F.col(name) for name in (*_IDENTIFYING, "sex")}
     fields |= {"initial": F.left("given", F.lit(1)), "birthday": F.right("born", F.lit(len("MM-dd")))}
-    keys = []
-    for agreement in (*AGREEMENTS, *((*agreement, "sex") for agreement in AGREEMENTS)):
-        values = [fields[name] for name in agreement]
-        keys.append(F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(len(keys)), *values)))
-    return F.array_compact(F.array(*keys))
+    values = [fields[name] for name in agreement]
+    return F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(number), *values))
+
+
+def _block_keys() -> Column:
+    """One key for each agreement whose fields the record has."""
+    agreements = (*AGREEMENTS, *((*agreement, "sex") for agreement in AGREEMENTS))
+    return F.array_compact(F.array(*(_block_key(*numbered) for numbered in enumerate(agreements))))
 
 
 def _near_birth_dates() -> Column:
@@ -194,6 +210,66 @@ def _discount_hidden_matches(examples: DataFrame) -> DataFrame:
     return examples.join(F.broadcast(patterns), list(COMPARISONS), "left").withColumn("weight", weight)
 
 
+def _promising_keys(spark: SparkSession, record_count: int, model_dir: str, threshold: float) -> Column:
+    """The keys of a record's blocks in which the best possible partner would reach the threshold.
+
+    A block answers for the pairs that are equal in no further identifying field, since the others share a narrower
+    block. These all have the same namesakes, in whose logarithm the model's log odds are linear. A pair with an
+    unknown field is sought by the record that lacks it.
+    """
+    schema = ", ".join(f"{name} string" for name in COMPARISONS) + ", log_namesakes double"
+    cases = score(literal_rows(spark, list(product(*_LEVELS, (0.0, 1.0))), schema), FEATURES, model_dir)
+    log_odds = {tuple(case): math.log(chance / (1 - chance)) for *case, chance in cases.collect()}
+    least_sure = min(product(*_LEVELS), key=lambda levels: abs(log_odds[*levels, 0.0]))
+    slope = log_odds[*least_sure, 1.0] - log_odds[*least_sure, 0.0]
+
+    keys, is_complete = [], F.concat(*_IDENTIFYING).isNotNull()
+    for number, agreement in enumerate(AGREEMENTS):
+        possible = {
+            levels: log_odds[*levels, 0.0]
+            for levels in product(*_LEVELS)
+            if all((level == "equal") == (field in agreement) for field, level in zip(_IDENTIFYING, levels))
+        }
+        if_complete = max(odds for levels, odds in possible.items() if "unknown" not in levels[: len(_IDENTIFYING)])
+        shares = (F.col(f"{field}_share") for field in _IDENTIFYING if field in agreement)
+        namesakes = math.prod(shares, start=F.lit(float(record_count)))
+        best = F.when(is_complete, if_complete).otherwise(max(possible.values())) + slope * F.log1p(namesakes)
+        keys.append(F.when(1 / (1 + F.exp(-best)) >= threshold - _ROUNDING_MARGIN, _block_key(number, agreement)))
+    return F.array_compact(F.array(*keys))
+
+
+def block_matches(records: DataFrame, record_count: int, model_dir: str, threshold: float) -> DataFrame:
+    """Ids and ``probability`` of matches that join the same persons as scoring all pairs of every block would.
+
+    Records with the same names, birth date and gender score alike, so each such description is compared once. Where
+    two descriptions match, every record of either is paired with the first record of the other.
+    """
+    described = records.withColumn("description", F.to_json(F.struct(*_IDENTIFYING, "sex")))
+    compared = (*_IDENTIFYING, "sex", *(f"{field}_share" for field in _IDENTIFYING))
+    descriptions = described.groupBy("description", *compared).agg(
+        F.min(F.struct("patient_id", "master_id")).alias("first")
+    )
+    # A description stands in as a record's id, and its first record as the person.
+    record = F.struct(F.col("description").alias("patient_id"), F.col("first").alias("master_id"), *compared)
+    promising = _promising_keys(records.sparkSession, record_count, model_dir, threshold)
+    keys = F.array_compact(F.array(*(_block_key(*numbered) for numbered in enumerate(AGREEMENTS))))
+    keyed = materialize(descriptions.select(record, promising, keys).toDF("record", "sought", "keys"), "descriptions")
+    seekers = keyed.select("record", F.explode("sought")).toDF("a", "key")
+    pairs = skew_safe_join(seekers, keyed.select("record", F.explode("keys")).toDF("b", "key"), ["key"])
+    matches = score(pair_examples(pairs, record_count), FEATURES, model_dir).where(F.col("probability") >= threshold)
+
+    ends = (
+        F.struct(F.col(f"patient_id_{own}").alias("description"), F.col(f"master_id_{other}").alias("partner"))
+        for own, other in ("ab", "ba")
+    )
+    partners = matches.select(F.inline(F.array(*ends)), "probability").distinct()
+    return skew_safe_join(described, partners, ["description"]).select(
+        *(F.col(name).alias(f"{name}_a") for name in ("patient_id", "master_id")),
+        *(F.col("partner")[name].alias(f"{name}_b") for name in ("patient_id", "master_id")),
+        "probability",
+    )
+
+
 def _link_recall(records: DataFrame, links: DataFrame, scored: DataFrame, threshold: float) -> dict[str, float | None]:
     """Of all held-out declared links between known ids, the shares that became candidates and that would match."""
 
@@ -237,16 +313,19 @@ def link_records(
 
     ``person_id`` is the person's smallest id and ``person_ids`` counts their ids. ``merged_by_model`` says
     that declared links alone wouldn't have joined them all. ``match_probability`` is the id's best score
-    against any other id, null if none was a candidate. The model and its quality are left in ``model_dir``.
+    against any other id that was a candidate or a match, null if there is none. The model and its quality are
+    left in ``model_dir``.
     """
     patients = identified_patients(patient_versions(resources))
     records = patient_records(patients, stored, link_clusters(resources))
     records, record_count = materialize_measured(records, "records", F.count("*"))
-    pairs = candidate_pairs(materialize(_with_frequencies(records, record_count), "records"))
+    counted = materialize(_with_frequencies(records, record_count), "records")
+    pairs = candidate_pairs(counted)
     is_train = F.col("role") == "train"
     examples, train_rows = materialize_measured(pair_examples(pairs, record_count), "examples", F.count_if(is_train))
     train(_discount_hidden_matches(examples.where(is_train)), train_rows, FEATURES, model_dir)
-    scored = materialize(score(examples, FEATURES, model_dir), "pairs")
+    matches = block_matches(counted, record_count, model_dir, threshold)
+    scored = materialize(score(examples, FEATURES, model_dir).select(matches.columns).union(matches), "pairs")
     recall = _link_recall(records, patient_links(resources), scored, threshold)
     report_quality(stored.sparkSession, model_dir, recall)
     return _merge(records, scored, threshold)

@@ -190,3 +190,34 @@ def test_every_misdated_duplicate_among_many_namesakes_is_a_candidate(spark):
     pairs = candidate_pairs(frame(spark, records, schema)).selectExpr("a.patient_id AS a", "b.patient_id AS b")
     found = {tuple(sorted(pair)) for pair in tuples(pairs)}
     assert {(f"{number}", f"{number}+") for number in range(21)} <= found and len(found) < 3 * len(records)
+
+
+def test_duplicates_are_merged_whoever_represents_their_block(spark, tmp_path):
+    chance, resources = random.Random(4), []
+
+    def word() -> str:
+        return "".join(chance.choices("abdeiklmnorstu", k=8)).title()
+
+    for number in range(300):
+        family, given, born = word(), word(), date(1930 + number % 60, 1 + number % 12, 1 + number // 12)
+        # A new surname, an initial with a wrong year or no birth date, and other people in the one block they share.
+        again, others = [
+            ((word(), given, born), [(None, given, born)] * 4),
+            (
+                (family, given[0], born.replace(year=born.year + 1)),
+                [(family, given[0] + word(), born.replace(year=born.year - 11 * step)) for step in range(1, 5)],
+            ),
+            ((family, given, None), [(family, given, born - timedelta(1000 * step)) for step in range(1, 5)]),
+        ][number % 3]
+        link = [{"other": {"reference": f"Patient/{number:03}"}}] * (number >= 15)
+        people = [(f"{number:03}", (family, given, born), "female", []), (f"{number:03} again", again, "female", link)]
+        # Only the gender can tell a namesake from a record without a birth date.
+        other_gender = "female" if again[2] else "male"
+        people += [(f"other {number} {place}", other, other_gender, []) for place, other in enumerate(others)]
+        for name, (last, first, birth), gender, links in people:
+            resources.append(patient(name, last, first, birthDate=birth and str(birth), gender=gender, link=links))
+    data_dir = write_tables(tmp_path, patient_bundles=[landed(1, bundle(*resources))])
+
+    persons = dict(tuples(patient_record_linkage_model(spark, data_dir), "patient_id", "person_id"))
+    assert len(persons) == 300 * 6
+    assert {name: person for name, person in persons.items() if person != name.removesuffix(" again")} == {}
