@@ -2,6 +2,7 @@
 
 Each merge adds a load with a folder per month. Of the earlier folders, only those that hold a claim that it
 states again are rewritten, without that claim; other loads stay untouched, also in the same month.
+Restated claims are found by id alone; if those ids fit a broadcast, the other stored rows aren't shuffled.
 The week is noted as applied in the same step that publishes its rows, with its size, so a restart goes on
 with the first unfinished week and a week that has grown since is merged again. Each claim remembers how
 many statements each week brought, which makes merging a week twice harmless.
@@ -13,8 +14,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carestrata.operators.joins import KeyFilter
 from carestrata.plans.silver.claims import distinct_records, standardize_claims
-from carestrata.sinks.tables import YEAR_MONTH
+from carestrata.sinks.tables import YEAR_MONTH, clustered_for_writing, frequent_rewrites
 from carestrata.sinks.versioned import VersionedTable
 from carestrata.sources.tables import load_table
 from carestrata.workspace import materialize, new_folder, scratch_scope
@@ -42,11 +44,11 @@ def weekly_batches(feed: DataFrame, weeks: Collection[date]) -> DataFrame:
     """Per ``week`` (named by its Monday) and claim, the ``latest`` statement and the number of ``statements``."""
     days = [monday + timedelta(days=offset) for monday in weeks for offset in range(7)]
     rows = _by_week(feed.where(F.col("drop_date").isin(days)))
-    return (
-        standardize_claims(distinct_records(rows))
-        .groupBy("week", "claim_id")
-        .agg(F.max(F.struct(*_STATEMENT)).alias("latest"), F.count("*").alias("statements"))
-    )
+    key = ["week", "claim_id"]
+    latest = standardize_claims(rows).groupBy(key).agg(F.max(F.struct(*_STATEMENT)).alias("latest"))
+    # Copies can't change which statement is the latest, so they are dropped only from the ids that are counted.
+    counts = distinct_records(rows.select(*key, "record_id")).groupBy(key).agg(F.count("*").alias("statements"))
+    return latest.join(counts.where(F.col("statements") > 1), key, "left").fillna({"statements": 1})
 
 
 def merge_batch(table: VersionedTable, batch: DataFrame, progress: dict | None = None) -> None:
@@ -57,23 +59,32 @@ def merge_batch(table: VersionedTable, batch: DataFrame, progress: dict | None =
     if not table.version.folders:
         table.append(incoming.select(columns), progress)
         return
-    holders = table.read().select("claim_id", table.folder_of_row().alias("folder"))
-    # At most one row per current folder is fetched.
-    folders = [row.folder for row in holders.join(batch, "claim_id", "left_semi").select("folder").distinct().collect()]
-    stored = table.read(folders)
-    restated = stored.join(batch, "claim_id", "left_semi").select(
-        "claim_id", F.struct(*_STATEMENT).alias("kept"), F.col("statements_by_week").alias("earlier")
-    )
+    with scratch_scope(table.spark):
+        holders = table.read().select("claim_id", table.folder_of_row().alias("folder"))
+        restated = KeyFilter(materialize(holders.select("claim_id").join(batch, "claim_id", "left_semi"), "restated"))
+        # At most one row per current folder is fetched.
+        folders = [row.folder for row in restated.listed(holders).select("folder").distinct().collect()]
+        stored = table.read(folders)
+        updated = _restate(restated.listed(stored), restated.listed(incoming))
+        merged = restated.unlisted(incoming).unionByName(updated).select(columns)
+        if not restated.shuffles:
+            merged = clustered_for_writing(merged, table.partition_by)
+        rows = merged.unionByName(restated.unlisted(stored))
+        # Rewritten claims stay apart by their last week, or one restatement would tie old loads to the newest for good.
+        last_week = F.array_max(F.map_keys("statements_by_week"))
+        table.replace(folders, rows, progress, apart_by=last_week, cluster=restated.shuffles)
+
+
+def _restate(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """For each stored claim that comes again, the later of its two statements and the counts of all its weeks."""
+    kept = stored.select("claim_id", F.struct(*_STATEMENT).alias("kept"), F.col("statements_by_week").alias("earlier"))
     this_week = F.col("statements_by_week")
     other_weeks = F.map_filter("earlier", lambda week, _: ~F.map_contains_key(this_week, week))
-    merged = incoming.join(restated, "claim_id", "left").select(
+    return incoming.join(kept, "claim_id").select(
         "claim_id",
         F.greatest("kept", "latest").alias("latest"),
-        F.coalesce(F.map_concat(other_weeks, this_week), this_week).alias("statements_by_week"),
+        F.map_concat(other_weeks, this_week).alias("statements_by_week"),
     )
-    rows = merged.select(columns).unionByName(stored.join(batch, "claim_id", "left_anti"))
-    # Rewritten claims stay apart by their last week, or one restatement would tie old loads to the newest for good.
-    table.replace(folders, rows, progress, apart_by=F.array_max(F.map_keys("statements_by_week")))
 
 
 def merge_feed(feed: DataFrame, table: VersionedTable) -> list[date]:
@@ -83,7 +94,7 @@ def merge_feed(feed: DataFrame, table: VersionedTable) -> list[date]:
     pending = sorted(week for week, size in sizes.items() if table.version.progress.get(str(week)) != size)
     for start in range(0, len(pending), WEEKS_PER_SCAN):
         weeks = pending[start : start + WEEKS_PER_SCAN]
-        with scratch_scope(table.spark):
+        with scratch_scope(table.spark), frequent_rewrites(table.spark):
             batches = materialize(weekly_batches(feed, weeks), "weekly-batches", partition_by=["week"])
             for week in weeks:
                 merge_batch(table, batches.where(F.col("week") == week), {str(week): sizes[week]})

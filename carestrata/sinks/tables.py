@@ -35,6 +35,12 @@ def spread_writers(spark: SparkSession, partition_by: Sequence[str]) -> Abstract
     return preferred_settings(spark, small_tasks if partition_by else {})
 
 
+def frequent_rewrites(spark: SparkSession) -> AbstractContextManager:
+    """For folders that are written again and again: dense files, and no sort in a task that fills only a few."""
+    settings = {"spark.sql.parquet.compression.codec": "zstd", "spark.sql.maxConcurrentOutputFileWriters": "8"}
+    return preferred_settings(spark, settings)
+
+
 def batched_listing(spark: SparkSession) -> AbstractContextManager:
     """List a table's folders with one task per core instead of one task each."""
     cores = str(spark.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from carestrata.filesystem import FileSystem
@@ -159,6 +160,31 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def _shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return _shuffled_rows(plan.plan())
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if plan.nodeName() == "Exchange" else 0
+    return own + sum(_shuffled_rows(plan.children().apply(number)) for number in range(plan.children().size()))
+
+
+@contextmanager
+def rows_shuffled_to_write(monkeypatch, path_part: str):
+    """A list that gets, for each Parquet write to a path with that part, the rows that its plan shuffles."""
+    write, counts = DataFrameWriter.parquet, []
+
+    def count_and_write(writer, path, *args, **options):
+        if path_part in path:
+            writer._df.collect()
+            counts.append(_shuffled_rows(writer._df._jdf.queryExecution().executedPlan()))
+        write(writer, path, *args, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", count_and_write)
+        yield counts
+
+
 @contextmanager
 def settings(spark, values: dict[str, str]):
     before = {name: spark.conf.get(name, None) for name in values}

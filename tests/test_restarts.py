@@ -5,8 +5,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from carestrata.operators import joins
 from carestrata.plans.bronze.audit import EXAMPLE_RUN_TIME, append_statistics, read_audit_log
-from carestrata.plans.maintenance.claim_merge import merge_batch, merge_feed, weekly_batches
+from carestrata.plans.maintenance.claim_merge import claims_incremental_merge, merge_batch, merge_feed, weekly_batches
 from carestrata.plans.maintenance.enforced_append import append_extracts
 from carestrata.plans.maintenance.patients import upsert_patients
 from carestrata.plans.quality.gate import check_tables
@@ -28,6 +29,8 @@ from tests.support import (
     frame,
     landed,
     patient,
+    rows_shuffled_to_write,
+    settings,
     stop_before_publishing,
     tuples,
     write_dated_folders,
@@ -127,6 +130,24 @@ def test_a_week_that_restates_only_the_last_load_leaves_older_files_of_that_mont
     assert tuples(table.read(), "claim_id", "record_id", "version_count") == [(1, 1, 1), (2, 4, 2), (3, 5, 2)]
 
 
+def test_a_restatement_shuffles_none_of_the_claims_stored_beside_it(spark, tmp_path, monkeypatch):
+    table = VersionedTable(spark, str(tmp_path), YEAR_MONTH)
+    rows = [feed_row(number, on=2) for number in range(100)]
+    merge_feed(frame(spark, rows, "claim_feed"), table)
+    feed = frame(spark, [*rows, feed_row(100, on=9, claim_id=0), feed_row(101, on=9)], "claim_feed")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with rows_shuffled_to_write(monkeypatch, table.path) as shuffled:
+            merge_feed(feed, table)
+    assert len(shuffled) == 1 and shuffled[0] <= 4
+    merged = tuples(table.read(), "claim_id", "record_id", "version_count")
+    assert merged == [(0, 100, 2), *((number, number, 1) for number in (*range(1, 100), 101))]
+
+
+def test_more_restatements_than_can_be_broadcast_give_the_same_table(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    assert_same_rows(claims_incremental_merge(spark, awkward_dir), expected(awkward_dir, "claims_incremental_merge"))
+
+
 def test_no_extract_is_appended_twice(spark, awkward_dir, tmp_path, monkeypatch):
     files = landed_files(spark, awkward_dir, "claim_files")
     append_extracts(files.where(F.col("drop_date") == day(1)), VersionedTable(spark, str(tmp_path)))
