@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from carestrata.filesystem import FileSystem
 from carestrata.functions.dates import utc_date
 from carestrata.operators.columns import union_by_name
-from carestrata.operators.joins import skew_safe_join
+from carestrata.operators.joins import KeyFilter, skew_safe_join
 from carestrata.plans.gold.patient_claims import claim_details
 from carestrata.plans.identity.patients import link_clusters
 from carestrata.plans.silver.claims import claims_current, claims_standardize
 from carestrata.plans.silver.clinical import current_encounters, shared_resources
 from carestrata.plans.silver.patients import identified_patients, latest_patients
 from carestrata.session import side_by_side
-from carestrata.sinks.tables import YEAR_MONTH
+from carestrata.sinks.tables import YEAR_MONTH, frequent_rewrites
 from carestrata.sinks.versioned import MERGE_ORDER, MergedLayer, VersionedTable
 from carestrata.sources.fhir import ENCOUNTER_FIELDS, PATIENT_FIELDS, patient_versions
 from carestrata.sources.literals import literal_rows
@@ -70,8 +70,10 @@ class ErasableTables:
             "claims": all_claims,
             "patient_claims": claim_details(current_claims, identified_patients(versions)),
         }
-        writes = [partial(self.tables[name].overwrite, self._without_erased(rows)) for name, rows in contents.items()]
-        side_by_side(self._spark, writes)
+        erased = KeyFilter(self.erased_ids())
+        writes = [partial(self.tables[name].overwrite, erased.unlisted(rows)) for name, rows in contents.items()]
+        with frequent_rewrites(self._spark):
+            side_by_side(self._spark, writes)
 
     def erase(self, requests: DataFrame, clusters: DataFrame) -> DataFrame:
         """Delete the rows of the requested people; return each table's rows by month, before and after.
@@ -80,38 +82,38 @@ class ErasableTables:
         """
         with scratch_scope(self._spark):
             all_requests = requests.select(F.col("patient_id").cast("string")).union(self.erased_ids())
-            ids = with_linked_ids(all_requests, clusters)
-            fresh, count = materialize_measured(self._without_erased(ids), "ids-to-erase", F.count("*"))
+            ids = skew_safe_join(with_linked_ids(all_requests, clusters), self.erased_ids(), _KEY, "left_anti")
+            fresh, count = materialize_measured(ids, "ids-to-erase", F.count("*"))
             if count:
                 self._erased.append(fresh)
-        reports = side_by_side(self._spark, [partial(self._erase_from, name) for name in self.tables])
+        erased = KeyFilter(self.erased_ids())
+        with frequent_rewrites(self._spark):
+            reports = side_by_side(self._spark, [partial(self._erase_from, name, erased) for name in self.tables])
         return union_by_name(reports)
 
     def leftovers(self) -> list[str]:
         """Folders of earlier runs that no reader sees but that hold an erased row, or may, as their write broke off."""
-        found = []
+        found, erased = [], KeyFilter(self.erased_ids())
         for table in self.tables.values():
             unused = [path.removeprefix(f"{table.path}/") for path in table.unused_folders()]
-            found += [f"{table.path}/{name}" for name in self._holders(table, unused)]
+            found += [f"{table.path}/{name}" for name in self._holders(table, unused, erased)]
             found += FileSystem(self._spark).glob(f"{table.path}/_temporary")
         return found
 
-    def _without_erased(self, rows: DataFrame) -> DataFrame:
-        return skew_safe_join(rows, self.erased_ids(), _KEY, "left_anti")
-
-    def _holders(self, table: VersionedTable, folders: Sequence[str]) -> list[str]:
+    def _holders(self, table: VersionedTable, folders: Sequence[str], erased: KeyFilter) -> list[str]:
         """Those of some folders that hold an erased row. Only the column of ids is read."""
         if not folders:
             return []
         ids = table.read(folders).select(*_KEY, table.folder_of_row().alias("folder"))
-        holders = skew_safe_join(ids, self.erased_ids(), _KEY, "left_semi").select("folder").distinct()
+        holders = erased.listed(ids).select("folder").distinct()
         return sorted(row.folder for row in holders.collect())
 
-    def _erase_from(self, name: str) -> DataFrame:
+    def _erase_from(self, name: str, erased: KeyFilter) -> DataFrame:
         table = self.tables[name]
         before = after = _rows_by_month(table)
-        if holders := self._holders(table, table.version.folders):
-            table.replace(holders, self._without_erased(table.read(holders)))
+        if holders := self._holders(table, table.version.folders, erased):
+            # The rows that stay are read month by month, and need gathering only if the filter scatters them.
+            table.replace(holders, erased.unlisted(table.read(holders)), cluster=erased.shuffles)
             after = _rows_by_month(table)
         table.remove_own_replaced()
         counts = [(month, rows, after.get(month, 0)) for month, rows in before.items()]

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pyarrow.parquet as pq
 import pytest
 
+from carestrata.operators import joins
 from carestrata.plans.maintenance.erasure import RESOURCE_FIELDS, ErasableTables
 from carestrata.plans.silver.claims import claims_current, claims_standardize
 from carestrata.plans.silver.clinical import shared_resources
@@ -18,6 +19,8 @@ from tests.support import (
     frame,
     landed,
     patient,
+    rows_shuffled_to_write,
+    settings,
     stop_before_publishing,
     tuples,
     write_tables,
@@ -89,6 +92,27 @@ def test_erased_people_are_in_no_file_and_stay_out(spark, tmp_path, open_tables,
     assert visible_ids(open_tables())["patients"] == ["stays", None]
 
 
+def test_the_rows_that_stay_are_not_shuffled(spark, open_tables, deliveries, monkeypatch):
+    tables = open_tables()
+    tables.load(*deliveries)
+    schemas = [table.schema.simpleString() for table in tables.tables.values()]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1"}):
+        with rows_shuffled_to_write(monkeypatch, "/kept/") as shuffled:
+            erase(spark, tables)
+    assert set(shuffled) == {0}
+    assert visible_ids(tables) == KEPT
+    assert [table.schema.simpleString() for table in tables.tables.values()] == schemas
+
+
+def test_more_ids_than_can_be_broadcast_are_erased_as_well(spark, tmp_path, open_tables, deliveries, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    tables = open_tables()
+    tables.load(*deliveries)
+    erase(spark, tables)
+    assert visible_ids(tables) == KEPT
+    assert not folders_with_erased_rows(tmp_path)
+
+
 def test_a_restart_finishes_and_names_the_earlier_folders(spark, tmp_path, open_tables, deliveries, monkeypatch):
     open_tables().load(*deliveries)
     loaded = data_files(tmp_path / "kept")
