@@ -24,7 +24,7 @@ from carestrata.sources.bronze import Bronze
 from carestrata.sources.fhir import read_resources
 from carestrata.sources.json_files import COUNTED_LIST, parse_documents
 from carestrata.sources.literals import literal_rows, no_rows
-from carestrata.sources.plain_files import arrival_time, read_csv_text, read_json_bodies, with_inferred_types
+from carestrata.sources.plain_files import FILE_PATH, arrival_time, read_csv_text, read_json_bodies, with_inferred_types
 from carestrata.sources.registry import Source, require_known_format
 from carestrata.sources.trials import read_studies
 
@@ -57,9 +57,9 @@ def tally_dated_exports(spark: SparkSession, folders: str, text_columns: Sequenc
     if not FileSystem(spark).count_files(folders):
         counts = ("row_count", "null_count", "multiline_records", "text_length")
         return no_rows(spark, ", ".join(["drop_date date", *(f"{name} bigint" for name in counts)]))
-    text = read_csv_text(spark, folders, multi_line=True)
-    cells = [as_column(name) for name in text.columns]
-    drop_date = F.regexp_extract("_metadata.file_path", r"(\d{4}-\d\d-\d\d)/[^/]+$", 1).try_cast("date")
+    text = read_csv_text(spark, folders, multi_line=True, with_path=True)
+    cells = [as_column(name) for name in text.columns if name != FILE_PATH]
+    drop_date = F.regexp_extract(FILE_PATH, r"(\d{4}-\d\d-\d\d)/[^/]+$", 1).try_cast("date")
     return text.groupBy(drop_date.alias("drop_date")).agg(
         F.count("*").alias("row_count"),
         F.sum(sum(is_missing(cell).cast("int") for cell in cells)).alias("null_count"),

@@ -7,12 +7,18 @@ case, so CSV and line-delimited JSON are read here through Spark's splittable re
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from carestrata.filesystem import FileSystem
 from carestrata.functions.dates import utc_date
 from carestrata.functions.text import MISSING_MARKERS, as_column, null_if_missing, parse_integer, parse_number
+from carestrata.sources.csv_parts import LineEnds, file_key, key_of_part, write_parts
+from carestrata.workspace import new_folder
+
+FILE_PATH = "_file_path"
+
+_COMPRESSED = (".bz2", ".deflate", ".gz", ".gzip", ".lz4", ".snappy", ".zst", ".zstd")
 
 
 def _require(spark: SparkSession, path: str) -> None:
@@ -25,13 +31,58 @@ def arrival_time(received_at: datetime | None) -> Column:
     return F.current_timestamp() if received_at is None else F.lit(received_at)
 
 
-def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, multi_line: bool = False, with_path: bool = False) -> DataFrame:
     """CSV files that share one header, all cells as text. A file with another header is an error.
 
-    With ``multi_line``, a line break inside quotes belongs to its cell. Each file is then read by one task.
+    With ``multi_line``, a line break inside quotes belongs to its cell. Spark gives each such file to one task, so
+    uncompressed files over ``spark.sql.files.maxPartitionBytes`` are first cut into parts in the shared folder.
+    ``with_path`` adds the column ``FILE_PATH``, the delivered file that holds the record.
     """
     _require(spark, path)
-    return spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    text = _csv_reader(spark, multi_line).csv(path)
+    origin = {FILE_PATH: _file_path(text)} if with_path else {}
+    large = _large_files(spark, path) if multi_line else {}
+    if not large:
+        return text.withColumns(origin)
+    small = text.where(~_file_path(text).isin(*large)).withColumns(origin)
+    return small.union(_read_in_parts(spark, path, large).select(*map(as_column, small.columns)))
+
+
+def _csv_reader(spark: SparkSession, multi_line: bool) -> DataFrameReader:
+    return spark.read.options(header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+
+
+def _file_path(rows: DataFrame) -> Column:
+    return rows.metadataColumn("_metadata")["file_path"]
+
+
+def _large_files(spark: SparkSession, path: str) -> dict[str, LineEnds]:
+    """The uncompressed files that are too large for one task, each with its line ends."""
+    as_bytes = spark.sparkContext._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limit = as_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    files = spark.read.load(path, "binaryFile").where(F.col("_metadata.file_size") > limit)
+    return {
+        file_path: LineEnds.of(FileSystem(spark), name)
+        for name, file_path in files.select("path", _file_path(files)).collect()
+        if not name.lower().endswith(_COMPRESSED)
+    }
+
+
+def _read_in_parts(spark: SparkSession, path: str, large: dict[str, LineEnds]) -> DataFrame:
+    """The records of the large files, with ``FILE_PATH`` and the columns that folders like ``year=2026`` stand for."""
+    files = spark.read.load(path, "binaryFile")
+    folder_columns = files.drop("path", "modificationTime", "length", "content").columns
+    header = _csv_reader(spark, True).csv(path, recursiveFileLookup=bool(folder_columns)).schema
+    folder = new_folder(spark, "parts")
+    for line_ends in set(large.values()):
+        alike = [file_path for file_path in large if large[file_path] == line_ends]
+        lines = spark.read.text(path, lineSep=line_ends.kind)
+        write_parts(lines.where(_file_path(lines).isin(alike)), line_ends, header.names, folder)
+    parts = _csv_reader(spark, True).csv(folder, header, recursiveFileLookup=True)
+    records = parts.withColumn("_file_key", key_of_part(_file_path(parts))).drop(*folder_columns)
+    origins = files.select(_file_path(files).alias(FILE_PATH), *map(as_column, folder_columns))
+    origins = origins.where(F.col(FILE_PATH).isin(*large)).withColumn("_file_key", file_key(F.col(FILE_PATH)))
+    return records.join(F.broadcast(origins), "_file_key")
 
 
 def with_inferred_types(text: DataFrame, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
