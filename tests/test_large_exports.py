@@ -49,6 +49,20 @@ def test_one_large_file_is_loaded_by_many_tasks(tmp_path, layer, records_by_task
     assert sum(records_by_task) == 300 and max(records_by_task) <= RECORDS_PER_BLOCK
 
 
+def test_one_large_file_is_profiled_by_many_tasks(spark, tmp_path, records_by_task):
+    (tmp_path / "export.csv").write_text(export_text(300))
+    report = bulk_exports.profile_export(spark, str(tmp_path / "export.csv"), "csv", multi_line=True)
+    assert tuples(report, "header", "row_count", "measure", "value") == [
+        ("Facility ID", 300, "distinct_count", "300"),
+        ("Facility ID", 300, "inferred_type", "bigint"),
+        ("Facility ID", 300, "null_pct", "0.00"),
+        ("Facility Name", 300, "distinct_count", "1"),
+        ("Facility Name", 300, "inferred_type", "string"),
+        ("Facility Name", 300, "null_pct", "0.00"),
+    ]
+    assert sum(records_by_task) == 300 and max(records_by_task) <= RECORDS_PER_BLOCK
+
+
 def test_large_and_small_files_keep_the_dates_of_their_folders(spark, tmp_path, records_by_task):
     sizes = {day(1): 200, day(2): 3, day(3): 90}
     for drop_date, records in sizes.items():
