@@ -1,10 +1,15 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from carestrata.llm import line_dedup
 from carestrata.llm.line_dedup import deduplicate_lines
+from carestrata.llm.tasks import sum_partitions
+from carestrata.llm.words import word_hashes
+from carestrata.operators import joins
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, records, with_clashes
 from tests.support import settings, tuples
 
@@ -72,3 +77,42 @@ def test_a_corpus_without_any_rare_word(spark, monkeypatch, texts):
     monkeypatch.setattr(line_dedup, "SHARD_POSTINGS", 1)
     result = deduplicate_lines(documents(spark, enumerate(texts)))
     assert tuples(result, "doc_id", "text") == list(enumerate(brute_force(texts, 0.8)))
+
+
+@pytest.mark.parametrize(("broadcast_bytes", "joined_texts"), [(joins.MAX_BROADCAST_BYTES, 2), (0, 52)])
+def test_only_texts_with_a_candidate_are_fetched_while_their_ids_fit(spark, monkeypatch, broadcast_bytes, joined_texts):
+    counts = []
+
+    def join_and_count(left, *arguments):
+        if "text" in left.columns:
+            counts.append(left.count())
+        return joins.skew_safe_join(left, *arguments)
+
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(line_dedup, "skew_safe_join", join_and_count)
+    texts = [*(f"only{number} here{number}" for number in range(50)), "a b c d", "a b c d e"]
+    result = deduplicate_lines(documents(spark, enumerate(texts)))
+    assert tuples(result, "doc_id", "text") == list(enumerate([*texts[:-1], ""]))
+    assert counts == [joined_texts]
+
+
+def test_broken_bytes_are_judged_as_the_characters_that_replace_them(spark):
+    # The corrupted text is made up for the test.
+    rng, pieces = random.Random(2), b"aB  \n\x80\x90\xa0\xbf\xc0\xc3\xe0\xe2\xed\xf0\xf4\xff"
+    rows = [(number, bytes(rng.choices(pieces, k=30))) for number in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text binary").withColumn("text", F.col("text").cast("string"))
+    repaired = [text for _, text in tuples(docs.withColumn("text", F.make_valid_utf8("text")))]
+    assert tuples(deduplicate_lines(docs), "doc_id", "text") == list(enumerate(brute_force(repaired, 0.8)))
+
+
+def test_a_word_hashes_alike_wherever_it_stands():
+    texts = ["skipped", "ab", "cd\tab", "", " \r\n", "abcd\x0bé\x00\x1f\x0cseventeen_letters ", "seventeen_letterz"]
+    hashes, offsets = word_hashes(pa.array(texts)[1:])
+    words = [word.decode() for text in texts[1:] for word in text.encode().split()]
+    assert hashes.tolist() == [word_hashes(pa.array([word]))[0].item() for word in words]
+    assert len(set(hashes)) == len(set(words)) and offsets.tolist() == [0, 1, 3, 3, 3, 6, 7]
+
+
+def test_counts_add_up_beyond_the_type_that_each_task_sends(spark):
+    counts = np.repeat(np.array([0, 255, 65_535, 2**40], np.uint64), 2048)
+    assert sum_partitions(spark.range(3, numPartitions=3), len(counts), lambda _: counts).tolist() == list(3 * counts)
