@@ -63,6 +63,39 @@ def test_one_large_file_is_profiled_by_many_tasks(spark, tmp_path, records_by_ta
     assert sum(records_by_task) == 300 and max(records_by_task) <= RECORDS_PER_BLOCK
 
 
+def most_shuffled_rows_per_task(spark, job_group: str) -> float:
+    """The shuffled rows that a task reads on average, in the stage of a group of jobs where they are most."""
+    tracker, context = spark.sparkContext.statusTracker(), spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    numbers = {number for job in tracker.getJobIdsForGroup(job_group) for number in tracker.getJobInfo(job).stageIds}
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers if tracker.getStageInfo(number)]
+    return max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages)
+
+
+@pytest.mark.parametrize("parts", [4, 16])
+def test_a_larger_export_gives_no_task_more_values_to_count(spark, tmp_path, parts):
+    for part in range(parts):
+        (tmp_path / f"{part}.csv").write_text("Record ID\n" + "".join(f"{100 * part + row}\n" for row in range(100)))
+    small_tasks = {
+        "spark.sql.files.maxPartitionBytes": "1000",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        "spark.sql.shuffle.partitions": "2",
+    }
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", str(tmp_path))
+    try:
+        with settings(spark, small_tasks):
+            report = bulk_exports.profile_export(spark, str(tmp_path), "csv", multi_line=True).toArrow()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert tuples(report, "row_count", "measure", "value") == [
+        (100 * parts, "distinct_count", str(100 * parts)),
+        (100 * parts, "inferred_type", "bigint"),
+        (100 * parts, "null_pct", "0.00"),
+    ]
+    assert most_shuffled_rows_per_task(spark, str(tmp_path)) == pytest.approx(100, rel=0.25)
+
+
 def test_large_and_small_files_keep_the_dates_of_their_folders(spark, tmp_path, records_by_task):
     sizes = {day(1): 200, day(2): 3, day(3): 90}
     for drop_date, records in sizes.items():
